@@ -1,0 +1,100 @@
+"""Convoys: cars connected by pairs that have exactly the same count.
+
+Cars that always travel together meet each other equally often, so their pairs share a count. A
+convoy is named by that ``repeat_num`` and by ``convoy_id``, its smallest car.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cotravel.defaults import WINDOW_S
+from cotravel.functions.shares import possible_pairs
+from cotravel.graph.components import connected_components
+from cotravel.keys import CONVOY, PAIR, SESSION, SIGHTING
+from cotravel.operators.encounters import rarer_car_first, sorted_pair
+from cotravel.operators.sessions import label_sessions
+from cotravel.operators.sightings import distinct
+from cotravel.scratch import materialize, materialize_measured
+
+
+def convoy_members(pairs: DataFrame) -> DataFrame:
+    """One row per convoy and ``car_id``. Direction and repeats of the pairs don't matter."""
+    members = connected_components(_counted_links(pairs), scope="repeat_num")
+    return members.withColumnRenamed("component_id", "convoy_id")
+
+
+def convoys(pairs: DataFrame, keep_lowest: bool = True) -> DataFrame:
+    """One row per convoy with its ``cars``, ascending.
+
+    The lowest count of a report lies just above the threshold, where most pairs are equal by
+    chance; ``keep_lowest=False`` leaves it out.
+    """
+    if not keep_lowest:
+        pairs, lowest = materialize_measured(pairs, F.min("repeat_num"))
+        pairs = pairs.where(F.col("repeat_num") > F.lit(lowest))
+    members = convoy_members(pairs)
+    return members.groupBy(*CONVOY).agg(F.sort_array(F.collect_list("car_id")).alias("cars"))
+
+
+def cohesion(pairs: DataFrame) -> DataFrame:
+    """Each convoy's links at its own and at any count, and the ``density`` of the latter."""
+    counted = materialize(_counted_links(pairs))
+    members = materialize(convoy_members(counted))
+    sizes = members.groupBy(*CONVOY).agg(F.count("*").alias("n_cars"))
+    own = (
+        counted.join(members.withColumnRenamed("car_id", "car_id1"), ["repeat_num", "car_id1"])
+        .groupBy(*CONVOY)
+        .agg(F.count("*").alias("n_links"))
+    )
+    inner = (
+        rarer_car_first(counted.select(*PAIR).distinct(), members)
+        .join(members, "car_id")
+        .join(members.withColumnRenamed("car_id", "other_car_id"), [*CONVOY, "other_car_id"])
+        .groupBy(*CONVOY)
+        .agg(F.count("*").alias("n_links_any"))
+    )
+    density = F.col("n_links_any") / possible_pairs(F.col("n_cars"))
+    return sizes.join(own, CONVOY).join(inner, CONVOY).withColumn("density", density)
+
+
+def passages(members: DataFrame, sightings: DataFrame, gap_s: int = WINDOW_S) -> DataFrame:
+    """Each time that all members of a convoy passed a road without a pause, and who came first."""
+    rows = _rows_in_shared_sessions(members, sightings, gap_s)
+    at_start = F.col("ts") == F.col("start_ts")
+    return (
+        label_sessions(rows, [*CONVOY, "road_id"], gap_s)
+        .groupBy(*CONVOY, *SESSION, "n_members")
+        .agg(
+            F.max("ts").alias("end_ts"),
+            F.count_distinct("car_id").alias("n_cars"),
+            F.min(F.when(at_start, F.col("car_id"))).alias("leader_id"),
+        )
+        .where(F.col("n_cars") == F.col("n_members"))
+        .drop("n_members")
+    )
+
+
+def _counted_links(pairs: DataFrame) -> DataFrame:
+    return pairs.select("repeat_num", *sorted_pair()).distinct()
+
+
+def _rows_in_shared_sessions(members: DataFrame, sightings: DataFrame, gap_s: int) -> DataFrame:
+    """Each convoy's sightings within the road sessions of its rarest member.
+
+    A complete passage can only lie there. Joining on the car alone would repeat all sightings of
+    a stand-in id for each of its many convoys.
+    """
+    members = materialize(members)
+    rows = materialize(distinct(sightings.join(members, "car_id", "left_semi")))
+    labeled = materialize(label_sessions(rows, gap_s=gap_s).select(*SIGHTING, "start_ts"))
+    rarest = (
+        members.join(rows.groupBy("car_id").count(), "car_id", "left")
+        .groupBy(*CONVOY)
+        .agg(
+            F.min(F.struct("count", "car_id"))["car_id"].alias("car_id"),
+            F.count("*").alias("n_members"),
+        )
+    )
+    places = rarest.join(labeled.select("car_id", *SESSION).distinct(), "car_id").drop("car_id")
+    found = places.join(members, CONVOY).join(labeled, ["car_id", *SESSION])
+    return materialize(found.drop("start_ts"))

@@ -1,0 +1,94 @@
+"""Moving convoys: groups followed from crossing to crossing while their members change.
+
+Two cars are on a *joint trip* while they keep meeting at one road after another. Trips that share a
+sighting belong to the same convoy, so a convoy outlives any one member, and a read that a camera
+missed does not break it.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cotravel.defaults import WINDOW_S
+from cotravel.functions.clock import follows_within
+from cotravel.graph.components import connected_components
+from cotravel.keys import PAIR, SESSION, SIGHTING
+from cotravel.operators.encounters import both_directions
+from cotravel.operators.ordering import with_position
+from cotravel.operators.pair_stories import TRIP_GAP_S, label_trips
+from cotravel.operators.pairs import companion_encounters
+from cotravel.operators.quality import real_cars_only
+from cotravel.operators.sessions import label_sessions
+from cotravel.scratch import materialize
+
+MIN_ROADS = 4
+
+
+def moving_convoys(
+    sightings: DataFrame,
+    min_roads: int = MIN_ROADS,
+    max_pause_s: int = TRIP_GAP_S,
+    window_s: int = WINDOW_S,
+) -> DataFrame:
+    """One row per convoy, stop and member at that stop.
+
+    A member shares ``min_roads`` roads with another without a pause of ``max_pause_s``. Stops have
+    a ``stop_no``, ``road_id`` and ``start_ts``. ``status`` is joins at a member's first stop,
+    leaves at its last, and in between stays or, with a null ``seen_ts``, missed.
+    """
+    sighted = _convoy_sightings(real_cars_only(sightings), min_roads, max_pause_s, window_s)
+    visits = materialize(
+        label_sessions(sighted, ["convoy_id", "road_id"], window_s)
+        .groupBy("convoy_id", *SESSION, "car_id")
+        .agg(F.min("ts").alias("seen_ts"), F.max("ts").alias("gone_ts"))
+    )
+    places = visits.select("convoy_id", *SESSION).distinct()
+    stops = materialize(with_position(places, ["convoy_id"], ["start_ts", "road_id"]))
+    stops = stops.withColumnRenamed("pos", "stop_no")
+    roster = _roster(visits.join(stops, ["convoy_id", *SESSION]), max_pause_s + window_s)
+    return roster.join(stops, ["convoy_id", "stop_no"]).select(
+        "convoy_id", "stop_no", *SESSION, "car_id", "seen_ts", "status"
+    )
+
+
+def _convoy_sightings(
+    sightings: DataFrame, min_roads: int, max_pause_s: int, window_s: int
+) -> DataFrame:
+    """The sightings on joint trips, with the number of their convoy's first trip as its id."""
+    encounters = companion_encounters(sightings, min_roads - 1, window_s)
+    labeled = materialize(label_trips(encounters, max_pause_s))
+    trip = ["start_ts", *PAIR]
+    trips = labeled.groupBy(*trip).agg(F.count_distinct("road_id").alias("n_roads"))
+    numbered = with_position(trips.where(F.col("n_roads") >= min_roads), [], trip)
+    on_trips = materialize(
+        both_directions(labeled.join(numbered, trip).select(*PAIR, "road_id", "ts1", "ts2", "pos"))
+        .select("car_id1", "road_id", "ts1", "pos")
+        .toDF(*SIGHTING, "trip_no")
+    )
+    sighted = on_trips.groupBy(*SIGHTING).agg(F.min("trip_no").alias("first_trip_no"))
+    overlaps = on_trips.join(sighted, SIGHTING).select("first_trip_no", "trip_no").distinct()
+    convoy_of_trip = connected_components(overlaps.toDF(*PAIR)).toDF("first_trip_no", "convoy_id")
+    return materialize(sighted.join(convoy_of_trip, "first_trip_no").drop("first_trip_no"))
+
+
+def _roster(visits: DataFrame, max_absence_s: int) -> DataFrame:
+    """Give each visit its status, and add the stops that the car missed before its next one.
+
+    The window holds the stops of one real car, which can only pass so many roads in a day.
+    """
+    in_order = Window.partitionBy("convoy_id", "car_id").orderBy("stop_no")
+    came_along = follows_within("seen_ts", F.lag("gone_ts").over(in_order), max_absence_s)
+    goes_on = follows_within(F.lead("seen_ts").over(in_order), "gone_ts", max_absence_s)
+    until = F.when(goes_on, F.lead("stop_no").over(in_order) - 1).otherwise(F.col("stop_no"))
+    status = F.when(~came_along, "joins").when(goes_on, "stays").otherwise("leaves")
+    is_seen = F.col("at_stop") == F.col("stop_no")
+    return (
+        visits.withColumns({"status": status, "until": until})
+        .withColumn("at_stop", F.explode(F.sequence("stop_no", "until")))
+        .select(
+            "convoy_id",
+            F.col("at_stop").alias("stop_no"),
+            "car_id",
+            F.when(is_seen, F.col("seen_ts")).alias("seen_ts"),
+            F.when(is_seen, F.col("status")).otherwise("missed").alias("status"),
+        )
+    )

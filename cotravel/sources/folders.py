@@ -1,0 +1,62 @@
+"""Markers and listings on any file system that Spark can read, through Hadoop's client."""
+
+import json
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that serves ``path``, and the qualified ``Path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder`` other than hidden ones; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def write_marker(spark: SparkSession, path: str, facts: dict[str, Any]) -> None:
+    """Create a small JSON file that appears whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    file_system, draft = locate(spark, f"{folder}/.{name}.draft")
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(json.dumps(facts).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"could not create {path}")
+
+
+def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The content of a marker, or ``None`` if it was never written."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def require_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse paths of which one lies in another: replacing an output must never hit an input."""
+    folders = sorted(locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths if path)
+    for outer, inner in zip(folders, folders[1:]):
+        if inner.startswith(outer):
+            raise ValueError(f"input and output paths overlap: {outer} and {inner}")
