@@ -1,6 +1,6 @@
 """Numbers and tokens out of text lines. A field that cannot be read becomes null."""
 
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _PAIR_LINE = r"\A\[(-?[0-9]++,-?[0-9]++,-?[0-9]++)\]\r?\z"
 
 
-class LineLayout(Enum):
+class LineLayout(StrEnum):
     """The dialects in which cameras export ``car,road,time`` lines.
 
     ``PADDED`` puts one pad character after the time, and ``SPACED`` may put spaces anywhere, even
@@ -28,11 +28,11 @@ def parse_integer(field: Column) -> Column:
 
 def sighting_fields(line: Column, layout: LineLayout) -> dict[str, Column]:
     """The ``car_id``, ``road_id`` and ``ts`` of a log line, each read on its own."""
-    if layout is LineLayout.SPACED:
+    if layout == LineLayout.SPACED:
         line = F.replace(line, F.lit(" "), F.lit(""))
     fields = F.split(line, ",", 4)
     car, road, time = (F.get(fields, index) for index in range(3))
-    if layout is LineLayout.PADDED:
+    if layout == LineLayout.PADDED:
         time = F.left(time, F.length(time) - 1)
     return {"car_id": parse_integer(car), "road_id": parse_integer(road), "ts": parse_integer(time)}
 

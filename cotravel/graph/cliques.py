@@ -16,7 +16,7 @@ from cotravel.functions.shares import possible_pairs
 from cotravel.graph.links import degrees, upward_links
 from cotravel.operators.car_sets import drop_contained
 from cotravel.scratch import materialize
-from cotravel.workers import map_batches
+from cotravel.workers import map_batches, spread
 
 _CLIQUES_PER_BATCH = 10_000
 
@@ -43,7 +43,7 @@ def maximal_cliques(links: DataFrame) -> DataFrame:
     """
     upward = upward_links(links)
     neighborhoods = (
-        _fans(upward)
+        spread(_fans(upward), "car_id")
         .groupBy(F.col("car_id").alias("anchor"))
         .agg(F.collect_list(F.struct("other_car_id", "thirds")).alias("fans"))
     )

@@ -31,8 +31,7 @@ def report_pairs(
     require_apart(spark, input_path, output_path, quarantine_path)
     sightings = read_log(spark, input_path, layout, quarantine_path)
     pairs = materialize(both_directions(companion_pairs(sightings, threshold, window_s)))
-    reports.write_pair_report(pairs, output_path)
-    return pairs
+    return reports.write_pair_report(pairs, output_path)
 
 
 def report_convoys(
@@ -49,9 +48,7 @@ def report_convoys(
         raise ValueError(f"the mode must be one of {WRITE_MODES}, not {mode!r}")
     require_apart(spark, input_path, output_path, quarantine_path)
     pairs = reports.read_pair_report(spark, input_path, quarantine_path)
-    merged = materialize(convoys(pairs, keep_lowest))
-    reports.write_convoy_report(merged, output_path, mode)
-    return merged
+    return reports.write_convoy_report(materialize(convoys(pairs, keep_lowest)), output_path, mode)
 
 
 def report_groups(
@@ -68,9 +65,7 @@ def report_groups(
     require_apart(spark, input_path, output_path, quarantine_path)
     sightings = read_log(spark, input_path, LineLayout.SPACED, quarantine_path)
     members = basket_members(sightings, gap_s, closed_only=not keep_last_session)
-    groups = groups_by_share(members, min_support)
-    reports.write_group_report(groups, output_path)
-    return groups
+    return reports.write_group_report(groups_by_share(members, min_support), output_path)
 
 
 def report_cars(
@@ -87,6 +82,4 @@ def report_cars(
     require_apart(spark, input_path, output_path, quarantine_path)
     sightings = read_log(spark, input_path, LineLayout.SPACED, quarantine_path)
     members = basket_members(sightings, gap_s, closed_only=not keep_last_session)
-    supports = materialize(frequent_cars(members, min_count))
-    reports.write_support_report(supports, output_path)
-    return supports
+    return reports.write_support_report(materialize(frequent_cars(members, min_count)), output_path)

@@ -49,9 +49,10 @@ class SightingStore:
             raise ValueError(f"batch {min(unfinished)} was stopped and has to be merged first")
         self.quarantine.write(batch_no, deliveries.where(~is_complete()))
         with scratch_scope(self._spark):
-            offered = materialize(with_day(collapse_copies(deliveries)))
-            stored = self._read(days_in(offered)).where(F.col("batch") != str(batch_no))
-            known = stored.join(offered, SIGHTING, "left_semi").select(*SIGHTING).distinct()
+            stored = self._read(days_in(with_day(deliveries)))
+            stored = stored.where(F.col("batch") != str(batch_no))
+            known = stored.join(deliveries, SIGHTING, "left_semi").select(*SIGHTING).distinct()
+            offered = with_day(collapse_copies(deliveries))
             checked = materialize(
                 offered.join(known.withColumn("is_known", F.lit(True)), SIGHTING, "left")
             )
@@ -139,7 +140,7 @@ class PrunedLog:
         return read_days(self._spark, self._days_path, day_nos)
 
     def _prune(self, day_nos: Collection[int] | None) -> DataFrame:
-        return materialize(prune(self._store.read(day_nos), self._n_roads, self._min_daily))
+        return prune(self._store.read(day_nos), self._n_roads, self._min_daily)
 
 
 def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ The features describe how two cars met and how often each was seen. They are the
 order of the cars, and say nothing about the ids themselves.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +64,9 @@ def with_features(pairs: DataFrame, sightings: DataFrame, window_s: int = WINDOW
 def train(featured_reviews: DataFrame, model_path: str) -> None:
     """Fit the reviews that have a verdict and are not held out, and replace the saved model."""
     examples = featured_reviews.where(~F.col("held_out") & F.isnotnull("verdict"))
-    model = logistic.fit(examples.withColumnRenamed("verdict", "label"), list(FEATURES))
-    model.write().overwrite().save(model_path)
+    logistic.fit(examples.withColumnRenamed("verdict", "label"), list(FEATURES), model_path)
 
 
 def score_pairs(featured_pairs: DataFrame, model_path: str) -> DataFrame:
     """Replace the features with ``score``, the chance that the two cars travel together."""
-    return logistic.score(PipelineModel.load(model_path), featured_pairs).drop(*FEATURES)
+    return logistic.score(featured_pairs, model_path).drop(*FEATURES)

@@ -9,7 +9,7 @@ from cotravel.learning import logistic
 from cotravel.operators.encounters import encounter_time
 from cotravel.operators.pairs import companion_encounters
 from cotravel.operators.pruning import prune
-from cotravel.scratch import materialize
+from cotravel.scratch import materialize, scratch_path
 
 FEATURES = {
     "log_encounters": "log1p(n_past)",
@@ -37,8 +37,9 @@ def recurrence_forecast(
     examples = _history(encounters, earlier_ts, min_encounters).join(
         met_again.distinct(), PAIR, "left"
     )
-    model = logistic.fit(examples.fillna(0, "label"), list(FEATURES))
-    scored = logistic.score(model, _history(encounters, cutoff_ts, min_encounters))
+    model_path = scratch_path(sightings.sparkSession, "model")
+    logistic.fit(examples.fillna(0, "label"), list(FEATURES), model_path)
+    scored = logistic.score(_history(encounters, cutoff_ts, min_encounters), model_path)
     return scored.select(*PAIR, "n_past", "score")
 
 

@@ -15,8 +15,8 @@ _SHRINKAGE = 0.003
 _SCORE_DIGITS = 6
 
 
-def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit the chance that ``label`` is 1.
+def fit(examples: DataFrame, features: Sequence[str], model_path: str) -> None:
+    """Fit the chance that ``label`` is 1, and replace the model saved at ``model_path``.
 
     One blank example of each label acts as a prior, so that the model is defined even where the
     examples have one label only, or there are none.
@@ -28,10 +28,11 @@ def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
         LogisticRegression(family="binomial", regParam=_SHRINKAGE, maxIter=25),
     ]
     training = materialize(examples.select("label", *features).unionByName(prior))
-    return Pipeline(stages=stages).fit(training)
+    Pipeline(stages=stages).fit(training).write().overwrite().save(model_path)
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the chance of label 1 as ``score``, cut off above the noise of summing in any order."""
     chance = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
-    return model.transform(rows).select(*rows.columns, chance.alias("score"))
+    scored = PipelineModel.load(model_path).transform(rows)
+    return scored.select(*rows.columns, chance.alias("score"))

@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames: the steps that jobs and queries are made of."""
+"""Functions from DataFrames to DataFrames: the steps that jobs and queries are made of.
+
+Many scan their input more than once. Give them a table or a cheap view of one; pass anything costly
+through ``cotravel.scratch.materialize`` first.
+"""

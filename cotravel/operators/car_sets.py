@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotravel.keys import SESSION
+from cotravel.operators.frames import join_large
 from cotravel.scratch import materialize
 
 
 def drop_contained(sets: DataFrame) -> DataFrame:
     """Remove the sets that lie within a set of another anchor."""
-    covers = (
-        sets.select("cars", F.explode(F.array_remove("cars", F.col("anchor"))))
-        .toDF("cover", "anchor")
-    )
+    other_cars = F.explode(F.array_remove("cars", F.col("anchor")))
+    covers = sets.select("cars", other_cars).toDF("cover", "anchor")
     contained = sets.join(covers, "anchor").where(_lies_in("cars", "cover")).select("cars")
     return sets.join(contained.distinct(), "cars", "left_anti")
 
@@ -30,9 +29,9 @@ def project_baskets(members: DataFrame, partners: DataFrame, by: Sequence[str] =
     anchor's partners, whatever the basket's size; baskets without any give no row.
     """
     anchored = members.select(*by, *SESSION, F.col("car_id").alias("anchor"))
+    sought = anchored.join(partners, [*by, "anchor"])
     return (
-        anchored.join(partners, [*by, "anchor"])
-        .join(members.select(*SESSION, "car_id"), [*SESSION, "car_id"])
+        join_large(sought, members.select(*SESSION, "car_id"), [*SESSION, "car_id"])
         .groupBy(*by, "anchor", *SESSION)
         .agg(F.sort_array(F.collect_list("car_id")).alias("present"))
     )

@@ -9,11 +9,12 @@ from cotravel.defaults import GAP_S, PAIR_THRESHOLD, WINDOW_S
 from cotravel.functions.clock import day_of, floor_div
 from cotravel.functions.shares import reaches_share, sum_where
 from cotravel.keys import PAIR, SIGHTING
+from cotravel.operators.density import mark_density
 from cotravel.operators.encounters import all_encounters, both_directions, count_pairs, nearby
 from cotravel.operators.ordering import with_rank
-from cotravel.operators.pairs import companion_encounters, reads_with_density
+from cotravel.operators.pairs import companion_encounters
 from cotravel.operators.sessions import session_slots
-from cotravel.operators.sightings import collapse_copies, complete, of_car
+from cotravel.operators.sightings import collapse_copies, complete, distinct, of_car
 from cotravel.scratch import materialize
 
 _DIRECTED_PAIR = ["car_id", "other_car_id"]
@@ -72,7 +73,7 @@ def pairs_by_pass(
     slots = session_slots(complete(sightings), ["car_id", "road_id"], gap_s)
     passes = slots.where("opens").select("car_id", "road_id", F.col("first_ts").alias("ts"))
     return (
-        companion_encounters(passes, threshold, window_s)
+        companion_encounters(materialize(passes), threshold, window_s)
         .groupBy(*PAIR)
         .agg(F.sum("weight").alias("n_meetings"), F.count_distinct("road_id").alias("n_roads"))
     )
@@ -90,28 +91,14 @@ def constant_companions(
     number of them. Those are taken from the car's quietest places. The dense places that remain
     are only checked for the candidates found, and never joined with everybody.
     """
-    reads, has_dense = reads_with_density(sightings, window_s)
-    everybody = reads.select(*SIGHTING)
-    cars = everybody.groupBy("car_id").agg(F.count("*").alias("n_sightings"))
-    own = reads.join(materialize(cars.where(F.col("n_sightings") >= min_sightings)), "car_id")
-    n_sightings, n_matched = F.col("n_sightings"), F.col("n_matched")
-
-    if has_dense:
-        own = _mark_probes(own, min_share)
-        probed = _matched(nearby(own.where("is_probe"), everybody, window_s), "n_deferred")
-        best_case = n_matched + F.col("n_deferred")
-        candidates = materialize(
-            probed.where(reaches_share(best_case, n_sightings, min_share)).drop("n_deferred")
-        )
-        deferred = own.where(~F.col("is_probe")).join(candidates.select(*_DIRECTED_PAIR), "car_id")
-        matched = (
-            _matched(nearby(deferred, everybody, window_s, matching=["other_car_id"]))
-            .unionByName(candidates)
-            .groupBy(*_DIRECTED_PAIR, "n_sightings")
-            .agg(F.sum(n_matched).alias("n_matched"))
-        )
+    reads = materialize(distinct(sightings))
+    cars = reads.groupBy("car_id").agg(F.count("*").alias("n_sightings"))
+    regulars = materialize(cars.where(F.col("n_sightings") >= min_sightings))
+    if (marked := mark_density(reads, window_s)) is None:
+        matched = _matched(nearby(reads.join(regulars, "car_id"), reads, window_s))
     else:
-        matched = _matched(nearby(own, everybody, window_s))
+        matched = _matched_by_probing(marked.join(regulars, "car_id"), reads, min_share, window_s)
+    n_sightings, n_matched = F.col("n_sightings"), F.col("n_matched")
     return (
         matched.where(reaches_share(n_matched, n_sightings, min_share))
         .withColumnRenamed("other_car_id", "companion_id")
@@ -119,6 +106,25 @@ def constant_companions(
     )
 
 
+def _matched_by_probing(
+    own: DataFrame, everybody: DataFrame, min_share: Fraction, window_s: int
+) -> DataFrame:
+    """Exact counts for the companions that can still reach the share after the probes."""
+    own = _mark_probes(own, min_share)
+    probed = _matched(nearby(own.where("is_probe"), everybody, window_s), "n_deferred")
+    best_case = F.col("n_matched") + F.col("n_deferred")
+    candidates = materialize(
+        probed.where(reaches_share(best_case, F.col("n_sightings"), min_share)).drop("n_deferred")
+    )
+    deferred = own.where(~F.col("is_probe")).join(candidates.select(*_DIRECTED_PAIR), "car_id")
+    return (
+        _matched(nearby(deferred, everybody, window_s, matching=["other_car_id"]))
+        .unionByName(candidates)
+        .groupBy(*_DIRECTED_PAIR, "n_sightings")
+        .agg(F.sum("n_matched").alias("n_matched"))
+    )
+
+
 def _matched(matches: DataFrame, *carried: str) -> DataFrame:
     return matches.groupBy(*_DIRECTED_PAIR, "n_sightings", *carried).agg(
         F.count_distinct("road_id", "ts").alias("n_matched")

@@ -1,6 +1,6 @@
 """Encounters: two sightings of different cars at one road, under a time window apart.
 
-Joins run on *reads*, the distinct sightings with their ``n_copies``. An encounter row has
+Joins run on *reads*: sightings that each stand for ``n_copies`` equal rows. An encounter row has
 ``car_id1 < car_id2``, ``road_id``, the two cars' times ``ts1`` and ``ts2``, and a ``weight``: the
 number of encounters that it stands for, as the product of both reads' copies.
 """
@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from cotravel.defaults import WINDOW_S
 from cotravel.functions.clock import floor_div
 from cotravel.keys import PAIR, SIGHTING
+from cotravel.operators.frames import join_large
 
 # With slots this wide, half of the reads lie clear of both edges and probe a single slot.
 _WINDOWS_PER_SLOT = 4
 
 
+def slot_of(window_s: int) -> Column:
+    """The time slot in which a sighting is joined."""
+    if window_s < 1:
+        raise ValueError(f"the window must be at least one second, not {window_s}")
+    return floor_div("ts", _WINDOWS_PER_SLOT * window_s)
+
+
 def nearby(
     reads: DataFrame, others: DataFrame, window_s: int, matching: Sequence[str] = ()
 ) -> DataFrame:
@@ -27,17 +35,15 @@ def nearby(
     ``reads`` has too, and that must be equal. A time slot is part of the join key, so a busy road
     spreads over many tasks and a read is only compared with its neighbors in time.
     """
-    if window_s < 1:
-        raise ValueError(f"the window must be at least one second, not {window_s}")
     slot_s = _WINDOWS_PER_SLOT * window_s
-    slot, offset = floor_div("ts", slot_s), F.pmod("ts", slot_s)
+    slot, offset = slot_of(window_s), F.pmod("ts", slot_s)
     first = slot - (offset < window_s - 1).cast("long")
     last = slot + (offset > slot_s - window_s).cast("long")
     probes = reads.withColumn("slot", F.explode(F.sequence(first, last)))
     renamed = [F.col(name).alias(f"other_{name}") for name in others.columns if name != "road_id"]
     targets = others.select("road_id", slot.alias("slot"), *renamed)
     return (
-        probes.join(targets, ["road_id", "slot", *matching])
+        join_large(probes, targets, ["road_id", "slot", *matching])
         .where(F.abs(F.col("ts") - F.col("other_ts")) < window_s)
         .where(F.col("car_id") != F.col("other_car_id"))
         .drop("slot")

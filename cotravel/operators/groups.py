@@ -19,10 +19,11 @@ from cotravel.keys import PAIR, SESSION
 from cotravel.operators import group_search
 from cotravel.operators.car_sets import baskets_holding, drop_contained, project_baskets
 from cotravel.operators.encounters import rarer_car_first, sorted_pair
+from cotravel.operators.frames import join_large
 from cotravel.operators.ordering import top_rows
 from cotravel.operators.sessions import count_baskets
 from cotravel.scratch import materialize, materialize_counted
-from cotravel.workers import map_batches
+from cotravel.workers import map_batches, spread
 
 LARGE_BASKET = 32
 
@@ -155,7 +156,7 @@ def _partners(frequent: DataFrame, min_count: int, by: Sequence[str]) -> DataFra
     fewer_large = F.least("anchor_n_large", "n_large")
     assumed = F.when(fewer_large < min_count, fewer_large).otherwise(0)
     return (
-        anchors.join(paired, [*by, *SESSION])
+        join_large(anchors, paired, [*by, *SESSION])
         .where(F.array("anchor_support", "anchor") < F.array("support", "car_id"))
         .groupBy(*by, "anchor", "car_id")
         .agg((F.count("*") + F.max(assumed)).alias("at_most"))
@@ -176,6 +177,7 @@ def _search(
     gathered = (
         projected.groupBy(*by, "anchor", "present")
         .count()
+        .transform(spread, *by, "anchor")
         .groupBy(*by, "anchor")
         .agg(F.collect_list(F.struct("present", "count")).alias("baskets"))
     )

@@ -3,13 +3,13 @@
 Where traffic is dense, nearly all encounters are chance meetings, and their number grows with the
 square of the traffic. The search is exact without listing them:
 
-1. Quiet stretches of a road are joined in full. A read has a bounded number of neighbors there.
-2. In dense stretches, two reads are joined only while their cars could still meet there more
+1. Quiet time slots of a road are joined in full. A read has a bounded number of neighbors there.
+2. In dense slots, two reads are joined only while their cars could still meet there more
    than ``slack`` times. Most cars pass too rarely for that. The counts so far are lower bounds,
    short by at most ``slack``.
 3. The few pairs within ``slack`` of the threshold get their dense encounters looked up in full.
 
-Step 2 is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) with weights for repeated reads.
+Step 2 is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), weighted for repeated reads.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import PAIR_THRESHOLD, WINDOW_S
 from cotravel.functions.clock import floor_div
-from cotravel.keys import PAIR
+from cotravel.keys import PAIR, SIGHTING
+from cotravel.operators.density import is_dense, mark_density
 from cotravel.operators.encounters import (
     all_encounters,
     as_encounters,
@@ -25,12 +26,9 @@ from cotravel.operators.encounters import (
     encounters_of,
     nearby,
 )
-from cotravel.operators.sightings import collapse_copies
-from cotravel.scratch import materialize, materialize_counted
-
-# A stretch is an hour of one road at the standard window; it is dense above a read every 15 s.
-WINDOWS_PER_STRETCH = 40
-DENSE_READS = 240
+from cotravel.operators.frames import union_all
+from cotravel.operators.sightings import collapse_copies, complete
+from cotravel.scratch import materialize
 
 
 def companion_pairs(
@@ -55,53 +53,43 @@ def estimated_companion_pairs(
 
     Every returned pair is a true companion, and none above ``threshold + max_error`` is missed.
     """
-    reads, has_dense = reads_with_density(sightings, window_s)
-    if not has_dense:
+    reads = _single_reads(sightings)
+    if (marked := mark_density(reads, window_s)) is None:
         return _above(all_encounters(reads, window_s), threshold)
-    promising = _promising_encounters(reads.where(is_dense()), max_error, window_s)
-    return _above(_quiet_encounters(reads, window_s).unionByName(promising), threshold)
-
-
-def reads_with_density(sightings: DataFrame, window_s: int) -> tuple[DataFrame, bool]:
-    """The reads, and whether any lies in a dense stretch.
-
-    ``density`` is the number of reads in that stretch, and null in a quiet one.
-    """
-    stretch = floor_div("ts", WINDOWS_PER_STRETCH * window_s)
-    reads = materialize(collapse_copies(sightings)).withColumn("stretch", stretch)
-    traffic = reads.groupBy("road_id", "stretch").agg(F.count("*").alias("density"))
-    dense, n_dense = materialize_counted(traffic.where(F.col("density") > DENSE_READS))
-    return reads.join(dense, ["road_id", "stretch"], "left").drop("stretch"), n_dense > 0
-
-
-def is_dense() -> Column:
-    """Whether a row of ``reads_with_density`` lies in a dense stretch."""
-    return F.isnotnull("density")
+    quiet, dense = _split_by_density(marked, window_s)
+    return _above(quiet.unionByName(_promising_encounters(dense, max_error, window_s)), threshold)
 
 
 def _above(encounters: DataFrame, threshold: int) -> DataFrame:
     return count_pairs(encounters).where(F.col("repeat_num") > threshold)
 
 
+def _single_reads(sightings: DataFrame) -> DataFrame:
+    """Every row as a read of its own: collapsing copies only pays where they make a slot dense."""
+    return complete(sightings).select(*SIGHTING, F.lit(1).cast("long").alias("n_copies"))
+
+
 def _covering_encounters(sightings: DataFrame, threshold: int, window_s: int) -> DataFrame:
     """All encounters of the pairs above ``threshold``, and some of the other pairs'."""
-    reads, has_dense = reads_with_density(sightings, window_s)
-    if not has_dense or threshold < 1:
+    reads = _single_reads(sightings)
+    if (marked := mark_density(reads, window_s)) is None:
         return all_encounters(reads, window_s)
+    quiet, dense = _split_by_density(marked, window_s)
+    quiet = materialize(quiet)
     # Less slack than the threshold, so that a few chance meetings don't earn a pair the lookup.
-    slack = threshold * 4 // 5
-    dense = materialize(reads.where(is_dense()).drop("density"))
-    quiet = materialize(_quiet_encounters(reads, window_s))
+    slack = max(0, threshold * 4 // 5)
     seen = quiet.unionByName(_promising_encounters(dense, slack, window_s))
     candidates = materialize(_above(seen, threshold - slack).select(*PAIR))
     return quiet.unionByName(encounters_of(candidates, dense, window_s))
 
 
-def _quiet_encounters(reads: DataFrame, window_s: int) -> DataFrame:
-    """The encounters with at least one read in a quiet stretch."""
-    matches = nearby(reads.where(~is_dense()), reads, window_s)
-    once = F.isnotnull("other_density") | (F.col("car_id") < F.col("other_car_id"))
-    return as_encounters(matches.where(once))
+def _split_by_density(marked: DataFrame, window_s: int) -> tuple[DataFrame, DataFrame]:
+    """The encounters with at least one quiet read, and the dense reads, which have all others."""
+    dense = materialize(collapse_copies(marked.where(is_dense())))
+    quiet = marked.where(~is_dense()).drop("density")
+    everybody = union_all([quiet, dense.withColumn("is_dense", F.lit(True))])
+    once = F.isnotnull("other_is_dense") | (F.col("car_id") < F.col("other_car_id"))
+    return as_encounters(nearby(quiet, everybody, window_s).where(once)), dense
 
 
 def _promising_encounters(dense: DataFrame, slack: int, window_s: int) -> DataFrame:

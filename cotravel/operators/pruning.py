@@ -59,6 +59,6 @@ def prune(
     min_daily: int = MIN_DAILY,
     utc_offset_s: int = 0,
 ) -> DataFrame:
-    """The rows that survive both steps, with their ``day_no``. Repeated rows count and stay."""
+    """A table of the rows that survive both steps, with ``day_no``. Repeats count and stay."""
     daily = with_day(sightings, utc_offset_s)
-    return drop_rare_cars(drop_busiest_roads(daily, n_roads), min_daily)
+    return materialize(drop_rare_cars(drop_busiest_roads(daily, n_roads), min_daily))

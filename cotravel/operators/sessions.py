@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cotravel.defaults import GAP_S
 from cotravel.functions.clock import floor_div, follows_within
 from cotravel.keys import SESSION
-from cotravel.operators.frames import union_all
+from cotravel.operators.frames import join_large
 from cotravel.operators.sightings import complete, distinct
 from cotravel.scratch import materialize
 
@@ -51,7 +51,7 @@ def session_slots(
 def join_slots(events: DataFrame, slots: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
     """Give events the columns of their slot, and drop those whose slot is not in ``slots``."""
     slotted = events.withColumn("slot", floor_div("ts", gap_s))
-    return slotted.join(slots, [*keys, "slot"]).drop("slot")
+    return join_large(slotted, slots, [*keys, "slot"]).drop("slot")
 
 
 def label_sessions(
@@ -86,8 +86,7 @@ def basket_members(
     traffic could still extend.
     """
     rows = complete(sightings)
-    is_mixed = (F.min("car_id") < F.max("car_id")) | (F.min("ts") < F.max("ts"))
-    slots = session_slots(rows, ["road_id"], gap_s, is_mixed.alias("is_mixed"))
+    slots = session_slots(rows, ["road_id"], gap_s, _is_mixed())
     next_opens = F.lead("opens", default=True).over(Window.partitionBy("road_id").orderBy("slot"))
     slots = slots.withColumn("is_lone", F.col("opens") & next_opens & ~F.col("is_mixed"))
     slots = slots.where(~F.col("is_lone")).select(*SESSION, "slot", "is_closed")
@@ -111,14 +110,38 @@ def baskets_per_road(members: DataFrame) -> DataFrame:
 
 
 def basket_sizes(sightings: DataFrame, gaps_s: Sequence[int]) -> DataFrame:
-    """For each gap and basket size ``n_cars``, the number of baskets and of their sightings."""
-    rows = materialize(distinct(sightings))
-    sessions = union_all(
-        summarize_sessions(label_sessions(rows, gap_s=gap_s)).withColumn("gap_s", F.lit(gap_s))
-        for gap_s in gaps_s
+    """For each gap and basket size ``n_cars``, the number of baskets and of their sightings.
+
+    No longer gap splits a slot of the shortest, so one pass over those slots serves all gaps.
+    """
+    finest_s = min(gaps_s)
+    in_order = Window.partitionBy("road_id").orderBy("slot")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def basket_start(gap_s: int) -> Column:
+        opens = ~follows_within("first_ts", "previous_ts", gap_s)
+        is_lone = opens & ~follows_within("next_ts", "last_ts", gap_s) & ~F.col("is_mixed")
+        return F.when(~is_lone, F.max(F.when(opens, F.col("first_ts"))).over(so_far))
+
+    starts = {f"start_at_{gap_s}": gap_s for gap_s in gaps_s}
+    slots = (
+        session_slots(complete(sightings), ["road_id"], finest_s, _is_mixed())
+        .withColumn("previous_ts", F.lag("last_ts").over(in_order))
+        .withColumn("next_ts", F.lead("first_ts").over(in_order))
+        .select("road_id", "slot", *(basket_start(gap).alias(name) for name, gap in starts.items()))
+        .dropna(how="all", subset=list(starts))
     )
+    by_gap = F.map_from_arrays(F.lit(list(starts.values())).cast("array<bigint>"), F.array(*starts))
     return (
-        sessions.where(F.col("n_sightings") >= 2)
-        .groupBy(F.col("gap_s").cast("long").alias("gap_s"), "n_cars")
+        join_slots(distinct(sightings), slots, ["road_id"], finest_s)
+        .select("road_id", "car_id", "ts", F.explode(by_gap).alias("gap_s", "start_ts"))
+        .where(F.isnotnull("start_ts"))
+        .transform(summarize_sessions, "gap_s")
+        .groupBy("gap_s", "n_cars")
         .agg(F.count("*").alias("n_baskets"), F.sum("n_sightings").alias("n_sightings"))
     )
+
+
+def _is_mixed() -> Column:
+    """Whether a slot holds two or more distinct sightings."""
+    return ((F.min("car_id") < F.max("car_id")) | (F.min("ts") < F.max("ts"))).alias("is_mixed")

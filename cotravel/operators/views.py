@@ -10,7 +10,6 @@ from cotravel.operators.encounters import all_encounters, both_directions
 from cotravel.operators.ordering import repeat_rows
 from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.sightings import collapse_copies, complete
-from cotravel.scratch import materialize
 
 _STRONGEST_PAIRS = """
     SELECT CAST(row_number() OVER (ORDER BY repeat_num DESC, car_id1, car_id2) AS BIGINT) AS pos, *
@@ -32,7 +31,7 @@ def register_views(
     """
     if isinstance(threshold, bool) or not isinstance(threshold, Integral):
         raise TypeError(f"the threshold must be an integer, not {threshold!r}")
-    log = materialize(complete(sightings).select(*SIGHTING))
+    log = complete(sightings).select(*SIGHTING)
     views = {
         "sightings": log,
         "encounters": list_encounters(all_encounters(collapse_copies(log), window_s)),

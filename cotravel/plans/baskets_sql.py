@@ -16,7 +16,7 @@ def _rules(car_groups: str) -> str:
 
 GAP_SESSIONS = f"""
 WITH {_FULL_BASKETS}
-SELECT road_id, car_id, ts,
+SELECT car_id, road_id, ts,
        dense_rank() OVER (PARTITION BY road_id ORDER BY start_ts) AS session_no, start_ts
 FROM labeled
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cotravel.graph.links import to_links
 from cotravel.operators.pruning import prune
 from cotravel.operators.sessions import basket_members
-from cotravel.scratch import materialize, scratch_path
+from cotravel.scratch import scratch_path
 from cotravel.sources.lines import write_lines
 from cotravel.sources.reports import reported_pairs
 from cotravel.sources.tables import read_table
@@ -23,7 +23,7 @@ def pruned_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pruned_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket members of the pruned log."""
-    return basket_members(materialize(pruned_log(spark, data_dir)))
+    return basket_members(pruned_log(spark, data_dir))
 
 
 def stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:

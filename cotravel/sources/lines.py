@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotravel.scratch import materialize_measured
+from cotravel.operators.ordering import number_slices
+from cotravel.scratch import materialize, materialize_measured
 
 GOOD = "good"
 
@@ -19,6 +20,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return name_lines(spark.read.text(path))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with a ``line_id`` that counts from 1 through the files by path."""
+    placed = spark.read.text(path).select(
+        "_metadata.file_name",
+        F.col("value").alias("line"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("slice"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    numbered = number_slices(materialize(placed), [], ["slice"])
+    return numbered.select(F.col("pos").alias("line_id"), "file_name", "line")
+
+
 def name_lines(text_scan: DataFrame) -> DataFrame:
     """Turn a batch or streaming text scan into ``file_name`` and ``line``."""
     return text_scan.select("_metadata.file_name", F.col("value").alias("line"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cotravel.functions.formats import sighting_line
 from cotravel.functions.parsing import LineLayout, sighting_fields
 from cotravel.keys import SIGHTING
+from cotravel.operators.sightings import is_complete
 from cotravel.sources.lines import GOOD, good_rows, read_lines, write_lines
 
 
@@ -13,7 +14,7 @@ def parse_log(lines: DataFrame, layout: LineLayout = LineLayout.PLAIN) -> DataFr
     """Add to each ``line`` its three nullable numbers and a ``status``: good or its first fault."""
     line = F.col("line")
     status = (
-        F.when(F.isnotnull("car_id") & F.isnotnull("road_id") & F.isnotnull("ts"), GOOD)
+        F.when(is_complete(), GOOD)
         .when(F.trim(line) == "", "blank")
         .when(F.size(F.split(line, ",", 3)) < 3, "short")
         .when(F.isnull("car_id"), "bad_car")
@@ -35,6 +36,6 @@ def read_log(
 
 def write_log(sightings: DataFrame, path: str, layout: LineLayout = LineLayout.PLAIN) -> None:
     """Replace the text log at ``path``. The pad is a space, which every layout reads correctly."""
-    pad = " " if layout is LineLayout.PADDED else ""
+    pad = " " if layout == LineLayout.PADDED else ""
     lines = sightings.select(F.concat(sighting_line(), F.lit(pad)).alias("line"))
     write_lines(lines, path, "overwrite")

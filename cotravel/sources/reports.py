@@ -1,4 +1,7 @@
-"""The text reports. Each is a folder whose part files, in name order, hold the sorted lines."""
+"""The text reports. Each is a folder whose part files, in name order, hold the sorted lines.
+
+The writers return their rows in the order of the report.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,27 +44,30 @@ def read_convoy_report(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumns(fields).select(*fields)
 
 
-def write_pair_report(pairs: DataFrame, path: str) -> None:
+def write_pair_report(pairs: DataFrame, path: str) -> DataFrame:
     """Replace the pair report: highest count first, with CRLF line ends."""
-    _write(pairs.orderBy(F.desc("repeat_num"), *PAIR), formats.pair_line(), path, line_end="\r\n")
+    ranked = pairs.orderBy(F.desc("repeat_num"), *PAIR)
+    return _write(ranked, formats.pair_line(), path, line_end="\r\n")
 
 
-def write_convoy_report(convoys: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_convoy_report(convoys: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Replace the convoy report, or with ``mode="append"`` add to it: highest count first."""
-    _write(convoys.orderBy(F.desc("repeat_num"), "convoy_id"), formats.convoy_line(), path, mode)
+    ranked = convoys.orderBy(F.desc("repeat_num"), "convoy_id")
+    return _write(ranked, formats.convoy_line(), path, mode)
 
 
-def write_group_report(groups: DataFrame, path: str) -> None:
+def write_group_report(groups: DataFrame, path: str) -> DataFrame:
     """Replace the report of frequent groups: most frequent first."""
-    _write(groups.orderBy(F.desc("freq"), "cars"), formats.group_line(), path)
+    return _write(groups.orderBy(F.desc("freq"), "cars"), formats.group_line(), path)
 
 
-def write_support_report(supports: DataFrame, path: str) -> None:
+def write_support_report(supports: DataFrame, path: str) -> DataFrame:
     """Replace the report of frequent cars: most frequent first."""
-    _write(supports.orderBy(F.desc("support"), "car_id"), formats.support_line(), path)
+    return _write(supports.orderBy(F.desc("support"), "car_id"), formats.support_line(), path)
 
 
 def _write(
     rows: DataFrame, line: Column, path: str, mode: str = "overwrite", line_end: str = "\n"
-) -> None:
+) -> DataFrame:
     rows.select(line).write.mode(mode).text(path, lineSep=line_end)
+    return rows

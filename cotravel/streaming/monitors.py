@@ -57,10 +57,10 @@ class DistinctSightings(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int = MAX_DELAY_S) -> None:
         super().__init__(spark, folder, max_delay_s)
         schema = f"{SIGHTING_SCHEMA}, first_received_ts BIGINT"
-        self._sightings = BatchLog(spark, f"{folder}/sightings", schema)
+        self.sightings = BatchLog(spark, f"{folder}/sightings", schema)
 
     def result(self) -> DataFrame:
-        return self._sightings.read()
+        return self.sightings.read()
 
     def _sink(self, usable: DataFrame) -> DataStreamWriter:
         # In a stream the current timestamp is that of the batch, and stays so if it is run again.
@@ -75,7 +75,7 @@ class DistinctSightings(FeedJob):
             .where("is_new")
             .select(*SIGHTING, "first_received_ts")
         )
-        return self._each_update(first_time, self._sightings.write)
+        return self._each_update(first_time, self.sightings.write)
 
 
 class BusiestRoads(FeedJob):

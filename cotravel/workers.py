@@ -18,3 +18,10 @@ def map_batches(rows: DataFrame, kernel: BatchKernel, schema: str, *arguments: o
     """
     cloudpickle.register_pickle_by_value(sys.modules[kernel.__module__])
     return rows.mapInArrow(lambda batches: kernel(batches, *arguments), schema)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores. Spark would merge tasks that have few bytes to read."""
+    spark = rows.sparkSession
+    n_shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_shuffle_tasks, spark.sparkContext.defaultParallelism), *keys)
