@@ -1,9 +1,9 @@
 """A short vector per frequent car, close to those of the cars that it shares baskets with.
 
-Random vectors are averaged from cars to baskets and back a few times, a power iteration on the
-graph of shared baskets (compare Chen et al., "Fast and Accurate Network Embeddings via Very Sparse
-Random Projection", CIKM 2019). Each step is a join and a sum, so no machine holds a vocabulary, as
-it would for Word2Vec, and a basket's cars are never paired up.
+Random vectors are first averaged from cars to baskets and back, which draws each group together
+(compare Chen et al., CIKM 2019). Then every car is pulled towards the frequent partners that it is
+still far from, as in retrofitting (Faruqui et al., NAACL 2015). Each step is a join and a sum, so
+no machine has to hold a vocabulary, as it would for Word2Vec.
 """
 
 from pyspark.sql import DataFrame
@@ -11,33 +11,54 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import MIN_BASKETS
 from cotravel.keys import SESSION
-from cotravel.operators.groups import frequent_cars
+from cotravel.operators.groups import frequent_members, likely_partners
 from cotravel.scratch import materialize
 
+PULL = 0.6
+
 _CAR = ["car_id", "support"]
 
 
 def car_embeddings(
-    members: DataFrame, min_count: int = MIN_BASKETS, size: int = 32, n_steps: int = 2
+    members: DataFrame, min_count: int = MIN_BASKETS, size: int = 32, n_pulls: int = 2
 ) -> DataFrame:
     """Each car in ``min_count`` baskets or more, with its ``support`` and a unit ``embedding``."""
     axes = [f"x{index}" for index in range(size)]
-    members = materialize(members.select(*SESSION, "car_id"))
-    cars = materialize(frequent_cars(members, min_count))
-    members = materialize(members.join(cars, "car_id"))
-
-    noise = (f"CAST(xxhash64(car_id, '{axis}') AS DOUBLE) AS {axis}" for axis in axes)
-    vectors = _unit_length(cars.selectExpr(*_CAR, *noise), axes)
-    for _ in range(n_steps):
-        # A car weighs less the more baskets it is in, so that stand-in ids don't color everybody.
-        damped = (F.expr(f"avg({axis} / sqrt(support)) AS {axis}") for axis in axes)
-        baskets = members.join(vectors, _CAR).groupBy(*SESSION).agg(*damped)
-        summed = members.join(baskets, SESSION).groupBy(*_CAR).sum(*axes).toDF(*_CAR, *axes)
-        vectors = materialize(_unit_length(summed, axes))
+    frequent = frequent_members(members, min_count)
+    partners = materialize(likely_partners(frequent, min_count))
+    vectors = _unit_length(_basket_averages(frequent.select(*SESSION, *_CAR), axes), axes)
+    for _ in range(n_pulls):
+        vectors = _unit_length(_pulled(vectors, partners, axes), axes)
     return vectors.select(*_CAR, F.array(*axes).alias("embedding"))
 
 
+def _basket_averages(members: DataFrame, axes: list[str]) -> DataFrame:
+    """A car weighs less the more baskets it is in, so that stand-in ids don't color everybody."""
+    noise = (F.expr(f"avg(xxhash64(car_id, '{axis}') / sqrt(support)) AS {axis}") for axis in axes)
+    baskets = members.groupBy(*SESSION).agg(*noise)
+    return members.join(baskets, SESSION).groupBy(*_CAR).sum(*axes).toDF(*_CAR, *axes)
+
+
+def _pulled(vectors: DataFrame, partners: DataFrame, axes: list[str]) -> DataFrame:
+    """Only the rarer car of a pair moves: a stand-in id cannot follow all who meet it."""
+    own = vectors.select("car_id", *axes).toDF("anchor", *(f"own_{axis}" for axis in axes))
+    distance = F.expr(" - ".join(["1", *(f"{axis} * own_{axis}" for axis in axes)]))
+    steps = (
+        F.expr(f"{PULL}D * sum(distance * {axis}) / greatest(sum(distance), 1) AS step_{axis}")
+        for axis in axes
+    )
+    moves = (
+        partners.join(own, "anchor")
+        .join(vectors, "car_id")
+        .withColumn("distance", distance)
+        .groupBy(F.col("anchor").alias("car_id"))
+        .agg(*steps)
+    )
+    moved = (f"{axis} + coalesce(step_{axis}, 0) AS {axis}" for axis in axes)
+    return vectors.join(moves, "car_id", "left").selectExpr(*_CAR, *moved)
+
+
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     scaled = (f"{axis} / length AS {axis}" for axis in axes)
-    return vectors.withColumn("length", length).selectExpr(*_CAR, *scaled)
+    return materialize(vectors.withColumn("length", length).selectExpr(*_CAR, *scaled))

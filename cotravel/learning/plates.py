@@ -2,29 +2,28 @@
 
 Two kinds of clue put a car at a road and time at which it was not logged:
 
-* **route**: it was seen just before and after, at two roads between which traffic usually passes
-  this one;
+* **route**: it was seen just before or after, on a usual route that passes this road;
 * **companion**: a car that it usually travels with passed the road just then.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotravel.defaults import UNREAD_PLATE, WINDOW_S
 from cotravel.keys import SIGHTING
+from cotravel.learning.routes import expected_sightings
 from cotravel.operators.encounters import both_directions, nearby
-from cotravel.operators.ordering import overlapping_blocks
+from cotravel.operators.frames import union_all
 from cotravel.operators.pairs import companion_pairs
-from cotravel.operators.quality import real_cars_only
+from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 
-# The longest drive from one road over a second to a third.
-MAX_DRIVE_S = 1_500
-# The spread of the time at the middle road, as a share of the whole drive.
-TIMING_SPREAD = 0.15
-# A route or a companion is usual if it accounts for this share of the cases.
-MIN_USUAL_SHARE = 0.2
+# How far from the time that its route suggests a car is still looked for.
+ROUTE_TOLERANCE_S = 300
+
+# A companion has met a car more often than this, and on this share of that car's sightings.
 COMPANION_THRESHOLD = 5
+MIN_COMPANION_SHARE = 0.2
 
 _PLACE = ["road_id", "ts"]
 _GUESS = [*_PLACE, "other_car_id"]
@@ -41,21 +40,12 @@ def recover_plates(
     is_unread = F.coalesce("car_id", F.lit(unread_id)) == unread_id
     places = materialize(sightings.where(is_unread).select(*_PLACE).dropna().distinct())
     unread = places.withColumn("car_id", F.lit(unread_id))
-    known = materialize(real_cars_only(sightings, unread_id=unread_id).select(*SIGHTING))
+    known = complete(sightings).where(~is_unread).select(*SIGHTING)
 
-    clues = _route_clues(unread, known).unionByName(
-        _companion_clues(unread, known, window_s), allowMissingColumns=True
-    )
-    by_route, by_companion = F.col("by_route"), F.col("by_companion")
-    evidence = F.when(by_route == 0, "companion").when(by_companion == 0, "route").otherwise("both")
-    guesses = materialize(
-        clues.groupBy(*_GUESS)
-        .agg(F.max(by_route).alias("by_route"), F.max(by_companion).alias("by_companion"))
-        .fillna(0)
-        .withColumns({"belief": 1 - (1 - by_route) * (1 - by_companion), "evidence": evidence})
-    )
+    clues = union_all([_route_clues(unread, known), _companion_clues(unread, known, window_s)])
+    guesses = materialize(_weigh(clues))
     asked = guesses.withColumn("car_id", F.lit(unread_id))
-    logged_anyway = nearby(asked, known, window_s, matching=["other_car_id"])
+    logged_anyway = nearby(asked, known, ROUTE_TOLERANCE_S, matching=["other_car_id"])
 
     best = F.max(F.struct("belief", "other_car_id", "evidence"))
     chosen = (
@@ -72,56 +62,10 @@ def recover_plates(
 
 
 def _route_clues(unread: DataFrame, known: DataFrame) -> DataFrame:
-    drives = _drives(known)
-    expected = drives.join(_usual_middles(drives), ["from_road", "next_road"]).select(
-        "car_id",
-        "road_id",
-        (F.col("ts") + F.floor(F.col("timing") * F.col("next_s"))).alias("ts"),
-        F.col("ts").alias("from_ts"),
-        "next_s",
-        "share",
-    )
-    underway_s = F.col("ts") - F.col("other_from_ts")
-    drive_s = F.col("other_next_s")
-    belief = F.col("other_share") * _closeness(TIMING_SPREAD * drive_s)
-    return (
-        nearby(unread, expected, MAX_DRIVE_S // 4)
-        .where(underway_s.between(1, drive_s - 1))
-        .select(*_GUESS, belief.alias("by_route"))
-    )
-
-
-def _drives(known: DataFrame) -> DataFrame:
-    """Each sighting that another soon follows, with the next two roads and the seconds to them."""
-    seconds = known.groupBy("car_id", "ts").agg(F.min("road_id").alias("from_road"))
-    in_order = Window.partitionBy("car_id", "block").orderBy("offset_s")
-    ahead = {}
-    for name, steps in (("next", 1), ("second", 2)):
-        ahead[f"{name}_road"] = F.lead("from_road", steps).over(in_order)
-        ahead[f"{name}_s"] = F.lead("offset_s", steps).over(in_order) - F.col("offset_s")
-    return materialize(
-        overlapping_blocks(seconds, MAX_DRIVE_S)
-        .withColumns(ahead)
-        .where(~F.col("is_echo") & (F.col("next_s") < MAX_DRIVE_S))
-        .where(F.col("next_road") != F.col("from_road"))
-        .select("car_id", "ts", "from_road", *ahead)
-    )
-
-
-def _usual_middles(drives: DataFrame) -> DataFrame:
-    """The roads usually passed between two others, with their ``share`` and mean ``timing``."""
-    ends = ["from_road", "next_road"]
-    threes = drives.where(
-        (F.col("second_s") < MAX_DRIVE_S) & (F.col("second_road") != F.col("next_road"))
-    ).select("from_road", "second_road", "next_road", F.col("next_s") / F.col("second_s"))
-    ways = (
-        threes.toDF(*ends, "road_id", "timing")
-        .unionByName(drives.select(*ends), allowMissingColumns=True)
-        .groupBy(*ends, "road_id")
-        .agg(F.count("*").alias("n"), F.avg("timing").alias("timing"))
-        .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*ends)))
-    )
-    return materialize(ways.where(F.isnotnull("road_id") & (F.col("share") >= MIN_USUAL_SHARE)))
+    belief = F.col("other_share") * _closeness(F.col("other_spread_s"))
+    matches = nearby(unread, expected_sightings(known), ROUTE_TOLERANCE_S)
+    plausible = F.abs(F.col("ts") - F.col("other_ts")) <= 3 * F.col("other_spread_s")
+    return matches.where(plausible).select(*_GUESS, belief.alias("by_route"))
 
 
 def _companion_clues(unread: DataFrame, known: DataFrame, window_s: int) -> DataFrame:
@@ -131,16 +75,28 @@ def _companion_clues(unread: DataFrame, known: DataFrame, window_s: int) -> Data
         pairs.toDF("car_id", "companion_id", "repeat_num")
         .join(known.groupBy("car_id").count(), "car_id")
         .withColumn("share", F.least("repeat_num", "count") / (F.col("count") + 1))
-        .where(F.col("share") >= MIN_USUAL_SHARE)
+        .where(F.col("share") >= MIN_COMPANION_SHARE)
     )
     belief = F.col("share") * _closeness(F.lit(window_s / 2))
     return (
-        nearby(unread, known.join(usual, "car_id", "left_semi").distinct(), window_s)
+        nearby(unread, known.join(usual, "car_id", "left_semi"), window_s)
         .join(usual.withColumnRenamed("car_id", "other_car_id"), "other_car_id")
         .select(*_PLACE, F.col("companion_id").alias("other_car_id"), belief.alias("by_companion"))
     )
 
 
+def _weigh(clues: DataFrame) -> DataFrame:
+    """Combine each guess's best clue of either kind as if the two were independent."""
+    by_route, by_companion = F.col("by_route"), F.col("by_companion")
+    evidence = F.when(by_route == 0, "companion").when(by_companion == 0, "route").otherwise("both")
+    return (
+        clues.groupBy(*_GUESS)
+        .agg(F.max(by_route).alias("by_route"), F.max(by_companion).alias("by_companion"))
+        .fillna(0)
+        .withColumns({"belief": 1 - (1 - by_route) * (1 - by_companion), "evidence": evidence})
+    )
+
+
 def _closeness(spread_s: Column) -> Column:
     """A bell curve from 1, where the two times of a match agree, towards 0."""
     return F.exp(-(((F.col("ts") - F.col("other_ts")) / spread_s) ** 2) / 2)

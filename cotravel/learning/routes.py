@@ -1,0 +1,89 @@
+"""Usual routes, and the sightings that they suggest the cameras have missed."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cotravel.operators.frames import union_all
+from cotravel.operators.ordering import overlapping_blocks
+from cotravel.scratch import materialize
+
+# The longest drive from one road over a second to a third.
+MAX_DRIVE_S = 1_500
+
+# A road is usual between two others if this share of their traffic passes it.
+MIN_MIDDLE_SHARE = 0.2
+
+# A leg is a car's habit if the car drives it on this share of its visits to either end.
+MIN_HABIT_SHARE = 0.6
+
+# How far arrival times scatter, as a share of the time for one leg.
+TIMING_SPREAD = 0.3
+
+_LEG = ["from_road", "next_road"]
+_EXPECTED = ["car_id", "road_id", "ts", "spread_s", "share"]
+
+
+def expected_sightings(sightings: DataFrame) -> DataFrame:
+    """Where cars probably were: ``car_id``, ``road_id``, and ``ts`` give or take ``spread_s``.
+
+    ``share`` says how usual the route is. The car may well have been logged there.
+    """
+    drives = _drives(sightings)
+    return _between_sightings(drives).unionByName(_by_habit(drives))
+
+
+def _drives(sightings: DataFrame) -> DataFrame:
+    """Each sighting with the car's next two roads, and the seconds to those within one drive."""
+    seconds = sightings.groupBy("car_id", "ts").agg(F.min("road_id").alias("from_road"))
+    in_order = Window.partitionBy("car_id", "block").orderBy("offset_s")
+    ahead = {}
+    for name, steps in (("next", 1), ("second", 2)):
+        drive_s = F.lead("offset_s", steps).over(in_order) - F.col("offset_s")
+        ahead[f"{name}_road"] = F.lead("from_road", steps).over(in_order)
+        ahead[f"{name}_s"] = F.when(drive_s < MAX_DRIVE_S, drive_s)
+    drives = overlapping_blocks(seconds, MAX_DRIVE_S).withColumns(ahead).where(~F.col("is_echo"))
+    return materialize(drives.select("car_id", "ts", "from_road", *ahead))
+
+
+def _legs(drives: DataFrame) -> DataFrame:
+    return drives.where(F.isnotnull("next_s") & (F.col("next_road") != F.col("from_road")))
+
+
+def _between_sightings(drives: DataFrame) -> DataFrame:
+    """Between two sightings of a car lies the road that traffic usually passes between those."""
+    legs = _legs(drives)
+    threes = legs.where(F.isnotnull("second_s") & (F.col("second_road") != F.col("next_road")))
+    over_middle = threes.selectExpr("from_road", "second_road", "next_road", "next_s / second_s")
+    middles = materialize(
+        union_all([over_middle.toDF(*_LEG, "road_id", "timing"), legs.select(*_LEG)])
+        .groupBy(*_LEG, "road_id")
+        .agg(F.count("*").alias("n"), F.avg("timing").alias("timing"))
+        .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*_LEG)))
+        .where(F.isnotnull("road_id") & (F.col("share") >= MIN_MIDDLE_SHARE))
+    )
+    ts = F.col("ts") + F.floor(F.col("timing") * F.col("next_s"))
+    spread_s = TIMING_SPREAD * F.col("next_s") / 2
+    expected = legs.join(middles, _LEG).select("car_id", "road_id", ts, spread_s, "share")
+    return expected.toDF(*_EXPECTED)
+
+
+def _by_habit(drives: DataFrame) -> DataFrame:
+    """Before and after a sighting lie the roads that this car usually comes from and goes on to.
+
+    This covers the first and the last road of a trip, which lie between no two sightings.
+    """
+    own_legs = _legs(drives).groupBy("car_id", *_LEG).agg(
+        F.count("*").alias("n"), F.ceil(F.avg("next_s")).alias("leg_s")
+    )
+    both_ways = "stack(2, from_road, next_road, leg_s, next_road, from_road, -leg_s)"
+    habits = materialize(
+        own_legs.where(F.col("n") > 1)
+        .selectExpr("car_id", "n", f"{both_ways} AS (from_road, road_id, leg_s)")
+        .join(drives.groupBy("car_id", "from_road").count(), ["car_id", "from_road"])
+        .withColumn("share", F.col("n") / (F.col("count") + 1))
+        .where(F.col("share") >= MIN_HABIT_SHARE)
+    )
+    expected = drives.join(habits, ["car_id", "from_road"]).select(
+        "car_id", "road_id", F.try_add("ts", "leg_s"), TIMING_SPREAD * F.abs("leg_s"), "share"
+    )
+    return expected.toDF(*_EXPECTED)

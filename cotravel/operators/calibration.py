@@ -18,8 +18,8 @@ from cotravel.defaults import (
 from cotravel.functions.clock import day_of
 from cotravel.functions.shares import sum_where
 from cotravel.keys import PAIR
-from cotravel.operators.encounters import count_pairs, encounters_of
-from cotravel.operators.groups import candidate_pairs, shared_baskets
+from cotravel.operators.encounters import count_pairs, encounters_of, sorted_pair
+from cotravel.operators.groups import frequent_members, likely_partners, shared_baskets
 from cotravel.operators.pairs import companion_encounters, companion_pairs
 from cotravel.operators.pruning import CAR_DAY, ROAD_DAY, busiest_roads, regular_cars
 from cotravel.operators.sessions import basket_members
@@ -133,7 +133,9 @@ def method_agreement(
     """The pairs that encounters or baskets find, with both true counts and ``found_by``."""
     members = materialize(basket_members(sightings, gap_s))
     by_encounters = companion_pairs(sightings, threshold, window_s).select(*PAIR)
-    pairs = materialize(by_encounters.unionByName(candidate_pairs(members, min_count)).distinct())
+    partners = likely_partners(frequent_members(members, min_count), min_count)
+    by_baskets = partners.select(*sorted_pair("anchor", "car_id"))
+    pairs = materialize(by_encounters.unionByName(by_baskets).distinct())
     encounters = encounters_of(pairs, materialize(collapse_copies(sightings)), window_s)
 
     meets_often, shares_often = F.col("repeat_num") > threshold, F.col("n_baskets") >= min_count

@@ -73,7 +73,7 @@ def groups_by_count(
 
     ``by`` names integer columns that split the baskets into parts to be mined separately.
     """
-    frequent = _frequent_members(members, min_count, by)
+    frequent = frequent_members(members, min_count, by)
     singles = frequent.select(*by, "car_id", F.array("car_id"), "support").distinct()
     larger = _search(frequent, min_count, by, only_largest=False)
     return singles.toDF(*larger.columns).unionByName(larger)
@@ -84,7 +84,7 @@ def maximal_groups(members: DataFrame, min_count: int = MIN_BASKETS) -> DataFram
 
     Subsets of a group that is frequent as a whole are never listed on the way.
     """
-    frequent = _frequent_members(members, min_count)
+    frequent = frequent_members(members, min_count)
     largest = materialize(_search(frequent, min_count, (), only_largest=True))
     return (
         baskets_holding(drop_contained(largest), frequent)
@@ -110,12 +110,6 @@ def recurring_groups(
     )
 
 
-def candidate_pairs(members: DataFrame, min_count: int = MIN_BASKETS) -> DataFrame:
-    """Pairs, ``car_id1 < car_id2``, among which are all that share ``min_count`` baskets."""
-    partners = _partners(_frequent_members(members, min_count), min_count, ())
-    return partners.select(*sorted_pair("anchor", "car_id"))
-
-
 def shared_baskets(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The ``n_baskets`` that hold both cars, for those of the given pairs that share any."""
     members = members.select(*SESSION, "car_id")
@@ -128,7 +122,7 @@ def shared_baskets(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_members(members: DataFrame, min_count: int, by: Sequence[str] = ()) -> DataFrame:
+def frequent_members(members: DataFrame, min_count: int, by: Sequence[str] = ()) -> DataFrame:
     """The members that are frequent cars, with their ``support`` and ``n_large`` baskets."""
     if min_count < 1:
         raise ValueError(f"the minimum count must be at least 1, not {min_count}")
@@ -143,7 +137,7 @@ def _frequent_members(members: DataFrame, min_count: int, by: Sequence[str] = ()
     return materialize(marked.join(cars.where(F.col("support") >= min_count), [*by, "car_id"]))
 
 
-def _partners(frequent: DataFrame, min_count: int, by: Sequence[str]) -> DataFrame:
+def likely_partners(frequent: DataFrame, min_count: int, by: Sequence[str] = ()) -> DataFrame:
     """Each ``anchor`` with the commoner cars that may share ``min_count`` baskets with it.
 
     In large baskets, only the cars with ``min_count`` large baskets are paired. Any other car has
@@ -173,9 +167,10 @@ def _search(
     Equal cut-down baskets are counted before they are gathered. The commoner a car is, the fewer
     partners rank above it, so the ids with the most baskets have the least to search.
     """
-    projected = project_baskets(frequent, materialize(_partners(frequent, min_count, by)), by)
+    partners = materialize(likely_partners(frequent, min_count, by))
     gathered = (
-        projected.groupBy(*by, "anchor", "present")
+        project_baskets(frequent, partners, by)
+        .groupBy(*by, "anchor", "present")
         .count()
         .transform(spread, *by, "anchor")
         .groupBy(*by, "anchor")

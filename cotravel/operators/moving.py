@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.defaults import WINDOW_S
-from cotravel.functions.clock import follows_within
+from cotravel.functions.clock import HOUR_S, floor_div, follows_within
 from cotravel.graph.components import connected_components
 from cotravel.keys import PAIR, SESSION, SIGHTING
 from cotravel.operators.encounters import both_directions
@@ -35,7 +35,9 @@ def moving_convoys(
     a ``stop_no``, ``road_id`` and ``start_ts``. ``status`` is joins at a member's first stop,
     leaves at its last, and in between stays or, with a null ``seen_ts``, missed.
     """
-    sighted = _convoy_sightings(real_cars_only(sightings), min_roads, max_pause_s, window_s)
+    cars = real_cars_only(sightings)
+    encounters = companion_encounters(cars, min_roads - 1, window_s)
+    sighted = _convoy_sightings(_trip_spans(encounters, min_roads, max_pause_s), cars)
     visits = materialize(
         label_sessions(sighted, ["convoy_id", "road_id"], window_s)
         .groupBy("convoy_id", *SESSION, "car_id")
@@ -50,19 +52,37 @@ def moving_convoys(
     )
 
 
-def _convoy_sightings(
-    sightings: DataFrame, min_roads: int, max_pause_s: int, window_s: int
-) -> DataFrame:
-    """The sightings on joint trips, with the number of their convoy's first trip as its id."""
-    encounters = companion_encounters(sightings, min_roads - 1, window_s)
-    labeled = materialize(label_trips(encounters, max_pause_s))
+def _trip_spans(encounters: DataFrame, min_roads: int, max_pause_s: int) -> DataFrame:
+    """Each joint trip, numbered by its start, with either car's first and last time on it."""
     trip = ["start_ts", *PAIR]
-    trips = labeled.groupBy(*trip).agg(F.count_distinct("road_id").alias("n_roads"))
-    numbered = with_position(trips.where(F.col("n_roads") >= min_roads), [], trip)
+    ends = (
+        extreme(f"ts{side}").alias(f"{name}{side}")
+        for name, extreme in (("from", F.min), ("to", F.max))
+        for side in "12"
+    )
+    trips = (
+        label_trips(encounters, max_pause_s)
+        .groupBy(*trip)
+        .agg(F.count_distinct("road_id").alias("n_roads"), *ends)
+        .where(F.col("n_roads") >= min_roads)
+    )
+    return with_position(trips, [], trip).selectExpr(
+        "pos AS trip_no",
+        "stack(2, car_id1, from1, to1, car_id2, from2, to2) AS (car_id, from_ts, to_ts)",
+    )
+
+
+def _convoy_sightings(spans: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The sightings of cars on joint trips, with the number of their convoy's first trip as its id.
+
+    They include the roads at which only one car of a trip was read.
+    """
+    hours = F.sequence(floor_div("from_ts", HOUR_S), floor_div("to_ts", HOUR_S))
     on_trips = materialize(
-        both_directions(labeled.join(numbered, trip).select(*PAIR, "road_id", "ts1", "ts2", "pos"))
-        .select("car_id1", "road_id", "ts1", "pos")
-        .toDF(*SIGHTING, "trip_no")
+        sightings.withColumn("hour", floor_div("ts", HOUR_S))
+        .join(spans.withColumn("hour", F.explode(hours)), ["car_id", "hour"])
+        .where(F.col("ts").between(F.col("from_ts"), F.col("to_ts")))
+        .select(*SIGHTING, "trip_no")
     )
     sighted = on_trips.groupBy(*SIGHTING).agg(F.min("trip_no").alias("first_trip_no"))
     overlaps = on_trips.join(sighted, SIGHTING).select("first_trip_no", "trip_no").distinct()

@@ -104,13 +104,18 @@ def gap_quantiles(
     sightings: DataFrame,
     gap_s: int = GAP_S,
     quantiles: Mapping[str, float] = GAP_QUANTILES,
-    accuracy: int = 1_000,
+    sketch_size: int = 2_000,
 ) -> DataFrame:
     """Each road's exact numbers of gaps and of short gaps, and estimates of their quantiles.
 
-    An estimate is a real gap, at most ``1 / accuracy`` of the road's gaps away from the true one.
+    An estimate is a real gap out of a KLL sketch. At the default size its rank is off by about
+    0.1% of the road's gaps.
     """
-    estimates = F.percentile_approx("gap_s", list(quantiles.values()), accuracy)
+    sketch = F.kll_sketch_agg_bigint("gap_s", sketch_size)
+    estimates = (
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
+        for name, share in quantiles.items()
+    )
     return (
         timelines(sightings)
         .where(F.isnotnull("gap_s"))
@@ -118,7 +123,7 @@ def gap_quantiles(
         .agg(
             F.count("*").alias("n_gaps"),
             F.count_if(F.col("gap_s") < gap_s).alias("n_short"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+            *estimates,
         )
     )
 

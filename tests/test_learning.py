@@ -28,7 +28,6 @@ def test_the_classifier_ranks_held_out_reviews(spark, large_dir):
     assert scores.keys() == verdicts.keys()
     assert all(0 <= score <= 1 for score in scores.values())
     yes, no = ([scores[key] for key in scores if verdicts[key] == verdict] for verdict in (1, 0))
-    print("AUC", area_under_roc(yes, no))
     assert area_under_roc(yes, no) >= 0.88
 
 
@@ -60,7 +59,6 @@ def test_the_forecast_ranks_the_pairs_that_meet_again(spark, large_dir):
     assert [row[:3] for row in found] == [row[:3] for row in truth]
     scores = np.array([row[3] for row in found])
     met_again = np.array([row[3] for row in truth])
-    print("AUC", area_under_roc(scores[met_again], scores[~met_again]), met_again.sum(), len(scores))
     assert area_under_roc(scores[met_again], scores[~met_again]) >= 0.65
 
 
@@ -86,7 +84,6 @@ def test_habit_clusters_explain_most_of_the_spread(spark, large_dir):
     profiles, clusters = np.array([row[2] for row in found]), np.array([row[3] for row in found])
     parts = [profiles[clusters == number] for number in range(5)]
     within = sum(len(part) * part.var(axis=0).sum() for part in parts)
-    print("RATIO", within / (len(profiles) * profiles.var(axis=0).sum()))
     assert within <= 0.55 * len(profiles) * profiles.var(axis=0).sum()
 
 
@@ -106,7 +103,6 @@ def test_embeddings_put_companions_closer_than_strangers(spark, large_dir):
 
     products = (vectors @ vectors.T)[np.triu_indices(len(found), 1)]
     together = np.array([shared[a[0], b[0]] for a, b in combinations(found, 2)])
-    print("AUC", area_under_roc(products[together >= 5], products[together == 0]))
     assert area_under_roc(products[together >= 5], products[together == 0]) >= 0.95
 
 
@@ -122,7 +118,6 @@ def test_hidden_plates_are_recovered(spark, large_dir):
     assert len(found) == len(hidden)
     guesses = [(score, car in hidden[road, ts]) for road, ts, car, score, *_ in found]
     confident = [is_right for score, is_right in guesses if score >= 0.5]
-    print("PLATES", len(hidden), sum(r for _, r in guesses), len(confident), sum(confident), sorted(Counter((int(s*5), r) for s, r in guesses if s).items()))
     assert sum(is_right for _, is_right in guesses) >= 0.45 * len(hidden)
     assert sum(confident) >= 0.85 * len(confident)
 

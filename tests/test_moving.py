@@ -27,7 +27,7 @@ def test_members_join_leave_and_are_missed(frame):
     assert stories == {
         (first, 1): ["1 joins", "2 stays", "3 stays", "4 stays", "5 leaves"],
         (first, 2): ["1 joins", *(f"{road} stays" for road in range(2, 8)), "8 leaves"],
-        (first, 3): ["4 joins", "5 stays", "7 stays", "8 leaves"],
+        (first, 3): ["4 joins", "5 stays", "6 missed", "7 stays", "8 leaves"],
         (second, 1): ["1 joins", "2 stays", "3 stays", "4 leaves"],
         (second, 2): ["1 joins", "2 stays", "3 stays", "4 leaves"],
     }
