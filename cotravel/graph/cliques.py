@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cotravel.functions.shares import possible_pairs
 from cotravel.graph.links import degrees, upward_links
 from cotravel.operators.car_sets import drop_contained
+from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize
 from cotravel.workers import map_batches, spread
 
@@ -63,10 +64,9 @@ def maximal_cliques(links: DataFrame) -> DataFrame:
 def _fans(upward: DataFrame) -> DataFrame:
     """Each triangle once: its lowest link, with the ``thirds`` that both of its cars lead to."""
     above = upward.groupBy("car_id").agg(F.collect_list("other_car_id").alias("above"))
+    lowest_links = above.where(F.size("above") >= 2).withColumn("other_car_id", F.explode("above"))
     return (
-        above.where(F.size("above") >= 2)
-        .withColumn("other_car_id", F.explode("above"))
-        .join(above.toDF("other_car_id", "other_above"), "other_car_id")
+        hashed_join(lowest_links, above.toDF("other_car_id", "other_above"), ["other_car_id"])
         .select("car_id", "other_car_id", F.array_intersect("above", "other_above").alias("thirds"))
         .where(F.size("thirds") > 0)
     )

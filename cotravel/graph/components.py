@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-The links are cut into slices of bounded size. Each task contracts its slice, so that every car
+The links are cut into slices of bounded size. Each task flattens its slice, so that every car
 points at the smallest car that it reaches there. A car that got different roots in different
 slices bridges those roots, and the bridges form a much smaller graph, which is solved the same
 way. Long chains take a few passes rather than one per link, and a hub's links spread over slices.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cotravel.defaults import THRESHOLD_LADDER
 from cotravel.graph.components import connected_components
 from cotravel.graph.links import degrees, neighbors
-from cotravel.operators.frames import union_all
+from cotravel.operators.frames import hashed_join, union_all
 from cotravel.scratch import materialize, materialize_counted
 
 
@@ -17,7 +17,7 @@ def networks(links: DataFrame) -> DataFrame:
     members = connected_components(links).withColumnRenamed("component_id", "network_id")
     sizes = members.groupBy("network_id").agg(F.count("*").alias("n_cars"))
     return (
-        members.join(sizes, "network_id")
+        hashed_join(members, sizes, ["network_id"])
         .join(degrees(links), "car_id")
         .select("car_id", "network_id", "n_cars", "n_companions")
     )

@@ -72,7 +72,7 @@ class PairTotals:
             self.table.upsert(batch_no, totals)
 
     def companions(self) -> DataFrame:
-        """The pairs above the threshold, with the batches that began, last raised and qualified them."""
+        """The pairs above the threshold, with their first, last and qualifying batch."""
         return self.table.read().where(F.isnotnull("qualified_batch")).drop("previous_num")
 
     def raised_by(self, batch_no: int) -> DataFrame:

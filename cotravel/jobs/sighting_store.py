@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import BUSIEST_ROADS, MIN_DAILY
 from cotravel.keys import SIGHTING
-from cotravel.operators.frames import union_all
+from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.pruning import CAR_DAY, prune
-from cotravel.operators.sightings import collapse_copies, is_complete, with_day
+from cotravel.operators.sightings import collapse_copies, distinct, is_complete, with_day
 from cotravel.scratch import materialize, scratch_scope
 from cotravel.sources.batches import BatchLog
 from cotravel.sources.day_folders import DAILY_SCHEMA, days_in, read_days, replace_days, write_days
@@ -51,8 +51,8 @@ class SightingStore:
         with scratch_scope(self._spark):
             stored = self._read(days_in(with_day(deliveries)))
             stored = stored.where(F.col("batch") != str(batch_no))
-            known = stored.join(deliveries, SIGHTING, "left_semi").select(*SIGHTING).distinct()
             offered = with_day(collapse_copies(deliveries))
+            known = distinct(hashed_join(stored, offered.select(*SIGHTING), SIGHTING))
             checked = materialize(
                 offered.join(known.withColumn("is_known", F.lit(True)), SIGHTING, "left")
             )
@@ -73,11 +73,12 @@ class SightingStore:
 
     def balance(self) -> DataFrame:
         """Per day, the rows at the start and now, and the delivered rows inserted and skipped."""
-        stored = self._read(None).groupBy("day_no").agg(
+        rows, tallies = self._read(None), self.merges.read()
+        stored = rows.groupBy("day_no").agg(
             F.count_if(F.col("batch") == _FIRST_LOAD).alias("n_before"),
             F.count("*").alias("n_after"),
         )
-        merged = self.merges.read().groupBy("day_no").agg(
+        merged = tallies.groupBy("day_no").agg(
             F.sum("n_inserted").alias("n_inserted"),
             (F.sum("n_delivered") - F.sum("n_inserted")).alias("n_skipped"),
         )
@@ -91,7 +92,7 @@ class SightingStore:
         """Rebalancing gives each day few files, yet splits a day too large for one task."""
         rows = daily.select(*SIGHTING, "day_no").hint("rebalance", "day_no")
         writer = rows.withColumn("batch", F.lit(batch)).write.partitionBy("day_no", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._days_path)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._days_path, "overwrite")
 
 
 class PrunedLog:
@@ -145,8 +146,8 @@ class PrunedLog:
 
 def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
-        union_all([before, after.withColumn("is_after", F.lit(True))])
+        union_all([before.withColumn("before", F.lit(1)), after.withColumn("after", F.lit(1))])
         .groupBy(*CAR_DAY)
-        .agg(F.count_if(F.isnull("is_after")).alias("n_before"), F.count("is_after").alias("n_after"))
+        .agg(F.count("before").alias("n_before"), F.count("after").alias("n_after"))
         .where(F.col("n_before") != F.col("n_after"))
     )

@@ -12,6 +12,7 @@ from cotravel.functions.clock import day_of
 from cotravel.keys import PAIR
 from cotravel.learning import logistic
 from cotravel.operators.encounters import encounter_time, encounters_of, sorted_pair
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.sightings import collapse_copies
 from cotravel.scratch import materialize
 
@@ -31,8 +32,8 @@ FEATURES = {
 def with_features(pairs: DataFrame, sightings: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Add the ``FEATURES`` to every row of ``pairs``, even if its cars were never seen."""
     asked = materialize(pairs.select(*sorted_pair()).distinct())
-    cars = asked.select(F.explode(F.array(*PAIR)).alias("car_id"))
-    reads = materialize(collapse_copies(sightings.join(cars.distinct(), "car_id", "left_semi")))
+    cars = materialize(asked.select(F.explode(F.array(*PAIR)).alias("car_id")).distinct())
+    reads = materialize(collapse_copies(hashed_join(sightings, cars, ["car_id"])))
     met = (
         encounters_of(asked, reads, window_s)
         .groupBy(*PAIR, "road_id", day_of(encounter_time()).alias("day_no"))
@@ -49,7 +50,7 @@ def with_features(pairs: DataFrame, sightings: DataFrame, window_s: int = WINDOW
             F.count_distinct("day_no").alias("n_days"),
         )
     )
-    sizes = reads.groupBy("car_id").count()
+    sizes = materialize(reads.groupBy("car_id").count())
     facts = (
         pairs.withColumns({"low": F.least(*PAIR), "high": F.greatest(*PAIR)})
         .join(met, ["low", "high"], "left")

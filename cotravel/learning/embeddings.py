@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import MIN_BASKETS
 from cotravel.keys import SESSION
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.groups import frequent_members, likely_partners
 from cotravel.scratch import materialize
 
@@ -36,7 +37,7 @@ def _basket_averages(members: DataFrame, axes: list[str]) -> DataFrame:
     """A car weighs less the more baskets it is in, so that stand-in ids don't color everybody."""
     noise = (F.expr(f"avg(xxhash64(car_id, '{axis}') / sqrt(support)) AS {axis}") for axis in axes)
     baskets = members.groupBy(*SESSION).agg(*noise)
-    return members.join(baskets, SESSION).groupBy(*_CAR).sum(*axes).toDF(*_CAR, *axes)
+    return hashed_join(members, baskets, SESSION).groupBy(*_CAR).sum(*axes).toDF(*_CAR, *axes)
 
 
 def _pulled(vectors: DataFrame, partners: DataFrame, axes: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from cotravel.defaults import UNREAD_PLATE, WINDOW_S
 from cotravel.keys import SIGHTING
 from cotravel.learning.routes import expected_sightings
 from cotravel.operators.encounters import both_directions, nearby
-from cotravel.operators.frames import union_all
+from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
@@ -71,9 +71,9 @@ def _route_clues(unread: DataFrame, known: DataFrame) -> DataFrame:
 def _companion_clues(unread: DataFrame, known: DataFrame, window_s: int) -> DataFrame:
     """A witness vouches for a companion as far as that car was near on its other sightings."""
     pairs = both_directions(companion_pairs(known, COMPANION_THRESHOLD, window_s))
+    sizes = known.groupBy("car_id").count()
     usual = materialize(
-        pairs.toDF("car_id", "companion_id", "repeat_num")
-        .join(known.groupBy("car_id").count(), "car_id")
+        hashed_join(pairs.toDF("car_id", "companion_id", "repeat_num"), sizes, ["car_id"])
         .withColumn("share", F.least("repeat_num", "count") / (F.col("count") + 1))
         .where(F.col("share") >= MIN_COMPANION_SHARE)
     )

@@ -1,7 +1,6 @@
 """How the findings depend on the method: pruning, window, threshold, and pairs against baskets."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,13 +100,16 @@ def parameter_sweep(
     """
     apart = F.abs(F.col("ts1") - F.col("ts2"))
     setting = ["window_s", "threshold"]
+    each_window, each_threshold = (
+        F.explode(F.lit(list(values)).cast("array<bigint>")) for values in (windows_s, thresholds)
+    )
     figures = (
         companion_encounters(sightings, min(thresholds), max(windows_s))
-        .withColumn("window_s", F.explode(F.lit(list(windows_s))))
+        .withColumn("window_s", each_window)
         .where(apart < F.col("window_s"))
         .groupBy("window_s", *PAIR)
         .agg(F.sum("weight").alias("repeat_num"))
-        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .withColumn("threshold", each_threshold)
         .where(F.col("repeat_num") > F.col("threshold"))
         .withColumn("car_id", F.explode(F.array(*PAIR)))
         .groupBy(*setting)
@@ -117,9 +119,8 @@ def parameter_sweep(
             F.max("repeat_num").alias("max_repeat_num"),
         )
     )
-    grid = sightings.sparkSession.createDataFrame(
-        list(product(windows_s, thresholds)), "window_s BIGINT, threshold BIGINT"
-    )
+    windows = sightings.sparkSession.range(1).select(each_window.alias("window_s"))
+    grid = windows.withColumn("threshold", each_threshold)
     return grid.join(figures, setting, "left").fillna(0, ["n_pairs", "n_cars"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotravel.keys import SESSION
-from cotravel.operators.frames import join_large
+from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def project_baskets(members: DataFrame, partners: DataFrame, by: Sequence[str] =
     anchored = members.select(*by, *SESSION, F.col("car_id").alias("anchor"))
     sought = anchored.join(partners, [*by, "anchor"])
     return (
-        join_large(sought, members.select(*SESSION, "car_id"), [*SESSION, "car_id"])
+        hashed_join(sought, members.select(*SESSION, "car_id"), [*SESSION, "car_id"])
         .groupBy(*by, "anchor", *SESSION)
         .agg(F.sort_array(F.collect_list("car_id")).alias("present"))
     )

@@ -11,6 +11,7 @@ from cotravel.functions.shares import reaches_share, sum_where
 from cotravel.keys import PAIR, SIGHTING
 from cotravel.operators.density import mark_density
 from cotravel.operators.encounters import all_encounters, both_directions, count_pairs, nearby
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.ordering import with_rank
 from cotravel.operators.pairs import companion_encounters
 from cotravel.operators.sessions import session_slots
@@ -24,7 +25,7 @@ _PROBE_MATCHES = 3
 
 
 def companions_of(sightings: DataFrame, car_id: int, window_s: int = WINDOW_S) -> DataFrame:
-    """Everyone who met one car, ranked by encounters, with the car's first and last time in them."""
+    """Everyone who met one car, ranked by encounters, with its first and last time in those."""
     own = materialize(collapse_copies(of_car(sightings, car_id)))
     met = (
         nearby(complete(sightings), own, window_s)
@@ -97,7 +98,8 @@ def constant_companions(
     if (marked := mark_density(reads, window_s)) is None:
         matched = _matched(nearby(reads.join(regulars, "car_id"), reads, window_s))
     else:
-        matched = _matched_by_probing(marked.join(regulars, "car_id"), reads, min_share, window_s)
+        own = hashed_join(marked, regulars, ["car_id"])
+        matched = _matched_by_probing(own, reads, min_share, window_s)
     n_sightings, n_matched = F.col("n_sightings"), F.col("n_matched")
     return (
         matched.where(reaches_share(n_matched, n_sightings, min_share))
@@ -149,7 +151,7 @@ def _mark_probes(own: DataFrame, min_share: Fraction) -> DataFrame:
         .withColumn("n_deferred", sum_where(~F.col("is_probe"), "count").over(per_car))
     )
     return materialize(
-        own.join(lots, lot).select(*SIGHTING, "n_sightings", "is_probe", "n_deferred")
+        hashed_join(own, lots, lot).select(*SIGHTING, "n_sightings", "is_probe", "n_deferred")
     )
 
 

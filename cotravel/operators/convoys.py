@@ -12,6 +12,7 @@ from cotravel.functions.shares import possible_pairs
 from cotravel.graph.components import connected_components
 from cotravel.keys import CONVOY, PAIR, SESSION, SIGHTING
 from cotravel.operators.encounters import rarer_car_first, sorted_pair
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.sessions import label_sessions
 from cotravel.operators.sightings import distinct
 from cotravel.scratch import materialize, materialize_measured
@@ -85,7 +86,8 @@ def _rows_in_shared_sessions(members: DataFrame, sightings: DataFrame, gap_s: in
     a stand-in id for each of its many convoys.
     """
     members = materialize(members)
-    rows = materialize(distinct(sightings.join(members, "car_id", "left_semi")))
+    cars = members.select("car_id").distinct()
+    rows = materialize(distinct(hashed_join(sightings, cars, ["car_id"])))
     labeled = materialize(label_sessions(rows, gap_s=gap_s).select(*SIGHTING, "start_ts"))
     rarest = (
         members.join(rows.groupBy("car_id").count(), "car_id", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cotravel.defaults import WINDOW_S
 from cotravel.functions.clock import floor_div
 from cotravel.keys import PAIR, SIGHTING
-from cotravel.operators.frames import join_large
+from cotravel.operators.frames import hashed_join
 
 # With slots this wide, half of the reads lie clear of both edges and probe a single slot.
 _WINDOWS_PER_SLOT = 4
@@ -43,7 +43,7 @@ def nearby(
     renamed = [F.col(name).alias(f"other_{name}") for name in others.columns if name != "road_id"]
     targets = others.select("road_id", slot.alias("slot"), *renamed)
     return (
-        join_large(probes, targets, ["road_id", "slot", *matching])
+        hashed_join(probes, targets, ["road_id", "slot", *matching])
         .where(F.abs(F.col("ts") - F.col("other_ts")) < window_s)
         .where(F.col("car_id") != F.col("other_car_id"))
         .drop("slot")
@@ -104,7 +104,7 @@ def rarer_car_first(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     Following a pair through its rarer car keeps a stand-in id, which has many rows and many
     partners, from multiplying the two. Pairs with a car that has no rows are left out.
     """
-    sizes = rows.groupBy("car_id").count()
+    sizes = materialize(rows.groupBy("car_id").count())
     sized = pairs.join(sizes.toDF("car_id1", "size1"), "car_id1")
     sized = sized.join(sizes.toDF("car_id2", "size2"), "car_id2")
     first_is_rarer = F.col("size1") <= F.col("size2")

@@ -12,16 +12,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of two large sides on several ``keys``, about a third faster than ``join``.
+def hashed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on ``keys`` in which the sides meet on one hash of them. That has two uses.
 
-    Spark can radix-sort a single integer but not a compound key, so the sides meet on one hash of
-    the keys. The keys are then compared with BETWEEN, which unlike ``=`` stays out of the sort.
+    Adaptive execution splits a hot key only where the join has shuffles of its own, and not where
+    it shares one with an aggregate on the same keys before or after it. And Spark radix-sorts a
+    single integer, which makes a join on several keys about a third faster.
+
+    The keys themselves are compared with BETWEEN, which unlike ``=`` stays out of the shuffle key.
     """
     theirs = {key: f"right_{key}" for key in keys}
-    hashed_left, hashed_right = (side.withColumn("hash", F.xxhash64(*keys)) for side in (left, right))
+    left, right = (side.withColumn("hash", F.xxhash64(*keys)) for side in (left, right))
     return (
-        hashed_left.join(hashed_right.withColumnsRenamed(theirs), "hash")
+        left.join(right.withColumnsRenamed(theirs), "hash")
         .where(" AND ".join(f"{key} BETWEEN {other} AND {other}" for key, other in theirs.items()))
         .drop("hash", *theirs.values())
     )

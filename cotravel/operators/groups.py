@@ -19,7 +19,7 @@ from cotravel.keys import PAIR, SESSION
 from cotravel.operators import group_search
 from cotravel.operators.car_sets import baskets_holding, drop_contained, project_baskets
 from cotravel.operators.encounters import rarer_car_first, sorted_pair
-from cotravel.operators.frames import join_large
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.ordering import top_rows
 from cotravel.operators.sessions import count_baskets
 from cotravel.scratch import materialize, materialize_counted
@@ -134,7 +134,8 @@ def frequent_members(members: DataFrame, min_count: int, by: Sequence[str] = ())
     cars = marked.groupBy(*by, "car_id").agg(
         F.count("*").alias("support"), F.count_if("is_large").alias("n_large")
     )
-    return materialize(marked.join(cars.where(F.col("support") >= min_count), [*by, "car_id"]))
+    frequent = cars.where(F.col("support") >= min_count)
+    return materialize(hashed_join(marked, frequent, [*by, "car_id"]))
 
 
 def likely_partners(frequent: DataFrame, min_count: int, by: Sequence[str] = ()) -> DataFrame:
@@ -150,7 +151,7 @@ def likely_partners(frequent: DataFrame, min_count: int, by: Sequence[str] = ())
     fewer_large = F.least("anchor_n_large", "n_large")
     assumed = F.when(fewer_large < min_count, fewer_large).otherwise(0)
     return (
-        join_large(anchors, paired, [*by, *SESSION])
+        hashed_join(anchors, paired, [*by, *SESSION])
         .where(F.array("anchor_support", "anchor") < F.array("support", "car_id"))
         .groupBy(*by, "anchor", "car_id")
         .agg((F.count("*") + F.max(assumed)).alias("at_most"))

@@ -12,7 +12,6 @@ from cotravel.defaults import WINDOW_S
 from cotravel.functions.clock import HOUR_S, floor_div, follows_within
 from cotravel.graph.components import connected_components
 from cotravel.keys import PAIR, SESSION, SIGHTING
-from cotravel.operators.encounters import both_directions
 from cotravel.operators.ordering import with_position
 from cotravel.operators.pair_stories import TRIP_GAP_S, label_trips
 from cotravel.operators.pairs import companion_encounters
@@ -83,6 +82,7 @@ def _convoy_sightings(spans: DataFrame, sightings: DataFrame) -> DataFrame:
         .join(spans.withColumn("hour", F.explode(hours)), ["car_id", "hour"])
         .where(F.col("ts").between(F.col("from_ts"), F.col("to_ts")))
         .select(*SIGHTING, "trip_no")
+        .distinct()
     )
     sighted = on_trips.groupBy(*SIGHTING).agg(F.min("trip_no").alias("first_trip_no"))
     overlaps = on_trips.join(sighted, SIGHTING).select("first_trip_no", "trip_no").distinct()

@@ -20,10 +20,8 @@ TRIP_GAP_S = 1_800
 
 def pair_profiles(encounters: DataFrame) -> DataFrame:
     """Where, when and in which order each pair met. A positive lag puts ``car_id1`` ahead."""
-    timed = materialize(
-        encounters.select(*PAIR, "road_id", "weight", encounter_time(), F.col("ts2") - F.col("ts1"))
-        .toDF(*PAIR, "road_id", "weight", "ts", "lag")
-    )
+    lag = F.col("ts2") - F.col("ts1")
+    timed = materialize(encounters.withColumns({"ts": encounter_time(), "lag": lag}))
     totals = timed.groupBy(*PAIR).agg(
         F.sum("weight").alias("repeat_num"),
         F.min("ts").alias("first_ts"),
@@ -50,7 +48,7 @@ def pair_profiles(encounters: DataFrame) -> DataFrame:
 
 
 def label_trips(encounters: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
-    """Add each encounter's ``ts`` and the ``start_ts`` of its trip, which a pause of ``gap_s`` ends."""
+    """Add each encounter's ``ts`` and its trip's ``start_ts``. A pause of ``gap_s`` ends a trip."""
     return label_sessions(materialize(encounters.withColumn("ts", encounter_time())), PAIR, gap_s)
 
 

@@ -26,7 +26,7 @@ from cotravel.operators.encounters import (
     encounters_of,
     nearby,
 )
-from cotravel.operators.frames import union_all
+from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.sightings import collapse_copies, complete
 from cotravel.scratch import materialize
 
@@ -34,16 +34,26 @@ from cotravel.scratch import materialize
 def companion_pairs(
     sightings: DataFrame, threshold: int = PAIR_THRESHOLD, window_s: int = WINDOW_S
 ) -> DataFrame:
-    """The pairs, ``car_id1 < car_id2``, whose ``repeat_num`` of encounters is above ``threshold``."""
-    return _above(_covering_encounters(sightings, threshold, window_s), threshold)
+    """The pairs, ``car_id1 < car_id2``, with a ``repeat_num`` of encounters above ``threshold``."""
+    reads = _single_reads(sightings)
+    if (marked := mark_density(reads, window_s)) is None:
+        return _above(all_encounters(reads, window_s), threshold)
+    return _search(*_split_by_density(marked, window_s), threshold, window_s)
 
 
 def companion_encounters(
     sightings: DataFrame, threshold: int = PAIR_THRESHOLD, window_s: int = WINDOW_S
 ) -> DataFrame:
     """Every encounter of the pairs that have more than ``threshold`` of them."""
-    encounters = materialize(_covering_encounters(sightings, threshold, window_s))
-    return encounters.join(_above(encounters, threshold), PAIR, "left_semi")
+    reads = _single_reads(sightings)
+    if (marked := mark_density(reads, window_s)) is None:
+        encounters = materialize(all_encounters(reads, window_s))
+        pairs = materialize(_above(encounters, threshold).select(*PAIR))
+        return hashed_join(encounters, pairs, PAIR)
+    quiet, dense = _split_by_density(marked, window_s)
+    quiet = materialize(quiet)
+    pairs = materialize(_search(quiet, dense, threshold, window_s).select(*PAIR))
+    return hashed_join(quiet, pairs, PAIR).unionByName(encounters_of(pairs, dense, window_s))
 
 
 def estimated_companion_pairs(
@@ -57,7 +67,7 @@ def estimated_companion_pairs(
     if (marked := mark_density(reads, window_s)) is None:
         return _above(all_encounters(reads, window_s), threshold)
     quiet, dense = _split_by_density(marked, window_s)
-    return _above(quiet.unionByName(_promising_encounters(dense, max_error, window_s)), threshold)
+    return _above(quiet.unionByName(_promising(dense, max_error, window_s)), threshold)
 
 
 def _above(encounters: DataFrame, threshold: int) -> DataFrame:
@@ -69,20 +79,6 @@ def _single_reads(sightings: DataFrame) -> DataFrame:
     return complete(sightings).select(*SIGHTING, F.lit(1).cast("long").alias("n_copies"))
 
 
-def _covering_encounters(sightings: DataFrame, threshold: int, window_s: int) -> DataFrame:
-    """All encounters of the pairs above ``threshold``, and some of the other pairs'."""
-    reads = _single_reads(sightings)
-    if (marked := mark_density(reads, window_s)) is None:
-        return all_encounters(reads, window_s)
-    quiet, dense = _split_by_density(marked, window_s)
-    quiet = materialize(quiet)
-    # Less slack than the threshold, so that a few chance meetings don't earn a pair the lookup.
-    slack = max(0, threshold * 4 // 5)
-    seen = quiet.unionByName(_promising_encounters(dense, slack, window_s))
-    candidates = materialize(_above(seen, threshold - slack).select(*PAIR))
-    return quiet.unionByName(encounters_of(candidates, dense, window_s))
-
-
 def _split_by_density(marked: DataFrame, window_s: int) -> tuple[DataFrame, DataFrame]:
     """The encounters with at least one quiet read, and the dense reads, which have all others."""
     dense = materialize(collapse_copies(marked.where(is_dense())))
@@ -92,7 +88,22 @@ def _split_by_density(marked: DataFrame, window_s: int) -> tuple[DataFrame, Data
     return as_encounters(nearby(quiet, everybody, window_s).where(once)), dense
 
 
-def _promising_encounters(dense: DataFrame, slack: int, window_s: int) -> DataFrame:
+def _search(quiet: DataFrame, dense: DataFrame, threshold: int, window_s: int) -> DataFrame:
+    """The companion pairs, out of the ``quiet`` encounters and the ``dense`` reads."""
+    # Less slack than the threshold, so that a few chance meetings don't earn a pair the lookup.
+    slack = max(0, threshold * 4 // 5)
+    seen = [quiet.withColumn("quiet_weight", F.col("weight")), _promising(dense, slack, window_s)]
+    candidates = materialize(
+        union_all(seen)
+        .groupBy(*PAIR)
+        .agg(F.sum("weight").alias("at_least"), F.sum("quiet_weight").alias("weight"))
+        .where(F.col("at_least") > threshold - slack)
+    )
+    looked_up = encounters_of(candidates.select(*PAIR), dense, window_s)
+    return _above(union_all([candidates, looked_up]), threshold)
+
+
+def _promising(dense: DataFrame, slack: int, window_s: int) -> DataFrame:
     """The encounters among ``dense`` reads, but for at most ``slack`` of each pair.
 
     From one encounter on, two cars can meet no more often than the ``rest`` of one times the

@@ -7,7 +7,7 @@ from cotravel.defaults import STRONG_THRESHOLD, UNREAD_PLATE
 from cotravel.functions.parsing import tokens
 from cotravel.keys import PAIR
 from cotravel.operators.encounters import sorted_pair
-from cotravel.operators.frames import union_all
+from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.ordering import overlapping_blocks
 from cotravel.operators.sightings import complete, distinct
 from cotravel.scratch import materialize
@@ -65,7 +65,7 @@ def audit_pair_report(parsed_report: DataFrame) -> DataFrame:
         .when(F.col("line_id") > first_alike, "repeat")
         .when(F.isnull("first_up") | F.isnull("first_down"), "one_way")
     )
-    judged = good.join(facts, ["low", "high"]).withColumn("problem", problem)
+    judged = hashed_join(good, facts, ["low", "high"]).withColumn("problem", problem)
     return unusable.unionByName(judged.where(F.isnotnull("problem")).select(*unusable.columns))
 
 
@@ -93,8 +93,7 @@ def shared_id_suspects(sightings: DataFrame, min_travel_s: int = MIN_TRAVEL_S) -
     """
     suspects = _jumping_ids(sightings, min_travel_s)
     roads = (
-        complete(sightings)
-        .join(suspects, "car_id", "left_semi")
+        hashed_join(complete(sightings), suspects, ["car_id"])
         .groupBy("car_id")
         .agg(F.count_distinct("road_id").alias("n_roads"))
     )
@@ -109,7 +108,7 @@ def real_cars_only(
     """The sightings without unread plates, and without the ids that jump ``min_jumps`` times."""
     read = complete(sightings).where(F.col("car_id") != unread_id)
     stand_ins = _jumping_ids(read, MIN_TRAVEL_S).where(F.col("n_jumps") >= min_jumps)
-    return read.join(stand_ins, "car_id", "left_anti")
+    return materialize(read.join(stand_ins, "car_id", "left_anti"))
 
 
 def _jumping_ids(sightings: DataFrame, min_travel_s: int) -> DataFrame:

@@ -9,6 +9,7 @@ from cotravel.defaults import MIN_BASKETS, MIN_CONFIDENCE
 from cotravel.functions.shares import reaches_share
 from cotravel.keys import SESSION
 from cotravel.operators.car_sets import baskets_holding
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.groups import frequent_cars, groups_by_count
 from cotravel.operators.sessions import count_baskets
 from cotravel.scratch import materialize
@@ -22,8 +23,7 @@ def group_rules(
     supports = frequent_cars(members, min_count).withColumnRenamed("car_id", "consequent")
     lift = F.col("confidence") / (F.col("support") / count_baskets(members))
     return (
-        _confident_rules(members, min_count, min_confidence)
-        .join(supports, "consequent")
+        hashed_join(_confident_rules(members, min_count, min_confidence), supports, ["consequent"])
         .select(F.col("cars").alias("antecedent"), "consequent", "freq", "confidence", "support")
         .withColumn("lift", lift)
         .drop("support")
@@ -41,8 +41,9 @@ def missing_members(
     ``confidence`` is that of the best rule whose antecedent the basket holds.
     """
     members = materialize(members.select(*SESSION, "car_id"))
-    rules = _confident_rules(members.where(F.col("start_ts") < cutoff_ts), min_count, min_confidence)
-    later = members.where(F.col("start_ts") >= cutoff_ts)
+    is_later = F.col("start_ts") >= cutoff_ts
+    rules = _confident_rules(members.where(~is_later), min_count, min_confidence)
+    later = members.where(is_later)
     return (
         baskets_holding(rules, later)
         .groupBy(*SESSION, F.col("consequent").alias("car_id"))

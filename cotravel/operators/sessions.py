@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from cotravel.defaults import GAP_S
 from cotravel.functions.clock import floor_div, follows_within
 from cotravel.keys import SESSION
-from cotravel.operators.frames import join_large
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.sightings import complete, distinct
-from cotravel.scratch import materialize
 
 
 def session_slots(
@@ -51,7 +50,7 @@ def session_slots(
 def join_slots(events: DataFrame, slots: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
     """Give events the columns of their slot, and drop those whose slot is not in ``slots``."""
     slotted = events.withColumn("slot", floor_div("ts", gap_s))
-    return join_large(slotted, slots, [*keys, "slot"]).drop("slot")
+    return hashed_join(slotted, slots, [*keys, "slot"]).drop("slot")
 
 
 def label_sessions(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cotravel.functions.clock import floor_div
 from cotravel.functions.shares import reaches_share
 from cotravel.keys import PAIR
+from cotravel.operators.frames import hashed_join
 from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 
@@ -30,7 +31,7 @@ def similar_tracks(
     """
     visits = complete(sightings).select("car_id", "road_id", floor_div("ts", cell_s).alias("cell"))
     often_seen = materialize(visits.groupBy("car_id").count().where(F.col("count") >= min_cells))
-    cells = materialize(visits.join(often_seen, "car_id", "left_semi").distinct())
+    cells = materialize(hashed_join(visits, often_seen.select("car_id"), ["car_id"]).distinct())
 
     bands = _bands(cells, min_cells, n_bands, band_size)
     sizes = ["size1", "size2"]

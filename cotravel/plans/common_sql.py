@@ -34,7 +34,8 @@ def complete(source: str, name: str = "log") -> str:
 def pruned(log: str = "log", name: str = "pruned") -> str:
     """The pruned log, and on the way ``NAME_dropped`` roads and the log ``NAME_after_roads``."""
     return f"""{name}_dropped AS (
-        SELECT day_no, row_number() OVER (PARTITION BY day_no ORDER BY count(*) DESC, road_id) AS pos,
+        SELECT day_no,
+               row_number() OVER (PARTITION BY day_no ORDER BY count(*) DESC, road_id) AS pos,
                road_id, count(*) AS n_sightings
         FROM {log} GROUP BY day_no, road_id QUALIFY pos <= 6),
     {name}_after_roads AS (SELECT * FROM {log} ANTI JOIN {name}_dropped USING (day_no, road_id)),
@@ -43,11 +44,11 @@ def pruned(log: str = "log", name: str = "pruned") -> str:
         QUALIFY count(*) OVER (PARTITION BY day_no, car_id) >= 10)"""
 
 
-def meetings(log: str, extra: str = "NULL AS nothing") -> str:
+def meetings(log: str, *extra: str) -> str:
     """``met``: each encounter once; ``counts`` per pair; and the ``companions`` above 20."""
     return f"""met AS MATERIALIZED (
         SELECT a.car_id AS car_id1, b.car_id AS car_id2, a.road_id, a.ts AS ts1, b.ts AS ts2,
-               least(a.ts, b.ts) AS ts, {extra}
+               {", ".join(["least(a.ts, b.ts) AS ts", *extra])}
         FROM {log} a JOIN {log} b
           ON a.road_id = b.road_id AND a.car_id < b.car_id AND abs(a.ts::HUGEINT - b.ts) < 90),
     counts AS (SELECT car_id1, car_id2, count(*) AS repeat_num FROM met GROUP BY ALL),

@@ -88,7 +88,8 @@ GROUP BY car_id1, car_id2, repeat_num
 
 PAIR_PROFILES = f"""
 WITH {_PRUNED_MEETINGS},
-{sql.runs("streaks", "(SELECT car_id1, car_id2, day_no AS ts FROM together)", "car_id1, car_id2", "2")},
+met_on AS (SELECT car_id1, car_id2, day_no AS ts FROM together),
+{sql.runs("streaks", "met_on", "car_id1, car_id2", "2")},
 longest AS (SELECT car_id1, car_id2, max(ts - start_ts) + 1 AS n FROM streaks GROUP BY ALL)
 SELECT car_id1, car_id2, count(*) AS repeat_num, count(DISTINCT road_id) AS n_roads,
        count(DISTINCT day_no) AS n_days, n AS longest_streak, min(ts) AS first_ts,

@@ -77,7 +77,7 @@ class StreamJob(ABC):
         Spark saves a batch's state only as its rows are computed. So they are computed here, even
         if ``write`` skips a batch that it finished before a stop.
         """
-        sink = self._each_batch(aggregate, lambda batch_no, rows: write(batch_no, materialize(rows)))
+        sink = self._each_batch(aggregate, lambda number, rows: write(number, materialize(rows)))
         return sink.outputMode("update")
 
 

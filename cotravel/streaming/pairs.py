@@ -10,6 +10,7 @@ from cotravel.defaults import MAX_DELAY_S, PAIR_THRESHOLD, WINDOW_S
 from cotravel.jobs.pair_totals import PairTotals
 from cotravel.keys import CONVOY, PAIR
 from cotravel.operators.convoys import convoys
+from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize, materialize_counted
 from cotravel.sources.batches import BatchLog, KeyedTable
 from cotravel.streaming.base import FeedJob
@@ -58,8 +59,7 @@ class PairAlerts(PairJob):
         crossed = self.totals.raised_by(batch_no).where(F.col("qualified_batch") == batch_no)
         known_by_then = F.sum("n").over(Window.partitionBy(*PAIR).orderBy("known_ts"))
         alerts = (
-            self.totals.encounters_added_by(batch_no)
-            .join(crossed, PAIR)
+            hashed_join(self.totals.encounters_added_by(batch_no), crossed, PAIR)
             .groupBy(*PAIR, "previous_num", "known_ts")
             .agg(F.sum("weight").alias("n"))
             .withColumn("total", F.col("previous_num") + known_by_then)
@@ -71,7 +71,7 @@ class PairAlerts(PairJob):
 
 
 class LiveConvoys(PairJob):
-    """Keep the convoy table current, merging again only at the counts that pairs left or reached."""
+    """Keep the convoy table current, merging again only the counts that pairs left or reached."""
 
     @property
     def table(self) -> KeyedTable:
@@ -91,7 +91,7 @@ class LiveConvoys(PairJob):
         )
         if n_counts == 0 or self.table.changes.has(batch_no):
             return
-        new = materialize(convoys(self.totals.companions().join(counts, "repeat_num", "left_semi")))
+        new = materialize(convoys(hashed_join(self.totals.companions(), counts, ["repeat_num"])))
         old = self.table.read(matching=counts)
         changed = new.join(old, [*CONVOY, "cars"], "left_anti")
         self.table.upsert(batch_no, changed, deleted=old.join(new, CONVOY, "left_anti"))

@@ -33,7 +33,8 @@ def replay_feed(feed: DataFrame, job: StreamJob, n_batches: int = REPLAY_BATCHES
 def replay_files(lines: DataFrame, job: StreamJob, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land stored ``lines`` as text files by their ``file_name``, and return the job's result."""
     inbox = scratch_path(job.spark, "inbox")
-    lines.select(F.xxhash64("file_name").alias("file"), "line").write.partitionBy("file").text(inbox)
+    by_file = lines.select(F.xxhash64("file_name").alias("file"), "line")
+    by_file.write.partitionBy("file").text(inbox)
     n_files = len(job.spark.read.text(inbox).inputFiles())
     job.catch_up(stream_lines(job.spark, inbox, max(1, math.ceil(n_files / n_batches))))
     job.finish()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import GAP_S, MAX_DELAY_S, MIN_BASKETS
 from cotravel.keys import SESSION, SIGHTING
+from cotravel.operators.frames import hashed_join
+from cotravel.operators.groups import frequent_cars
 from cotravel.operators.sessions import join_slots, session_slots, summarize_sessions
 from cotravel.scratch import materialize
 from cotravel.sources.batches import BatchLog, KeyedTable
@@ -92,9 +94,7 @@ class FrequentCars(SessionJob):
     def _write_closed(self, batch_no: int, labeled: DataFrame) -> None:
         members = labeled.groupBy(*SESSION, "car_id").count()
         baskets = members.groupBy(*SESSION).agg(F.sum("count").alias("n")).where(F.col("n") >= 2)
-        gains = materialize(
-            members.join(baskets, SESSION).groupBy("car_id").agg(F.count("*").alias("support"))
-        )
+        gains = materialize(frequent_cars(hashed_join(members, baskets, SESSION), min_count=1))
         stored = self.supports.read(before=batch_no, matching=gains.select("car_id"))
         totals = stored.unionByName(gains).groupBy("car_id").agg(F.sum("support").alias("support"))
         self.supports.upsert(batch_no, totals)

@@ -97,7 +97,7 @@ def deliveries(sightings: Iterable[tuple], seed: int = 1) -> list[tuple]:
 
 
 def tangled_pairs(seed: int = 1) -> list[tuple[int, int, int]]:
-    """Overlapping dense groups, a hub, a chain with loose ends, a ring and a path between groups."""
+    """Overlapping dense groups, a hub, a loose chain, a ring, and a path between two groups."""
     chance = random.Random(seed)
     links = [(0, car) for car in range(1, 80, 3)]
     for first in range(1, 60, 7):

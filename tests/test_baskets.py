@@ -63,7 +63,8 @@ def test_59_seconds_chain_and_60_split(frame):
 def test_a_basket_needs_two_distinct_sightings_but_only_one_car(frame):
     found = basket_members(frame(LOG)).select("start_ts", "car_id", "is_closed")
     closed = [(1000, 1), (1000, 2), (1000, 3), (1300, 5), (1400, 1), (1400, 2)]
-    assert rows(found) == [*((*member, True) for member in closed), (1600, 1, False), (1600, 2, False)]
+    still_open = [(1600, 1), (1600, 2)]
+    assert rows(found) == [(*member, member in closed) for member in closed + still_open]
 
 
 @pytest.mark.parametrize(("closed_only", "freq"), [(False, 3), (True, 2)])

@@ -41,7 +41,8 @@ def test_sketches_merge_into_any_union(spark):
     log = spark.range(300_000).selectExpr("id % 200000 AS car_id", "id % 3 AS road_id", "id AS ts")
     [(n_rows, n_cars)] = rows(distinct_cars(car_sketches(log).where("road_id < 2")))
     assert n_rows == 200_000
-    assert n_cars == pytest.approx(len({n % 200_000 for n in range(300_000) if n % 3 < 2}), rel=0.05)
+    truth = len({number % 200_000 for number in range(300_000) if number % 3 < 2})
+    assert n_cars == pytest.approx(truth, rel=0.05)
 
 
 def test_heavy_cars(spark, data_dir, log):

@@ -89,4 +89,5 @@ def test_communities_separate_fleets_that_a_hub_connects(frame):
     pairs = [(a, b, 21) for fleet in fleets for a, b in combinations(fleet, 2)]
     pairs += [(999, fleet[0], 21) for fleet in fleets]
     found = communities(to_links(frame(pairs, PAIRS))).where("car_id <> 999")
-    assert [row[:2] for row in rows(found)] == [(car, fleet[0]) for fleet in fleets for car in fleet]
+    expected = [(car, fleet[0]) for fleet in fleets for car in fleet]
+    assert rows(found.select("car_id", "community_id")) == expected

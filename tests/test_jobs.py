@@ -98,7 +98,8 @@ def test_lookup_compares_numbers(command, text_file, capsys):
 
 
 def test_a_day_is_cut_out_in_the_given_zone(command, tmp_path):
-    write_tables(tmp_path, {"sightings": [(1, 1, DAY + ts) for ts in (-3_601, -3_600, DAY - 3_600)]})
+    midnight = DAY - 3_600
+    write_tables(tmp_path, {"sightings": [(1, 1, midnight + ts) for ts in (-1, 0, DAY)]})
     table = tmp_path / "sightings.parquet"
     command("extract", table, tmp_path / "day", "1970-01-02", "--utc-offset-s", 3_600)
     assert text_of(tmp_path / "day") == "1,1,82800\n"
@@ -112,7 +113,8 @@ def test_a_loaded_table_is_replaced_and_known_by_name(spark, command, text_file,
 
 def test_validation_quarantines_with_file_line_and_status(spark, command, text_file, tmp_path):
     command("validate", text_file(["1,2,3", " 4,x,6"]), tmp_path / "bad")
-    assert rows(spark.read.parquet(str(tmp_path / "bad"))) == [("input.csv", 2, " 4,x,6", "bad_road")]
+    quarantined = spark.read.parquet(str(tmp_path / "bad"))
+    assert rows(quarantined) == [("input.csv", 2, " 4,x,6", "bad_road")]
 
 
 def test_sql_runs_on_the_views(command, tmp_path, capsys):

@@ -1,6 +1,5 @@
 """The models, judged on data that they were not shown."""
 
-import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -23,7 +22,8 @@ def large_dir(data_root):
 
 
 def test_the_classifier_ranks_held_out_reviews(spark, large_dir):
-    verdicts = dict(rows(run_sql(large_dir, "SELECT review_id, verdict FROM pair_reviews WHERE held_out")))
+    held_out = "SELECT review_id, verdict FROM pair_reviews WHERE held_out"
+    verdicts = dict(rows(run_sql(large_dir, held_out)))
     scores = dict(rows(models.companion_classifier(spark, large_dir).select("review_id", "score")))
     assert scores.keys() == verdicts.keys()
     assert all(0 <= score <= 1 for score in scores.values())
@@ -32,19 +32,21 @@ def test_the_classifier_ranks_held_out_reviews(spark, large_dir):
 
 
 def test_scores_ignore_held_out_verdicts_and_the_order_of_cars(spark, tmp_path):
-    known = [(1, 1, 2, 1, False), (2, 21, 20, 1, False), (3, 1, 40, 0, False), (4, 41, 42, 0, False)]
-    scores = []
-    for verdict, order in ((0, 1), (1, -1)):
-        folder = tmp_path / str(verdict)
+    known = [(1, 1, 2, 1, False), (2, 21, 20, 1, False), (3, 1, 40, 0, False), (4, 8, 9, 0, False)]
+
+    def scores(name, held_out):
+        folder = tmp_path / name
         folder.mkdir()
-        held_out = [(5, *(10, 11)[::order], verdict, True), (6, *(43, 999)[::order], verdict, True)]
-        write_tables(folder, {"sightings": town_log() + ODD_SIGHTINGS, "pair_reviews": known + held_out})
+        tables = {"sightings": town_log() + ODD_SIGHTINGS, "pair_reviews": known + held_out}
+        write_tables(folder, tables)
         log, reviews = f"{folder}/sightings.parquet", f"{folder}/pair_reviews.parquet"
         commands.train(spark, log, reviews, f"{folder}/model")
         commands.score(spark, log, reviews, f"{folder}/model", f"{folder}/scores")
-        scores.append(dict(rows(spark.read.parquet(f"{folder}/scores").select("review_id", "score"))))
-    assert scores[0] == scores[1]
-    assert scores[0][5] > 0.5 > scores[0][6]
+        return dict(rows(spark.read.parquet(f"{folder}/scores").select("review_id", "score")))
+
+    found = scores("first", [(5, 10, 11, 0, True), (6, 43, 999, 0, True)])
+    assert scores("swapped", [(5, 11, 10, 1, True), (6, 999, 43, 1, True)]) == found
+    assert found[5] > 0.5 > found[6]
 
 
 def test_the_forecast_ranks_the_pairs_that_meet_again(spark, large_dir):
@@ -65,8 +67,9 @@ def test_the_forecast_ranks_the_pairs_that_meet_again(spark, large_dir):
 def test_the_future_has_no_influence_on_the_forecast(frame):
     log, cutoff = town_log(), AUGUST_13 + 3 * DAY - 2_000
     past = [row for row in log if row[2] < cutoff]
-    forecasts = [rows(recurrence_forecast(frame(part), cutoff, horizon_s=DAY)) for part in (log, past)]
-    assert forecasts[0] == forecasts[1] != []
+    from_all = rows(recurrence_forecast(frame(log), cutoff, horizon_s=DAY))
+    assert from_all
+    assert rows(recurrence_forecast(frame(past), cutoff, horizon_s=DAY)) == from_all
 
 
 def test_habit_clusters_explain_most_of_the_spread(spark, large_dir):
@@ -123,9 +126,8 @@ def test_hidden_plates_are_recovered(spark, large_dir):
 
 
 def test_each_kind_of_clue_on_a_small_log(frame):
-    chance = random.Random(1)
     commute = [(1, road, day * DAY + 200 * road) for day in range(6) for road in (1, 2, 3)]
-    outings = [(car, chance_road, n * DAY + 9_000) for n in range(9) for chance_road in [chance.randrange(10, 99)] for car in (2, 3)]
+    outings = [(car, 10 + day, day * DAY + 9_000) for day in range(9) for car in (2, 3)]
     today = 20 * DAY
     puzzles = [(1, 1, today), (0, 2, today + 200), (1, 3, today + 400)]
     puzzles += [(2, 50, today), (None, 50, today + 5), (0, 60, today)]

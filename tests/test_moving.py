@@ -16,7 +16,8 @@ def test_members_join_leave_and_are_missed(frame):
     log = drive(1, [1, 2, 3, 4, 5]) + drive(2, range(1, 9)) + drive(3, [4, 5, 7, 8])
     passer_by, unread_plates = drive(4, [2, 3, 4]), drive(0, range(1, 9))
     next_day = drive(1, [1, 2, 3, 4], DAY) + drive(2, [1, 2, 3, 4], DAY)
-    found = moving_convoys(frame(log + log[:3] + passer_by + unread_plates + next_day + ODD_SIGHTINGS))
+    noise = log[:3] + passer_by + unread_plates + ODD_SIGHTINGS
+    found = moving_convoys(frame(log + next_day + noise))
 
     stories = defaultdict(list)
     for convoy, stop_no, road, _, car, seen_ts, status in rows(found):

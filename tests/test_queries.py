@@ -1,4 +1,4 @@
-"""Every named query against its plain SQL: on realistic, on deliberately odd and on empty tables."""
+"""Every named query against its plain SQL: on realistic, deliberately odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 

@@ -75,7 +75,8 @@ def test_one_large_group_is_numbered_in_even_slices(spark, setting):
     sizes = [n for _, n in rows(sorted_slices(values, ["key", "value"]).groupBy("slice").count())]
     assert max(sizes) < CROWD / 4
     expected = F.when(F.col("key") < 2, 1).otherwise(CROWD + F.col("value"))
-    assert with_position(values, ["key"], ["value"]).where(F.col("pos") == expected).count() == CROWD
+    numbered = with_position(values, ["key"], ["value"])
+    assert numbered.where(F.col("pos") == expected).count() == CROWD
 
 
 def test_rows_are_repeated_exactly_around_the_size_of_a_piece(frame):

@@ -106,8 +106,10 @@ def test_pair_totals_count_late_rows_once_despite_a_stop(spark, delivered, tmp_p
 
 
 def test_the_commands_keep_stores_by_path(spark, tmp_path):
-    write_tables(tmp_path, {"sightings": [(1, 1, 1)], "sighting_feed": [(1, 9, 1, 1, 1), (2, 9, 2, 1, 2)]})
+    tables = {"sightings": [(1, 1, 1)], "sighting_feed": [(1, 9, 1, 1, 1), (2, 9, 2, 1, 2)]}
+    write_tables(tmp_path, tables)
     log, feed = (str(tmp_path / f"{name}.parquet") for name in ("sightings", "sighting_feed"))
     commands.store(spark, log, str(tmp_path / "store"))
     assert rows(commands.merge(spark, feed, str(tmp_path / "store"), 1)) == [(0, 2, 1)]
-    assert rows(commands.totals(spark, feed, str(tmp_path / "totals"), 1, 0)) == [(1, 2, 1, 1, 1, 1)]
+    companions = commands.totals(spark, feed, str(tmp_path / "totals"), batch_no=1, threshold=0)
+    assert rows(companions) == [(1, 2, 1, 1, 1, 1)]

@@ -38,7 +38,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Land one file of ``(received_ts, car_id, road_id, ts)`` or feed rows, and let a job catch up."""
+    """Land one file of feed rows, whose ``delivery_id`` is optional, and let a job catch up."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     numbers = count()
