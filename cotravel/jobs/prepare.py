@@ -13,7 +13,7 @@ from cotravel.operators.quality import status_counts
 from cotravel.operators.sightings import of_day, with_day
 from cotravel.operators.sketches import car_sketches
 from cotravel.sources.day_folders import write_days
-from cotravel.sources.folders import require_apart
+from cotravel.sources.folders import replacing, require_apart
 from cotravel.sources.lines import GOOD, good_rows, read_lines, write_quarantine
 from cotravel.sources.logs import parse_log, read_log, write_log
 from cotravel.sources.tables import SIGHTING_SCHEMA
@@ -36,7 +36,7 @@ def load_typed(lines: DataFrame, table_path: str, name: str, in_catalog: bool =
     """
     spark = lines.sparkSession
     bad_line = F.when(F.col("status") != GOOD, F.col("line")).alias("bad_line")
-    writer = parse_log(lines).select("line_id", *SIGHTING, bad_line).write.mode("overwrite")
+    writer = replacing(parse_log(lines).select("line_id", *SIGHTING, bad_line), table_path)
     if in_catalog:
         writer.saveAsTable(name, format="parquet", path=table_path)
     else:
@@ -90,7 +90,7 @@ def extract_day(sightings: DataFrame, day: date, output_path: str, utc_offset_s:
 
 
 def store_car_sketches(sightings: DataFrame, output_path: str) -> DataFrame:
-    """Replace the table of each road's daily sketch of its cars, and return a scan of it."""
+    """Write a new table of each road's daily sketch of its cars, and return a scan of it."""
     sketches = car_sketches(sightings)
-    sketches.write.mode("overwrite").parquet(output_path)
+    sketches.write.parquet(output_path)
     return sightings.sparkSession.read.schema(sketches.schema).parquet(output_path)

@@ -63,7 +63,7 @@ def with_features(pairs: DataFrame, sightings: DataFrame, window_s: int = WINDOW
 
 
 def train(featured_reviews: DataFrame, model_path: str) -> None:
-    """Fit the reviews that have a verdict and are not held out, and replace the saved model."""
+    """Fit the reviews that have a verdict and are not held out, and save the model."""
     examples = featured_reviews.where(~F.col("held_out") & F.isnotnull("verdict"))
     logistic.fit(examples.withColumnRenamed("verdict", "label"), list(FEATURES), model_path)
 

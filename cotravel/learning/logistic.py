@@ -16,7 +16,7 @@ _SCORE_DIGITS = 6
 
 
 def fit(examples: DataFrame, features: Sequence[str], model_path: str) -> None:
-    """Fit the chance that ``label`` is 1, and replace the model saved at ``model_path``.
+    """Fit the chance that ``label`` is 1, and save the model at the unused ``model_path``.
 
     One blank example of each label acts as a prior, so that the model is defined even where the
     examples have one label only, or there are none.
@@ -28,7 +28,7 @@ def fit(examples: DataFrame, features: Sequence[str], model_path: str) -> None:
         LogisticRegression(family="binomial", regParam=_SHRINKAGE, maxIter=25),
     ]
     training = materialize(examples.select("label", *features).unionByName(prior))
-    Pipeline(stages=stages).fit(training).write().overwrite().save(model_path)
+    Pipeline(stages=stages).fit(training).save(model_path)
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:

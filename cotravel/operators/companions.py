@@ -144,7 +144,7 @@ def _mark_probes(own: DataFrame, min_share: Fraction) -> DataFrame:
     lot = ["car_id", "n_sightings", "density_class", "lot_day"]
     per_car = Window.partitionBy("car_id")
     taken = F.sum("count").over(per_car.orderBy("density_class", "lot_day")) - F.col("count")
-    lots = (
+    lots = materialize(
         own.groupBy(*lot)
         .count()
         .withColumn("is_probe", taken < _allowed_misses(min_share) + _PROBE_MATCHES)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.functions.clock import DAY_S, floor_div
+from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize
 
 _COPIES_PER_PIECE = 10_000
@@ -25,25 +26,24 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged.withColumns(places))
 
 
-def number_slices(sliced: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``pos``, from 1 in each group, to rows that already lie in sorted slices."""
-    sort_key = F.struct(*order)
+def number_slices(sliced: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Turn ``slice`` and ``serial`` into ``pos``, which counts from 1 through each group."""
     spans = sliced.groupBy(*group, "slice").agg(
-        F.count("*").alias("size"),
-        F.min("serial").alias("first_serial"),
-        F.min(sort_key).alias("lowest"),
-        F.max(sort_key).alias("highest"),
+        F.count("*").alias("size"), F.min("serial").alias("first_serial")
     )
-    up_to_here = Window.partitionBy(*group).orderBy("lowest", "highest", "slice")
+    up_to_here = Window.partitionBy(*group).orderBy("slice")
     rows_before = F.sum("size").over(up_to_here) - F.col("size")
     shifts = spans.select(*group, "slice", (rows_before - F.col("first_serial")).alias("shift"))
-    numbered = sliced.join(shifts, [*group, "slice"])
-    return numbered.withColumn("pos", F.col("serial") + F.col("shift") + 1).drop("serial", "shift")
+    return (
+        hashed_join(sliced, shifts, [*group, "slice"])
+        .withColumn("pos", F.col("serial") + F.col("shift") + 1)
+        .drop("slice", "serial", "shift")
+    )
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``pos``: the row number within ``group`` by ``order``, however large the group."""
-    return number_slices(sorted_slices(rows, [*group, *order]), group, order).drop("slice")
+    return number_slices(sorted_slices(rows, [*group, *order]), group)
 
 
 def with_rank(rows: DataFrame, count: str) -> DataFrame:

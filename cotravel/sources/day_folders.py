@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cotravel.keys import SIGHTING
 from cotravel.operators.ordering import number_slices
-from cotravel.sources.folders import exists
+from cotravel.sources.folders import exists, replacing
 from cotravel.sources.tables import SIGHTING_SCHEMA
 
 DAILY_SCHEMA = f"{SIGHTING_SCHEMA}, day_no BIGINT"
@@ -24,7 +24,8 @@ def replace_days(daily: DataFrame, path: str, day_nos: Collection[int]) -> None:
     """Make ``daily`` the content of the days ``day_nos``, and leave all other days untouched."""
     _write_sorted(daily, path, "dynamic")
     for day_no in set(day_nos) - set(days_in(daily)):
-        daily.select(*SIGHTING).limit(0).write.mode("overwrite").parquet(_folder(path, day_no))
+        emptied = _folder(path, day_no)
+        replacing(daily.select(*SIGHTING).limit(0), emptied).parquet(emptied)
 
 
 def read_days(
@@ -43,10 +44,11 @@ def read_days(
 
 def read_days_in_order(spark: SparkSession, path: str) -> DataFrame:
     """The rows that ``write_days`` wrote, with ``pos``: their place in the files of their day."""
-    placed = read_days(spark, path).withColumns(
-        {"slice": F.col("_metadata.file_name"), "serial": F.col("_metadata.row_index")}
-    )
-    return number_slices(placed, ["day_no"], _ORDER).select("day_no", "pos", *SIGHTING)
+    name = F.col("_metadata.file_name")
+    # A longer name has a higher part number, once that outgrows its five digits.
+    places = {"slice": F.struct(F.length(name), name), "serial": F.col("_metadata.row_index")}
+    numbered = number_slices(read_days(spark, path).withColumns(places), ["day_no"])
+    return numbered.select("day_no", "pos", *SIGHTING)
 
 
 def days_in(daily: DataFrame) -> list[int]:
@@ -62,7 +64,7 @@ def _write_sorted(daily: DataFrame, path: str, overwrite_mode: str) -> None:
         .drop("tiebreak")
         .sortWithinPartitions("day_no", *_ORDER)
     )
-    writer = ranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    writer = replacing(ranged, path).option("partitionOverwriteMode", overwrite_mode)
     writer.partitionBy("day_no").parquet(path)
 
 

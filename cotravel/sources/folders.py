@@ -1,10 +1,10 @@
-"""Markers and listings on any file system that Spark can read, through Hadoop's client."""
+"""Markers, listings and checks on any file system that Spark can read, via Hadoop's client."""
 
 import json
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -60,3 +60,11 @@ def require_apart(spark: SparkSession, *paths: str | None) -> None:
     for outer, inner in zip(folders, folders[1:]):
         if inner.startswith(outer):
             raise ValueError(f"input and output paths overlap: {outer} and {inner}")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, after checking that it is one."""
+    names = child_names(rows.sparkSession, path)
+    if foreign := [name for name in names if not name.startswith(("part-", "day_no="))]:
+        raise FileExistsError(f"{path} is not replaced, as {foreign[0]} is not a job's output")
+    return rows.write.mode("overwrite")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cotravel.operators.ordering import number_slices
 from cotravel.scratch import materialize, materialize_measured
+from cotravel.sources.folders import replacing
 
 GOOD = "good"
 
@@ -28,7 +29,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("slice"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    numbered = number_slices(materialize(placed), [], ["slice"])
+    numbered = number_slices(materialize(placed))
     return numbered.select(F.col("pos").alias("line_id"), "file_name", "line")
 
 
@@ -37,14 +38,14 @@ def name_lines(text_scan: DataFrame) -> DataFrame:
     return text_scan.select("_metadata.file_name", F.col("value").alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the column ``line`` as text files."""
-    lines.select("line").write.mode(mode).text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Replace the text files at ``path`` with the column ``line``."""
+    replacing(lines.select("line"), path).text(path)
 
 
 def write_quarantine(parsed: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the Parquet table at ``path`` with the lines whose ``status`` is not good."""
-    parsed.where(F.col("status") != GOOD).select(*columns).write.mode("overwrite").parquet(path)
+    replacing(parsed.where(F.col("status") != GOOD).select(*columns), path).parquet(path)
 
 
 def good_rows(parsed: DataFrame, columns: Sequence[str], quarantine_path: str | None) -> DataFrame:

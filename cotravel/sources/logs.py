@@ -38,4 +38,4 @@ def write_log(sightings: DataFrame, path: str, layout: LineLayout = LineLayout.P
     """Replace the text log at ``path``. The pad is a space, which every layout reads correctly."""
     pad = " " if layout == LineLayout.PADDED else ""
     lines = sightings.select(F.concat(sighting_line(), F.lit(pad)).alias("line"))
-    write_lines(lines, path, "overwrite")
+    write_lines(lines, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cotravel.functions import formats
 from cotravel.functions.parsing import convoy_fields, pair_fields
 from cotravel.keys import PAIR
+from cotravel.sources.folders import replacing
 from cotravel.sources.lines import GOOD, good_rows, read_lines
 
 MALFORMED = "malformed"
@@ -69,5 +70,7 @@ def write_support_report(supports: DataFrame, path: str) -> DataFrame:
 def _write(
     rows: DataFrame, line: Column, path: str, mode: str = "overwrite", line_end: str = "\n"
 ) -> DataFrame:
-    rows.select(line).write.mode(mode).text(path, lineSep=line_end)
+    lines = rows.select(line)
+    writer = replacing(lines, path) if mode == "overwrite" else lines.write.mode(mode)
+    writer.text(path, lineSep=line_end)
     return rows

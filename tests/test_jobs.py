@@ -47,6 +47,14 @@ def test_an_output_may_not_replace_its_input(command, text_file, tmp_path):
     assert (tmp_path / "input.csv").exists()
 
 
+def test_an_output_may_not_replace_other_files(command, text_file, tmp_path):
+    notes = Path(text_file(["keep me"], "home/notes.txt"))
+    for target in (notes, notes.parent):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            command("split", text_file(QUEUE_LOG), target)
+    assert notes.read_text() == "keep me\n"
+
+
 def test_the_convoy_report_is_appended_to_or_replaced(command, text_file, tmp_path):
     source, report = text_file(["[1,9,3]", "[3,2,9]", "[1,2,9]", "[4,5,6]"]), tmp_path / "convoys"
     command("convoys", source, report)
