@@ -6,7 +6,7 @@ every list by ``sqrt(2 * links)`` and never pairs up the companions of a hub.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,7 +79,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist()
         for clique in _cliques_around(row["anchor"], row["fans"])
     )
-    while found := list(islice(cliques, _CLIQUES_PER_BATCH)):
+    for found in batched(cliques, _CLIQUES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(found)
 
 

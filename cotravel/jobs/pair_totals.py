@@ -48,7 +48,7 @@ class PairTotals:
         if batch_no in applied:
             return
         begun = self._reads.batch_nos()
-        if any(other > batch_no or other not in (*applied, batch_no) for other in begun):
+        if begun and begun[-1] != batch_no and (begun[-1] > batch_no or begun != applied):
             raise ValueError(f"batch {batch_no} is out of order: the last begun is {begun[-1]}")
         reads = collapse_copies(deliveries, "received_ts")
         self._reads.write(batch_no, reads, min_ts=F.min("ts"), max_ts=F.max("ts"))

@@ -1,54 +1,75 @@
 """The step of group mining that runs inside a task: a depth-first search around one anchor car.
 
-Its input is the anchor's distinct baskets, cut down to its frequent partners, as a Boolean matrix
-``holds`` of baskets by ``partners``, with the number of equal baskets in ``weights``.
+Its input is the anchor's distinct baskets, cut down to its frequent partners: a Boolean matrix
+``holds`` of baskets by partners, and in ``weights`` the number of baskets that each row stands for.
+A state is the partners ``chosen``, the ``rows`` that hold them, and the partners ``untried``.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
 _GROUPS_PER_BATCH = 10_000
 
+State = tuple[list[int], np.ndarray, np.ndarray]
+Found = Iterator[tuple[list[int], int]]
+
 
 def search(
     batches: Iterator[pa.RecordBatch], min_count: int, only_largest: bool
 ) -> Iterator[pa.RecordBatch]:
     """Replace each anchor's ``baskets`` with one row per frequent set: ``cars`` and ``freq``."""
-    groups = (
-        group
-        for batch in batches
-        for row in batch.to_pylist()
-        for group in _groups_around(row, min_count, only_largest)
-    )
-    while found := list(islice(groups, _GROUPS_PER_BATCH)):
+    find_sets = _largest_sets if only_largest else _all_sets
+
+    def groups_around(row: dict) -> Iterator[dict]:
+        partners, holds, weights = _as_matrix(row.pop("baskets"))
+        for chosen, freq in find_sets(holds, weights, min_count):
+            yield {**row, "cars": sorted([row["anchor"], *partners[chosen].tolist()]), "freq": freq}
+
+    anchors = (row for batch in batches for row in batch.to_pylist())
+    groups = (group for row in anchors for group in groups_around(row))
+    for found in batched(groups, _GROUPS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(found)
 
 
-def _groups_around(row: dict, min_count: int, only_largest: bool) -> Iterator[dict]:
-    baskets = row.pop("baskets")
+def _as_matrix(baskets: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lists = [basket["present"] for basket in baskets]
     partners, columns = np.unique(np.concatenate(lists), return_inverse=True)
     holds = np.zeros((len(lists), len(partners)), dtype=bool)
     holds[np.repeat(np.arange(len(lists)), [len(cars) for cars in lists]), columns] = True
-    weights = np.array([basket["count"] for basket in baskets])
+    return partners, holds, np.array([basket["count"] for basket in baskets])
+
+
+def _all_sets(holds: np.ndarray, weights: np.ndarray, min_count: int) -> Found:
+    pending = [([], *map(np.arange, holds.shape))]
+    while pending:
+        chosen, rows, untried = pending.pop()
+        if chosen:
+            yield chosen, int(weights[rows].sum())
+        counts = weights[rows] @ holds[np.ix_(rows, untried)]
+        pending += _extensions(holds, chosen, rows, untried[counts >= min_count])
+
 
-    # Each entry is a set of partner columns, the baskets holding it, and the columns left to try.
-    pending = [([], np.arange(len(lists)), np.arange(len(partners)))]
+def _largest_sets(holds: np.ndarray, weights: np.ndarray, min_count: int) -> Found:
+    """Take partners in bulk where that loses nothing, as MAFIA does (Burdick et al., ICDE 2001)."""
+    pending = [([], *map(np.arange, holds.shape))]
     while pending:
         chosen, rows, untried = pending.pop()
         untried = untried[weights[rows] @ holds[np.ix_(rows, untried)] >= min_count]
-        if only_largest:
-            with_all = rows[holds[np.ix_(rows, untried)].all(axis=1)]
-            if weights[with_all].sum() >= min_count:
-                chosen, rows, untried = [*chosen, *untried], with_all, untried[:0]
-            wanted = np.count_nonzero(weights[rows] @ holds[rows] >= min_count) == len(chosen)
-        else:
-            wanted = True
-        if chosen and wanted:
-            cars = sorted([row["anchor"], *partners[chosen].tolist()])
-            yield {**row, "cars": cars, "freq": int(weights[rows].sum())}
-        for index, column in enumerate(untried):
-            pending.append(([*chosen, column], rows[holds[rows, column]], untried[index + 1 :]))
+        with_all = rows[holds[np.ix_(rows, untried)].all(axis=1)]
+        if weights[with_all].sum() >= min_count:
+            rows = with_all
+        always = holds[np.ix_(rows, untried)].all(axis=0)
+        chosen = [*chosen, *untried[always]]
+        if chosen and np.count_nonzero(weights[rows] @ holds[rows] >= min_count) == len(chosen):
+            yield chosen, int(weights[rows].sum())
+        pending += _extensions(holds, chosen, rows, untried[~always])
+
+
+def _extensions(
+    holds: np.ndarray, chosen: list[int], rows: np.ndarray, untried: np.ndarray
+) -> Iterator[State]:
+    for index, partner in enumerate(untried):
+        yield [*chosen, partner], rows[holds[rows, partner]], untried[index + 1 :]

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cotravel.functions.clock import floor_div
 from cotravel.functions.shares import reaches_share
 from cotravel.keys import PAIR
+from cotravel.operators.encounters import sorted_pair
 from cotravel.operators.frames import hashed_join
 from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 
 _CELL = ["road_id", "cell"]
+_SIZES = ["size1", "size2"]
 
 
 def similar_tracks(
@@ -25,38 +27,42 @@ def similar_tracks(
 ) -> DataFrame:
     """Pairs of cars whose tracks have at least that Jaccard similarity, with exact values.
 
-    Only cars that agree in a whole band of hashes are compared. A pair of similarity ``s`` is
-    missed with probability ``(1 - s ** band_size) ** n_bands``: by default 0.2% at one half, and
-    never for equal tracks. Cars that merely share a cell of a busy crossing hardly ever agree.
+    Only tracks that agree in a whole band of hashes are compared. A pair of similarity ``s`` is
+    missed with probability ``(1 - s ** band_size) ** n_bands``: by default 0.2% at one half. Cars
+    that merely share a cell of a busy crossing hardly ever agree. Of cars with equal tracks, only
+    the first is compared, and all are reported.
     """
     visits = complete(sightings).select("car_id", "road_id", floor_div("ts", cell_s).alias("cell"))
-    often_seen = materialize(visits.groupBy("car_id").count().where(F.col("count") >= min_cells))
-    cells = materialize(hashed_join(visits, often_seen.select("car_id"), ["car_id"]).distinct())
+    often_seen = visits.groupBy("car_id").count().where(F.col("count") >= min_cells).drop("count")
+    cells = materialize(hashed_join(visits, materialize(often_seen), ["car_id"]).distinct())
 
-    bands = _bands(cells, min_cells, n_bands, band_size)
-    sizes = ["size1", "size2"]
-    candidates = materialize(
-        bands.toDF("band", "car_id1", "size1")
-        .join(bands.toDF("band", "car_id2", "size2"), "band")
-        .where(F.col("car_id1") < F.col("car_id2"))
-        .where(reaches_share(F.least(*sizes), F.greatest(*sizes), min_similarity))
-        .drop("band")
-        .distinct()
-    )
-    n_shared = F.col("n_shared")
-    n_either = F.col("size1") + F.col("size2") - n_shared
+    cars = _with_first_of_equals(cells, min_cells)
+    firsts = cars.where(F.col("car_id") == F.col("first_id"))
+    bands = _bands(hashed_join(cells, firsts, ["car_id"]), n_bands, band_size)
+    equal = firsts.select("first_id", "car_id", "size", F.lit(1.0))
+    alike = _verify(_candidates(bands, min_similarity), cells, min_similarity).union(equal)
+
+    members = cars.select("first_id", "car_id")
     return (
-        candidates.join(cells.withColumnRenamed("car_id", "car_id1"), "car_id1")
-        .join(cells.withColumnRenamed("car_id", "car_id2"), ["car_id2", *_CELL])
-        .groupBy(*PAIR, *sizes)
-        .agg(F.count("*").alias("n_shared"))
-        .where(reaches_share(n_shared, n_either, min_similarity))
-        .select(*PAIR, "n_shared", (n_shared / n_either).alias("similarity"))
+        alike.join(members.toDF("car_id1", "one"), "car_id1")
+        .join(members.toDF("car_id2", "other"), "car_id2")
+        .where((F.col("car_id1") < F.col("car_id2")) | (F.col("one") < F.col("other")))
+        .select(*sorted_pair("one", "other"), "n_shared", "similarity")
     )
 
 
-def _bands(cells: DataFrame, min_cells: int, n_bands: int, band_size: int) -> DataFrame:
-    """One row per ``band`` of a long enough track, with its ``car_id`` and ``size``."""
+def _with_first_of_equals(cells: DataFrame, min_cells: int) -> DataFrame:
+    """Each long enough track's car and ``size``, and the ``first_id`` with its 128-bit digest."""
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), *_CELL)).alias(half) for half in ("low", "high"))
+    track = ["size", "low", "high"]
+    tracks = cells.groupBy("car_id").agg(F.count("*").alias("size"), *digest)
+    tracks = tracks.where(F.col("size") >= min_cells)
+    firsts = tracks.groupBy(*track).agg(F.min("car_id").alias("first_id"))
+    return materialize(hashed_join(tracks, firsts, track).select("car_id", "size", "first_id"))
+
+
+def _bands(cells: DataFrame, n_bands: int, band_size: int) -> DataFrame:
+    """One row per ``band`` of each track, with its ``car_id`` and ``size``."""
 
     def band(number: int) -> str:
         seeds = range(number * band_size, (number + 1) * band_size)
@@ -64,9 +70,33 @@ def _bands(cells: DataFrame, min_cells: int, n_bands: int, band_size: int) -> Da
 
     all_bands = F.array(*(F.expr(band(number)) for number in range(n_bands)))
     return materialize(
-        cells.select("car_id", F.xxhash64(*_CELL).alias("visit"))
-        .groupBy("car_id")
-        .agg(F.count("*").alias("size"), all_bands.alias("bands"))
-        .where(F.col("size") >= min_cells)
+        cells.withColumn("visit", F.xxhash64(*_CELL))
+        .groupBy("car_id", "size")
+        .agg(all_bands.alias("bands"))
         .select(F.explode("bands").alias("band"), "car_id", "size")
     )
+
+
+def _candidates(bands: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """The pairs that share a band and are close enough in size to be similar."""
+    return materialize(
+        bands.toDF("band", "car_id1", "size1")
+        .join(bands.toDF("band", "car_id2", "size2"), "band")
+        .where(F.col("car_id1") < F.col("car_id2"))
+        .where(reaches_share(F.least(*_SIZES), F.greatest(*_SIZES), min_similarity))
+        .drop("band")
+        .distinct()
+    )
+
+
+def _verify(candidates: DataFrame, cells: DataFrame, min_similarity: Fraction) -> DataFrame:
+    sought = candidates.join(cells.withColumnRenamed("car_id", "car_id1"), "car_id1")
+    n_shared = F.col("n_shared")
+    n_either = F.col("size1") + F.col("size2") - n_shared
+    return (
+        hashed_join(sought, cells.withColumnRenamed("car_id", "car_id2"), ["car_id2", *_CELL])
+        .groupBy(*PAIR, *_SIZES)
+        .agg(F.count("*").alias("n_shared"))
+        .where(reaches_share(n_shared, n_either, min_similarity))
+        .select(*PAIR, "n_shared", (n_shared / n_either).alias("similarity"))
+    )

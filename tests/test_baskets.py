@@ -100,9 +100,10 @@ def test_maximal_groups_are_the_frequent_sets_within_no_other(members, seed, min
     assert as_dict(groups.maximal_groups(members(mixed_baskets(seed)), min_count)) == expected
 
 
-def test_a_large_maximal_group_is_found_without_its_subsets(members):
+def test_large_maximal_groups_are_found_without_their_subsets(members):
     fleet = tuple(range(60))
-    assert as_dict(groups.maximal_groups(members([fleet] * 5))) == {fleet: 5}
+    baskets = [(*fleet, 70)] * 5 + [(*fleet, 71)] * 5 + [(70,), (71,)] * 9
+    assert as_dict(groups.maximal_groups(members(baskets))) == {(*fleet, 70): 5, (*fleet, 71): 5}
 
 
 def test_a_confidence_of_exactly_four_fifths_makes_a_rule(members):

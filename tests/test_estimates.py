@@ -99,4 +99,6 @@ def test_similar_tracks(spark, data_dir, log):
 def test_equal_tracks_are_always_found_and_short_ones_never(frame):
     log = [(car, road, car) for car in (1, 2, 3) for road in range(10)]
     log += [(car, road, car) for car in (4, 4, 5, 5) for road in range(9)]
-    assert rows(similar_tracks(frame(log))) == [(1, 2, 10, 1.0), (1, 3, 10, 1.0), (2, 3, 10, 1.0)]
+    log += [(2, 77, 0), (2, 78, 0)]
+    expected = [(1, 2, 10, 10 / 12), (1, 3, 10, 1.0), (2, 3, 10, 10 / 12)]
+    assert rows(similar_tracks(frame(log))) == expected

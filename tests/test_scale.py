@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from cotravel import scratch
 from cotravel.graph.cliques import maximal_cliques, triangle_counts
 from cotravel.graph.links import to_links
+from cotravel.operators import density
 from cotravel.operators.companions import constant_companions
 from cotravel.operators.groups import groups_by_count
 from cotravel.operators.ordering import repeat_rows, sorted_slices, with_position
 from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.sessions import basket_members, road_sessions
 from cotravel.operators.traffic import encounter_load
-from cotravel.plans import log as log_queries
-from cotravel.plans import pairs as pair_queries
-from tests.compare import rows
+from cotravel.plans import named_queries
+from tests.compare import assert_same, plain_statements, rows, run_sql
 from tests.samples import DAY, PAIRS
 
 CROWD = 200_000
+QUERIES = named_queries()
 
 
 @pytest.fixture
@@ -79,6 +80,20 @@ def test_one_large_group_is_numbered_in_even_slices(spark, setting):
     assert numbered.where(F.col("pos") == expected).count() == CROWD
 
 
+@pytest.mark.parametrize(
+    "name", ["road_timelines", "basket_members", "daily_split_job", "pruning_loss", "joint_trips"]
+)
+def test_results_hold_on_the_paths_that_large_data_takes(
+    spark, data_root, setting, monkeypatch, name
+):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(density, "DENSE_ROWS", 2)
+    monkeypatch.setattr(density, "TOLERABLE_CROWD", 0)
+    data_dir = str(data_root / "sf0.001")
+    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, plain_statements()[name]))
+
+
 def test_rows_are_repeated_exactly_around_the_size_of_a_piece(frame):
     counts = [(n, n) for n in (1, 9_999, 10_000, 10_001, 20_000, 34_567)]
     repeated = repeat_rows(frame(counts, "key BIGINT, n BIGINT"), "n")
@@ -86,13 +101,13 @@ def test_rows_are_repeated_exactly_around_the_size_of_a_piece(frame):
 
 
 def test_the_pair_join_has_a_time_slot_in_its_key_and_stays_in_the_jvm(spark, data_root, capsys):
-    plan = physical_plan(pair_queries.companion_pairs(spark, str(data_root / "sf0.001")), capsys)
+    plan = physical_plan(QUERIES["companion_pairs"](spark, str(data_root / "sf0.001")), capsys)
     assert re.search(r"xxhash64\(road_id#\d+L, slot#\d+L", plan)
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
 def test_a_lookup_reaches_the_scan(spark, data_root, capsys):
-    plan = physical_plan(log_queries.car_lookup(spark, str(data_root / "sf0.001"), 7), capsys)
+    plan = physical_plan(QUERIES["car_lookup"](spark, str(data_root / "sf0.001"), 7), capsys)
     assert re.search(r"PushedFilters: \[.*EqualTo\(car_id,7\)", plan)
 
 

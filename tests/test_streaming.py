@@ -104,7 +104,7 @@ def test_a_session_is_written_when_no_delayed_row_can_reach_it(spark, folder, de
     job.finish()
     job.finish()
     assert rows(job.result()) == [(1, 100, 277, 4, 3), (2, 3_877, 3_878, 2, 2)]
-    with pytest.raises(RuntimeError, match="was finished"):
+    with pytest.raises(StreamingQueryException, match="was finished"):
         deliver(job, [(5_000, 1, 1, 5_000)])
 
 
