@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import UNREAD_PLATE, WINDOW_S
 from cotravel.keys import SIGHTING
-from cotravel.learning.routes import expected_sightings
 from cotravel.operators.encounters import both_directions, nearby
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.pairs import companion_pairs
+from cotravel.operators.routes import expected_sightings
 from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 

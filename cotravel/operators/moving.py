@@ -51,6 +51,19 @@ def moving_convoys(
     )
 
 
+def miss_rates(convoy_stops: DataFrame) -> DataFrame:
+    """How often each road's camera missed a member that was seen before and after.
+
+    A stop is only known if some member was read there, so the rate is a lower bound.
+    """
+    return (
+        convoy_stops.where(F.col("status").isin("stays", "missed"))
+        .groupBy("road_id")
+        .agg(F.count("*").alias("n_expected"), F.count_if(F.isnull("seen_ts")).alias("n_missed"))
+        .withColumn("miss_rate", F.col("n_missed") / F.col("n_expected"))
+    )
+
+
 def _trip_spans(encounters: DataFrame, min_roads: int, max_pause_s: int) -> DataFrame:
     """Each joint trip, numbered by its start, with either car's first and last time on it."""
     trip = ["start_ts", *PAIR]

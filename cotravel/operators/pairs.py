@@ -90,8 +90,8 @@ def _split_by_density(marked: DataFrame, window_s: int) -> tuple[DataFrame, Data
 
 def _search(quiet: DataFrame, dense: DataFrame, threshold: int, window_s: int) -> DataFrame:
     """The companion pairs, out of the ``quiet`` encounters and the ``dense`` reads."""
-    # Less slack than the threshold, so that a few chance meetings don't earn a pair the lookup.
-    slack = max(0, threshold * 4 // 5)
+    # More slack shrinks the join in dense slots, but lets chance meetings earn a pair the lookup.
+    slack = max(0, (threshold + 1) // 2)
     seen = [quiet.withColumn("quiet_weight", F.col("weight")), _promising(dense, slack, window_s)]
     candidates = materialize(
         union_all(seen)

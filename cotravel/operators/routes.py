@@ -1,10 +1,14 @@
-"""Usual routes, and the sightings that they suggest the cameras have missed."""
+"""The road network as the cars show it, and the sightings that it suggests were missed.
+
+A *leg* is two consecutive sightings of a car at different roads, within one drive.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.operators.frames import union_all
 from cotravel.operators.ordering import overlapping_blocks
+from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 
 # The longest drive from one road over a second to a third.
@@ -23,6 +27,17 @@ _LEG = ["from_road", "next_road"]
 _EXPECTED = ["car_id", "road_id", "ts", "spread_s", "share"]
 
 
+def travel_times(sightings: DataFrame) -> DataFrame:
+    """The legs from road to road: their number, ``share`` of those leaving, and median seconds."""
+    leaving = F.sum("n_legs").over(Window.partitionBy("from_road"))
+    return (
+        _legs(_drives(sightings))
+        .groupBy(*_LEG)
+        .agg(F.count("*").alias("n_legs"), F.median("next_s").alias("median_s"))
+        .withColumn("share", F.col("n_legs") / leaving)
+    )
+
+
 def expected_sightings(sightings: DataFrame) -> DataFrame:
     """Where cars probably were: ``car_id``, ``road_id``, and ``ts`` give or take ``spread_s``.
 
@@ -34,7 +49,7 @@ def expected_sightings(sightings: DataFrame) -> DataFrame:
 
 def _drives(sightings: DataFrame) -> DataFrame:
     """Each sighting with the car's next two roads, and the seconds to those within one drive."""
-    seconds = sightings.groupBy("car_id", "ts").agg(F.min("road_id").alias("from_road"))
+    seconds = complete(sightings).groupBy("car_id", "ts").agg(F.min("road_id").alias("from_road"))
     in_order = Window.partitionBy("car_id", "block").orderBy("offset_s")
     ahead = {}
     for name, steps in (("next", 1), ("second", 2)):
@@ -72,7 +87,8 @@ def _by_habit(drives: DataFrame) -> DataFrame:
 
     This covers the first and the last road of a trip, which lie between no two sightings.
     """
-    own_legs = _legs(drives).groupBy("car_id", *_LEG).agg(
+    legs = _legs(drives)
+    own_legs = legs.groupBy("car_id", *_LEG).agg(
         F.count("*").alias("n"), F.ceil(F.avg("next_s")).alias("leg_s")
     )
     both_ways = "stack(2, from_road, next_road, leg_s, next_road, from_road, -leg_s)"

@@ -121,6 +121,15 @@ SPACED_LOG = parsed("log_lines", line="replace(line, ' ', '')") + f", {complete(
 PADDED_LOG = f"{parsed('day_lines', time='f[3][:-2]')}, {complete('parsed')}"
 USABLE_FEED = complete("(FROM sighting_feed WHERE received_ts::HUGEINT - ts BETWEEN 0 AND 3600)")
 
+MOVES = """moves AS (
+    SELECT *, lead(road_id) OVER w <> road_id AND lead(ts::HUGEINT) OVER w - ts < 30 AS jumps
+    FROM (SELECT DISTINCT * FROM log) WINDOW w AS (PARTITION BY car_id ORDER BY ts, road_id))"""
+
+REAL_CARS = f"""{TYPED_LOG}, {MOVES},
+real_cars AS (
+    FROM log WHERE car_id <> 0
+    AND car_id NOT IN (SELECT car_id FROM moves WHERE jumps GROUP BY ALL HAVING count(*) >= 10))"""
+
 ONE_PERCENT_OF_BASKETS = "(SELECT ceil(0.01::DOUBLE * n) FROM basket_total)"
 
 DIRECTED_COMPANIONS = """directed AS (

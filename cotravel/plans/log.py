@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotravel.functions.parsing import LineLayout
-from cotravel.operators import calibration, pruning, quality, sightings, traffic
+from cotravel.operators import calibration, pruning, quality, routes, sightings, traffic
 from cotravel.plans.inputs import full_log, pruned_log, text_files
 from cotravel.scratch import scratch_path
 from cotravel.sources.logs import read_log
@@ -68,6 +68,11 @@ def road_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.timelines(full_log(spark, data_dir))
 
 
+def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which roads follow each other, and how long real cars take between them."""
+    return routes.travel_times(quality.real_cars_only(full_log(spark, data_dir)))
+
+
 def road_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's roads ranked by traffic."""
     return traffic.road_ranking(full_log(spark, data_dir))

@@ -32,10 +32,7 @@ WITH {sql.TYPED_LOG} SELECT car_id, road_id, ts, count(*) AS n_copies FROM log G
 CAR_LOOKUP = f"WITH {sql.TYPED_LOG} SELECT car_id, road_id, ts FROM log WHERE car_id = 1"
 
 SHARED_ID_SUSPECTS = f"""
-WITH {sql.TYPED_LOG},
-moves AS (
-    SELECT *, lead(road_id) OVER w <> road_id AND lead(ts::HUGEINT) OVER w - ts < 30 AS jumps
-    FROM (SELECT DISTINCT * FROM log) WINDOW w AS (PARTITION BY car_id ORDER BY ts, road_id))
+WITH {sql.TYPED_LOG}, {sql.MOVES}
 SELECT car_id, count(*) AS n_sightings, count(DISTINCT road_id) AS n_roads,
        count(*) FILTER (jumps) AS n_jumps, min(ts) FILTER (jumps) AS first_jump_ts
 FROM moves GROUP BY car_id HAVING n_jumps > 0
@@ -58,6 +55,17 @@ SELECT road_id, row_number() OVER w AS pos, ts, car_id,
 FROM (SELECT DISTINCT * FROM log) WINDOW w AS (PARTITION BY road_id ORDER BY ts, car_id)
 """
 
+ROAD_TRAVEL_TIMES = f"""
+WITH {sql.REAL_CARS},
+legs AS (
+    SELECT from_road, lead(from_road) OVER w AS next_road, lead(ts::HUGEINT) OVER w - ts AS leg_s
+    FROM (SELECT car_id, ts, min(road_id) AS from_road FROM real_cars GROUP BY ALL)
+    WINDOW w AS (PARTITION BY car_id ORDER BY ts) QUALIFY leg_s < 1500 AND next_road <> from_road)
+SELECT from_road, next_road, count(*) AS n_legs, median(leg_s) AS median_s,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_road) AS share
+FROM legs GROUP BY from_road, next_road
+"""
+
 ROAD_DAILY_RANKING = f"""
 WITH {sql.TYPED_LOG}
 SELECT day_no, road_id, count(*) AS n_sightings,

@@ -57,6 +57,11 @@ def moving_convoys(spark: SparkSession, data_dir: str) -> DataFrame:
     return moving.moving_convoys(full_log(spark, data_dir))
 
 
+def camera_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of passing convoy members that each road's camera failed to read."""
+    return moving.miss_rates(moving_convoys(spark, data_dir))
+
+
 def companion_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected network of each reported car."""
     return networks.networks(stored_links(spark, data_dir))

@@ -8,6 +8,7 @@ from cotravel.keys import PAIR
 from cotravel.operators import calibration, companions, pair_stories, pairs, views
 from cotravel.operators.encounters import all_encounters, both_directions
 from cotravel.operators.ordering import with_rank
+from cotravel.operators.quality import real_cars_only
 from cotravel.operators.sightings import collapse_copies
 from cotravel.plans.inputs import full_log, pruned_log
 
@@ -19,6 +20,11 @@ def companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_directions(pairs.companion_pairs(full_log(spark, data_dir)))
 
 
+def real_companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companion pairs of the unpruned log without unread plates and shared ids."""
+    return pairs.companion_pairs(real_cars_only(full_log(spark, data_dir)))
+
+
 def pruned_companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked companion pairs of the pruned log, in both directions."""
     directed = both_directions(pairs.companion_pairs(pruned_log(spark, data_dir)))

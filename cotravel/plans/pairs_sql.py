@@ -10,6 +10,8 @@ COMPANION_PAIRS = f"""
 WITH {sql.TYPED_LOG}, {sql.meetings("log")}, {sql.DIRECTED_COMPANIONS} SELECT * FROM directed
 """
 
+REAL_COMPANION_PAIRS = f"WITH {sql.REAL_CARS}, {sql.meetings('real_cars')} SELECT * FROM companions"
+
 PRUNED_COMPANION_PAIRS = f"""
 WITH {_PRUNED_MEETINGS}, {sql.DIRECTED_COMPANIONS}
 SELECT *, rank() OVER (ORDER BY repeat_num DESC) AS rank_no, repeat_num > 10000 AS is_strong

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from cotravel.operators.moving import moving_convoys
+from cotravel.operators.moving import miss_rates, moving_convoys
 from cotravel.plans import network
 from tests.compare import rows, run_sql
 from tests.samples import DAY, ODD_SIGHTINGS
@@ -34,6 +34,12 @@ def test_members_join_leave_and_are_missed(frame):
     }
 
 
+def test_a_camera_that_misses_one_of_two_companions(frame):
+    log = drive(1, [1, 2, 3, 4, 5]) + drive(2, [1, 2, 4, 5]) + ODD_SIGHTINGS
+    expected = [(2, 2, 0, 0.0), (3, 2, 1, 0.5), (4, 2, 0, 0.0)]
+    assert rows(miss_rates(moving_convoys(frame(log)))) == expected
+
+
 def test_convoys_of_a_realistic_log_are_made_of_its_sightings(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     found = rows(network.moving_convoys(spark, data_dir))
