@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cotravel.defaults import GAP_S, MIN_BASKETS, PAIR_THRESHOLD, PREVIEW_CARS
+from cotravel.folders import require_apart
 from cotravel.jobs import prepare
 from cotravel.jobs.pair_totals import PairTotals
 from cotravel.jobs.reports import report_cars
@@ -15,7 +16,6 @@ from cotravel.operators.pruning import prune
 from cotravel.operators.views import register_views
 from cotravel.plans import named_queries
 from cotravel.sources.feed import stream_feed
-from cotravel.sources.folders import require_apart
 from cotravel.sources.lines import read_numbered_lines
 from cotravel.streaming.ingest import LogIngest, stream_lines
 from cotravel.streaming.monitors import BusiestRoads, DelayMonitor, DistinctSightings

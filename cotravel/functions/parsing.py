@@ -5,6 +5,11 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Statuses of parsed lines.
+GOOD = "good"
+MALFORMED = "malformed"
+SELF_PAIR = "self_pair"
+
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _PAIR_LINE = r"\A\[(-?[0-9]++,-?[0-9]++,-?[0-9]++)\]\r?\z"
 

@@ -1 +1 @@
-"""The companion network: cars are its nodes, and reported pairs its links."""
+"""Convoys, and the companion network whose nodes are cars and whose links are reported pairs."""

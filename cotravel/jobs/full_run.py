@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotravel.defaults import BUSIEST_ROADS, MIN_DAILY, WINDOW_S
+from cotravel.folders import read_marker, require_apart, write_marker
 from cotravel.functions.parsing import LineLayout
 from cotravel.jobs.prepare import split_days
 from cotravel.jobs.reports import report_convoys, report_pairs
 from cotravel.operators.pruning import drop_busiest_roads, drop_rare_cars
 from cotravel.scratch import scratch_scope
 from cotravel.sources.day_folders import read_days
-from cotravel.sources.folders import read_marker, require_apart, write_marker
 from cotravel.sources.logs import write_log
 from cotravel.sources.reports import read_convoy_report
 

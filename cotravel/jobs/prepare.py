@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.defaults import BUSIEST_ROADS, MIN_DAILY
-from cotravel.functions.parsing import LineLayout
+from cotravel.folders import replacing, require_apart
+from cotravel.functions.parsing import GOOD, LineLayout
 from cotravel.keys import SIGHTING
 from cotravel.operators.pruning import prune
 from cotravel.operators.quality import status_counts
 from cotravel.operators.sightings import of_day, with_day
 from cotravel.operators.sketches import car_sketches
 from cotravel.sources.day_folders import write_days
-from cotravel.sources.folders import replacing, require_apart
-from cotravel.sources.lines import GOOD, good_rows, read_lines, write_quarantine
+from cotravel.sources.lines import good_rows, read_lines, write_quarantine
 from cotravel.sources.logs import parse_log, read_log, write_log
 from cotravel.sources.tables import SIGHTING_SCHEMA
 

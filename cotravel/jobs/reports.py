@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotravel.defaults import GAP_S, MIN_BASKETS, MIN_SUPPORT, WINDOW_S
+from cotravel.folders import require_apart
 from cotravel.functions.parsing import LineLayout
-from cotravel.operators.convoys import convoys
+from cotravel.graph.convoys import convoys
 from cotravel.operators.encounters import both_directions
 from cotravel.operators.groups import frequent_cars, groups_by_share
 from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.sessions import basket_members
 from cotravel.scratch import materialize
 from cotravel.sources import reports
-from cotravel.sources.folders import require_apart
 from cotravel.sources.logs import read_log
 
 WRITE_MODES = ("append", "overwrite")

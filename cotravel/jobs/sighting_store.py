@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.defaults import BUSIEST_ROADS, MIN_DAILY
+from cotravel.folders import exists, write_marker
 from cotravel.keys import SIGHTING
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.pruning import CAR_DAY, prune
@@ -13,7 +14,6 @@ from cotravel.operators.sightings import collapse_copies, distinct, is_complete,
 from cotravel.scratch import materialize, scratch_scope
 from cotravel.sources.batches import BatchLog
 from cotravel.sources.day_folders import DAILY_SCHEMA, days_in, read_days, replace_days, write_days
-from cotravel.sources.folders import exists, write_marker
 from cotravel.sources.tables import FEED_SCHEMA
 
 _FIRST_LOAD = "first"

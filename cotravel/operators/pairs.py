@@ -150,4 +150,4 @@ def _with_outlook(reads: DataFrame, window_s: int) -> DataFrame:
             F.max("in_three_slots").over(onward).alias("burst"),
         )
     )
-    return materialize(slotted.join(outlook, ["car_id", "car_slot"]).drop("car_slot"))
+    return materialize(hashed_join(slotted, outlook, ["car_id", "car_slot"]).drop("car_slot"))

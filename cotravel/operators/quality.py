@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.defaults import STRONG_THRESHOLD, UNREAD_PLATE
-from cotravel.functions.parsing import tokens
+from cotravel.functions.parsing import GOOD, SELF_PAIR, tokens
 from cotravel.keys import PAIR
 from cotravel.operators.encounters import sorted_pair
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.ordering import overlapping_blocks
 from cotravel.operators.sightings import complete, distinct
 from cotravel.scratch import materialize
-from cotravel.sources.lines import GOOD
-from cotravel.sources.reports import SELF_PAIR
 
 MIN_TRAVEL_S = 30
 

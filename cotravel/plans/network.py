@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotravel.graph import cliques, networks
+from cotravel.graph import cliques, moving, networks
+from cotravel.graph import convoys as merging
 from cotravel.graph.communities import communities
 from cotravel.graph.cores import core_numbers
-from cotravel.operators import convoys as merging
-from cotravel.operators import moving, quality
+from cotravel.operators import quality
 from cotravel.operators.pairs import companion_pairs
 from cotravel.plans.inputs import full_log, pruned_log, stored_links, stored_pairs, text_files
 from cotravel.scratch import scratch_path

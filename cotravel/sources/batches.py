@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cotravel.sources.folders import child_names, read_marker, write_marker
+from cotravel.folders import child_names, read_marker, write_marker
 
 
 class BatchLog:

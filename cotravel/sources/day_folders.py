@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotravel.folders import exists, replacing
 from cotravel.keys import SIGHTING
 from cotravel.operators.ordering import number_slices
-from cotravel.sources.folders import exists, replacing
 from cotravel.sources.tables import SIGHTING_SCHEMA
 
 DAILY_SCHEMA = f"{SIGHTING_SCHEMA}, day_no BIGINT"

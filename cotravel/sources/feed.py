@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.defaults import MAX_DELAY_S
+from cotravel.folders import child_names
 from cotravel.functions.clock import day_of, follows_within
 from cotravel.operators.sightings import is_complete
 from cotravel.scratch import scratch_path
-from cotravel.sources.folders import child_names
 from cotravel.sources.tables import FEED_SCHEMA
 
 ON_TIME = "on_time"

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotravel.folders import replacing
+from cotravel.functions.parsing import GOOD
 from cotravel.operators.ordering import number_slices
 from cotravel.scratch import materialize, materialize_measured
-from cotravel.sources.folders import replacing
-
-GOOD = "good"
 
 
 class BadLineError(ValueError):

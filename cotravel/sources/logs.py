@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.functions.formats import sighting_line
-from cotravel.functions.parsing import LineLayout, sighting_fields
+from cotravel.functions.parsing import GOOD, LineLayout, sighting_fields
 from cotravel.keys import SIGHTING
 from cotravel.operators.sightings import is_complete
-from cotravel.sources.lines import GOOD, good_rows, read_lines, write_lines
+from cotravel.sources.lines import good_rows, read_lines, write_lines
 
 
 def parse_log(lines: DataFrame, layout: LineLayout = LineLayout.PLAIN) -> DataFrame:

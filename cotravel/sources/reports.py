@@ -6,14 +6,11 @@ The writers return their rows in the order of the report.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotravel.folders import replacing
 from cotravel.functions import formats
-from cotravel.functions.parsing import convoy_fields, pair_fields
+from cotravel.functions.parsing import GOOD, MALFORMED, SELF_PAIR, convoy_fields, pair_fields
 from cotravel.keys import PAIR
-from cotravel.sources.folders import replacing
-from cotravel.sources.lines import GOOD, good_rows, read_lines
-
-MALFORMED = "malformed"
-SELF_PAIR = "self_pair"
+from cotravel.sources.lines import good_rows, read_lines
 
 
 def parse_pair_report(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cotravel.defaults import MAX_DELAY_S
-from cotravel.scratch import materialize, scratch_scope
+from cotravel.scratch import materialize_counted, scratch_scope
 from cotravel.sources.batches import BatchLog
 from cotravel.sources.feed import ON_TIME, delivery_status
 from cotravel.sources.tables import FEED_SCHEMA
@@ -77,8 +77,13 @@ class StreamJob(ABC):
         Spark saves a batch's state only as its rows are computed. So they are computed here, even
         if ``write`` skips a batch that it finished before a stop.
         """
-        sink = self._each_batch(aggregate, lambda number, rows: write(number, materialize(rows)))
-        return sink.outputMode("update")
+
+        def write_update(batch_no: int, rows: DataFrame) -> None:
+            changed, n_changed = materialize_counted(rows)
+            if n_changed:
+                write(batch_no, changed)
+
+        return self._each_batch(aggregate, write_update).outputMode("update")
 
 
 class FeedJob(StreamJob):

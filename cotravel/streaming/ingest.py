@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cotravel.functions.parsing import GOOD
 from cotravel.keys import SIGHTING
 from cotravel.operators.sightings import with_day
 from cotravel.sources.day_folders import read_days
-from cotravel.sources.lines import GOOD, name_lines
+from cotravel.sources.lines import name_lines
 from cotravel.sources.logs import parse_log
 from cotravel.streaming.base import StreamJob
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cotravel.defaults import MAX_DELAY_S, PAIR_THRESHOLD, WINDOW_S
+from cotravel.graph.convoys import convoys
 from cotravel.jobs.pair_totals import PairTotals
 from cotravel.keys import CONVOY, PAIR
-from cotravel.operators.convoys import convoys
 from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize, materialize_counted
 from cotravel.sources.batches import BatchLog, KeyedTable

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cotravel.folders import write_marker
 from cotravel.scratch import scratch_scope
 from cotravel.session import build_session
 from cotravel.sources import batches
-from cotravel.sources.folders import write_marker
 from cotravel.sources.tables import SIGHTING_SCHEMA
 from tests.samples import arrow_table
 
@@ -22,8 +22,8 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Short-lived code on tiny inputs gains nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

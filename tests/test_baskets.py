@@ -81,11 +81,13 @@ def test_the_share_is_taken_of_all_baskets_in_double_precision(members):
 
 
 @pytest.mark.parametrize(("seed", "min_count"), [(1, 5), (2, 3)])
-def test_both_miners_find_exactly_the_frequent_sets(members, seed, min_count):
+def test_both_miners_find_exactly_the_frequent_sets(members, monkeypatch, seed, min_count):
     baskets = [basket for basket in mixed_baskets(seed) if basket]
     expected = brute_force.frequent_sets(baskets, min_count)
     share = (min_count - 0.5) / len(baskets)
-    assert as_dict(groups.groups_by_count(members(baskets), min_count)) == expected
+    assert as_dict(groups.groups_by_share(members(baskets), share)) == expected
+    monkeypatch.setattr(groups, "MAX_DICTIONARY", 0)
+    monkeypatch.delattr(groups, "FPGrowth")
     assert as_dict(groups.groups_by_share(members(baskets), share)) == expected
 
 

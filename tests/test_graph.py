@@ -8,10 +8,10 @@ import pytest
 from cotravel.graph.cliques import maximal_cliques
 from cotravel.graph.communities import communities
 from cotravel.graph.components import connected_components
+from cotravel.graph.convoys import convoys
 from cotravel.graph.cores import core_numbers
 from cotravel.graph.links import to_links
 from cotravel.graph.networks import hops_from
-from cotravel.operators.convoys import convoys
 from cotravel.plans.inputs import stored_links
 from tests import brute_force
 from tests.compare import rows

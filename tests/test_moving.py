@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from cotravel.operators.moving import miss_rates, moving_convoys
+from cotravel.graph.moving import miss_rates, moving_convoys
 from cotravel.plans import network
 from tests.compare import rows, run_sql
 from tests.samples import DAY, ODD_SIGHTINGS
