@@ -7,6 +7,7 @@ from datetime import date
 from enum import Enum
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cotravel import commands
@@ -38,6 +39,26 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "query": commands.query,
 }
 
+MEANINGS = {
+    "input_path": "text files: a file, a folder or a glob",
+    "log_table": "Parquet with car_id, road_id and ts",
+    "deliveries_table": "Parquet with delivery_id, received_ts, car_id, road_id and ts",
+    "quarantine_path": "where bad lines go; without it, one bad line fails the job",
+    "threshold": "pairs need more encounters than this",
+    "window_s": "cars meet if they are under this many seconds apart",
+    "layout": "padded drops the last character of each time, spaced all spaces",
+    "n_roads": "busiest roads to drop from each day",
+    "min_daily": "sightings that a car needs to stay in a day",
+    "utc_offset_s": "seconds by which local time is ahead of UTC",
+    "mode": "append or overwrite",
+    "keep_lowest": "merge the lowest count too",
+    "gap_s": "a pause of this many seconds ends a session",
+    "min_support": "share of the baskets that a group needs",
+    "min_count": "baskets that a car needs",
+    "keep_last_session": "use each road's last session too",
+    "batch_no": "number of the batch; one that was applied before is skipped",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job: parameters without a default are positional, the others options."""
@@ -71,6 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             run(spark, arguments)
         except BadLineError as error:
             parser.exit(1, f"{error}\nPass --quarantine-path to set such lines aside.\n")
+        except (AnalysisException, FileExistsError, ValueError) as error:
+            parser.exit(1, f"{error}\n")
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -82,8 +105,9 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         reading = {"type": date.fromisoformat if kind is date else kind}
 
+    meaning = MEANINGS.get(parameter.name, "")
     if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, **reading)
+        parser.add_argument(parameter.name, help=meaning, **reading)
     else:
-        flag = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        flag, meaning = "--" + parameter.name.replace("_", "-"), f"{meaning} (default: %(default)s)"
+        parser.add_argument(flag, default=parameter.default, help=meaning, **reading)

@@ -14,6 +14,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system and without a slash at the end."""
+    return locate(spark, path)[1].toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -56,7 +61,7 @@ def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def require_apart(spark: SparkSession, *paths: str | None) -> None:
     """Refuse paths of which one lies in another: replacing an output must never hit an input."""
-    folders = sorted(locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths if path)
+    folders = sorted(qualified(spark, path) + "/" for path in paths if path)
     for outer, inner in zip(folders, folders[1:]):
         if inner.startswith(outer):
             raise ValueError(f"input and output paths overlap: {outer} and {inner}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.defaults import BUSIEST_ROADS, MIN_DAILY
-from cotravel.folders import replacing, require_apart
+from cotravel.folders import qualified, replacing, require_apart
 from cotravel.functions.parsing import GOOD, LineLayout
 from cotravel.keys import SIGHTING
 from cotravel.operators.pruning import prune
@@ -38,7 +38,8 @@ def load_typed(lines: DataFrame, table_path: str, name: str, in_catalog: bool =
     bad_line = F.when(F.col("status") != GOOD, F.col("line")).alias("bad_line")
     writer = replacing(parse_log(lines).select("line_id", *SIGHTING, bad_line), table_path)
     if in_catalog:
-        writer.saveAsTable(name, format="parquet", path=table_path)
+        # The catalog would look for a relative path in its warehouse.
+        writer.saveAsTable(name, format="parquet", path=qualified(spark, table_path))
     else:
         writer.parquet(table_path)
         spark.read.schema(TYPED_SCHEMA).parquet(table_path).createOrReplaceTempView(name)

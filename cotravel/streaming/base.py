@@ -17,7 +17,8 @@ from cotravel.sources.tables import FEED_SCHEMA
 BEGINNING_OF_TIME = -(2**63)
 END_OF_TIME = 2**63 - 1
 
-_LAST_BATCH = 2**62
+# The number under which ``finish`` writes, beyond any that a stream reaches.
+_LAST_BATCH = 999_999_999_999
 
 BatchWriter = Callable[[int, DataFrame], object]
 

@@ -1,5 +1,6 @@
 """The file jobs, run from the command line on made-up logs: outputs, reruns and stops."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -115,8 +116,9 @@ def test_a_day_is_cut_out_in_the_given_zone(command, tmp_path):
 
 def test_a_loaded_table_is_replaced_and_known_by_name(spark, command, text_file, tmp_path):
     command("load", text_file(["9,9,9"], "old.csv"), tmp_path / "table", "loaded")
-    command("load", text_file(["1,2,3", "4,x,6"]), tmp_path / "table", "loaded")
+    command("load", text_file(["1,2,3", "4,x,6"]), os.path.relpath(tmp_path / "table"), "loaded")
     assert rows(spark.sql("SELECT * FROM loaded")) == [(1, 1, 2, 3, None), (2, 4, None, 6, "4,x,6")]
+    assert pq.read_table(tmp_path / "table").num_rows == 2
 
 
 def test_validation_quarantines_with_file_line_and_status(spark, command, text_file, tmp_path):
