@@ -19,7 +19,9 @@ from cotravel.operators.encounters import both_directions
 from cotravel.scratch import materialize, materialize_counted
 from cotravel.workers import map_batches
 
+# A task holds its slice in memory; a slice far smaller than that is not worth a Python worker.
 LINKS_PER_TASK = 250_000
+_MIN_LINKS_PER_TASK = 10_000
 
 _NODE = ["scope", "car_id"]
 
@@ -34,7 +36,8 @@ def connected_components(
     """
     scope_value = (F.col(scope) if scope else F.lit(0)).cast("long").alias("scope")
     scoped, n_links = materialize_counted(links.select(scope_value, *PAIR))
-    min_tasks = links.sparkSession.sparkContext.defaultParallelism
+    n_cores = links.sparkSession.sparkContext.defaultParallelism
+    min_tasks = max(2, min(n_cores, n_links // _MIN_LINKS_PER_TASK))
     roots = _roots(scoped, n_links, links_per_task, min_tasks)
     kept_scope = [F.col("scope").alias(scope)] if scope else []
     return roots.select(*kept_scope, "car_id", F.col("root").alias("component_id"))

@@ -89,7 +89,7 @@ def _rows_in_shared_sessions(members: DataFrame, sightings: DataFrame, gap_s: in
     cars = members.select("car_id").distinct()
     rows = materialize(distinct(hashed_join(sightings, cars, ["car_id"])))
     labeled = materialize(label_sessions(rows, gap_s=gap_s).select(*SIGHTING, "start_ts"))
-    rarest = (
+    rarest = materialize(
         members.join(rows.groupBy("car_id").count(), "car_id", "left")
         .groupBy(*CONVOY)
         .agg(
@@ -97,6 +97,6 @@ def _rows_in_shared_sessions(members: DataFrame, sightings: DataFrame, gap_s: in
             F.count("*").alias("n_members"),
         )
     )
-    places = rarest.join(labeled.select("car_id", *SESSION).distinct(), "car_id").drop("car_id")
-    found = places.join(members, CONVOY).join(labeled, ["car_id", *SESSION])
+    places = labeled.join(rarest, "car_id").select(*CONVOY, "n_members", *SESSION).distinct()
+    found = hashed_join(places.join(members, CONVOY), labeled, ["car_id", *SESSION])
     return materialize(found.drop("start_ts"))

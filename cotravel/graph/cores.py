@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cotravel.graph.components import connected_components
 from cotravel.graph.links import degrees, neighbors
-from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize, materialize_measured
 
 
@@ -47,7 +46,7 @@ def _lower(bounds: DataFrame, edges: DataFrame) -> DataFrame:
     affected = edges.join(others.where("is_news"), "other_car_id").select("car_id").distinct()
     at_least_k = F.sum("count").over(Window.partitionBy("car_id").orderBy(F.desc("k")))
     h_indexes = (
-        hashed_join(edges, affected, ["car_id"])
+        edges.join(materialize(affected), "car_id")
         .join(others, "other_car_id")
         .groupBy("car_id", "k")
         .count()

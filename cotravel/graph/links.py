@@ -29,4 +29,4 @@ def upward_links(links: DataFrame) -> DataFrame:
     Of ``m`` links, at most ``sqrt(2 * m)`` leave any one car, and an id that meets everybody has
     hardly any. The direction is a strict order of the cars, so it has no cycles.
     """
-    return materialize(rarer_car_first(links, neighbors(links)))
+    return rarer_car_first(links, neighbors(links))

@@ -1,17 +1,20 @@
 """Running totals of encounters per pair, kept up to date without recounting the past."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.defaults import PAIR_THRESHOLD, WINDOW_S
+from cotravel.functions.clock import DAY_S, day_of
 from cotravel.keys import PAIR
-from cotravel.operators.encounters import as_encounters, nearby
+from cotravel.operators.encounters import added_encounters, count_pairs
 from cotravel.operators.sightings import collapse_copies
 from cotravel.scratch import materialize, scratch_scope
 from cotravel.sources.batches import BatchLog, KeyedTable
 from cotravel.sources.tables import SIGHTING_SCHEMA
 
-_READS_SCHEMA = f"{SIGHTING_SCHEMA}, received_ts BIGINT, n_copies BIGINT"
+_READS_SCHEMA = f"{SIGHTING_SCHEMA}, n_copies BIGINT"
 _TOTALS_SCHEMA = (
     "car_id1 BIGINT, car_id2 BIGINT, repeat_num BIGINT, previous_num BIGINT, "
     "first_batch BIGINT, last_batch BIGINT, qualified_batch BIGINT"
@@ -50,26 +53,13 @@ class PairTotals:
         begun = self._reads.batch_nos()
         if begun and begun[-1] != batch_no and (begun[-1] > batch_no or begun != applied):
             raise ValueError(f"batch {batch_no} is out of order: the last begun is {begun[-1]}")
-        reads = collapse_copies(deliveries, "received_ts")
-        self._reads.write(batch_no, reads, min_ts=F.min("ts"), max_ts=F.max("ts"))
+        reads = collapse_copies(deliveries)
+        self._reads.write(batch_no, reads, day_nos=F.collect_set(day_of("ts")))
 
+        new, old = self._reads.read([batch_no]), self.reads_within_reach(batch_no)
         with scratch_scope(self._spark):
-            encounters = self.encounters_added_by(batch_no)
-            gains = materialize(encounters.groupBy(*PAIR).agg(F.sum("weight").alias("gain")))
-            this_batch = F.lit(batch_no).cast("long")
-            previous = F.coalesce("repeat_num", F.lit(0))
-            total = previous + F.col("gain")
-            qualifies = F.when(total > self._threshold, this_batch)
-            stored = self.table.read(matching=gains.select(*PAIR))
-            totals = gains.join(stored, PAIR, "left").select(
-                *PAIR,
-                total.alias("repeat_num"),
-                previous.alias("previous_num"),
-                F.coalesce("first_batch", this_batch).alias("first_batch"),
-                this_batch.alias("last_batch"),
-                F.coalesce("qualified_batch", qualifies).alias("qualified_batch"),
-            )
-            self.table.upsert(batch_no, totals)
+            gains = materialize(count_pairs(added_encounters(new, old, self._window_s)))
+            self.table.upsert(batch_no, self._new_totals(gains.toDF(*PAIR, "gain"), batch_no))
 
     def companions(self) -> DataFrame:
         """The pairs above the threshold, with their first, last and qualifying batch."""
@@ -79,26 +69,32 @@ class PairTotals:
         """The totals that an applied batch raised, each with its ``previous_num``."""
         return self.table.changes.read([batch_no]).where(F.col("last_batch") == batch_no)
 
-    def encounters_added_by(self, batch_no: int) -> DataFrame:
-        """A batch's encounters, each with ``known_ts``: when its later sighting was received."""
-        new = self._reads.read([batch_no])
-        reachable = new.withColumn("is_old", F.lit(False)).unionByName(
-            self._overlapping_reads(batch_no).withColumn("is_old", F.lit(True))
+    def reads_within_reach(self, batch_no: int) -> DataFrame:
+        """The earlier reads on or next to a batch's days. Batches without any are not opened."""
+        margin = math.ceil(self._window_s / DAY_S)
+        day_nos = {
+            day_no + step
+            for day_no in self._reads.facts(batch_no)["day_nos"]
+            for step in range(-margin, margin + 1)
+        }
+        earlier = self._reads.read(
+            other
+            for other in self._reads.batch_nos(before=batch_no)
+            if not day_nos.isdisjoint(self._reads.facts(other)["day_nos"])
+        )
+        return earlier.where(day_of("ts").isin(day_nos))
+
+    def _new_totals(self, gains: DataFrame, batch_no: int) -> DataFrame:
+        this_batch = F.lit(batch_no).cast("long")
+        previous = F.coalesce("repeat_num", F.lit(0))
+        total = previous + F.col("gain")
+        qualifies = F.when(total > self._threshold, this_batch)
+        stored = self.table.read(matching=gains.select(*PAIR))
+        return gains.join(stored, PAIR, "left").select(
+            *PAIR,
+            total.alias("repeat_num"),
+            previous.alias("previous_num"),
+            F.coalesce("first_batch", this_batch).alias("first_batch"),
+            this_batch.alias("last_batch"),
+            F.coalesce("qualified_batch", qualifies).alias("qualified_batch"),
         )
-        once = F.col("other_is_old") | (F.col("car_id") < F.col("other_car_id"))
-        known_ts = F.greatest("received_ts", "other_received_ts").alias("known_ts")
-        return as_encounters(nearby(new, reachable, self._window_s).where(once), known_ts)
-
-    def _overlapping_reads(self, batch_no: int) -> DataFrame:
-        """The reads of the earlier batches whose times come within a window of this one's."""
-        span = self._reads.facts(batch_no)
-
-        def overlaps(other: dict) -> bool:
-            return (
-                min(span["n_rows"], other["n_rows"]) > 0
-                and span["min_ts"] - other["max_ts"] < self._window_s
-                and other["min_ts"] - span["max_ts"] < self._window_s
-            )
-
-        earlier = self._reads.batch_nos(before=batch_no)
-        return self._reads.read(other for other in earlier if overlaps(self._reads.facts(other)))

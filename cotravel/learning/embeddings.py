@@ -35,8 +35,11 @@ def car_embeddings(
 
 def _basket_averages(members: DataFrame, axes: list[str]) -> DataFrame:
     """A car weighs less the more baskets it is in, so that stand-in ids don't color everybody."""
-    noise = (F.expr(f"avg(xxhash64(car_id, '{axis}') / sqrt(support)) AS {axis}") for axis in axes)
-    baskets = members.groupBy(*SESSION).agg(*noise)
+    noise = (
+        F.expr(f"sum(xxhash64(car_id, {seed}) * weight) / count(*) AS {axis}")
+        for seed, axis in enumerate(axes)
+    )
+    baskets = members.withColumn("weight", 1 / F.sqrt("support")).groupBy(*SESSION).agg(*noise)
     return hashed_join(members, baskets, SESSION).groupBy(*_CAR).sum(*axes).toDF(*_CAR, *axes)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cotravel.defaults import WINDOW_S
 from cotravel.functions.clock import floor_div
 from cotravel.keys import PAIR, SIGHTING
-from cotravel.operators.frames import hashed_join
+from cotravel.operators.frames import hashed_join, union_all
 from cotravel.scratch import materialize
 
 # With slots this wide, half of the reads lie clear of both edges and probe a single slot.
@@ -70,6 +70,13 @@ def all_encounters(reads: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     return as_encounters(matches.where(F.col("car_id") < F.col("other_car_id")))
 
 
+def added_encounters(new: DataFrame, old: DataFrame, window_s: int, *extra: Column) -> DataFrame:
+    """Every encounter that ``new`` reads bring: among themselves, and with the ``old`` ones."""
+    everybody = union_all([new, old.withColumn("is_old", F.lit(True))])
+    once = F.isnotnull("other_is_old") | (F.col("car_id") < F.col("other_car_id"))
+    return as_encounters(nearby(new, everybody, window_s).where(once), *extra)
+
+
 def encounters_of(pairs: DataFrame, reads: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Every encounter of the given distinct pairs, at one lookup per read of the rarer car."""
     reads = reads.select(*SIGHTING, "n_copies")
@@ -110,8 +117,9 @@ def rarer_car_first(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     sized = sized.join(sizes.toDF("car_id2", "size2"), "car_id2")
     first_is_rarer = F.col("size1") <= F.col("size2")
     first, second = F.col("car_id1"), F.col("car_id2")
-    return sized.select(
+    turned = sized.select(
         F.when(first_is_rarer, first).otherwise(second).alias("car_id"),
         F.when(first_is_rarer, second).otherwise(first).alias("other_car_id"),
         *(name for name in pairs.columns if name not in PAIR),
     )
+    return materialize(turned)

@@ -1,9 +1,9 @@
 """Small conveniences on DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, however often a later filter mentions them.
+
+    Spark would copy their expressions into each mention, but moves no filter through a generator.
+    """
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+
+
 def hashed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join on ``keys`` in which the sides meet on one hash of them. That has two uses.
 

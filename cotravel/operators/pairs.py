@@ -20,6 +20,7 @@ from cotravel.functions.clock import floor_div
 from cotravel.keys import PAIR, SIGHTING
 from cotravel.operators.density import is_dense, mark_density
 from cotravel.operators.encounters import (
+    added_encounters,
     all_encounters,
     as_encounters,
     count_pairs,
@@ -83,9 +84,7 @@ def _split_by_density(marked: DataFrame, window_s: int) -> tuple[DataFrame, Data
     """The encounters with at least one quiet read, and the dense reads, which have all others."""
     dense = materialize(collapse_copies(marked.where(is_dense())))
     quiet = marked.where(~is_dense()).drop("density")
-    everybody = union_all([quiet, dense.withColumn("is_dense", F.lit(True))])
-    once = F.isnotnull("other_is_dense") | (F.col("car_id") < F.col("other_car_id"))
-    return as_encounters(nearby(quiet, everybody, window_s).where(once)), dense
+    return added_encounters(quiet, dense, window_s), dense
 
 
 def _search(quiet: DataFrame, dense: DataFrame, threshold: int, window_s: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cotravel.functions.formats import sighting_line
 from cotravel.functions.parsing import GOOD, LineLayout, sighting_fields
 from cotravel.keys import SIGHTING
+from cotravel.operators.frames import with_costly_columns
 from cotravel.operators.sightings import is_complete
 from cotravel.sources.lines import good_rows, read_lines, write_lines
 
@@ -21,7 +22,7 @@ def parse_log(lines: DataFrame, layout: LineLayout = LineLayout.PLAIN) -> DataFr
         .when(F.isnull("road_id"), "bad_road")
         .otherwise("bad_time")
     )
-    return lines.withColumns(sighting_fields(line, layout)).withColumn("status", status)
+    return with_costly_columns(lines, sighting_fields(line, layout)).withColumn("status", status)
 
 
 def read_log(

@@ -10,6 +10,7 @@ from cotravel.folders import replacing
 from cotravel.functions import formats
 from cotravel.functions.parsing import GOOD, MALFORMED, SELF_PAIR, convoy_fields, pair_fields
 from cotravel.keys import PAIR
+from cotravel.operators.frames import with_costly_columns
 from cotravel.sources.lines import good_rows, read_lines
 
 
@@ -20,7 +21,7 @@ def parse_pair_report(lines: DataFrame) -> DataFrame:
         .when(F.col("car_id1") == F.col("car_id2"), SELF_PAIR)
         .otherwise(GOOD)
     )
-    return lines.withColumns(pair_fields(F.col("line"))).withColumn("status", status)
+    return with_costly_columns(lines, pair_fields(F.col("line"))).withColumn("status", status)
 
 
 def reported_pairs(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from cotravel.defaults import MAX_DELAY_S, PAIR_THRESHOLD, WINDOW_S
 from cotravel.graph.convoys import convoys
 from cotravel.jobs.pair_totals import PairTotals
 from cotravel.keys import CONVOY, PAIR
+from cotravel.operators.encounters import added_encounters
 from cotravel.operators.frames import hashed_join
+from cotravel.operators.sightings import collapse_copies
 from cotravel.scratch import materialize, materialize_counted
 from cotravel.sources.batches import BatchLog, KeyedTable
 from cotravel.streaming.base import FeedJob
@@ -29,18 +31,19 @@ class PairJob(FeedJob):
     ) -> None:
         super().__init__(spark, folder, max_delay_s)
         self.threshold = threshold
+        self.window_s = window_s
         self.totals = PairTotals(spark, folder, threshold, window_s)
 
     @abstractmethod
-    def _follow_totals(self, batch_no: int) -> None:
-        """Bring the job's own table in line with the totals after a batch."""
+    def _follow_totals(self, batch_no: int, rows: DataFrame) -> None:
+        """Bring the job's own table in line with the totals after a batch of ``rows``."""
 
     def _sink(self, usable: DataFrame) -> DataStreamWriter:
         return self._each_batch(usable, self._take_in)
 
     def _take_in(self, batch_no: int, rows: DataFrame) -> None:
         self.totals.apply(batch_no, rows)
-        self._follow_totals(batch_no)
+        self._follow_totals(batch_no, rows)
 
 
 class PairAlerts(PairJob):
@@ -55,11 +58,16 @@ class PairAlerts(PairJob):
     def result(self) -> DataFrame:
         return self.totals.companions().select(*PAIR, "repeat_num").join(self.alerts.read(), PAIR)
 
-    def _follow_totals(self, batch_no: int) -> None:
+    def _follow_totals(self, batch_no: int, rows: DataFrame) -> None:
+        """Replay the batch in order of arrival, for the cars of the newly qualified pairs only."""
         crossed = self.totals.raised_by(batch_no).where(F.col("qualified_batch") == batch_no)
+        cars = materialize(crossed.select(F.explode(F.array(*PAIR)).alias("car_id")).distinct())
+        new = collapse_copies(hashed_join(cars, rows, ["car_id"]), "received_ts")
+        old = self.totals.reads_within_reach(batch_no).join(cars, "car_id")
+        known_ts = F.greatest("received_ts", "other_received_ts").alias("known_ts")
         known_by_then = F.sum("n").over(Window.partitionBy(*PAIR).orderBy("known_ts"))
         alerts = (
-            hashed_join(self.totals.encounters_added_by(batch_no), crossed, PAIR)
+            hashed_join(added_encounters(new, old, self.window_s, known_ts), crossed, PAIR)
             .groupBy(*PAIR, "previous_num", "known_ts")
             .agg(F.sum("weight").alias("n"))
             .withColumn("total", F.col("previous_num") + known_by_then)
@@ -82,7 +90,7 @@ class LiveConvoys(PairJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _follow_totals(self, batch_no: int) -> None:
+    def _follow_totals(self, batch_no: int, rows: DataFrame) -> None:
         counts, n_counts = materialize_counted(
             self.totals.raised_by(batch_no)
             .select(F.explode(F.array("previous_num", "repeat_num")).alias("repeat_num"))

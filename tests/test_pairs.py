@@ -43,6 +43,17 @@ def rush_hour(seed: int) -> list[tuple]:
     return log + [(99, 1, 500)] * 21 + [(98, 1, 3_000)] * 20 + ODD_SIGHTINGS
 
 
+def close_calls(seed: int) -> list[tuple]:
+    """Thousands of pairs, each alone on its road, in every constellation across slot edges."""
+    chance = random.Random(seed)
+    return [
+        (car, road, chance.randrange(300))
+        for road in range(10_000, 14_000)
+        for car in (2 * road, 2 * road + 1)
+        for _ in range(chance.choice([1, 1, 2, 3, 4, 9]))
+    ]
+
+
 @pytest.fixture
 def always_split(monkeypatch):
     """Treat dense slots apart however small the crowd in them is."""
@@ -81,9 +92,10 @@ def test_every_encounter_of_a_companion_pair_is_found_in_dense_traffic(frame, al
     assert rows(found) == rows(every)
 
 
-@pytest.mark.parametrize(("seed", "max_error"), [(7, 1), (8, 3), (9, 8)])
-def test_estimates_stay_within_their_stated_error(frame, always_split, seed, max_error):
-    log = rush_hour(seed)
+@pytest.mark.parametrize("max_error", [1, 3, 8])
+def test_estimates_stay_within_their_stated_error(frame, always_split, monkeypatch, max_error):
+    monkeypatch.setattr(density, "DENSE_ROWS", 0)
+    log = rush_hour(max_error) + close_calls(max_error)
     truth = brute_force.pair_counts(log)
     found = rows(estimated_companion_pairs(frame(log), max_error, threshold=0))
     estimates = Counter({(a, b): n for a, b, n in found})

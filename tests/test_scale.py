@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cotravel import scratch
 from cotravel.graph.cliques import maximal_cliques, triangle_counts
 from cotravel.graph.links import to_links
+from cotravel.jobs.pair_totals import PairTotals
 from cotravel.operators import density
 from cotravel.operators.companions import constant_companions
 from cotravel.operators.groups import groups_by_count
@@ -63,6 +64,15 @@ def test_copies_of_two_rows_are_multiplied_and_not_joined(spark):
     assert rows(companion_pairs(copies)) == [(0, 1, CROWD * CROWD)]
 
 
+def test_two_sightings_sent_over_and_over_are_multiplied_too(spark, tmp_path):
+    resent = spark.range(2 * CROWD).selectExpr(
+        "id AS received_ts", "id % 2 AS car_id", "1L AS road_id", "0L AS ts"
+    )
+    totals = PairTotals(spark, str(tmp_path))
+    totals.apply(1, resent)
+    assert rows(totals.companions()) == [(0, 1, CROWD * CROWD, 1, 1, 1)]
+
+
 def test_the_companions_of_a_hub_are_not_paired_up(spark, frame):
     spokes = spark.range(1, CROWD + 1).selectExpr("0L", "id", "21L")
     links = to_links(frame([(1, 2, 30)], PAIRS).union(spokes))
