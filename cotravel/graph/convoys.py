@@ -27,8 +27,7 @@ def convoy_members(pairs: DataFrame) -> DataFrame:
 def convoys(pairs: DataFrame, keep_lowest: bool = True) -> DataFrame:
     """One row per convoy with its ``cars``, ascending.
 
-    The lowest count of a report lies just above the threshold, where most pairs are equal by
-    chance; ``keep_lowest=False`` leaves it out.
+    ``keep_lowest=False`` leaves out the lowest count, whose pairs only just passed the threshold.
     """
     if not keep_lowest:
         pairs, lowest = materialize_measured(pairs, F.min("repeat_num"))

@@ -14,20 +14,19 @@ ROAD_DAY = ["day_no", "road_id"]
 CAR_DAY = ["day_no", "car_id"]
 
 
-def ranked_roads(road_counts: DataFrame) -> DataFrame:
-    """Number each day's roads as ``pos`` by ``n_sightings``; of equals, the lower id leads."""
-    by_traffic = Window.partitionBy("day_no").orderBy(F.desc("n_sightings"), "road_id")
-    return road_counts.withColumn("pos", F.row_number().over(by_traffic))
-
-
 def road_daily_counts(daily: DataFrame) -> DataFrame:
     """The ``n_sightings`` of each road on each day."""
     return daily.groupBy(*ROAD_DAY).agg(F.count("*").alias("n_sightings"))
 
 
 def top_roads(road_counts: DataFrame, n_roads: int = BUSIEST_ROADS) -> DataFrame:
-    """The first ``n_roads`` of each day's ranking."""
-    first = ranked_roads(road_counts).where(F.col("pos") <= n_roads)
+    """Each day's first ``n_roads`` by ``n_sightings``; of equals, the lower id leads.
+
+    Spark keeps only each task's first rows of a day before the ranking shuffle.
+    """
+    by_traffic = Window.partitionBy("day_no").orderBy(F.desc("n_sightings"), "road_id")
+    ranked = road_counts.withColumn("pos", F.row_number().over(by_traffic))
+    first = ranked.where(F.col("pos") <= n_roads)
     return first.select("day_no", F.col("pos").cast("long"), "road_id", "n_sightings")
 
 

@@ -9,9 +9,9 @@ from cotravel.defaults import BUSIEST_ROADS, GAP_S, WINDOW_S
 from cotravel.functions.clock import HOUR_S, day_of
 from cotravel.functions.shares import possible_pairs, sum_where
 from cotravel.keys import SIGHTING
-from cotravel.operators.frames import union_all
-from cotravel.operators.ordering import overlapping_blocks, sorted_slices
-from cotravel.operators.pruning import CAR_DAY, ROAD_DAY, ranked_roads, road_daily_counts
+from cotravel.operators.frames import hashed_join, union_all
+from cotravel.operators.ordering import overlapping_blocks, sorted_slices, with_position
+from cotravel.operators.pruning import CAR_DAY, ROAD_DAY, road_daily_counts
 from cotravel.operators.sessions import session_slots
 from cotravel.operators.sightings import collapse_copies, complete, distinct, is_complete, with_day
 from cotravel.scratch import materialize
@@ -52,13 +52,15 @@ def day_profiles(daily: DataFrame) -> DataFrame:
 
 def road_ranking(sightings: DataFrame, n_roads: int = BUSIEST_ROADS) -> DataFrame:
     """Each road's rows, place and share on each day, and whether pruning would drop it."""
-    day_total = F.sum("n_sightings").over(Window.partitionBy("day_no"))
-    return ranked_roads(road_daily_counts(with_day(sightings))).withColumns(
-        {
-            "pos": F.col("pos").cast("long"),
-            "is_busiest": F.col("pos") <= n_roads,
-            "share": F.col("n_sightings") / day_total,
-        }
+    counts = materialize(road_daily_counts(with_day(sightings)))
+    totals = counts.groupBy("day_no").agg(F.sum("n_sightings").alias("day_total"))
+    busiest_first = counts.withColumn("negated", -F.col("n_sightings"))
+    ranked = with_position(busiest_first, ["day_no"], ["negated", "road_id"])
+    return hashed_join(ranked, totals, ["day_no"]).select(
+        *counts.columns,
+        "pos",
+        (F.col("pos") <= n_roads).alias("is_busiest"),
+        (F.col("n_sightings") / F.col("day_total")).alias("share"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cotravel.folders import locate
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -76,9 +76,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark).rstrip("/")
+    application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
-        folder = f"{shared_folder(spark).rstrip('/')}/cotravel-{uuid.uuid4().hex}"
+        folder = f"{shared}/cotravel-{uuid.uuid4().hex}"
         file_system, path = locate(spark, folder)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)

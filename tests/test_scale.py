@@ -91,7 +91,15 @@ def test_one_large_group_is_numbered_in_even_slices(spark, setting):
 
 
 @pytest.mark.parametrize(
-    "name", ["road_timelines", "basket_members", "daily_split_job", "pruning_loss", "joint_trips"]
+    "name",
+    [
+        "road_timelines",
+        "road_daily_ranking",
+        "basket_members",
+        "daily_split_job",
+        "pruning_loss",
+        "joint_trips",
+    ],
 )
 def test_results_hold_on_the_paths_that_large_data_takes(
     spark, data_root, setting, monkeypatch, name
