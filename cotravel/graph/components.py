@@ -77,15 +77,18 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     scopes, scope_codes = np.unique(scope, return_inverse=True)
     cars, car_codes = np.unique(np.concatenate([first, second]), return_inverse=True)
     nodes, ends = np.unique(np.tile(scope_codes, 2) * len(cars) + car_codes, return_inverse=True)
-    roots = _smallest_connected(*np.split(ends, 2), len(nodes))
+    roots = smallest_connected(*np.split(ends, 2), len(nodes))
     node_cars = cars[nodes % len(cars)]
     yield pa.record_batch(
         {"scope": scopes[nodes // len(cars)], "car_id": node_cars, "root": node_cars[roots]}
     )
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Hook the larger root of every link under the smaller and flatten, until no link is left."""
+def smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The smallest node that each of the nodes ``0 .. n_nodes - 1`` is connected to, in memory.
+
+    Hooks the larger root of every link under the smaller and flattens, until no link is left.
+    """
     roots = np.arange(n_nodes)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

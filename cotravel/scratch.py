@@ -2,8 +2,8 @@
 
 Writing a result as Parquet cuts its lineage in a way that survives the loss of any executor. It
 also tells the planner the result's true size: a side is broadcast only if it measures less than
-``spark.sql.autoBroadcastJoinThreshold``, and is shuffled otherwise. That is why no operator
-carries a broadcast hint.
+``spark.sql.autoBroadcastJoinThreshold``, and is shuffled otherwise. A broadcast hint stands only
+where a parameter bounds the size.
 
 The tables live in a folder that this module creates under a random name, and that goes away when
 the application ends. Nothing outside that folder is ever removed.
@@ -75,6 +75,21 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Materialize ``rows`` in buckets, so that joins and groups on ``key`` leave them in place.
+
+    The catalog knows the table only for the moment that it takes to resolve the scan.
+    """
+    spark = rows.sparkSession
+    name = f"cotravel_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(n_buckets, key).format("parquet")
+    writer.saveAsTable(name, path=scratch_path(spark, "table"), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark).rstrip("/")
     application = (spark.sparkContext.applicationId, shared)

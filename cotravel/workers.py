@@ -1,27 +1,33 @@
-"""Running the library's few Python kernels inside tasks."""
+"""Running the library's Python kernels inside tasks.
+
+A kernel and the helpers that it calls travel with the task, so executors need the third-party
+packages but no copy of this one.
+"""
 
-import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+import cotravel
+
+cloudpickle.register_pickle_by_value(cotravel)
 
 BatchKernel = Callable[..., Iterator[pa.RecordBatch]]
 
 
 def map_batches(rows: DataFrame, kernel: BatchKernel, schema: str, *arguments: object) -> DataFrame:
-    """Apply ``kernel(batches, *arguments)`` to each partition's Arrow batches.
-
-    The kernel and the helpers in its module travel with the task, so executors need NumPy and
-    PyArrow but no copy of this package. It must not call into the package's other modules.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[kernel.__module__])
+    """Apply ``kernel(batches, *arguments)`` to each partition's Arrow batches."""
     return rows.mapInArrow(lambda batches: kernel(batches, *arguments), schema)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or that of its cores if there are more."""
+    n_shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores. Spark would merge tasks that have few bytes to read."""
-    spark = rows.sparkSession
-    n_shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_shuffle_tasks, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
