@@ -44,3 +44,12 @@ links AS MATERIALIZED (
 ),{_CLASSES}
 SELECT id AS doc_id, class_id, n_links, id = class_id AS kept FROM classes
 """
+
+# The search is approximate; this is what its recall is measured against.
+EXACT_NEAREST_EMBEDDINGS = """
+SELECT a.vec_id AS query_id, b.vec_id,
+    list_cosine_similarity(a.embedding::DOUBLE[], b.embedding::DOUBLE[]) AS score
+FROM embeddings a JOIN embeddings b ON a.vec_id <> b.vec_id
+WHERE a.vec_id % 50 = 0
+QUALIFY row_number() OVER (PARTITION BY a.vec_id ORDER BY score DESC, b.vec_id) <= 5
+"""

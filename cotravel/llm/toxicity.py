@@ -29,13 +29,19 @@ from cotravel.operators.frames import union_all
 THRESHOLD = 0.7
 
 _RESULT_TYPE = "STRUCT<score: DOUBLE, spans: ARRAY<STRUCT<start: BIGINT, end: BIGINT>>>"
-_PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
+_PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 _PASSAGE_WORDS = 200
+
+# Toxic tokens are rare, so the field trains on short chains that are drawn by kind of token.
 _CHAIN_WORDS = 6
+_KINDS = _ORDINARY, _SUSPECT, _MISTAKEN = range(3)
+_NEAR_MISS = 0.05
 
-# A cue is so many times more common in toxic text, with this log likelihood ratio against chance.
+# A cue is so many times more common in toxic text than in clean text.
 _CUE_RATIO = 10
-_CUE_EVIDENCE = 8.0
+_CUES_BY_CHANCE = 10
+_MIN_CUE_EVIDENCE = 4.0
+_CUE_COUNTS_PER_TEXT = 2.0
 
 _CALIBRATION_SHRINKAGE = 0.02
 
@@ -58,7 +64,7 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     spans: str | None = None,
-    max_documents: int = 1_500,
+    max_documents: int = 4_000,
     max_bytes: int = 4 << 20,
     max_tokens: int = 120_000,
 ) -> ToxicityModel:
@@ -79,16 +85,22 @@ def fit(
         suspects = tags = _inside_spans(texts, words, sample["spans"].combine_chunks())
     else:
         in_toxic_text = is_toxic[owners(words.bounds)]
-        suspects = _cues(words.slots, features, in_toxic_text)[features].any(axis=1)[words.slots]
+        suspects = _cues(words, features, in_toxic_text)[features].any(axis=1)[words.slots]
         tags = suspects & in_toxic_text
 
-    tokens, opens = _training_chains(words.bounds, suspects, max_tokens)
-    seen_words, slots = np.unique(words.slots[tokens], return_inverse=True)
-    seen_features, renumbered = np.unique(features[seen_words], return_inverse=True)
-    tagger = Tagger(names.take(seen_features), crf.fit(renumbered, slots, opens, tags[tokens]))
-    evidence = _evidence(_marginals(words, tagger), words.bounds)
+    def train(kinds: np.ndarray) -> Tagger:
+        tokens, opens = _training_chains(words.bounds, kinds, max_tokens)
+        seen_words, slots = np.unique(words.slots[tokens], return_inverse=True)
+        seen_features, renumbered = np.unique(features[seen_words], return_inverse=True)
+        return Tagger(names.take(seen_features), crf.fit(renumbered, slots, opens, tags[tokens]))
+
+    # A first tagger shows which harmless words look like toxic ones, and the second sees those too.
+    kinds = np.where(suspects, _SUSPECT, _ORDINARY)
+    is_mistaken = ~tags & (_marginals(words, train(kinds)) > _NEAR_MISS)
+    tagger = train(np.where(is_mistaken, _MISTAKEN, kinds))
     if not tags.any():
         return ToxicityModel(tagger, np.array([-np.inf, 0, 0]))
+    evidence = _evidence(_marginals(words, tagger), words.bounds)
     return ToxicityModel(tagger, _calibrate(evidence, is_toxic))
 
 
@@ -141,27 +153,31 @@ def _features(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().reshape(len(columns), -1).T
 
 
-def _cues(slots: np.ndarray, features: np.ndarray, in_toxic_text: np.ndarray) -> np.ndarray:
-    """Which features are cues.
+def _cues(words: Words, features: np.ndarray, in_toxic_text: np.ndarray) -> np.ndarray:
+    """Which features are cues. The more words could pass by chance, the more evidence is asked.
 
-    A word counts once per pair of neighbors. So the words of a toxic document don't turn into cues
-    just because it has many near copies, or repeats itself.
+    A word counts once per pair of neighbors, and a feature only a few times per text. So a toxic
+    text's own words don't turn into cues because it is long, or has many near copies.
     """
     n_words, n_features = len(features), features.max(initial=-1) + 1
-    wide = slots.astype(np.int64)
-    contexts = (np.roll(wide, 1) * n_words + np.roll(wide, -1)) * n_words + wide
+    slots, texts = words.slots.astype(np.int64), owners(words.bounds)
+    contexts = (np.roll(slots, 1) * n_words + np.roll(slots, -1)) * n_words + slots
 
     def occurrences(among: np.ndarray) -> tuple[np.ndarray, int]:
-        _, firsts = np.unique(contexts[among], return_index=True)
-        per_word = np.bincount(slots[among][firsts], minlength=n_words)
-        weights = np.repeat(per_word, features.shape[1])
-        return np.bincount(features.ravel(), weights, n_features), len(firsts) + 1
+        tokens = np.flatnonzero(among)[np.unique(contexts[among], return_index=True)[1]]
+        counts = np.zeros(n_features)
+        for column in features.T:
+            cells = texts[tokens] * n_features + column[slots[tokens]]
+            cells, repeats = np.unique(cells, return_counts=True)
+            np.add.at(counts, cells % n_features, np.minimum(repeats, _CUE_COUNTS_PER_TEXT))
+        return counts, len(tokens) + 1
 
     (toxic, n_toxic), (clean, n_clean) = occurrences(in_toxic_text), occurrences(~in_toxic_text)
     rate = np.maximum(toxic + clean, 1) / (n_toxic + n_clean)
     evidence = toxic * np.log(np.maximum(toxic, 1) / (rate * n_toxic))
     evidence += clean * np.log(np.maximum(clean, 1) / (rate * n_clean))
-    return (toxic / n_toxic > _CUE_RATIO * clean / n_clean) & (evidence >= _CUE_EVIDENCE)
+    is_beyond_chance = evidence >= max(np.log1p(n_words / _CUES_BY_CHANCE), _MIN_CUE_EVIDENCE)
+    return is_beyond_chance & (toxic / n_toxic > _CUE_RATIO * clean / n_clean)
 
 
 def _inside_spans(texts: pa.Array, words: Words, spans: pa.Array) -> np.ndarray:
@@ -177,17 +193,16 @@ def _inside_spans(texts: pa.Array, words: Words, spans: pa.Array) -> np.ndarray:
 
 
 def _training_chains(
-    bounds: np.ndarray, suspects: np.ndarray, max_tokens: int
+    bounds: np.ndarray, kinds: np.ndarray, max_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Short chains, half of them around the rare suspects: their tokens, and which open a chain."""
-    opens = (np.arange(len(suspects)) - bounds[owners(bounds)]) % _CHAIN_WORDS == 0
-    chains = np.cumsum(opens) - 1
-    has_suspect = np.bincount(chains, suspects) > 0
-    shuffled = np.random.default_rng(0).permutation(len(has_suspect))
-    chosen = np.zeros(len(has_suspect), bool)
-    for kind in (has_suspect, ~has_suspect):
-        chosen[shuffled[kind[shuffled]][: max_tokens // (2 * _CHAIN_WORDS)]] = True
-    tokens = np.flatnonzero(chosen[chains])
+    """Short chains, as many around each kind of token: their tokens, and which open a chain."""
+    opens = (np.arange(len(kinds)) - bounds[owners(bounds)]) % _CHAIN_WORDS == 0
+    chain_kinds = per_segment(kinds, np.append(np.flatnonzero(opens), len(kinds)), np.maximum)
+    shuffled = np.random.default_rng(0).permutation(len(chain_kinds))
+    chosen, n_each = np.zeros(len(chain_kinds), bool), max_tokens // (len(_KINDS) * _CHAIN_WORDS)
+    for kind in _KINDS:
+        chosen[shuffled[chain_kinds[shuffled] == kind][:n_each]] = True
+    tokens = np.flatnonzero(chosen[np.cumsum(opens) - 1])
     return tokens, opens[tokens]
 
 
