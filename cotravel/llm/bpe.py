@@ -8,7 +8,8 @@
 3. The ids go back to their blocks, which reassemble them by position. The layouts wait in a
    bucketed table and never move.
 
-Decoding joins the ids to the table of each token's bytes, which the vocabulary bounds.
+Decoding joins the ids to the table of each token's bytes. The vocabulary bounds that table, so it
+travels to the tasks, and the join runs there on whole batches of ids.
 """
 
 from collections.abc import Iterator, Mapping
@@ -19,11 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from cotravel.llm.arrays import bounds_of
+from cotravel.llm.arrays import bounds_of, even_runs
 from cotravel.llm.bpe_merges import WordEncoder
 from cotravel.llm.tasks import key_changes, map_texts, whole_groups
 from cotravel.llm.text import pre_tokens
@@ -32,6 +32,7 @@ from cotravel.workers import map_batches, spread, task_count
 
 _BLOCK_SCHEMA = "words ARRAY<STRING>, doc_ids ARRAY<BIGINT>, text_sizes BINARY, layout BINARY"
 _PARCEL_SCHEMA = "block BIGINT, slots BINARY, word_sizes BINARY, ids BINARY"
+_IDS_PER_STEP = 1 << 20
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 24 << 20) -> DataFrame:
@@ -53,27 +54,24 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 24 <<
     return reunited.applyInArrow(_reassemble, "doc_id BIGINT, ids ARRAY<INT>")
 
 
-def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Replace each row's ``ids`` by ``decoded``, the bytes that they stand for.
+def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
+    """The bytes that an array of ids stands for.
 
-    Null or no ids give no bytes; an id that is null or not in ``ranks`` makes the result null.
-    Other columns are kept, except one that is already named ``decoded``.
+    The result is null if the array is, or if it holds an id that is null or not in ``ranks``.
     """
-    tokens = {"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())}
-    token_table = encoded.sparkSession.createDataFrame(pa.table(tokens))
-    kept = encoded.drop("ids", "decoded")
-    # The row rides with its first token. Behind a generator, it is computed once and not per token.
-    row = F.explode(F.array(F.struct(F.size("ids") > 0, *kept)))
-    rows = encoded.select("ids", row.alias("row"))
-    rider = F.when(F.zeroifnull("position") == 0, F.array("row"))
-    spelled = (
-        rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(token_table), "id", "left")
-        .select("position", "bytes", rider.alias("row"))
-    )
-    schema = StructType().add("row", rows.schema["row"].dataType).add("decoded", BinaryType())
-    joined = map_batches(spelled, _concatenate, schema)
-    return joined.select(*(joined["row"][name].alias(name) for name in kept.columns), "decoded")
+    token_ids, token_bytes = pa.array(ranks.values(), pa.int32()), pa.array(ranks, pa.binary())
+
+    def join_tokens(lists: pa.Array) -> pa.Array:
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        decoded = []
+        for run in even_runs(sizes, _IDS_PER_STEP):
+            tokens = token_bytes.take(pc.index_in(lists[run].flatten(), token_ids))
+            bounds, is_null = bounds_of(sizes[run]), lists[run].is_null()
+            by_row = pa.ListArray.from_arrays(bounds, tokens, mask=is_null)
+            decoded.append(pc.binary_join(by_row, b""))
+        return pa.concat_arrays(decoded)
+
+    return F.arrow_udf(join_tokens, "BINARY")(ids)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -137,20 +135,3 @@ def _reassemble(block: pa.Table, parcels: pa.Table) -> pa.Table:
     text_bounds = by_position.offsets.take(bounds_of(_unpack(block["text_sizes"])))
     ids = pa.ListArray.from_arrays(text_bounds, by_position.values)
     return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": ids})
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up each row's bytes. A broadcast join leaves its tokens together and in order."""
-
-    def opens_row(tokens: pa.RecordBatch) -> np.ndarray:
-        return tokens["row"].is_valid().to_numpy(zero_copy_only=False)
-
-    for tokens in whole_groups(batches, opens_row):
-        opens = opens_row(tokens)
-        if not np.all(opens[1:] | (np.diff(tokens["position"].fill_null(0).to_numpy()) == 1)):
-            raise RuntimeError("the join with the token table has changed the order of the tokens")
-        bounds = np.append(np.flatnonzero(opens), len(tokens))
-        decoded = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens["bytes"]), b"")
-        rows = tokens["row"].values
-        has_ids = rows.field(0).fill_null(False)
-        yield pa.record_batch({"row": rows, "decoded": pc.if_else(has_ids, decoded, b"")})
