@@ -2,5 +2,6 @@
 
 SIGHTING = ["car_id", "road_id", "ts"]
 PAIR = ["car_id1", "car_id2"]
+SLOT = ["road_id", "slot"]
 SESSION = ["road_id", "start_ts"]
 CONVOY = ["repeat_num", "convoy_id"]

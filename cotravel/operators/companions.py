@@ -1,5 +1,6 @@
 """Companions from one car's point of view."""
 
+from collections.abc import Collection
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,14 @@ from cotravel.defaults import GAP_S, PAIR_THRESHOLD, WINDOW_S
 from cotravel.functions.clock import day_of, floor_div
 from cotravel.functions.shares import reaches_share, sum_where
 from cotravel.keys import PAIR, SIGHTING
-from cotravel.operators.density import mark_density
-from cotravel.operators.encounters import all_encounters, both_directions, count_pairs, nearby
+from cotravel.operators.density import dense_slots, mark_density
+from cotravel.operators.encounters import (
+    added_encounters,
+    all_encounters,
+    both_directions,
+    count_pairs,
+    nearby,
+)
 from cotravel.operators.frames import hashed_join
 from cotravel.operators.ordering import with_rank
 from cotravel.operators.pairs import companion_encounters
@@ -40,13 +47,22 @@ def companions_of(sightings: DataFrame, car_id: int, window_s: int = WINDOW_S) -
     return with_rank(met, "repeat_num")
 
 
+def encounters_with(
+    sightings: DataFrame, car_ids: Collection[int], window_s: int = WINDOW_S
+) -> DataFrame:
+    """Every encounter that one of the given cars takes part in, chance meetings included."""
+    reads, is_given = collapse_copies(sightings), F.col("car_id").isin(list(car_ids))
+    return added_encounters(materialize(reads.where(is_given)), reads.where(~is_given), window_s)
+
+
 def top_companions(sightings: DataFrame, n: int = 3, window_s: int = WINDOW_S) -> DataFrame:
     """Each car's ``n`` most often met cars, and whether it is among theirs too.
 
     There is no threshold, so every encounter counts: give this a pruned log. Spark keeps only each
     task's first ``n`` rows of a car before the ranking shuffle.
     """
-    counts = count_pairs(all_encounters(materialize(collapse_copies(sightings)), window_s))
+    reads = materialize(collapse_copies(sightings))
+    counts = count_pairs(all_encounters(reads, window_s, dense_slots(reads, window_s)))
     by_count = Window.partitionBy("car_id").orderBy(F.desc("repeat_num"), "companion_id")
     best = materialize(
         both_directions(counts)
@@ -95,11 +111,8 @@ def constant_companions(
     reads = materialize(distinct(sightings))
     cars = reads.groupBy("car_id").agg(F.count("*").alias("n_sightings"))
     regulars = materialize(cars.where(F.col("n_sightings") >= min_sightings))
-    if (marked := mark_density(reads, window_s)) is None:
-        matched = _matched(nearby(reads.join(regulars, "car_id"), reads, window_s))
-    else:
-        own = hashed_join(marked, regulars, ["car_id"])
-        matched = _matched_by_probing(own, reads, min_share, window_s)
+    own = hashed_join(reads, regulars, ["car_id"])
+    matched = _matched_by_probing(own, reads, min_share, window_s)
     n_sightings, n_matched = F.col("n_sightings"), F.col("n_matched")
     return (
         matched.where(reaches_share(n_matched, n_sightings, min_share))
@@ -112,8 +125,10 @@ def _matched_by_probing(
     own: DataFrame, everybody: DataFrame, min_share: Fraction, window_s: int
 ) -> DataFrame:
     """Exact counts for the companions that can still reach the share after the probes."""
-    own = _mark_probes(own, min_share)
-    probed = _matched(nearby(own.where("is_probe"), everybody, window_s), "n_deferred")
+    crowds = dense_slots(everybody, window_s)
+    own = _mark_probes(mark_density(own, crowds, window_s), min_share)
+    probes = own.where("is_probe")
+    probed = _matched(nearby(probes, everybody, window_s, crowds=crowds), "n_deferred")
     best_case = F.col("n_matched") + F.col("n_deferred")
     candidates = materialize(
         probed.where(reaches_share(best_case, F.col("n_sightings"), min_share)).drop("n_deferred")

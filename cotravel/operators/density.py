@@ -3,31 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotravel.keys import SLOT
 from cotravel.operators.encounters import slot_of
-from cotravel.scratch import materialize_measured
+from cotravel.scratch import materialize
 
 # A time slot of one road is dense above this many rows: one every 11 s at the standard window.
 DENSE_ROWS = 32
 
-# Up to this many rows around the average dense row, a plain join is still the cheaper way.
-TOLERABLE_CROWD = 128
 
-_PLACE = ["road_id", "place_slot"]
+def dense_slots(rows: DataFrame, window_s: int) -> DataFrame:
+    """A table of each dense ``slot`` of each road, with the number of its rows as ``density``."""
+    slots = rows.groupBy("road_id", slot_of(window_s).alias("slot"))
+    return materialize(slots.agg(F.count("*").alias("density")).where(f"density > {DENSE_ROWS}"))
 
 
-def mark_density(rows: DataFrame, window_s: int) -> DataFrame | None:
-    """Add ``density``: the number of rows in a row's slot if that is dense, and otherwise null.
-
-    Returns ``None`` where a plain join of all rows stays within a small multiple of their number.
-    """
-    placed = rows.withColumn("place_slot", slot_of(window_s))
-    density = F.col("density")
-    slots = placed.groupBy(*_PLACE).agg(F.count("*").alias("density"))
-    crowd = F.sum(density**2) / F.sum(density)
-    dense, mean_crowd = materialize_measured(slots.where(density > DENSE_ROWS), crowd)
-    if mean_crowd is None or mean_crowd <= TOLERABLE_CROWD:
-        return None
-    return placed.join(dense, _PLACE, "left").drop("place_slot")
+def mark_density(rows: DataFrame, crowds: DataFrame, window_s: int) -> DataFrame:
+    """Add the ``density`` of each row's slot if that is among ``crowds``, and otherwise null."""
+    return rows.withColumn("slot", slot_of(window_s)).join(crowds, SLOT, "left").drop("slot")
 
 
 def is_dense() -> Column:

@@ -12,42 +12,89 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import WINDOW_S
 from cotravel.functions.clock import floor_div
-from cotravel.keys import PAIR, SIGHTING
+from cotravel.keys import PAIR, SIGHTING, SLOT
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.scratch import materialize
 
 # With slots this wide, half of the reads lie clear of both edges and probe a single slot.
 _WINDOWS_PER_SLOT = 4
 
+# A slot with more rows than this is joined in parts.
+ROWS_PER_PART = 1_000
 
-def slot_of(window_s: int) -> Column:
+
+def slot_of(window_s: int, ts: str = "ts") -> Column:
     """The time slot in which a sighting is joined."""
     if window_s < 1:
         raise ValueError(f"the window must be at least one second, not {window_s}")
-    return floor_div("ts", _WINDOWS_PER_SLOT * window_s)
+    return floor_div(ts, _WINDOWS_PER_SLOT * window_s)
+
+
+def slots_in_reach(window_s: int, ts: str = "ts") -> Column:
+    """The one or two slots that hold the times under ``window_s`` away."""
+    slot_s = _WINDOWS_PER_SLOT * window_s
+    slot, offset = slot_of(window_s, ts), F.pmod(ts, slot_s)
+    first = slot - (offset < window_s - 1).cast("long")
+    last = slot + (offset > slot_s - window_s).cast("long")
+    return F.sequence(first, last)
 
 
 def nearby(
-    reads: DataFrame, others: DataFrame, window_s: int, matching: Sequence[str] = ()
+    reads: DataFrame,
+    others: DataFrame,
+    window_s: int,
+    matching: Sequence[str] = (),
+    crowds: DataFrame | None = None,
 ) -> DataFrame:
     """Join each read to those of ``others`` by another car, at its road, under ``window_s`` away.
 
     The columns of ``others`` get the prefix ``other_``; ``matching`` names those among them that
     ``reads`` has too, and that must be equal. A time slot is part of the join key, so a busy road
-    spreads over many tasks and a read is only compared with its neighbors in time.
+    spreads over many tasks and a read is only compared with its neighbors in time. Given the
+    ``crowds`` from ``density.dense_slots``, even a single slot spreads over tasks.
     """
-    slot_s = _WINDOWS_PER_SLOT * window_s
-    slot, offset = slot_of(window_s), F.pmod("ts", slot_s)
-    first = slot - (offset < window_s - 1).cast("long")
-    last = slot + (offset > slot_s - window_s).cast("long")
-    probes = reads.withColumn("slot", F.explode(F.sequence(first, last)))
+    keys = [*SLOT, *matching]
+    probes = reads.withColumn("slot", F.explode(slots_in_reach(window_s)))
     renamed = [F.col(name).alias(f"other_{name}") for name in others.columns if name != "road_id"]
-    targets = others.select("road_id", slot.alias("slot"), *renamed)
+    targets = others.select("road_id", slot_of(window_s).alias("slot"), *renamed)
+    if crowds is not None:
+        probes, targets = _in_parts(probes, targets, crowds)
+        keys.append("part")
     return (
-        hashed_join(probes, targets, ["road_id", "slot", *matching])
+        hashed_join(probes, targets, keys, multiplies=crowds is not None)
         .where(F.abs(F.col("ts") - F.col("other_ts")) < window_s)
         .where(F.col("car_id") != F.col("other_car_id"))
-        .drop("slot")
+        .drop("slot", "part")
+    )
+
+
+def shared_legs(
+    legs: DataFrame, others: DataFrame, window_s: int, crowds: DataFrame | None = None
+) -> DataFrame:
+    """Join each leg to those of ``others`` by a higher car that meet it at both ends.
+
+    A leg is a sighting with the ``next_road`` and ``next_ts`` of another one of its car. ``others``
+    have that time's own slot as ``next_slot``, and ``legs`` one row for each slot in its reach.
+    Chance rarely brings two cars together twice, so far fewer legs match than sightings do.
+    """
+    ends = {"next_road": "other_next_road", "next_slot": "other_next_slot"}
+    return (
+        nearby(legs.withColumnsRenamed(ends), others, window_s, list(ends.values()), crowds)
+        .where(F.abs(F.col("next_ts") - F.col("other_next_ts")) < window_s)
+        .where(F.col("car_id") < F.col("other_car_id"))
+    )
+
+
+def _in_parts(
+    probes: DataFrame, targets: DataFrame, crowds: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the targets of each crowded slot into parts by car, and send its probes to all parts."""
+    crowded = crowds.where(F.col("density") > ROWS_PER_PART)
+    probes, targets = (side.join(crowded, SLOT, "left") for side in (probes, targets))
+    n_parts = F.coalesce(F.ceil(F.col("density") / ROWS_PER_PART), F.lit(1))
+    return (
+        probes.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("density"),
+        targets.withColumn("part", F.pmod(F.xxhash64("other_car_id"), n_parts)).drop("density"),
     )
 
 
@@ -64,17 +111,21 @@ def as_encounters(matches: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def all_encounters(reads: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
+def all_encounters(
+    reads: DataFrame, window_s: int = WINDOW_S, crowds: DataFrame | None = None
+) -> DataFrame:
     """Every encounter, chance meetings included. Their number grows with the square of traffic."""
-    matches = nearby(reads, reads, window_s)
+    matches = nearby(reads, reads, window_s, crowds=crowds)
     return as_encounters(matches.where(F.col("car_id") < F.col("other_car_id")))
 
 
-def added_encounters(new: DataFrame, old: DataFrame, window_s: int, *extra: Column) -> DataFrame:
+def added_encounters(
+    new: DataFrame, old: DataFrame, window_s: int, *extra: Column, crowds: DataFrame | None = None
+) -> DataFrame:
     """Every encounter that ``new`` reads bring: among themselves, and with the ``old`` ones."""
     everybody = union_all([new, old.withColumn("is_old", F.lit(True))])
     once = F.isnotnull("other_is_old") | (F.col("car_id") < F.col("other_car_id"))
-    return as_encounters(nearby(new, everybody, window_s).where(once), *extra)
+    return as_encounters(nearby(new, everybody, window_s, crowds=crowds).where(once), *extra)
 
 
 def encounters_of(pairs: DataFrame, reads: DataFrame, window_s: int = WINDOW_S) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotravel.workers import spread
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept; a column that a frame lacks is null in its rows."""
@@ -20,7 +22,9 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
-def hashed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hashed_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], multiplies: bool = False
+) -> DataFrame:
     """An inner join on ``keys`` in which the sides meet on one hash of them. That has two uses.
 
     Adaptive execution splits a hot key only where the join has shuffles of its own, and not where
@@ -28,9 +32,12 @@ def hashed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     single integer, which makes a join on several keys about a third faster.
 
     The keys themselves are compared with BETWEEN, which unlike ``=`` stays out of the shuffle key.
+    A join that ``multiplies`` few rows into many runs on all cores, however few bytes go in.
     """
     theirs = {key: f"right_{key}" for key in keys}
     left, right = (side.withColumn("hash", F.xxhash64(*keys)) for side in (left, right))
+    if multiplies:
+        left, right = spread(left, "hash"), spread(right, "hash")
     return (
         left.join(right.withColumnsRenamed(theirs), "hash")
         .where(" AND ".join(f"{key} BETWEEN {other} AND {other}" for key, other in theirs.items()))

@@ -1,60 +1,52 @@
 """Companion pairs: two cars with more encounters than a threshold.
 
 Where traffic is dense, nearly all encounters are chance meetings, and their number grows with the
-square of the traffic. The search is exact without listing them:
+square of the traffic. The search is exact without listing them. It decides slot by slot, and takes
+the same steps for a log of any size:
 
 1. Quiet time slots of a road are joined in full. A read has a bounded number of neighbors there.
-2. In dense slots, two reads are joined only while their cars could still meet there more
-   than ``slack`` times. Most cars pass too rarely for that. The counts so far are lower bounds,
-   short by at most ``slack``.
+2. Dense slots give lower bounds that are short by at most some ``slack`` (``pair_bounds``).
 3. The few pairs within ``slack`` of the threshold get their dense encounters looked up in full.
-
-Step 2 is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), weighted for repeated reads.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotravel.defaults import PAIR_THRESHOLD, WINDOW_S
-from cotravel.functions.clock import floor_div
 from cotravel.keys import PAIR, SIGHTING
-from cotravel.operators.density import is_dense, mark_density
-from cotravel.operators.encounters import (
-    added_encounters,
-    all_encounters,
-    as_encounters,
-    count_pairs,
-    encounters_of,
-    nearby,
-)
+from cotravel.operators.density import dense_slots, is_dense, mark_density
+from cotravel.operators.encounters import added_encounters, count_pairs, encounters_of
 from cotravel.operators.frames import hashed_join, union_all
+from cotravel.operators.pair_bounds import lower_bounds, with_outlook
 from cotravel.operators.sightings import collapse_copies, complete
 from cotravel.scratch import materialize
 
 
+class _Traffic(NamedTuple):
+    """The encounters with a quiet read; the dense reads, which have all others; and their slots."""
+
+    quiet: DataFrame
+    dense: DataFrame
+    crowds: DataFrame
+
+
 def companion_pairs(
     sightings: DataFrame, threshold: int = PAIR_THRESHOLD, window_s: int = WINDOW_S
 ) -> DataFrame:
     """The pairs, ``car_id1 < car_id2``, with a ``repeat_num`` of encounters above ``threshold``."""
-    reads = _single_reads(sightings)
-    if (marked := mark_density(reads, window_s)) is None:
-        return _above(all_encounters(reads, window_s), threshold)
-    return _search(*_split_by_density(marked, window_s), threshold, window_s)
+    return _search(_split_by_density(sightings, window_s), threshold, window_s)
 
 
 def companion_encounters(
     sightings: DataFrame, threshold: int = PAIR_THRESHOLD, window_s: int = WINDOW_S
 ) -> DataFrame:
     """Every encounter of the pairs that have more than ``threshold`` of them."""
-    reads = _single_reads(sightings)
-    if (marked := mark_density(reads, window_s)) is None:
-        encounters = materialize(all_encounters(reads, window_s))
-        pairs = materialize(_above(encounters, threshold).select(*PAIR))
-        return hashed_join(encounters, pairs, PAIR)
-    quiet, dense = _split_by_density(marked, window_s)
-    quiet = materialize(quiet)
-    pairs = materialize(_search(quiet, dense, threshold, window_s).select(*PAIR))
-    return hashed_join(quiet, pairs, PAIR).unionByName(encounters_of(pairs, dense, window_s))
+    traffic = _split_by_density(sightings, window_s)
+    pairs = materialize(_search(traffic, threshold, window_s).select(*PAIR))
+    in_dense_slots = encounters_of(pairs, traffic.dense, window_s)
+    return hashed_join(traffic.quiet, pairs, PAIR).unionByName(in_dense_slots)
 
 
 def estimated_companion_pairs(
@@ -64,89 +56,33 @@ def estimated_companion_pairs(
 
     Every returned pair is a true companion, and none above ``threshold + max_error`` is missed.
     """
-    reads = _single_reads(sightings)
-    if (marked := mark_density(reads, window_s)) is None:
-        return _above(all_encounters(reads, window_s), threshold)
-    quiet, dense = _split_by_density(marked, window_s)
-    return _above(quiet.unionByName(_promising(dense, max_error, window_s)), threshold)
+    quiet, dense, crowds = _split_by_density(sightings, window_s)
+    return _above(union_all([quiet, lower_bounds(dense, crowds, max_error, window_s)]), threshold)
 
 
 def _above(encounters: DataFrame, threshold: int) -> DataFrame:
     return count_pairs(encounters).where(F.col("repeat_num") > threshold)
 
 
-def _single_reads(sightings: DataFrame) -> DataFrame:
-    """Every row as a read of its own: collapsing copies only pays where they make a slot dense."""
-    return complete(sightings).select(*SIGHTING, F.lit(1).cast("long").alias("n_copies"))
+def _split_by_density(sightings: DataFrame, window_s: int) -> _Traffic:
+    """Each quiet row is a read of its own: collapsing copies only pays in a dense slot."""
+    rows = complete(sightings).select(*SIGHTING)
+    crowds = dense_slots(rows, window_s)
+    marked = mark_density(rows, crowds, window_s)
+    dense = materialize(with_outlook(collapse_copies(marked.where(is_dense())), window_s))
+    quiet = marked.where(~is_dense()).select(*SIGHTING, F.lit(1).cast("long").alias("n_copies"))
+    return _Traffic(added_encounters(quiet, dense.select(*quiet.columns), window_s), dense, crowds)
 
 
-def _split_by_density(marked: DataFrame, window_s: int) -> tuple[DataFrame, DataFrame]:
-    """The encounters with at least one quiet read, and the dense reads, which have all others."""
-    dense = materialize(collapse_copies(marked.where(is_dense())))
-    quiet = marked.where(~is_dense()).drop("density")
-    return added_encounters(quiet, dense, window_s), dense
-
-
-def _search(quiet: DataFrame, dense: DataFrame, threshold: int, window_s: int) -> DataFrame:
-    """The companion pairs, out of the ``quiet`` encounters and the ``dense`` reads."""
-    # More slack shrinks the join in dense slots, but lets chance meetings earn a pair the lookup.
-    slack = max(0, (threshold + 1) // 2)
-    seen = [quiet.withColumn("quiet_weight", F.col("weight")), _promising(dense, slack, window_s)]
+def _search(traffic: _Traffic, threshold: int, window_s: int) -> DataFrame:
+    # More slack shrinks the joins in dense slots, but lets chance meetings earn a pair the lookup.
+    slack = max(0, 2 * (threshold + 1) // 3)
+    bounds = lower_bounds(traffic.dense, traffic.crowds, slack, window_s)
     candidates = materialize(
-        union_all(seen)
+        union_all([traffic.quiet.withColumn("quiet_weight", F.col("weight")), bounds])
         .groupBy(*PAIR)
         .agg(F.sum("weight").alias("at_least"), F.sum("quiet_weight").alias("weight"))
         .where(F.col("at_least") > threshold - slack)
     )
-    looked_up = encounters_of(candidates.select(*PAIR), dense, window_s)
+    looked_up = encounters_of(candidates.select(*PAIR), traffic.dense, window_s)
     return _above(union_all([candidates, looked_up]), threshold)
-
-
-def _promising(dense: DataFrame, slack: int, window_s: int) -> DataFrame:
-    """The encounters among ``dense`` reads, but for at most ``slack`` of each pair.
-
-    From one encounter on, two cars can meet no more often than the ``rest`` of one times the
-    ``burst`` of the other. The read with the larger burst probes, and the size class of its burst
-    is part of the join key, so hopeless partners are not even compared.
-    """
-
-    def size_class(burst: Column) -> Column:
-        return F.ceil(F.log2(F.least(burst, F.lit(slack + 1))))
-
-    reads = _with_outlook(dense, window_s)
-    rest, burst = F.col("rest"), F.col("burst")
-    probes = reads.where(rest * burst > slack).withColumn("other_class", size_class(burst))
-    needed = F.greatest(burst, F.floor(slack / rest) + 1)
-    classes = F.sequence(size_class(needed), size_class(F.lit(slack + 1)))
-    targets = reads.withColumn("class", F.explode(classes))
-
-    other_rest, other_burst = F.col("other_rest"), F.col("other_burst")
-    once = (burst > other_burst) | (
-        (burst == other_burst) & (F.col("car_id") < F.col("other_car_id"))
-    )
-    promising = F.least(rest * other_burst, other_rest * burst) > slack
-    matches = nearby(probes, targets, window_s, matching=["other_class"])
-    return as_encounters(matches.where(once & promising))
-
-
-def _with_outlook(reads: DataFrame, window_s: int) -> DataFrame:
-    """Bound what each read's car does from one window before the read until the log ends.
-
-    ``rest`` bounds its rows, and ``burst`` how many of them can be near any one instant. The
-    windows see one row per car and time slot, so the calendar bounds them for any car.
-    """
-    slotted = reads.withColumn("car_slot", floor_div("ts", window_s))
-    latest_first = Window.partitionBy("car_id").orderBy(F.desc("car_slot"))
-    onward = latest_first.rangeBetween(Window.unboundedPreceding, 1)
-    outlook = (
-        slotted.groupBy("car_id", "car_slot")
-        .agg(F.sum("n_copies").cast("double").alias("n_rows"))
-        .withColumn("in_three_slots", F.sum("n_rows").over(latest_first.rangeBetween(-2, 0)))
-        .select(
-            "car_id",
-            "car_slot",
-            F.sum("n_rows").over(onward).alias("rest"),
-            F.max("in_three_slots").over(onward).alias("burst"),
-        )
-    )
-    return materialize(hashed_join(slotted, outlook, ["car_id", "car_slot"]).drop("car_slot"))

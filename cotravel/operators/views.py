@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cotravel.defaults import PREVIEW_PAIRS, WINDOW_S
 from cotravel.keys import SIGHTING
+from cotravel.operators.density import dense_slots
 from cotravel.operators.encounters import all_encounters, both_directions
 from cotravel.operators.ordering import repeat_rows
 from cotravel.operators.pairs import companion_pairs
@@ -32,9 +33,10 @@ def register_views(
     if isinstance(threshold, bool) or not isinstance(threshold, Integral):
         raise TypeError(f"the threshold must be an integer, not {threshold!r}")
     log = complete(sightings).select(*SIGHTING)
+    encounters = all_encounters(collapse_copies(log), window_s, dense_slots(log, window_s))
     views = {
         "sightings": log,
-        "encounters": list_encounters(all_encounters(collapse_copies(log), window_s)),
+        "encounters": list_encounters(encounters),
         "pairs": both_directions(companion_pairs(log, int(threshold), window_s)),
     }
     for name, view in views.items():

@@ -1,15 +1,16 @@
 """Companion pairs: finding them, weighing them and describing them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.defaults import PAIR_THRESHOLD, STRONG_THRESHOLD
 from cotravel.keys import PAIR
 from cotravel.operators import calibration, companions, pair_stories, pairs, views
-from cotravel.operators.encounters import all_encounters, both_directions
+from cotravel.operators.encounters import both_directions
 from cotravel.operators.ordering import with_rank
 from cotravel.operators.quality import real_cars_only
-from cotravel.operators.sightings import collapse_copies
 from cotravel.plans.inputs import full_log, pruned_log
 
 SWEPT_WINDOWS_S = (30, 60, 90)
@@ -32,14 +33,14 @@ def pruned_companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rank(directed, "repeat_num").withColumn("is_strong", is_strong)
 
 
-def encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every encounter of the pruned log, chance meetings included, in both directions."""
-    return views.list_encounters(all_encounters(collapse_copies(pruned_log(spark, data_dir))))
+def encounters(spark: SparkSession, data_dir: str, car_ids: Collection[int] = (1,)) -> DataFrame:
+    """Every encounter of the given cars in the whole log, in both directions."""
+    return views.list_encounters(companions.encounters_with(full_log(spark, data_dir), car_ids))
 
 
 def frequent_pair_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pruned log's companion pairs without their counts, for use as a watch list."""
-    return both_directions(pairs.companion_pairs(pruned_log(spark, data_dir)).select(*PAIR))
+    """The whole log's companion pairs without their counts, for use as a watch list."""
+    return both_directions(pairs.companion_pairs(full_log(spark, data_dir)).select(*PAIR))
 
 
 def frequent_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

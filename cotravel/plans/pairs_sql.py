@@ -19,14 +19,12 @@ FROM directed
 """
 
 ENCOUNTERS = f"""
-WITH {_PRUNED_MEETINGS}
-SELECT car_id1, car_id2, road_id, ts1, ts2 FROM met
-UNION ALL SELECT car_id2, car_id1, road_id, ts2, ts1 FROM met
+WITH {sql.TYPED_LOG}, {sql.meetings("log")}, own AS (FROM met WHERE 1 IN (car_id1, car_id2))
+SELECT car_id1, car_id2, road_id, ts1, ts2 FROM own
+UNION ALL SELECT car_id2, car_id1, road_id, ts2, ts1 FROM own
 """
 
-FREQUENT_PAIR_KEYS = f"""
-WITH {_PRUNED_MEETINGS}, {sql.DIRECTED_COMPANIONS} SELECT car_id1, car_id2 FROM directed
-"""
+FREQUENT_PAIR_KEYS = f"SELECT car_id1, car_id2 FROM ({COMPANION_PAIRS})"
 
 FREQUENT_ENCOUNTERS = f"""
 WITH {_PRUNED_MEETINGS}

@@ -1,11 +1,11 @@
 """Encounters and the pair search, in quiet and in dense traffic."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from cotravel.operators import density
+from cotravel.operators import density, encounters
 from cotravel.operators.companions import constant_companions
 from cotravel.operators.encounters import all_encounters, count_pairs, encounters_of
 from cotravel.operators.pairs import (
@@ -54,10 +54,15 @@ def close_calls(seed: int) -> list[tuple]:
     ]
 
 
-@pytest.fixture
-def always_split(monkeypatch):
-    """Treat dense slots apart however small the crowd in them is."""
-    monkeypatch.setattr(density, "TOLERABLE_CROWD", 0)
+def commuters(seed: int) -> list[tuple]:
+    """Sixty cars in forty short rushes. Each even car is followed by the next on some of them."""
+    chance, log = random.Random(seed), []
+    for car in range(0, 60, 2):
+        for rush in range(40):
+            ts, other_ts = (rush * 50_000 + chance.randrange(600) for _ in range(2))
+            follower_ts = ts + chance.choice([-90, -89, 0, 89, 90]) if rush < car else other_ts
+            log += [(car, 17, ts), (car + 1, 17, follower_ts)]
+    return log + chance.sample(log, 40)
 
 
 def test_the_window_is_strict_and_repeated_rows_multiply(frame):
@@ -79,12 +84,20 @@ def test_no_position_within_a_slot_loses_or_doubles_an_encounter(frame, window_s
 
 
 @pytest.mark.parametrize(("seed", "threshold"), [(1, 20), (2, 20), (3, 10), (4, 4), (5, 0)])
-def test_the_search_in_dense_traffic_is_exact(frame, always_split, seed, threshold):
+def test_the_search_in_dense_traffic_is_exact(frame, seed, threshold):
     log = rush_hour(seed)
     assert rows(companion_pairs(frame(log), threshold)) == brute_force.companions(log, threshold)
 
 
-def test_every_encounter_of_a_companion_pair_is_found_in_dense_traffic(frame, always_split):
+@pytest.mark.parametrize("threshold", [20, 3])
+def test_the_search_among_commuters_is_exact_with_slots_in_parts(frame, monkeypatch, threshold):
+    monkeypatch.setattr(density, "DENSE_ROWS", 8)
+    monkeypatch.setattr(encounters, "ROWS_PER_PART", 12)
+    log = commuters(threshold)
+    assert rows(companion_pairs(frame(log), threshold)) == brute_force.companions(log, threshold)
+
+
+def test_every_encounter_of_a_companion_pair_is_found_in_dense_traffic(frame):
     log = rush_hour(6)
     pairs = frame(brute_force.companions(log, 20), PAIRS).drop("repeat_num")
     every = all_encounters(collapse_copies(frame(log))).join(pairs, pairs.columns)
@@ -93,9 +106,9 @@ def test_every_encounter_of_a_companion_pair_is_found_in_dense_traffic(frame, al
 
 
 @pytest.mark.parametrize("max_error", [1, 3, 8])
-def test_estimates_stay_within_their_stated_error(frame, always_split, monkeypatch, max_error):
+def test_estimates_stay_within_their_stated_error(frame, monkeypatch, max_error):
     monkeypatch.setattr(density, "DENSE_ROWS", 0)
-    log = rush_hour(max_error) + close_calls(max_error)
+    log = rush_hour(max_error) + close_calls(max_error) + commuters(max_error)
     truth = brute_force.pair_counts(log)
     found = rows(estimated_companion_pairs(frame(log), max_error, threshold=0))
     estimates = Counter({(a, b): n for a, b, n in found})
@@ -103,6 +116,15 @@ def test_estimates_stay_within_their_stated_error(frame, always_split, monkeypat
     assert max((truth - estimates).values()) <= max_error
 
 
+def test_an_unrelated_crowd_changes_no_estimate(frame):
+    log = [(car, 1, meeting * 3_600) for meeting in range(30) for car in (1, 2)]
+    log += [(100 * slot + car, 1, slot * 3_600) for slot in range(1, 6) for car in range(40)]
+    crowd = [(car, 2, 0) for car in range(1_000, 1_400)]
+    [(_, _, estimate)] = alone = rows(estimated_companion_pairs(frame(log), 8))
+    assert 22 <= estimate < 30
+    assert rows(estimated_companion_pairs(frame(log + crowd), 8)) == alone
+
+
 def test_encounters_of_given_pairs(frame):
     log = town_log()
     asked = frame([(1, 2), (10, 11), (1, 777)], "car_id1 BIGINT, car_id2 BIGINT")
@@ -111,12 +133,22 @@ def test_encounters_of_given_pairs(frame):
     assert rows(found) == [(1, 2, counts[1, 2]), (10, 11, counts[10, 11])]
 
 
-def test_constant_companions_are_the_same_with_probing(frame, monkeypatch):
-    log = frame(rush_hour(10))
-    plain = rows(constant_companions(log))
-    monkeypatch.setattr(density, "TOLERABLE_CROWD", 0)
-    assert len(plain) > 5
-    assert rows(constant_companions(log)) == plain
+def test_constant_companions_found_by_probing_are_those_of_all_pairs(frame):
+    log, places = rush_hour(10), defaultdict(set)
+    for car, road, ts in (row for row in log if None not in row):
+        places[car].add((road, ts))
+
+    def n_matched(own, others):
+        return sum(any(a == b and abs(ts - t) < 90 for b, t in others) for a, ts in own)
+
+    expected = [
+        (car, other, len(own), n, n / len(own))
+        for car, own in sorted(places.items())
+        for other, others in sorted(places.items())
+        if car != other and len(own) >= 10 and 5 * (n := n_matched(own, others)) >= 4 * len(own)
+    ]
+    assert len(expected) > 5
+    assert rows(constant_companions(frame(log))) == expected
 
 
 def test_cars_are_counted_after_the_roads_are_gone_and_pairs_cross_midnight(frame):

@@ -11,8 +11,9 @@ from cotravel import scratch
 from cotravel.graph.cliques import maximal_cliques, triangle_counts
 from cotravel.graph.links import to_links
 from cotravel.jobs.pair_totals import PairTotals
-from cotravel.operators import density
+from cotravel.operators import density, pair_bounds
 from cotravel.operators.companions import constant_companions
+from cotravel.operators.encounters import nearby
 from cotravel.operators.groups import groups_by_count
 from cotravel.operators.ordering import repeat_rows, sorted_slices, with_position
 from cotravel.operators.pairs import companion_pairs
@@ -44,6 +45,33 @@ def test_pairs_in_a_crowd_with_repeated_rows(frozen_clock):
     assert rows(companion_pairs(log)) == [(1, 2, 21)]
 
 
+def test_the_chance_meetings_of_commuters_are_mostly_never_listed(spark, monkeypatch):
+    ts = "id DIV 4000 * 43200 + pmod(xxhash64(id - CAST(id % 4000 = 1 AS INT)), 7200) AS ts"
+    log = spark.range(4_000 * 44).selectExpr("id % 4000 AS car_id", "17L AS road_id", ts)
+    n_listed = []
+
+    def counting(join):
+        def join_and_count(*arguments):
+            n_listed.append(join(*arguments).count())
+            return join(*arguments)
+
+        return join_and_count
+
+    for name in ("nearby", "shared_legs"):
+        monkeypatch.setattr(pair_bounds, name, counting(getattr(pair_bounds, name)))
+    assert rows(companion_pairs(log)) == [(0, 1, 44)]
+    [(n_encounters,)] = rows(encounter_load(log).agg(F.sum("n_encounters")))
+    assert 0 < sum(n_listed) < n_encounters / 10
+
+
+def test_one_crowded_slot_is_joined_by_many_tasks(spark):
+    crowd = spark.range(13_000).selectExpr("id AS car_id", "17L AS road_id", "100L AS ts")
+    matches = nearby(crowd.where("car_id < 100"), crowd, 90, crowds=density.dense_slots(crowd, 90))
+    sizes = [n for _, n in rows(matches.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 100 * 12_999
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_constant_companions_in_a_crowd(frozen_clock):
     assert rows(constant_companions(frozen_clock)) == [(1, 2, 21, 21, 1.0), (2, 1, 21, 21, 1.0)]
 
@@ -107,7 +135,6 @@ def test_results_hold_on_the_paths_that_large_data_takes(
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(density, "DENSE_ROWS", 2)
-    monkeypatch.setattr(density, "TOLERABLE_CROWD", 0)
     data_dir = str(data_root / "sf0.001")
     assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, plain_statements()[name]))
 
