@@ -28,9 +28,6 @@ from cotravel.workers import map_batches, spread
 # Above this many cars, a basket is too large to pair up all of them.
 LARGE_BASKET = 32
 
-# FP-Growth ships its dictionary of frequent cars to every task.
-MAX_DICTIONARY = 100_000
-
 
 def frequent_cars(members: DataFrame, min_count: int = MIN_BASKETS) -> DataFrame:
     """The cars whose ``support``, the number of their baskets, is at least ``min_count``."""
@@ -50,16 +47,14 @@ def groups_by_share(
 ) -> DataFrame:
     """Every set of ``cars`` whose ``freq`` is at least ``ceil(min_support * baskets)``.
 
-    Baskets are cut down to the frequent cars before they become arrays. If a small share leaves
-    too many of those for FP-Growth, the search by count takes over.
+    Baskets are cut down to the frequent cars before they become arrays. FP-Growth sends those cars
+    to every task; there are at most as many as the mean basket's size over ``min_support``.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"the minimum support must be above 0 and at most 1, not {min_support}")
     members = materialize(members.select(*SESSION, "car_id"))
     min_count = math.ceil(min_support * count_baskets(members))
-    cars, n_cars = materialize_counted(frequent_cars(members, min_count))
-    if n_cars > MAX_DICTIONARY:
-        return materialize(groups_by_count(members, min_count).select("cars", "freq"))
+    cars = materialize(frequent_cars(members, min_count))
     baskets, n_left = materialize_counted(
         members.join(cars, "car_id", "left_semi")
         .groupBy(*SESSION)
