@@ -8,15 +8,15 @@ missed does not break it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotravel.defaults import WINDOW_S
+from cotravel.defaults import UNREAD_PLATE, WINDOW_S
 from cotravel.functions.clock import HOUR_S, floor_div, follows_within
 from cotravel.graph.components import connected_components
 from cotravel.keys import PAIR, SESSION, SIGHTING
+from cotravel.operators.encounters import encounters_of, shared_legs, slot_of, slots_in_reach
 from cotravel.operators.ordering import with_position
 from cotravel.operators.pair_stories import TRIP_GAP_S, label_trips
-from cotravel.operators.pairs import companion_encounters
-from cotravel.operators.quality import real_cars_only
 from cotravel.operators.sessions import label_sessions
+from cotravel.operators.sightings import collapse_copies
 from cotravel.scratch import materialize
 
 MIN_ROADS = 4
@@ -27,16 +27,22 @@ def moving_convoys(
     min_roads: int = MIN_ROADS,
     max_pause_s: int = TRIP_GAP_S,
     window_s: int = WINDOW_S,
+    unread_id: int = UNREAD_PLATE,
 ) -> DataFrame:
     """One row per convoy, stop and member at that stop.
 
     A member shares ``min_roads`` roads with another without a pause of ``max_pause_s``. Stops have
     a ``stop_no``, ``road_id`` and ``start_ts``. ``status`` is joins at a member's first stop,
     leaves at its last, and in between stays or, with a null ``seen_ts``, missed.
+
+    Every id but ``unread_id`` is taken for one car; ``quality.real_cars_only`` can see to that.
     """
-    cars = real_cars_only(sightings)
-    encounters = companion_encounters(cars, min_roads - 1, window_s)
-    sighted = _convoy_sightings(_trip_spans(encounters, min_roads, max_pause_s), cars)
+    if min_roads < 2:
+        raise ValueError(f"a trip has at least two roads, not {min_roads}")
+    reads = materialize(collapse_copies(sightings.where(F.col("car_id") != unread_id)))
+    pairs = _pairs_with_shared_legs(reads, min_roads - 1, max_pause_s + window_s, window_s)
+    encounters = encounters_of(pairs, reads, window_s)
+    sighted = _convoy_sightings(_trip_spans(encounters, min_roads, max_pause_s), reads)
     visits = materialize(
         label_sessions(sighted, ["convoy_id", "road_id"], window_s)
         .groupBy("convoy_id", *SESSION, "car_id")
@@ -64,6 +70,29 @@ def miss_rates(convoy_stops: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_with_shared_legs(
+    reads: DataFrame, min_legs: int, max_leg_s: int, window_s: int
+) -> DataFrame:
+    """The pairs that may have a joint trip, found without listing single meetings.
+
+    Each change of road on a joint trip is a leg of both cars, with a meeting at either end. A leg
+    is held from its lower road, as the two cars need not have passed its ends in the same order.
+    """
+    period = floor_div("ts", max_leg_s)
+    starts = reads.select(*SIGHTING, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+    ends = reads.select(*SIGHTING, period).toDF("car_id", "next_road", "next_ts", "period")
+    legs = materialize(
+        starts.join(ends, ["car_id", "period"])
+        .where(F.col("road_id") < F.col("next_road"))
+        .where(F.abs(F.col("ts") - F.col("next_ts")) < max_leg_s)
+        .drop("period")
+    )
+    probing = legs.withColumn("next_slot", F.explode(slots_in_reach(window_s, "next_ts")))
+    own = legs.withColumn("next_slot", slot_of(window_s, "next_ts"))
+    counts = shared_legs(probing, own, window_s).groupBy("car_id", "other_car_id").count()
+    return counts.where(F.col("count") >= min_legs).drop("count").toDF(*PAIR)
+
+
 def _trip_spans(encounters: DataFrame, min_roads: int, max_pause_s: int) -> DataFrame:
     """Each joint trip, numbered by its start, with either car's first and last time on it."""
     trip = ["start_ts", *PAIR]

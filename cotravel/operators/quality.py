@@ -14,8 +14,11 @@ from cotravel.scratch import materialize
 
 MIN_TRAVEL_S = 30
 
-# Misread plates give a real car the odd jump, but not this many.
-STAND_IN_JUMPS = 10
+# Misread plates give a real car the odd jump, but on less than this share of its sightings.
+MAX_JUMP_SHARE = 0.01
+
+# Fewer jumps than this say nothing about their share.
+MIN_JUMPS = 10
 
 
 def token_counts(lines: DataFrame) -> DataFrame:
@@ -101,12 +104,21 @@ def shared_id_suspects(sightings: DataFrame, min_travel_s: int = MIN_TRAVEL_S) -
 
 
 def real_cars_only(
-    sightings: DataFrame, min_jumps: int = STAND_IN_JUMPS, unread_id: int = UNREAD_PLATE
+    sightings: DataFrame,
+    max_jump_share: float = MAX_JUMP_SHARE,
+    min_jumps: int = MIN_JUMPS,
+    unread_id: int = UNREAD_PLATE,
 ) -> DataFrame:
-    """The sightings without unread plates, and without the ids that jump ``min_jumps`` times."""
+    """The sightings without unread plates, and without the ids that cannot be one car.
+
+    Those jump on more than ``max_jump_share`` of their distinct sightings, and at least
+    ``min_jumps`` times. A share of 1 keeps every id.
+    """
     read = complete(sightings).where(F.col("car_id") != unread_id)
-    stand_ins = _jumping_ids(read, MIN_TRAVEL_S).where(F.col("n_jumps") >= min_jumps)
-    return materialize(read.join(stand_ins, "car_id", "left_anti"))
+    n_jumps = F.col("n_jumps")
+    is_shared = (n_jumps >= min_jumps) & (n_jumps > F.col("n_sightings") * max_jump_share)
+    shared_ids = _jumping_ids(read, MIN_TRAVEL_S).where(is_shared)
+    return materialize(read.join(shared_ids, "car_id", "left_anti"))
 
 
 def _jumping_ids(sightings: DataFrame, min_travel_s: int) -> DataFrame:

@@ -128,7 +128,9 @@ MOVES = """moves AS (
 REAL_CARS = f"""{TYPED_LOG}, {MOVES},
 real_cars AS (
     FROM log WHERE car_id <> 0
-    AND car_id NOT IN (SELECT car_id FROM moves WHERE jumps GROUP BY ALL HAVING count(*) >= 10))"""
+    AND car_id NOT IN (
+        SELECT car_id FROM moves GROUP BY ALL
+        HAVING count_if(jumps) >= 10 AND count_if(jumps) > count(*) * 0.01::DOUBLE))"""
 
 ONE_PERCENT_OF_BASKETS = "(SELECT ceil(0.01::DOUBLE * n) FROM basket_total)"
 

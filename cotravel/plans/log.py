@@ -68,9 +68,14 @@ def road_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.timelines(full_log(spark, data_dir))
 
 
-def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which roads follow each other, and how long real cars take between them."""
-    return routes.travel_times(quality.real_cars_only(full_log(spark, data_dir)))
+def road_travel_times(
+    spark: SparkSession, data_dir: str, max_jump_share: float = quality.MAX_JUMP_SHARE
+) -> DataFrame:
+    """Which roads follow each other, and how long real cars take between them.
+
+    Ids that jump on more than ``max_jump_share`` of their sightings are not one car; 1 keeps them.
+    """
+    return routes.travel_times(quality.real_cars_only(full_log(spark, data_dir), max_jump_share))
 
 
 def road_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

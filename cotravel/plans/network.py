@@ -52,14 +52,21 @@ def convoy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.passages(merging.convoy_members(companion_pairs(log)), log)
 
 
-def moving_convoys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups followed from road to road, with who joins, stays, is missed and leaves."""
-    return moving.moving_convoys(full_log(spark, data_dir))
+def moving_convoys(
+    spark: SparkSession, data_dir: str, max_jump_share: float = quality.MAX_JUMP_SHARE
+) -> DataFrame:
+    """Groups followed from road to road, with who joins, stays, is missed and leaves.
 
+    Ids that jump on more than ``max_jump_share`` of their sightings are not one car; 1 keeps them.
+    """
+    return moving.moving_convoys(quality.real_cars_only(full_log(spark, data_dir), max_jump_share))
 
-def camera_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of passing convoy members that each road's camera failed to read."""
-    return moving.miss_rates(moving_convoys(spark, data_dir))
+
+def camera_miss_rates(
+    spark: SparkSession, data_dir: str, max_jump_share: float = quality.MAX_JUMP_SHARE
+) -> DataFrame:
+    """The share of passing members of ``moving_convoys`` that each camera failed to read."""
+    return moving.miss_rates(moving_convoys(spark, data_dir, max_jump_share))
 
 
 def companion_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from cotravel.graph.moving import miss_rates, moving_convoys
+from cotravel.operators.quality import real_cars_only
 from cotravel.plans import network
 from tests.compare import rows, run_sql
 from tests.samples import DAY, ODD_SIGHTINGS
@@ -55,3 +56,13 @@ def test_convoys_of_a_realistic_log_are_made_of_its_sightings(spark, data_root):
         assert list(cars_at) == list(range(1, len(cars_at) + 1))
         assert len(cars_at) >= 4
         assert all(len(cars) >= 2 for cars in cars_at.values())
+
+
+def test_an_id_is_dropped_by_the_share_of_its_jumps_and_only_on_request(frame):
+    jumps = [(car, road, day * DAY) for car in (1, 2) for day in range(12) for road in (1, 2)]
+    long_history = [(2, 3, 1_000 * step + 500) for step in range(1_200)]
+    joint_trip = drive(1, range(10, 14), -DAY) + drive(3, range(10, 14), -DAY)
+    log = frame(jumps + long_history + joint_trip)
+    assert rows(real_cars_only(log).select("car_id").distinct()) == [(2,), (3,)]
+    assert real_cars_only(log, max_jump_share=1).count() == log.count()
+    assert rows(moving_convoys(log).select("car_id").distinct()) == [(1,), (3,)]
