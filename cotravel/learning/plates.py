@@ -6,97 +6,106 @@ Two kinds of clue put a car at a road and time at which it was not logged:
 * **companion**: a car that it usually travels with passed the road just then.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.defaults import UNREAD_PLATE, WINDOW_S
 from cotravel.keys import SIGHTING
-from cotravel.operators.encounters import both_directions, nearby
+from cotravel.operators.encounters import both_directions, nearby, slot_of, slots_in_reach
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.pairs import companion_pairs
+from cotravel.operators.quality import MAX_JUMP_SHARE, real_cars_only
 from cotravel.operators.routes import expected_sightings
-from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 
-# How far from the time that its route suggests a car is still looked for.
-ROUTE_TOLERANCE_S = 300
+# How far from the time that a clue suggests a car is still looked for.
+TOLERANCE_S = 300
 
 # A companion has met a car more often than this, and on this share of that car's sightings.
 COMPANION_THRESHOLD = 5
 MIN_COMPANION_SHARE = 0.2
 
 _PLACE = ["road_id", "ts"]
-_GUESS = [*_PLACE, "other_car_id"]
 
 
 def recover_plates(
-    sightings: DataFrame, unread_id: int = UNREAD_PLATE, window_s: int = WINDOW_S
+    sightings: DataFrame,
+    unread_id: int = UNREAD_PLATE,
+    window_s: int = WINDOW_S,
+    max_jump_share: float = MAX_JUMP_SHARE,
 ) -> DataFrame:
-    """One row per road and time with a missing or unread plate, and the likeliest ``car_id``.
+    """One row per sighting with a missing or unread plate, and the likeliest ``car_id``.
 
-    ``score``, from 0 to 1, falls with weak clues and with rivals among the ``n_candidates``.
-    ``evidence`` is route, companion or both. Without a clue, car and evidence are null.
+    ``read_no`` numbers such sightings of one road and second, which get different cars. ``score``,
+    from 0 to 1, falls with weak clues and with rivals among the ``n_candidates``. ``evidence`` is
+    route, companion or both. Without a clue, car and evidence are null. Ids that jump on more than
+    ``max_jump_share`` of their sightings are not one car, and neither give clues nor are guessed.
     """
-    is_unread = F.coalesce("car_id", F.lit(unread_id)) == unread_id
-    places = materialize(sightings.where(is_unread).select(*_PLACE).dropna().distinct())
-    unread = places.withColumn("car_id", F.lit(unread_id))
-    known = complete(sightings).where(~is_unread).select(*SIGHTING)
-
-    clues = union_all([_route_clues(unread, known), _companion_clues(unread, known, window_s)])
-    guesses = materialize(_weigh(clues))
-    asked = guesses.withColumn("car_id", F.lit(unread_id))
-    logged_anyway = nearby(asked, known, ROUTE_TOLERANCE_S, matching=["other_car_id"])
-
-    best = F.max(F.struct("belief", "other_car_id", "evidence"))
-    chosen = (
-        guesses.join(logged_anyway.select(*_GUESS).distinct(), _GUESS, "left_anti")
-        .groupBy(*_PLACE)
-        .agg(
-            best["other_car_id"].alias("car_id"),
-            (best["belief"] / F.greatest(F.sum("belief"), F.lit(1))).alias("score"),
-            best["evidence"].alias("evidence"),
-            F.count("*").alias("n_candidates"),
-        )
+    unread = sightings.where(F.coalesce("car_id", F.lit(unread_id)) == unread_id)
+    places = materialize(unread.select(*_PLACE).dropna().groupBy(*_PLACE).count())
+    known = real_cars_only(sightings, max_jump_share, unread_id=unread_id).select(*SIGHTING)
+
+    by_route = expected_sightings(known).withColumnRenamed("share", "by_route")
+    clues = _not_logged(union_all([by_route, _beside_companions(known, window_s)]), known)
+    guesses = _weigh(nearby(places.withColumn("car_id", F.lit(unread_id)), clues, TOLERANCE_S))
+
+    rivals = Window.partitionBy(*_PLACE)
+    belief_per_read = F.sum("belief").over(rivals) / F.col("count")
+    read_no = F.row_number().over(rivals.orderBy(F.desc("belief"), F.desc("other_car_id")))
+    ranked = guesses.select(
+        *_PLACE,
+        read_no.cast("long").alias("read_no"),
+        F.col("other_car_id").alias("car_id"),
+        (F.col("belief") / F.greatest(belief_per_read, F.lit(1))).alias("score"),
+        "evidence",
+        F.count("*").over(rivals).alias("n_candidates"),
     )
-    return places.join(chosen, _PLACE, "left").fillna(0, ["score", "n_candidates"])
+    reads = places.select(*_PLACE, F.explode(F.sequence(F.lit(1), "count")).alias("read_no"))
+    return reads.join(ranked, reads.columns, "left").fillna(0, ["score", "n_candidates"])
 
 
-def _route_clues(unread: DataFrame, known: DataFrame) -> DataFrame:
-    belief = F.col("other_share") * _closeness(F.col("other_spread_s"))
-    matches = nearby(unread, expected_sightings(known), ROUTE_TOLERANCE_S)
-    plausible = F.abs(F.col("ts") - F.col("other_ts")) <= 3 * F.col("other_spread_s")
-    return matches.where(plausible).select(*_GUESS, belief.alias("by_route"))
-
-
-def _companion_clues(unread: DataFrame, known: DataFrame, window_s: int) -> DataFrame:
+def _beside_companions(known: DataFrame, window_s: int) -> DataFrame:
     """A witness vouches for a companion as far as that car was near on its other sightings."""
     pairs = both_directions(companion_pairs(known, COMPANION_THRESHOLD, window_s))
     sizes = known.groupBy("car_id").count()
     usual = materialize(
         hashed_join(pairs.toDF("car_id", "companion_id", "repeat_num"), sizes, ["car_id"])
-        .withColumn("share", F.least("repeat_num", "count") / (F.col("count") + 1))
-        .where(F.col("share") >= MIN_COMPANION_SHARE)
-    )
-    belief = F.col("share") * _closeness(F.lit(window_s / 2))
-    return (
-        nearby(unread, known.join(usual, "car_id", "left_semi"), window_s)
-        .join(usual.withColumnRenamed("car_id", "other_car_id"), "other_car_id")
-        .select(*_PLACE, F.col("companion_id").alias("other_car_id"), belief.alias("by_companion"))
+        .withColumn("by_companion", F.least("repeat_num", "count") / (F.col("count") + 1))
+        .where(F.col("by_companion") >= MIN_COMPANION_SHARE)
     )
+    spread_s = F.lit(window_s / 2).alias("spread_s")
+    companion = F.col("companion_id").alias("car_id")
+    return known.join(usual, "car_id").select(companion, *_PLACE, spread_s, "by_companion")
+
+
+def _not_logged(expected: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop the expected sightings that were logged anyway, which are nearly all of them."""
+    slot = F.explode(slots_in_reach(TOLERANCE_S))
+    logged = known.select(*SIGHTING, slot).toDF("logged_car", "logged_road", "logged_ts", "slot")
+    is_the_same = [
+        F.col("car_id") == F.col("logged_car"),
+        F.col("road_id") == F.col("logged_road"),
+        slot_of(TOLERANCE_S) == F.col("slot"),
+        F.abs(F.col("ts") - F.col("logged_ts")) < TOLERANCE_S,
+    ]
+    return expected.join(logged, is_the_same, "left_anti")
 
 
-def _weigh(clues: DataFrame) -> DataFrame:
-    """Combine each guess's best clue of either kind as if the two were independent."""
-    by_route, by_companion = F.col("by_route"), F.col("by_companion")
+def _weigh(matches: DataFrame) -> DataFrame:
+    """Combine each guess's best clue of either kind as if the two were independent.
+
+    A clue fades along a bell curve with its distance in time from the unread sighting.
+    """
+    distance_s, spread_s = F.abs(F.col("ts") - F.col("other_ts")), F.col("other_spread_s")
+    closeness = F.exp(-((distance_s / spread_s) ** 2) / 2)
+    by_route, by_companion = (
+        F.zeroifnull(F.max(F.col(f"other_by_{kind}") * closeness))
+        for kind in ("route", "companion")
+    )
+    belief = 1 - (1 - by_route) * (1 - by_companion)
     evidence = F.when(by_route == 0, "companion").when(by_companion == 0, "route").otherwise("both")
     return (
-        clues.groupBy(*_GUESS)
-        .agg(F.max(by_route).alias("by_route"), F.max(by_companion).alias("by_companion"))
-        .fillna(0)
-        .withColumns({"belief": 1 - (1 - by_route) * (1 - by_companion), "evidence": evidence})
+        matches.where(distance_s <= 3 * spread_s)
+        .groupBy(*_PLACE, "count", "other_car_id")
+        .agg(belief.alias("belief"), evidence.alias("evidence"))
     )
-
-
-def _closeness(spread_s: Column) -> Column:
-    """A bell curve from 1, where the two times of a match agree, towards 0."""
-    return F.exp(-(((F.col("ts") - F.col("other_ts")) / spread_s) ** 2) / 2)

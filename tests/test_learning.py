@@ -118,8 +118,8 @@ def test_hidden_plates_are_recovered(spark, large_dir):
 
     masked = log.withColumn("car_id", F.when(~is_hidden, F.col("car_id")))
     found = [row for row in rows(recover_plates(masked)) if row[:2] in hidden]
-    assert len(found) == len(hidden)
-    guesses = [(score, car in hidden[road, ts]) for road, ts, car, score, *_ in found]
+    assert {row[:2] for row in found} == set(hidden)
+    guesses = [(score, car in hidden[road, ts]) for road, ts, _, car, score, *_ in found]
     confident = [is_right for score, is_right in guesses if score >= 0.5]
     assert sum(is_right for _, is_right in guesses) >= 0.45 * len(hidden)
     assert sum(confident) >= 0.85 * len(confident)
@@ -139,3 +139,10 @@ def test_each_kind_of_clue_on_a_small_log(frame):
         (60, None, None),
         (70, None, None),
     ]
+
+
+def test_unread_plates_of_one_second_get_different_cars(frame):
+    outings = [(car, 10 * (car // 2) + day, day * DAY) for day in range(9) for car in (2, 3, 4, 5)]
+    now = [(car, 50, 20 * DAY) for car in (2, 4, 0, None, 0)]
+    found = rows(recover_plates(frame(outings + now)).select("read_no", "car_id", "score"))
+    assert found == [(1, 5, pytest.approx(9 / 11)), (2, 3, pytest.approx(9 / 11)), (3, None, 0)]
