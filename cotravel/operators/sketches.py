@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotravel.functions.clock import floor_div
 from cotravel.operators.pruning import ROAD_DAY
 from cotravel.operators.sightings import complete, with_day
 
@@ -14,6 +15,9 @@ HLL_LOG_BUCKETS = 13
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
 _COUNTERS_PER_INVERSE_SHARE = 10
 
+# Three levels of merges this wide serve a scan of a million tasks.
+SKETCHES_PER_MERGE = 100
+
 
 def car_sketches(sightings: DataFrame) -> DataFrame:
     """Per day and road, the exact ``n_rows`` and a HyperLogLog ``sketch`` of the cars."""
@@ -47,16 +51,26 @@ def distinct_cars_by_scope(sketches: DataFrame) -> DataFrame:
 def heavy_cars(sightings: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The cars with more than ``min_share`` of the rows, in one pass and without a shuffle by car.
 
-    ``n_sightings`` is never too low, and too high by less than half that share of the rows.
+    ``n_sightings`` is never too low, and too high by less than half that share of the rows. The
+    tasks' sketches are merged in a tree, so that no task receives them all.
     """
-    n_counters = math.ceil(_COUNTERS_PER_INVERSE_SHARE / min_share)
+    n_counters = F.lit(math.ceil(_COUNTERS_PER_INVERSE_SHARE / min_share))
     # Whatever passes the filter truly has over half the share, so no more cars than this can.
-    most_possible = math.ceil(2 / min_share)
-    top = F.call_function("approx_top_k", F.col("car_id"), F.lit(most_possible), F.lit(n_counters))
+    most_possible = F.lit(math.ceil(2 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("car_id"), n_counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_counters)
+    totals = F.sum("n_rows").alias("n_rows"), merged.alias("sketch")
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)
     return (
         complete(sightings)
-        .agg(F.count("*").alias("n_rows"), top.alias("top"))
-        .select("n_rows", F.inline("top").alias("car_id", "n_sightings"))
+        .withColumn("twig", floor_div(F.spark_partition_id(), SKETCHES_PER_MERGE))
+        .groupBy("twig")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        .groupBy(floor_div("twig", SKETCHES_PER_MERGE))
+        .agg(*totals)
+        .groupBy(F.lit("root"))
+        .agg(*totals)
+        .select("n_rows", F.inline(top).alias("car_id", "n_sightings"))
         .where(F.col("n_sightings") > F.col("n_rows") * min_share)
         .drop("n_rows")
     )

@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from cotravel.operators import sketches
 from cotravel.operators.sketches import car_sketches, distinct_cars, heavy_cars
 from cotravel.operators.tracks import similar_tracks
 from cotravel.plans import estimates
@@ -52,7 +53,8 @@ def test_heavy_cars(spark, data_dir, log):
     assert all(truth[car] >= margin and 0 <= n - truth[car] <= margin for car, n in found.items())
 
 
-def test_heavy_cars_among_far_more_cars_than_counters(spark):
+def test_heavy_cars_among_far_more_cars_than_counters(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
     car = "CASE WHEN id % 990 = 0 THEN -1 WHEN id % 2020 = 1 THEN -2 ELSE id END AS car_id"
     [(car_id, n)] = rows(heavy_cars(spark.range(990_000).selectExpr(car, "1 road_id", "id ts")))
     assert car_id == -1
