@@ -5,49 +5,64 @@ from pyspark.sql import functions as F
 
 from cotravel.graph.components import connected_components
 from cotravel.graph.links import degrees, neighbors
+from cotravel.keys import PAIR
 from cotravel.scratch import materialize, materialize_measured
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
     """Each linked car with its ``n_companions`` and ``core_no``.
 
-    Every car starts at an upper bound and is lowered to the h-index of its companions' bounds
-    until none changes (Montresor, De Pellegrini and Miorandi, IEEE TPDS 2013). A step looks only
-    at cars with a companion that was lowered in the step before.
+    Cars on trees have 1. Every other car starts at its number of companions among those others,
+    and is lowered to the h-index of their bounds until none changes (Montresor, De Pellegrini and
+    Miorandi, IEEE TPDS 2013). A step looks only at cars with a companion that was lowered in the
+    step before, and only the bounds that were ever lowered are written.
     """
-    edges = materialize(neighbors(links))
-    bounds, n_lowered = materialize_measured(_first_bounds(links), F.count_if("was_lowered"))
-    while n_lowered:
-        bounds, n_lowered = materialize_measured(_lower(bounds, edges), F.count_if("was_lowered"))
-    return bounds.drop("was_lowered")
+    kernel = without_trees(links)
+    edges, first_bounds = neighbors(kernel), materialize(degrees(kernel))
+    bounds = first_bounds.withColumn("core_no", F.col("n_companions"))
+    affected, n_news = bounds, 1
+    while n_news:
+        lowered = _lower(bounds, edges, affected).where(F.col("core_no") < F.col("n_companions"))
+        lowered, n_news = materialize_measured(lowered.drop("n_companions"), F.count_if("is_news"))
+        news = lowered.where("is_news").select(F.col("car_id").alias("other_car_id"))
+        affected = edges.join(news, "other_car_id")
+        bounds = first_bounds.join(lowered.drop("is_news"), "car_id", "left")
+        bounds = bounds.withColumn("core_no", F.coalesce("core_no", "n_companions"))
+    return degrees(links).join(bounds.drop("n_companions"), "car_id", "left").fillna(1)
 
 
-def _first_bounds(links: DataFrame) -> DataFrame:
-    """A car's number of companions, but 1 along any chain with a loose end.
+def without_trees(links: DataFrame) -> DataFrame:
+    """The links that are left when cars with a single companion are removed again and again.
 
-    Left to the steps, such a chain would be lowered one car at a time.
+    A round removes every such loose end with the whole chain that leads to it. A new loose end has
+    lost at least two of the old ones, so their number at least halves from round to round.
     """
-    cars = materialize(degrees(links))
-    thin = cars.where(F.col("n_companions") <= 2).select("car_id")
-    chains = connected_components(
-        links.join(thin.toDF("car_id1"), "car_id1").join(thin.toDF("car_id2"), "car_id2")
-    )
-    ends = chains.join(cars.where(F.col("n_companions") == 1), "car_id")
-    loose = chains.join(ends, "component_id", "left_semi")
-    bound = F.when(F.isnull("component_id"), F.col("n_companions")).otherwise(1)
-    return cars.join(loose, "car_id", "left").select(
-        "car_id", "n_companions", bound.alias("core_no"), F.lit(True).alias("was_lowered")
-    )
+    links = links.select(*PAIR)
+    while True:
+        is_end = F.col("n_companions") == 1
+        thin = degrees(links).where(F.col("n_companions") <= 2)
+        thin, n_ends = materialize_measured(thin, F.count_if(is_end))
+        if n_ends == 0:
+            return links
+        chain_id = F.coalesce("component_id", "car_id").alias("chain_id")
+        chains = connected_components(_by_both_cars(links, thin, "left_semi"))
+        chained = thin.join(chains, "car_id", "left").select("car_id", "n_companions", chain_id)
+        loose = chained.join(chained.where(is_end).select("chain_id"), "chain_id", "left_semi")
+        links = materialize(_by_both_cars(links, materialize(loose), "left_anti"))
+
+
+def _by_both_cars(links: DataFrame, cars: DataFrame, how: str) -> DataFrame:
+    for side in PAIR:
+        links = links.join(cars.select(F.col("car_id").alias(side)), side, how)
+    return links
 
 
-def _lower(bounds: DataFrame, edges: DataFrame) -> DataFrame:
+def _lower(bounds: DataFrame, edges: DataFrame, affected: DataFrame) -> DataFrame:
     """One step. The window sees a car's distinct neighboring bounds, not its companions."""
-    others = bounds.select("car_id", "core_no", "was_lowered").toDF("other_car_id", "k", "is_news")
-    affected = edges.join(others.where("is_news"), "other_car_id").select("car_id").distinct()
     at_least_k = F.sum("count").over(Window.partitionBy("car_id").orderBy(F.desc("k")))
     h_indexes = (
-        edges.join(materialize(affected), "car_id")
-        .join(others, "other_car_id")
+        edges.join(materialize(affected.select("car_id").distinct()), "car_id")
+        .join(bounds.select("car_id", "core_no").toDF("other_car_id", "k"), "other_car_id")
         .groupBy("car_id", "k")
         .count()
         .withColumn("supported", F.least("k", at_least_k))
@@ -59,5 +74,5 @@ def _lower(bounds: DataFrame, edges: DataFrame) -> DataFrame:
         "car_id",
         "n_companions",
         lowest.alias("core_no"),
-        (lowest < F.col("core_no")).alias("was_lowered"),
+        (lowest < F.col("core_no")).alias("is_news"),
     )

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotravel.defaults import THRESHOLD_LADDER
 from cotravel.graph.components import connected_components
 from cotravel.graph.links import degrees, neighbors
 from cotravel.operators.frames import hashed_join, union_all
-from cotravel.scratch import materialize, materialize_counted
+from cotravel.scratch import materialize, materialize_measured
 
 
 def networks(links: DataFrame) -> DataFrame:
@@ -48,24 +48,31 @@ def hierarchy(links: DataFrame, thresholds: Sequence[int] = THRESHOLD_LADDER) ->
     )
 
 
-def hops_from(links: DataFrame, car_id: int) -> DataFrame:
+def hops_from(links: DataFrame, car_id: int, n_buckets: int = 32) -> DataFrame:
     """Breadth-first search: each reachable car, its ``hops``, and the ``via_id`` one hop closer.
 
-    A neighbor of the frontier is new unless it lies in the last two levels, so each level is
-    written once and the search never rereads all that it has visited.
+    The links lie in ``n_buckets`` folders by the car that they leave, and a hop opens only those of
+    its frontier. A neighbor of the frontier is new unless it lies in the last two levels, so each
+    level is written once and the search never rereads all that it has visited.
     """
-    steps = materialize(neighbors(links).toDF("via_id", "car_id"))
-    start = steps.where(F.col("car_id") == car_id).select("car_id").distinct()
-    frontier, n_new = materialize_counted(
-        start.withColumns({"hops": F.lit(0).cast("long"), "via_id": F.lit(None).cast("long")})
-    )
-    levels = [frontier]
-    while n_new:
-        frontier, n_new = materialize_counted(
-            steps.join(frontier.select(F.col("car_id").alias("via_id"), "hops"), "via_id")
+
+    def bucket_of(car: Column | str) -> Column:
+        return F.pmod(F.hash(car), n_buckets)
+
+    steps = neighbors(links).toDF("via_id", "car_id").withColumn("bucket", bucket_of("via_id"))
+    steps = materialize(steps.hint("rebalance", "bucket"), partition_by=["bucket"])
+    first = F.lit(car_id).cast("long")
+    start = steps.where((F.col("bucket") == bucket_of(first)) & (F.col("via_id") == first)).limit(1)
+    reached, levels = start.selectExpr("via_id AS car_id", "0L AS hops", "bigint(NULL) via_id"), []
+    while True:
+        frontier, buckets = materialize_measured(reached, F.collect_set(bucket_of("car_id")))
+        levels.append(frontier)
+        if not buckets:
+            return union_all(levels)
+        reached = (
+            steps.where(F.col("bucket").isin(buckets))
+            .join(frontier.select(F.col("car_id").alias("via_id"), "hops"), "via_id")
             .join(union_all(levels[-2:]), "car_id", "left_anti")
             .groupBy("car_id", (F.col("hops") + 1).alias("hops"))
             .agg(F.min("via_id").alias("via_id"))
         )
-        levels.append(frontier)
-    return union_all(levels)

@@ -1,17 +1,20 @@
 """Convoys and the algorithms on the companion network."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, pairwise
 
 import pytest
 
+from cotravel.graph import cores
 from cotravel.graph.cliques import maximal_cliques
 from cotravel.graph.communities import communities
 from cotravel.graph.components import connected_components
 from cotravel.graph.convoys import convoys
 from cotravel.graph.cores import core_numbers
-from cotravel.graph.links import to_links
+from cotravel.graph.links import degrees, to_links
 from cotravel.graph.networks import hops_from
+from cotravel.keys import PAIR
 from cotravel.plans.inputs import stored_links
 from tests import brute_force
 from tests.compare import rows
@@ -52,8 +55,17 @@ def test_core_numbers_equal_peeling(frame, seed):
 
 def test_core_numbers_of_a_realistic_report(spark, data_root):
     links = stored_links(spark, str(data_root / "sf0.01"))
-    linked, cores = brute_force.neighbor_sets(rows(links)), brute_force.core_numbers(rows(links))
-    assert rows(core_numbers(links)) == sorted((car, len(linked[car]), cores[car]) for car in cores)
+    linked, truth = brute_force.neighbor_sets(rows(links)), brute_force.core_numbers(rows(links))
+    assert rows(core_numbers(links)) == sorted((car, len(linked[car]), truth[car]) for car in truth)
+
+
+def test_a_deep_tree_goes_in_few_rounds(frame, monkeypatch):
+    chance, rounds = random.Random(3), []
+    tree = [(car, max(0, car - chance.randint(1, 3)), 21) for car in range(1, 2_000)]
+    links = to_links(frame(tree + chain([0, -1, -2, 0]), PAIRS))
+    monkeypatch.setattr(cores, "degrees", lambda links: rounds.append(links) or degrees(links))
+    assert rows(cores.without_trees(links).select(*PAIR)) == [(-2, -1), (-2, 0), (-1, 0)]
+    assert len(rounds) <= 6
 
 
 def test_a_large_clique_is_found_without_its_subsets(frame):
@@ -91,3 +103,24 @@ def test_communities_separate_fleets_that_a_hub_connects(frame):
     found = communities(to_links(frame(pairs, PAIRS))).where("car_id <> 999")
     expected = [(car, fleet[0]) for fleet in fleets for car in fleet]
     assert rows(found.select("car_id", "community_id")) == expected
+
+
+def planted_fleets(seed, n_fleets, n_cars, degree, share_across) -> list[tuple]:
+    """Random links within fleets, which leave hardly a triangle, and some between any two cars."""
+    chance, n_inner = random.Random(seed), n_fleets * n_cars * degree // 2
+    firsts = (n_cars * chance.randrange(n_fleets) for _ in range(n_inner))
+    pools = [range(first, first + n_cars) for first in firsts]
+    pools += [range(n_fleets * n_cars)] * round(n_inner * share_across / (1 - share_across))
+    return [(*chance.sample(pool, 2), 21) for pool in pools]
+
+
+def test_communities_recover_large_sparse_fleets(frame):
+    shapes = [(20, 1_000, 6, 0.09), (30, 300, 4, 0.1), (30, 200, 6, 0.1), (60, 50, 4, 0.12)]
+    graphs = [planted_fleets(seed, *shape) for seed, shape in enumerate(shapes)]
+    with ThreadPoolExecutor() as pool:
+        splits = pool.map(lambda pairs: rows(communities(to_links(frame(pairs, PAIRS)))), graphs)
+    for pairs, split in zip(graphs, splits):
+        community_of = {car: community for car, community, _ in split}
+        assert brute_force.modularity(pairs, community_of) >= 0.8
+        inner = [(a, b) for a, b, _ in pairs if community_of[a] == community_of[b]]
+        assert brute_force.smallest_connected(inner).items() <= community_of.items()
