@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cotravel.defaults import PAIR_THRESHOLD, WINDOW_S
 from cotravel.functions.clock import DAY_S, day_of
 from cotravel.keys import PAIR
+from cotravel.operators.density import dense_slots
 from cotravel.operators.encounters import added_encounters, count_pairs
 from cotravel.operators.sightings import collapse_copies
 from cotravel.scratch import materialize, scratch_scope
@@ -20,12 +21,18 @@ _TOTALS_SCHEMA = (
     "first_batch BIGINT, last_batch BIGINT, qualified_batch BIGINT"
 )
 
+# A batch's marker lists its days modulo this number, so wrong clocks cannot make it long.
+_DAY_CYCLE = 1_024
+
 
 class PairTotals:
     """The total of every pair that has met, however rarely, after each batch of deliveries.
 
     An encounter is added by the later of its two sightings' batches, so the totals always equal a
     recount. Batches are applied in ascending order, and applying one again changes nothing.
+
+    A batch reads only those of the ``n_buckets`` of totals that hold one of its pairs. The pairs
+    above the threshold also have a small table of their own, which serves all reports.
     """
 
     def __init__(
@@ -34,16 +41,18 @@ class PairTotals:
         path: str,
         threshold: int = PAIR_THRESHOLD,
         window_s: int = WINDOW_S,
+        n_buckets: int = 32,
     ) -> None:
         self._spark = spark
         self._threshold = threshold
         self._window_s = window_s
         self._reads = BatchLog(spark, f"{path}/reads", _READS_SCHEMA)
-        self.table = KeyedTable(spark, f"{path}/totals", _TOTALS_SCHEMA, PAIR)
+        self.table = KeyedTable(spark, f"{path}/totals", _TOTALS_SCHEMA, PAIR, n_buckets=n_buckets)
+        self._qualified = KeyedTable(spark, f"{path}/qualified", _TOTALS_SCHEMA, PAIR)
 
     def applied_batches(self) -> list[int]:
         """The batches that the totals include."""
-        return self.table.changes.batch_nos()
+        return self._qualified.changes.batch_nos()
 
     def apply(self, batch_no: int, deliveries: DataFrame) -> None:
         """Add the encounters that a batch brings, within itself and with all earlier ones."""
@@ -53,36 +62,48 @@ class PairTotals:
         begun = self._reads.batch_nos()
         if begun and begun[-1] != batch_no and (begun[-1] > batch_no or begun != applied):
             raise ValueError(f"batch {batch_no} is out of order: the last begun is {begun[-1]}")
-        reads = collapse_copies(deliveries)
-        self._reads.write(batch_no, reads, day_nos=F.collect_set(day_of("ts")))
+        cycle_days = F.collect_set(F.pmod(day_of("ts"), _DAY_CYCLE))
+        self._reads.write(batch_no, collapse_copies(deliveries), cycle_days=cycle_days)
 
         new, old = self._reads.read([batch_no]), self.reads_within_reach(batch_no)
         with scratch_scope(self._spark):
-            gains = materialize(count_pairs(added_encounters(new, old, self._window_s)))
-            self.table.upsert(batch_no, self._new_totals(gains.toDF(*PAIR, "gain"), batch_no))
+            crowds = dense_slots(new.unionByName(old), self._window_s)
+            added = added_encounters(new, old, self._window_s, crowds=crowds)
+            gains = materialize(count_pairs(added).toDF(*PAIR, "gain"))
+            self.table.upsert(batch_no, self._new_totals(gains, batch_no))
+        raised = self._changed_by(self.table, batch_no)
+        self._qualified.upsert(batch_no, raised.where(F.isnotnull("qualified_batch")))
 
     def companions(self) -> DataFrame:
         """The pairs above the threshold, with their first, last and qualifying batch."""
-        return self.table.read().where(F.isnotnull("qualified_batch")).drop("previous_num")
+        return self._qualified.read().drop("previous_num")
 
     def raised_by(self, batch_no: int) -> DataFrame:
-        """The totals that an applied batch raised, each with its ``previous_num``."""
-        return self.table.changes.read([batch_no]).where(F.col("last_batch") == batch_no)
+        """The totals above the threshold that a batch raised, each with its ``previous_num``."""
+        return self._changed_by(self._qualified, batch_no)
 
     def reads_within_reach(self, batch_no: int) -> DataFrame:
-        """The earlier reads on or next to a batch's days. Batches without any are not opened."""
+        """The earlier reads on or next to a batch's days, in the cycle that the markers use.
+
+        Batches without any are not opened.
+        """
         margin = math.ceil(self._window_s / DAY_S)
-        day_nos = {
-            day_no + step
-            for day_no in self._reads.facts(batch_no)["day_nos"]
+        cycle_days = {
+            (day + step) % _DAY_CYCLE
+            for day in self._reads.facts(batch_no)["cycle_days"]
             for step in range(-margin, margin + 1)
         }
         earlier = self._reads.read(
             other
             for other in self._reads.batch_nos(before=batch_no)
-            if not day_nos.isdisjoint(self._reads.facts(other)["day_nos"])
+            if not cycle_days.isdisjoint(self._reads.facts(other)["cycle_days"])
         )
-        return earlier.where(day_of("ts").isin(day_nos))
+        return earlier.where(F.pmod(day_of("ts"), _DAY_CYCLE).isin(cycle_days))
+
+    @staticmethod
+    def _changed_by(table: KeyedTable, batch_no: int) -> DataFrame:
+        written = table.changes.read([batch_no]).drop("version", "is_deleted", "bucket")
+        return written.where(F.col("last_batch") == batch_no)
 
     def _new_totals(self, gains: DataFrame, batch_no: int) -> DataFrame:
         this_batch = F.lit(batch_no).cast("long")

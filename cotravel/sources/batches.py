@@ -5,6 +5,8 @@ writing the batch again replaces the unfinished folder, or does nothing if it wa
 has one writer at a time.
 """
 
+import json
+import math
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -12,15 +14,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.folders import child_names, read_marker, write_marker
+from cotravel.operators.frames import union_all
 
 
 class BatchLog:
-    """An append-only table of numbered batches."""
+    """An append-only table of numbered batches, each optionally in folders by some columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._partition_by = partition_by
 
     def batch_nos(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, optionally only those below ``before``."""
@@ -42,7 +48,8 @@ class BatchLog:
         observation = Observation()
         measures = (measure.alias(name) for name, measure in facts.items())
         observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
-        observed.write.mode("overwrite").parquet(self._folder(batch_no))
+        writer = observed.write.mode("overwrite").partitionBy(*self._partition_by)
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch_no))
         write_marker(self._spark, self._marker(batch_no), observation.get)
         return observation.get
 
@@ -51,7 +58,10 @@ class BatchLog:
         folders = [*map(self._folder, self.batch_nos() if batch_nos is None else batch_nos)]
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        reader = self._spark.read.schema(self._schema)
+        if self._partition_by:
+            return union_all(map(reader.parquet, folders))
+        return reader.parquet(*folders)
 
     def _folder(self, batch_no: int) -> str:
         return f"{self._path}/batch-{batch_no}"
@@ -63,8 +73,11 @@ class BatchLog:
 class KeyedTable:
     """A table with upserts and deletes, applied in ascending batches.
 
-    A batch writes only the rows that it changes, and readers take the latest row of each key. Every
-    ``snapshot_every`` batches the whole table is written, so a read never opens more folders.
+    The keys are hashed into ``n_buckets``, a number that must stay the same for a table. A batch
+    writes only the rows that it changes, readers take the latest row of each key, and a lookup
+    opens only the buckets of its keys. A bucket that has ``snapshot_every`` versions is written
+    whole, a few buckets per batch, so neither reads nor any single batch grow with the table's
+    history.
     """
 
     def __init__(
@@ -74,49 +87,80 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        n_buckets: int = 1,
     ) -> None:
-        self.changes = BatchLog(spark, path, f"{schema}, version BIGINT, is_deleted BOOLEAN")
+        versioned = f"{schema}, version BIGINT, is_deleted BOOLEAN, bucket INT"
+        self.changes = BatchLog(spark, path, versioned, partition_by=["bucket"])
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._n_buckets = n_buckets
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or just ``before`` a batch.
 
         ``matching`` has some of the key columns, and limits the read to its values.
         """
-        versions = self.changes.read(self._since_snapshot(before))
-        values = [name for name in versions.columns if name not in (*self._keys, "version")]
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        latest = versions.groupBy(*self._keys).agg(
-            *(F.max_by(name, "version").alias(name) for name in values)
-        )
-        return latest.where(~F.col("is_deleted")).drop("is_deleted")
+        buckets = range(self._n_buckets)
+        if matching is not None and set(matching.columns) == set(self._keys) and len(buckets) > 1:
+            buckets = [bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()]
+        return self._read(self._versions(before), buckets, matching)
 
     def upsert(self, batch_no: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or update ``rows`` and remove the keys of ``deleted``, unless that is done."""
-        if self.changes.has(batch_no):
+        applied = self.changes.batch_nos()
+        if batch_no in applied:
             return
-        live = self._since_snapshot(None)
-        if live and live[0] > batch_no:
-            raise ValueError(f"batch {batch_no} cannot be applied after batch {live[0]}")
+        if applied and applied[-1] > batch_no:
+            raise ValueError(f"batch {batch_no} cannot be applied after batch {applied[-1]}")
 
         changed = rows.withColumn("is_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self._keys, F.lit(True).alias("is_deleted"))
             changed = changed.unionByName(tombstones, allowMissingColumns=True)
-        is_snapshot = len(live) >= self._snapshot_every
-        if is_snapshot:
-            untouched = self.read().join(changed, self._keys, "left_anti")
+        versions = self._versions(batch_no)
+        if due := self._due_for_snapshot(versions):
+            untouched = self._read(versions, due).join(changed, self._keys, "left_anti")
             changed = changed.unionByName(untouched.withColumn("is_deleted", F.lit(False)))
-        versioned = changed.withColumn("version", F.lit(batch_no).cast("long"))
-        self.changes.write(batch_no, versioned, is_snapshot=F.lit(is_snapshot))
-
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        """The batches that a read needs, latest first."""
-        needed = []
-        for batch_no in reversed(self.changes.batch_nos(before)):
-            needed.append(batch_no)
-            if self.changes.facts(batch_no)["is_snapshot"]:
-                break
-        return needed
+
+        version = F.lit(batch_no).cast("long")
+        placed = changed.withColumns({"version": version, "bucket": self._bucket()})
+        older = [[] if bucket in due else batch_nos for bucket, batch_nos in enumerate(versions)]
+        facts = {"buckets": F.collect_set("bucket"), "older": F.lit(json.dumps(older))}
+        self.changes.write(batch_no, placed.hint("rebalance", "bucket"), **facts)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._keys), self._n_buckets)
+
+    def _versions(self, before: int | None) -> list[list[int]]:
+        """For each bucket, the batches that a read needs. The latest batch's marker lists them."""
+        if not (applied := self.changes.batch_nos(before)):
+            return [[] for _ in range(self._n_buckets)]
+        facts = self.changes.facts(applied[-1])
+        versions = json.loads(facts["older"])
+        if len(versions) != self._n_buckets:
+            raise ValueError(f"the table has {len(versions)} buckets, not {self._n_buckets}")
+        for bucket in facts["buckets"]:
+            versions[bucket].append(applied[-1])
+        return versions
+
+    def _due_for_snapshot(self, versions: list[list[int]]) -> list[int]:
+        longest_first = sorted(range(self._n_buckets), key=lambda bucket: -len(versions[bucket]))
+        share = longest_first[: math.ceil(2 * self._n_buckets / self._snapshot_every)]
+        return [bucket for bucket in share if len(versions[bucket]) >= self._snapshot_every]
+
+    def _read(
+        self, versions: list[list[int]], buckets: Sequence[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        def part_of(batch_no: int) -> DataFrame:
+            wanted = ", ".join(str(bucket) for bucket in buckets if batch_no in versions[bucket])
+            return self.changes.read([batch_no]).where(f"bucket IN ({wanted})")
+
+        batch_nos = sorted({batch_no for bucket in buckets for batch_no in versions[bucket]})
+        rows = union_all([*map(part_of, batch_nos)] or [self.changes.read([])]).drop("bucket")
+        values = [name for name in rows.columns if name not in (*self._keys, "version")]
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        latest = rows.groupBy(*self._keys).agg(
+            *(F.max_by(name, "version").alias(name) for name in values)
+        )
+        return latest.where(~F.col("is_deleted")).drop("is_deleted")

@@ -37,12 +37,23 @@ def test_upserts_and_deletes_across_snapshots(spark, frame, tmp_path):
         table.upsert(batch_no, frame(changed.items(), VALUES), frame([(gone, 0)], VALUES))
         expected = {key: value for key, value in (expected | changed).items() if key != gone}
         assert rows(table.read()) == sorted(expected.items())
-    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"batch-3", "batch-4"}
+    assert {name.split("/")[-3] for name in table.read().inputFiles()} == {"batch-3", "batch-4"}
     assert rows(table.read(before=2, matching=frame([(0,)], "key BIGINT"))) == [(0, 1)]
     with pytest.raises(ValueError, match="after batch 4"):
         table.upsert(-1, frame([], VALUES))
 
 
+def test_buckets_take_their_snapshots_in_turn(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), VALUES, ["key"], snapshot_every=4, n_buckets=4)
+    for batch_no in range(6):
+        table.upsert(batch_no, frame([(batch_no * 40 + n, batch_no) for n in range(50)], VALUES))
+    assert rows(table.read()) == [(key, min(key // 40, 5)) for key in range(250)]
+    assert all(50 < table.changes.facts(batch_no)["n_rows"] < 180 for batch_no in (4, 5))
+    assert {name.split("/")[-3] for name in table.read().inputFiles()} == {"batch-4", "batch-5"}
+    with pytest.raises(ValueError, match="4 buckets"):
+        KeyedTable(spark, str(tmp_path), VALUES, ["key"]).read()
+
+
 def test_a_merge_inserts_once_and_leaves_other_days_alone(
     spark, frame, delivered, tmp_path, stop_at
 ):
@@ -105,6 +116,28 @@ def test_pair_totals_count_late_rows_once_despite_a_stop(spark, delivered, tmp_p
     assert [row[:3] for row in rows(totals().table.read())] == [(1, 2, 3), (3, 4, 1), (4, 5, 1)]
 
 
+def test_a_small_batch_opens_only_its_own_bucket_of_totals(spark, delivered, tmp_path, stop_at):
+    totals = PairTotals(spark, str(tmp_path), threshold=1)
+    totals.apply(1, delivered(*((car, 1, 100) for car in range(40))))
+    [(own,)] = rows(totals.table.changes.read().where("car_id2 = 1").select("bucket"))
+    parts = tmp_path.glob("totals/batch-1/*/part-*")
+    others = {part: part.read_bytes() for part in parts if part.parent.name != f"bucket={own}"}
+    assert len(others) == 31
+    for part in others:
+        part.write_bytes(b"made unreadable by the test")
+
+    small = delivered((0, 2, DAY), (1, 2, DAY))
+    stop_at("qualified/_finished/2")
+    with pytest.raises(InterruptedError):
+        totals.apply(2, small)
+    PairTotals(spark, str(tmp_path), threshold=1).apply(2, small)
+    assert rows(totals.companions()) == [(0, 1, 2, 1, 2, 2)]
+
+    for part, content in others.items():
+        part.write_bytes(content)
+    assert rows(totals.table.read().groupBy("repeat_num").count()) == [(1, 779), (2, 1)]
+
+
 def test_the_commands_keep_stores_by_path(spark, tmp_path):
     tables = {"sightings": [(1, 1, 1)], "sighting_feed": [(1, 9, 1, 1, 1), (2, 9, 2, 1, 2)]}
     write_tables(tmp_path, tables)
