@@ -1,15 +1,15 @@
 """What the streaming jobs share: a work folder, checkpoints, and the rule for usable deliveries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cotravel.defaults import MAX_DELAY_S
-from cotravel.scratch import materialize_counted, scratch_scope
+from cotravel.scratch import scratch_scope
 from cotravel.sources.batches import BatchLog
 from cotravel.sources.feed import ON_TIME, delivery_status
 from cotravel.sources.tables import FEED_SCHEMA
@@ -72,20 +72,6 @@ class StreamJob(ABC):
 
         return stream.writeStream.foreachBatch(write_batch)
 
-    def _each_update(self, aggregate: DataFrame, write: BatchWriter) -> DataStreamWriter:
-        """Like ``_each_batch``, for the rows of an aggregate that a batch changed.
-
-        Spark saves a batch's state only as its rows are computed. So they are computed here, even
-        if ``write`` skips a batch that it finished before a stop.
-        """
-
-        def write_update(batch_no: int, rows: DataFrame) -> None:
-            changed, n_changed = materialize_counted(rows)
-            if n_changed:
-                write(batch_no, changed)
-
-        return self._each_batch(aggregate, write_update).outputMode("update")
-
 
 class FeedJob(StreamJob):
     """A job on the deliveries that are on time. The others are set aside with their status."""
@@ -112,23 +98,23 @@ class FeedJob(StreamJob):
             "set_aside": rejects.option("path", f"{self.folder}/set_aside"),
         }
 
-    def _with_watermark(self, usable: DataFrame) -> DataFrame:
-        """Add ``taken_at``, with a watermark that stays just behind every usable delivery."""
-        timed = usable.withColumn("taken_at", F.timestamp_seconds("ts"))
-        return timed.withWatermark("taken_at", f"{self.max_delay_s + 1} seconds")
-
 
 class ClosingJob(FeedJob):
     """A job that holds deliveries back until the day or session that they belong to is over.
 
     They wait in a table rather than in Spark's state store, where one day or one busy road would
     be a single key. The *horizon* serves as the watermark: no usable delivery that is still to
-    come was taken before it.
+    come was taken before it. Only a file that lands out of order can bring such a delivery, and it
+    is set aside as out_of_order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int = MAX_DELAY_S) -> None:
         super().__init__(spark, folder, max_delay_s)
-        self._usable = BatchLog(spark, f"{folder}/usable", FEED_SCHEMA)
+        self._usable = BatchLog(spark, f"{folder}/usable", f"{FEED_SCHEMA}, status STRING")
+
+    def set_aside(self) -> DataFrame:
+        """The incomplete, early and late deliveries, and those that came behind the horizon."""
+        return super().set_aside().unionByName(self._usable.read().where(~_in_order()))
 
     def finish(self) -> None:
         self._usable.write(_LAST_BATCH, self._usable.read([]), horizon=F.lit(END_OF_TIME))
@@ -146,20 +132,27 @@ class ClosingJob(FeedJob):
         if self._usable.has(_LAST_BATCH):
             raise RuntimeError(f"the stream in {self.folder} was finished and cannot go on")
         old_horizon = self._horizon_before(batch_no)
-        horizon = F.greatest(F.max("received_ts") - self.max_delay_s, F.lit(old_horizon))
-        facts = self._usable.write(batch_no, rows, horizon=horizon, min_ts=F.min("ts"))
-        if facts["n_rows"] and facts["min_ts"] < old_horizon:
-            raise ValueError(f"batch {batch_no} breaks the feed's order of arrival")
+        reached = F.try_subtract(F.max("received_ts"), F.lit(self.max_delay_s))
+        horizon = F.greatest(reached, F.lit(old_horizon))
+        status = F.when(F.col("ts") < old_horizon, "out_of_order").otherwise(ON_TIME)
+        facts = self._usable.write(batch_no, rows.withColumn("status", status), horizon=horizon)
         self._close(batch_no, old_horizon, facts["horizon"])
 
     def _horizon_before(self, batch_no: int) -> int:
         earlier = self._usable.batch_nos(before=batch_no)
         return self._usable.facts(earlier[-1])["horizon"] if earlier else BEGINNING_OF_TIME
 
+    def _usable_in(self, batch_nos: Iterable[int]) -> DataFrame:
+        return self._usable.read(batch_nos).where(_in_order()).drop("status")
+
     def _usable_since(self, ts: int) -> DataFrame:
         """The deliveries taken from ``ts`` on. Batches received before then are not opened."""
         recent = takewhile(
             lambda batch_no: self._usable.facts(batch_no)["horizon"] + self.max_delay_s >= ts,
             reversed(self._usable.batch_nos()),
         )
-        return self._usable.read(recent).where(F.col("ts") >= ts)
+        return self._usable_in(recent).where(F.col("ts") >= ts)
+
+
+def _in_order() -> Column:
+    return F.col("status") == ON_TIME

@@ -1,18 +1,25 @@
-"""Feed jobs that are watermarked aggregates: delays, distinct sightings and busiest roads."""
+"""Feed jobs that aggregate: delays, distinct sightings and busiest roads.
+
+Each batch is aggregated on integer keys and merged into a stored table. Unlike a watermark, that
+works for any 64-bit time and any order of files, so no delivery is ever lost.
+"""
+
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cotravel.defaults import BUSIEST_ROADS, MAX_DELAY_S
-from cotravel.functions.clock import day_of
+from cotravel.functions.clock import HOUR_S
 from cotravel.keys import SIGHTING
-from cotravel.operators.pruning import ROAD_DAY, top_roads
-from cotravel.operators.sightings import is_complete
+from cotravel.operators.pruning import ROAD_DAY, road_daily_counts, top_roads
+from cotravel.operators.sightings import is_complete, with_day
+from cotravel.scratch import materialize, materialize_measured
 from cotravel.sources.batches import BatchLog, KeyedTable
 from cotravel.sources.feed import ON_TIME, delivery_status
 from cotravel.sources.tables import SIGHTING_SCHEMA
-from cotravel.streaming.base import FeedJob, StreamJob
+from cotravel.streaming.base import BEGINNING_OF_TIME, FeedJob, StreamJob
 
 _STATUSES = ("incomplete", "early", ON_TIME, "late")
 
@@ -31,27 +38,30 @@ class DelayMonitor(StreamJob):
         return self._hours.read()
 
     def _sinks(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"main": self._each_batch(source, self._add)}
+
+    def _add(self, batch_no: int, deliveries: DataFrame) -> None:
         status = delivery_status(self._max_delay_s)
         delay = F.when(is_complete(), F.try_subtract("received_ts", "ts"))
-        hours = (
-            source.withColumn("received_at", F.timestamp_seconds("received_ts"))
-            .withWatermark("received_at", "1 hour")
-            .groupBy(F.window("received_at", "1 hour"))
-            .agg(
+        full_hour = F.try_subtract("received_ts", F.pmod("received_ts", HOUR_S))
+        hour_ts = F.coalesce(full_hour, F.lit(BEGINNING_OF_TIME)).alias("hour_ts")
+        added = materialize(
+            deliveries.groupBy(hour_ts).agg(
                 *(F.count_if(status == name).alias(f"n_{name}") for name in _STATUSES),
                 F.max(delay).alias("max_delay_s"),
             )
-            .withColumn("hour_ts", F.unix_seconds("window.start"))
-            .drop("window")
         )
-        return {"main": self._each_update(hours, self._hours.upsert)}
+        stored = self._hours.read(before=batch_no, matching=added.select("hour_ts"))
+        sums = (F.sum(f"n_{name}").alias(f"n_{name}") for name in _STATUSES)
+        by_hour = stored.unionByName(added).groupBy("hour_ts")
+        self._hours.upsert(batch_no, by_hour.agg(*sums, F.max("max_delay_s").alias("max_delay_s")))
 
 
 class DistinctSightings(FeedJob):
     """Pass each sighting on once, in the batch that first delivers it.
 
-    ``dropDuplicates`` would keep any one of a batch's copies rather than the earliest. So this is
-    an aggregate, whose row is new as long as only one batch has added to it.
+    A batch is compared only with those since the feed reached its earliest time, which for a feed
+    in order are the batches of the last ``max_delay_s``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int = MAX_DELAY_S) -> None:
@@ -63,19 +73,22 @@ class DistinctSightings(FeedJob):
         return self.sightings.read()
 
     def _sink(self, usable: DataFrame) -> DataStreamWriter:
-        # In a stream the current timestamp is that of the batch, and stays so if it is run again.
-        first_time = (
-            self._with_watermark(usable)
-            .withColumn("batch_at", F.current_timestamp())
-            .groupBy(F.window("taken_at", "1 second"), *SIGHTING)
-            .agg(
-                F.min("received_ts").alias("first_received_ts"),
-                (F.min("batch_at") == F.max("batch_at")).alias("is_new"),
-            )
-            .where("is_new")
-            .select(*SIGHTING, "first_received_ts")
-        )
-        return self._each_update(first_time, self.sightings.write)
+        return self._each_batch(usable, self._append)
+
+    def _append(self, batch_no: int, deliveries: DataFrame) -> None:
+        firsts = deliveries.groupBy(*SIGHTING).agg(F.min("received_ts").alias("first_received_ts"))
+        firsts, (from_ts, to_ts) = materialize_measured(firsts, F.array(F.min("ts"), F.max("ts")))
+        if from_ts is None:
+            return
+        earlier = self.sightings.batch_nos(before=batch_no)
+        recent = takewhile(lambda other: self._reached_ts(other) >= from_ts, reversed(earlier))
+        seen = self.sightings.read(recent).where(F.col("ts").between(from_ts, to_ts))
+        reached_ts = F.lit(max([to_ts, *map(self._reached_ts, earlier[-1:])]))
+        self.sightings.write(batch_no, firsts.join(seen, SIGHTING, "anti"), reached_ts=reached_ts)
+
+    def _reached_ts(self, batch_no: int) -> int:
+        """The latest time of any sighting up to a batch."""
+        return self.sightings.facts(batch_no)["reached_ts"]
 
 
 class BusiestRoads(FeedJob):
@@ -90,6 +103,8 @@ class BusiestRoads(FeedJob):
     ) -> None:
         super().__init__(spark, folder, max_delay_s)
         self._n_roads = n_roads
+        schema = "day_no BIGINT, road_id BIGINT, n_sightings BIGINT"
+        self._counts = KeyedTable(spark, f"{folder}/counts", schema, ROAD_DAY)
         schema = "day_no BIGINT, pos BIGINT, road_id BIGINT, n_sightings BIGINT"
         self._ranking = KeyedTable(spark, f"{folder}/ranking", schema, ["day_no", "pos"])
 
@@ -97,14 +112,14 @@ class BusiestRoads(FeedJob):
         return self._ranking.read()
 
     def _sink(self, usable: DataFrame) -> DataStreamWriter:
-        counts = (
-            self._with_watermark(usable)
-            .groupBy(F.window("taken_at", "1 day"), "road_id")
-            .agg(F.count("*").alias("n_sightings"))
-            .withColumn("day_no", day_of(F.unix_seconds("window.start")))
-            .drop("window")
-        )
-        return self._each_update(counts, self._rerank)
+        return self._each_batch(usable, self._add)
+
+    def _add(self, batch_no: int, deliveries: DataFrame) -> None:
+        added = materialize(road_daily_counts(with_day(deliveries)))
+        stored = self._counts.read(before=batch_no, matching=added.select(*ROAD_DAY))
+        by_road = stored.unionByName(added).groupBy(*ROAD_DAY)
+        self._counts.upsert(batch_no, by_road.agg(F.sum("n_sightings").alias("n_sightings")))
+        self._rerank(batch_no, self._counts.changes.read([batch_no]).select(*added.columns))
 
     def _rerank(self, batch_no: int, raised: DataFrame) -> None:
         """Counts only rise, so the new leaders are among the old ones and the roads just raised."""

@@ -35,7 +35,7 @@ def replay_files(lines: DataFrame, job: StreamJob, n_batches: int = REPLAY_BATCH
     inbox = scratch_path(job.spark, "inbox")
     by_file = lines.select(F.xxhash64("file_name").alias("file"), "line")
     by_file.write.partitionBy("file").text(inbox)
-    n_files = len(job.spark.read.text(inbox).inputFiles())
+    n_files = job.spark.read.text(inbox).select("_metadata.file_path").distinct().count()
     job.catch_up(stream_lines(job.spark, inbox, max(1, math.ceil(n_files / n_batches))))
     job.finish()
     return job.result()

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotravel.defaults import GAP_S, MAX_DELAY_S, MIN_BASKETS
+from cotravel.functions.clock import follows_within
 from cotravel.keys import SESSION, SIGHTING
 from cotravel.operators.frames import hashed_join
 from cotravel.operators.groups import frequent_cars
 from cotravel.operators.sessions import join_slots, session_slots, summarize_sessions
 from cotravel.scratch import materialize
 from cotravel.sources.batches import BatchLog, KeyedTable
-from cotravel.streaming.base import ClosingJob
+from cotravel.streaming.base import END_OF_TIME, ClosingJob
 
 _SLOTS_SCHEMA = (
     "road_id BIGINT, slot BIGINT, first_ts BIGINT, last_ts BIGINT, start_ts BIGINT, "
@@ -41,10 +42,11 @@ class SessionJob(ClosingJob):
         times = (
             still_open.where(~F.col("is_final"))
             .select("road_id", F.explode(F.array("first_ts", "last_ts")).alias("ts"))
-            .unionByName(self._usable.read([batch_no]).select("road_id", "ts"))
+            .unionByName(self._usable_in([batch_no]).select("road_id", "ts"))
         )
         in_session = Window.partitionBy("road_id").orderBy("start_ts")
-        is_final = F.max("last_ts").over(in_session) + self._gap_s <= horizon
+        is_open = follows_within(F.lit(horizon), F.max("last_ts").over(in_session), self._gap_s)
+        is_final = ~is_open | F.lit(horizon == END_OF_TIME)
         slots = session_slots(times, ["road_id"], self._gap_s).withColumn("is_final", is_final)
         first_final = F.min(F.when(F.col("is_final"), F.col("start_ts")))
         facts = self._slots.write(batch_no, slots.select(*still_open.columns), since=first_final)

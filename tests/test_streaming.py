@@ -16,7 +16,7 @@ from cotravel.streaming.pairs import LiveConvoys, PairAlerts
 from cotravel.streaming.pruning import DailyPrune
 from cotravel.streaming.sessions import FrequentCars, RoadSessions
 from tests.compare import assert_same, rows, run_sql
-from tests.samples import DAY, arrow_table, deliveries, town_log, write_tables
+from tests.samples import DAY, LARGEST, SMALLEST, arrow_table, deliveries, town_log, write_tables
 
 # Each job with the table that it writes last in a batch, and its result in plain SQL.
 JOBS = {
@@ -75,8 +75,8 @@ def test_state_survives_a_stop_between_the_sink_and_the_checkpoint(
     job = DistinctSightings(spark, folder)
     write = job.sightings.write
 
-    def write_then_stop(batch_no, batch):
-        write(batch_no, batch)
+    def write_then_stop(batch_no, batch, **facts):
+        write(batch_no, batch, **facts)
         raise InterruptedError("stopped by the test")
 
     monkeypatch.setattr(job.sightings, "write", write_then_stop)
@@ -114,8 +114,30 @@ def test_a_day_is_pruned_when_its_last_usable_row_is_overdue(spark, folder, deli
     assert rows(job.result()) == []
     deliver(job, [(DAY + 3_599, 1, 1, DAY - 1), (DAY + 3_600, 2, 1, DAY)])
     assert rows(job.result().select("ts")) == [(100,), (DAY - 1,)]
-    with pytest.raises(StreamingQueryException, match="order of arrival"):
-        deliver(job, [(200, 1, 1, 200)])
+
+
+def test_a_job_goes_on_after_a_file_that_lands_out_of_order(spark, folder, deliver):
+    job = RoadSessions(spark, folder)
+    deliver(job, [(100, 1, 1, 100), (110, 2, 1, 110), (9_000, 3, 1, 9_000)])
+    deliver(job, [(120, 4, 1, 120), (8_990, 5, 1, 8_990)])
+    deliver(RoadSessions(spark, folder), [(9_010, 6, 1, 9_010)])
+    job.finish()
+    assert rows(job.result()) == [(1, 100, 110, 2, 2), (1, 8_990, 9_010, 3, 3)]
+    assert rows(job.set_aside().select("car_id", "status")) == [(4, "out_of_order")]
+
+
+@pytest.mark.parametrize("job_type", [DelayMonitor, DistinctSightings, BusiestRoads, RoadSessions])
+def test_negative_zero_and_huge_times_count_like_any(spark, tmp_path, folder, deliver, job_type):
+    times = [SMALLEST + DAY, -DAY, -3_601, -1, 0, 1_693_526_400_000_000, LARGEST - 5]
+    arrivals = sorted((ts + lag, car, 7, ts) for ts in times for car in (1, 2) for lag in (0, 5))
+    feed = [(delivery_id, *row) for delivery_id, row in enumerate(arrivals)]
+    job = job_type(spark, folder)
+    deliver(job, feed[:10])
+    deliver(job, feed[10:])
+    job.finish()
+    expected = run_sql(write_tables(tmp_path, {"sighting_feed": feed}), JOBS[job_type][1])
+    assert expected.num_rows >= 5
+    assert_same(job.result(), expected)
 
 
 def test_convoys_form_and_dissolve_as_counts_rise(spark, folder, deliver):
