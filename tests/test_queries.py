@@ -6,12 +6,30 @@ import pytest
 
 from cotravel.plans import named_queries
 from cotravel.scratch import scratch_scope
-from tests.compare import assert_same, plain_statements, run_sql
+from tests.compare import assert_same, plain_statements, rows, run_sql
 from tests.samples import odd_tables, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = plain_statements()
 
+# The queries that SQL cannot state: the columns that identify a row, and the others.
+SHAPES = {
+    "approx_companion_pairs": ("car_id1 car_id2", "repeat_num"),
+    "approx_distinct_cars": ("scope scope_id", "n_rows n_cars"),
+    "approx_gap_quantiles": ("road_id", "n_gaps n_short p50 p90 p99"),
+    "approx_heavy_cars": ("car_id", "n_sightings"),
+    "approx_similar_tracks": ("car_id1 car_id2", "n_shared similarity"),
+    "camera_miss_rates": ("road_id", "n_expected n_missed miss_rate"),
+    "car_embeddings": ("car_id", "support embedding"),
+    "car_habit_clusters": ("car_id", "n_sightings profile cluster_no"),
+    "companion_classifier": ("review_id", "car_id1 car_id2 score"),
+    "companion_communities": ("car_id", "community_id n_companions"),
+    "companion_cores": ("car_id", "n_companions core_no"),
+    "moving_convoys": ("convoy_id stop_no car_id", "road_id start_ts seen_ts status"),
+    "pair_recurrence_forecast": ("car_id1 car_id2", "n_past score"),
+    "unread_plate_recovery": ("road_id ts read_no", "car_id score evidence n_candidates"),
+}
+
 CASES = [
     *(("realistic", name) for name in STATEMENTS),
     *((tables, name) for tables in ("odd", "empty") for name in QUERIES),
@@ -50,5 +68,10 @@ def test_query(results, data_dirs, tables, name):
     result = results[tables, name].result()
     if name in STATEMENTS:
         assert_same(result, run_sql(data_dirs[tables], STATEMENTS[name]))
+    else:
+        key, others = (columns.split() for columns in SHAPES[name])
+        assert sorted(result.column_names) == sorted(key + others)
+        assert len(set(rows(result.select(key).drop_null()))) == result.num_rows
+        assert (result.num_rows == 0) == (tables == "empty")
     if tables == "realistic":
         assert result.num_rows > 0
