@@ -24,6 +24,7 @@ LINKS_PER_TASK = 250_000
 _MIN_LINKS_PER_TASK = 10_000
 
 _NODE = ["scope", "car_id"]
+_STAR_SCHEMA = "scope BIGINT, car_id BIGINT, root BIGINT"
 
 
 def connected_components(
@@ -45,11 +46,11 @@ def connected_components(
 
 def _roots(links: DataFrame, n_links: int, links_per_task: int, min_tasks: int = 1) -> DataFrame:
     n_tasks = max(min_tasks, math.ceil(n_links / links_per_task))
-    slices = both_directions(links).repartitionByRange(n_tasks, "scope", *PAIR)
-    stars = materialize(map_batches(slices, _contract, "scope BIGINT, car_id BIGINT, root BIGINT"))
     if n_tasks == 1:
-        return stars
+        return materialize(map_batches(links.coalesce(1), _contract, _STAR_SCHEMA))
 
+    slices = both_directions(links).repartitionByRange(n_tasks, "scope", *PAIR)
+    stars = materialize(map_batches(slices, _contract, _STAR_SCHEMA))
     lowest = stars.groupBy(*_NODE).agg(F.min("root").alias("lowest"))
     bridges, n_bridges = materialize_counted(
         stars.join(lowest, _NODE)
