@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cotravel.graph.components import connected_components
 from cotravel.keys import PAIR
+from cotravel.llm.sieve import sieve
 from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize, materialize_counted
 from cotravel.workers import spread
@@ -49,9 +50,9 @@ def deal_into_tiles(
         .where(F.col("size") > 1)
         .select(*group, F.least("size", "n_blocks").alias("n_blocks"))
     )
+    in_company, _ = sieve(members.select(*group, "node"), groups, group)
     return (
-        members.select(*group, "node")
-        .join(groups, list(group))
+        in_company.join(groups, list(group))
         .join(content, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

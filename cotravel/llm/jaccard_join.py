@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cotravel.llm import duplicates
 from cotravel.llm import minhash_forest as forest
 from cotravel.llm.arrays import even_runs, owners, per_segment
+from cotravel.llm.sieve import sieve
 from cotravel.llm.tasks import SLICE_BYTES, as_text, map_texts
 from cotravel.llm.tiles import FINDINGS_SCHEMA, Findings, pairs_in, partner_ranges, whole_tiles
 from cotravel.scratch import materialize
@@ -72,9 +73,12 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays.
     """
     classes = _classify(docs, threshold, width, RECALL, BLOCK_SIZE)
-    dropped = classes.where(~_kept()).select(_row_key("id", "fingerprint")).distinct()
-    keyed = docs.select(_row_key("doc_id", _fingerprint()), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(dropped, "key", "left_anti").select("row.*")
+    in_doubt = materialize(classes.where((F.col("n_links") > 0) | F.isnull("fingerprint")))
+    dropped = in_doubt.where(~_kept()).select(_row_key("id", "fingerprint")).distinct()
+    keyed = docs.select(_id(), _row_key("doc_id", _fingerprint()), F.struct("*").alias("row"))
+    doubtful, unique = sieve(keyed, in_doubt, ["id"])
+    chosen = doubtful.dropDuplicates(["key"]).join(dropped, "key", "left_anti")
+    return unique.unionByName(chosen).select("row.*")
 
 
 def _classify(
@@ -82,16 +86,17 @@ def _classify(
 ) -> DataFrame:
     if not (0 < threshold <= 1 and 0 < recall < 1 and width > 0):
         raise ValueError("threshold must be in (0, 1], recall in (0, 1), and width positive")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), _fingerprint(), "text")
+    texts = docs.select(_id(), _fingerprint(), "text")
     signed = map_texts(texts, _sign, _SIGNED_SCHEMA, width)
     unless_blank = F.when(F.col("n_shingles") > 0, F.col("fingerprint"))
     rows = materialize(signed.withColumn("fingerprint", unless_blank))
     nodes, _ = duplicates.collapse_copies(rows)
-    described = nodes.select("node", "copies", "n_shingles", _row_key("id", "fingerprint"))
+    described = nodes.select("node", "id", "copies", "n_shingles", _row_key("id", "fingerprint"))
     members = materialize(_clusters(nodes, threshold, recall, block_size).join(described, "node"))
 
+    clustered, _ = sieve(texts, members, ["id"])
     content = (
-        texts.select(_row_key("id", "fingerprint"), as_text("text").alias("text"))
+        clustered.select(_row_key("id", "fingerprint"), as_text("text").alias("text"))
         .join(members, "key")
         .select("node", "copies", "text")
         .dropDuplicates(["node"])
@@ -123,6 +128,10 @@ def _clusters(nodes: DataFrame, threshold: float, recall: float, block_size: int
     return duplicates.components_of(findings)
 
 
+def _id() -> Column:
+    return F.col("doc_id").cast("long").alias("id")
+
+
 def _fingerprint() -> Column:
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     return F.substring(digest, 1, 16).alias("fingerprint")

@@ -1,0 +1,28 @@
+"""Keeping rows out of a shuffle when they cannot find a partner in it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The bitmap has at most this many words of 64 bits, whatever the number of keys.
+_N_WORDS = 1 << 20
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``keys`` may be in ``wanted``, and those that surely are not.
+
+    The wanted keys set bits in a bitmap of bounded size, which is broadcast. The more there are,
+    the more rows pass in vain, so an exact join has to follow. A null is a key like any other.
+    """
+
+    def place_of(frame: DataFrame) -> tuple[Column, Column]:
+        code = F.xxhash64(*(frame[key] for key in keys))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+        return F.pmod(F.shiftright(code, 6), _N_WORDS), bit
+
+    word, bit = place_of(wanted)
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = place_of(rows)
+    is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
