@@ -105,9 +105,11 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         reading = {"type": date.fromisoformat if kind is date else kind}
 
-    meaning = MEANINGS.get(parameter.name, "")
-    if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, help=meaning, **reading)
-    else:
-        flag, meaning = "--" + parameter.name.replace("_", "-"), f"{meaning} (default: %(default)s)"
+    flag, meaning = "--" + parameter.name.replace("_", "-"), MEANINGS.get(parameter.name, "")
+    if parameter.default is not parameter.empty:
+        meaning = f"{meaning} (default: %(default)s)"
         parser.add_argument(flag, default=parameter.default, help=meaning, **reading)
+    elif parameter.kind is parameter.KEYWORD_ONLY:
+        parser.add_argument(flag, required=True, help=meaning, **reading)
+    else:
+        parser.add_argument(parameter.name, help=meaning, **reading)

@@ -1,11 +1,17 @@
 """Markers, listings and checks on any file system that Spark can read, via Hadoop's client."""
 
 import json
+import re
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# What Spark's writers leave in an output folder: parts, day folders, markers and checksums.
+_OUTPUT_NAME = re.compile(
+    r"\.?part-\d+.*|day_no=-?\d+|_SUCCESS|\._SUCCESS\.crc|_temporary|\.spark-staging-.+"
+)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that serves ``path``, and the qualified ``Path``."""
@@ -25,13 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder`` other than hidden ones; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str, hidden_too: bool = False) -> list[str]:
+    """The names in ``folder``, by default without hidden ones; none if it does not exist."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return [name for name in names if not name.startswith((".", "_"))]
+    return [name for name in names if hidden_too or not name.startswith((".", "_"))]
 
 
 def write_marker(spark: SparkSession, path: str, facts: dict[str, Any]) -> None:
@@ -69,7 +75,7 @@ def require_apart(spark: SparkSession, *paths: str | None) -> None:
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, after checking that it is one."""
-    names = child_names(rows.sparkSession, path)
-    if foreign := [name for name in names if not name.startswith(("part-", "day_no="))]:
+    names = child_names(rows.sparkSession, path, hidden_too=True)
+    if foreign := [name for name in names if not _OUTPUT_NAME.fullmatch(name)]:
         raise FileExistsError(f"{path} is not replaced, as {foreign[0]} is not a job's output")
     return rows.write.mode("overwrite")

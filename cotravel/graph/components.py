@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotravel.keys import PAIR
-from cotravel.operators.encounters import both_directions
+from cotravel.operators.encounters import both_directions, sorted_pair
 from cotravel.scratch import materialize, materialize_counted
 from cotravel.workers import map_batches
 
@@ -28,15 +28,20 @@ _STAR_SCHEMA = "scope BIGINT, car_id BIGINT, root BIGINT"
 
 
 def connected_components(
-    links: DataFrame, scope: str | None = None, links_per_task: int = LINKS_PER_TASK
+    links: DataFrame,
+    scope: str | None = None,
+    links_per_task: int = LINKS_PER_TASK,
+    n_stored: int | None = None,
 ) -> DataFrame:
     """Label each linked ``car_id`` with ``component_id``, the smallest car connected to it.
 
     With ``scope``, the name of an integer column, the links of each of its values form a graph of
-    their own, and that column is part of the result.
+    their own, and that column is part of the result. The links are written to a table first, unless
+    ``n_stored`` says that they are a scan of at most so many rows already.
     """
     scope_value = (F.col(scope) if scope else F.lit(0)).cast("long").alias("scope")
-    scoped, n_links = materialize_counted(links.select(scope_value, *PAIR))
+    scoped = links.select(scope_value, *sorted_pair()).distinct()
+    scoped, n_links = materialize_counted(scoped) if n_stored is None else (scoped, n_stored)
     n_cores = links.sparkSession.sparkContext.defaultParallelism
     min_tasks = max(2, min(n_cores, n_links // _MIN_LINKS_PER_TASK))
     roots = _roots(scoped, n_links, links_per_task, min_tasks)

@@ -18,21 +18,25 @@ from cotravel.operators.sightings import distinct
 from cotravel.scratch import materialize, materialize_measured
 
 
-def convoy_members(pairs: DataFrame) -> DataFrame:
+def convoy_members(pairs: DataFrame, n_stored: int | None = None) -> DataFrame:
     """One row per convoy and ``car_id``. Direction and repeats of the pairs don't matter."""
-    members = connected_components(_counted_links(pairs), scope="repeat_num")
+    members = connected_components(pairs, scope="repeat_num", n_stored=n_stored)
     return members.withColumnRenamed("component_id", "convoy_id")
 
 
-def convoys(pairs: DataFrame, keep_lowest: bool = True) -> DataFrame:
+def convoys(pairs: DataFrame, keep_lowest: bool = True, is_stored: bool = False) -> DataFrame:
     """One row per convoy with its ``cars``, ascending.
 
     ``keep_lowest=False`` leaves out the lowest count, whose pairs only just passed the threshold.
+    The pairs are written once before they merge, or not at all if they are a table already.
     """
+    extent = F.array(F.count("*"), F.min("repeat_num"))
+    pairs, (n_pairs, lowest) = (
+        (pairs, pairs.agg(extent).first()[0]) if is_stored else materialize_measured(pairs, extent)
+    )
     if not keep_lowest:
-        pairs, lowest = materialize_measured(pairs, F.min("repeat_num"))
         pairs = pairs.where(F.col("repeat_num") > F.lit(lowest))
-    members = convoy_members(pairs)
+    members = convoy_members(pairs, n_stored=n_pairs)
     return members.groupBy(*CONVOY).agg(F.sort_array(F.collect_list("car_id")).alias("cars"))
 
 

@@ -49,7 +49,7 @@ def log_to_convoys(
         write_log(kept, pruned, LineLayout.PADDED)
 
     def write_pair_report() -> None:
-        report_pairs(spark, pruned, pairs, threshold, window_s=window_s)
+        report_pairs(spark, pruned, pairs, threshold, layout=LineLayout.PADDED, window_s=window_s)
 
     def write_convoy_report() -> None:
         report_convoys(spark, pairs, convoys, "overwrite", keep_lowest=keep_lowest)

@@ -23,11 +23,14 @@ def report_pairs(
     output_path: str,
     threshold: int,
     *,
+    layout: LineLayout,
     window_s: int = WINDOW_S,
-    layout: LineLayout = LineLayout.PADDED,
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Report the pairs of cars with more encounters than the threshold, in both directions."""
+    """Report the pairs of cars with more encounters than the threshold, in both directions.
+
+    The layout has no default: read as padded, plain lines would lose the last digit of each time.
+    """
     require_apart(spark, input_path, output_path, quarantine_path)
     sightings = read_log(spark, input_path, layout, quarantine_path)
     pairs = materialize(both_directions(companion_pairs(sightings, threshold, window_s)))
@@ -48,7 +51,8 @@ def report_convoys(
         raise ValueError(f"the mode must be one of {WRITE_MODES}, not {mode!r}")
     require_apart(spark, input_path, output_path, quarantine_path)
     pairs = reports.read_pair_report(spark, input_path, quarantine_path)
-    return reports.write_convoy_report(materialize(convoys(pairs, keep_lowest)), output_path, mode)
+    merged = materialize(convoys(pairs, keep_lowest, is_stored=True))
+    return reports.write_convoy_report(merged, output_path, mode)
 
 
 def report_groups(

@@ -27,7 +27,9 @@ from cotravel.sources.tables import read_table
 def pair_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a padded day file into the pair report, and read that report back."""
     source, report, quarantine = _job_paths(spark, data_dir, "day_lines")
-    reports.report_pairs(spark, source, report, PAIR_THRESHOLD, quarantine_path=quarantine)
+    reports.report_pairs(
+        spark, source, report, PAIR_THRESHOLD, layout=LineLayout.PADDED, quarantine_path=quarantine
+    )
     written = parse_pair_report(read_lines(spark, report))
     return written.select(*PAIR, "repeat_num", F.col("line").alias("report_line"))
 

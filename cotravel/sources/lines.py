@@ -10,6 +10,9 @@ from cotravel.functions.parsing import GOOD
 from cotravel.operators.ordering import number_slices
 from cotravel.scratch import materialize, materialize_measured
 
+_BYTE_ORDER_MARK = "\ufeff"
+_SERIALS_PER_TASK = 1 << 33
+
 
 class BadLineError(ValueError):
     """A strict read met a line that it cannot use."""
@@ -38,8 +41,15 @@ def name_lines(text_scan: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Replace the text files at ``path`` with the column ``line``."""
-    replacing(lines.select("line"), path).text(path)
+    """Replace the text files at ``path`` with the column ``line``, which reads back unchanged.
+
+    Readers drop a byte-order mark at the start of a file. So a file whose first line starts with
+    that character gets a mark of its own, and the line means the same wherever it lands.
+    """
+    line, opens_file = F.col("line"), F.col("serial") % _SERIALS_PER_TASK == 0
+    mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    numbered = lines.select("line", F.monotonically_increasing_id().alias("serial"))
+    replacing(numbered.select(F.concat(mark, line)), path).text(path)
 
 
 def write_quarantine(parsed: DataFrame, path: str, columns: Sequence[str]) -> None:

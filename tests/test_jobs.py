@@ -16,6 +16,8 @@ from tests.samples import DAY, town_log, write_tables
 QUEUES = [(1, 1, 8), (1, 2, 10), (2, 3, 6), (2, 4, 6), (2, 5, 5), (3, 6, 3), (3, 7, 7)]
 QUEUE_LOG = [(car, road, 1000 + second) for road, car, n in QUEUES for second in range(n)]
 
+PADDED = ("--layout", "padded")
+
 BASKET_LOG = ["1,7,1 00", "2,7,110", "2,7,300", "1,7,301", "3,7,302", "1,7,900", "2,7,901"]
 
 
@@ -30,15 +32,15 @@ def text_of(folder: Path) -> str:
 
 def test_the_pair_report_is_ranked_with_crlf_and_a_rerun_replaces_it(command, text_file, tmp_path):
     source = text_file([f"{car},{road},{ts};" for car, road, ts in QUEUE_LOG])
-    command("pairs", source, tmp_path / "pairs", 0)
-    command("pairs", source, tmp_path / "pairs", 30)
+    command("pairs", source, tmp_path / "pairs", 0, *PADDED)
+    command("pairs", source, tmp_path / "pairs", 30, *PADDED)
     assert text_of(tmp_path / "pairs") == "[1,2,80]\r\n[2,1,80]\r\n[3,4,36]\r\n[4,3,36]\r\n"
 
 
 def test_a_strict_failure_leaves_the_old_report_alone(command, text_file, tmp_path):
     text_file(["[1,2,80]"], "pairs/part-00000")
     with pytest.raises(BadLineError):
-        command("pairs", text_file(["car,road,time"]), tmp_path / "pairs", 20)
+        command("pairs", text_file(["car,road,time"]), tmp_path / "pairs", 20, *PADDED)
     assert text_of(tmp_path / "pairs") == "[1,2,80]\n"
 
 
@@ -48,10 +50,11 @@ def test_an_output_may_not_replace_its_input(command, text_file, tmp_path):
     assert (tmp_path / "input.csv").exists()
 
 
-def test_an_output_may_not_replace_other_files(command, text_file, tmp_path):
-    notes = Path(text_file(["keep me"], "home/notes.txt"))
+@pytest.mark.parametrize("name", ["notes.txt", "_notes", ".git", "part-time.txt"])
+def test_an_output_may_not_replace_other_files(command, text_file, name):
+    notes = Path(text_file(["keep me"], f"home/{name}"))
     for target in (notes, notes.parent):
-        with pytest.raises(FileExistsError, match="notes.txt"):
+        with pytest.raises(FileExistsError, match=name):
             command("split", text_file(QUEUE_LOG), target)
     assert notes.read_text() == "keep me\n"
 
@@ -97,7 +100,7 @@ def test_day_folders_are_sorted_and_written_once(command, text_file, tmp_path):
 
 def test_the_pair_job_reads_the_pruned_log(command, text_file, tmp_path):
     command("prune", text_file(QUEUE_LOG), tmp_path / "pruned", "--n-roads", 1, "--min-daily", 6)
-    command("pairs", tmp_path / "pruned", tmp_path / "pairs", 0, "--window-s", 1)
+    command("pairs", tmp_path / "pruned", tmp_path / "pairs", 0, "--window-s", 1, *PADDED)
     assert text_of(tmp_path / "pairs").split() == ["[3,4,6]", "[4,3,6]"]
 
 
@@ -114,6 +117,17 @@ def test_a_day_is_cut_out_in_the_given_zone(command, tmp_path):
     assert text_of(tmp_path / "day") == "1,1,82800\n"
 
 
+def test_an_extracted_day_keeps_its_window_in_the_pair_job(command, tmp_path):
+    lags = [0, 89, 689]
+    log = [(car, 1, hour * 3_600 + lag) for hour in range(24) for car, lag in enumerate(lags)]
+    write_tables(tmp_path, {"sightings": log})
+    command("extract", tmp_path / "sightings.parquet", tmp_path / "day", "1970-01-01")
+    with pytest.raises(SystemExit):
+        command("pairs", tmp_path / "day", tmp_path / "pairs", 20)
+    command("pairs", tmp_path / "day", tmp_path / "pairs", 20, "--layout", "plain")
+    assert text_of(tmp_path / "pairs").split() == ["[0,1,24]", "[1,0,24]"]
+
+
 def test_a_loaded_table_is_replaced_and_known_by_name(spark, command, text_file, tmp_path):
     command("load", text_file(["9,9,9"], "old.csv"), tmp_path / "table", "loaded")
     command("load", text_file(["1,2,3", "4,x,6"]), os.path.relpath(tmp_path / "table"), "loaded")

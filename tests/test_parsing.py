@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cotravel.functions.clock import day_of, floor_div, hour_of_day, week_of
 from cotravel.functions.parsing import LineLayout, tokens
-from cotravel.sources.lines import BadLineError, read_numbered_lines
+from cotravel.sources.lines import BadLineError, read_lines, read_numbered_lines, write_lines
 from cotravel.sources.logs import parse_log, read_log, write_log
 from cotravel.sources.reports import parse_pair_report, read_pair_report
 from tests.compare import rows
@@ -98,6 +98,14 @@ def test_a_padded_log_reads_back_in_every_layout(spark, frame, tmp_path, layout)
     assert rows(read_log(spark, str(tmp_path / "log"), layout)) == sightings
 
 
+@pytest.mark.parametrize("place", [0, 1])
+def test_a_line_with_a_byte_order_mark_reads_back_in_any_place(spark, lines, tmp_path, place):
+    texts = ["1,2,3"]
+    texts.insert(place, "\ufeff1,2,4")
+    write_lines(lines(texts).coalesce(1), str(tmp_path / "log"))
+    assert rows(read_lines(spark, str(tmp_path / "log")).select("line")) == sorted(zip(texts))
+
+
 def test_lines_are_numbered_through_split_files(spark, text_file, tmp_path, setting):
     texts = [f"line {number}" for number in range(1, 401)]
     text_file(texts[:150], "logs/a.csv")
