@@ -25,17 +25,17 @@ from pyspark.sql import functions as F
 
 from cotravel.llm.arrays import bounds_of, even_runs
 from cotravel.llm.bpe_merges import WordEncoder
-from cotravel.llm.tasks import key_changes, map_texts, whole_groups
+from cotravel.llm.tasks import key_changes, map_texts, text_runs, whole_groups
 from cotravel.llm.text import pre_tokens
 from cotravel.scratch import materialize_bucketed
 from cotravel.workers import map_batches, spread, task_count
 
 _BLOCK_SCHEMA = "words ARRAY<STRING>, doc_ids ARRAY<BIGINT>, text_sizes BINARY, layout BINARY"
 _PARCEL_SCHEMA = "block BIGINT, slots BINARY, word_sizes BINARY, ids BINARY"
-_IDS_PER_STEP = 1 << 20
+_ITEMS_PER_STEP = 1 << 18
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 24 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 40 << 20) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole ``text``, without special tokens.
 
     Texts are split by ``text.PRE_TOKEN_PATTERN``. One that is null or empty has no ids. Rows that
@@ -64,7 +64,7 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     def join_tokens(lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         decoded = []
-        for run in even_runs(sizes, _IDS_PER_STEP):
+        for run in even_runs(sizes, _ITEMS_PER_STEP):
             tokens = token_bytes.take(pc.index_in(lists[run].flatten(), token_ids))
             bounds, is_null = bounds_of(sizes[run]), lists[run].is_null()
             by_row = pa.ListArray.from_arrays(bounds, tokens, mask=is_null)
@@ -75,32 +75,47 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers byte plane by byte plane, to about a third of what Spark would."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress 32-bit numbers byte plane by byte plane, to about half of what Spark would."""
+    planes = np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
     """The numbers in a column of ``_pack``, one row after the other."""
-    planes = (np.frombuffer(zstandard.decompress(row.as_py()), np.uint8) for row in packed)
-    return np.concatenate([plane.reshape(4, -1).T.ravel().view("<i4") for plane in planes])
+    rows = (np.frombuffer(zstandard.decompress(row.as_buffer()), np.uint8) for row in packed)
+    return np.vstack([planes.reshape(4, -1).T for planes in rows]).ravel().view("<i4")
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = pre_tokens(batch["text"])
-        # Common words get the low slots, which compress best.
-        order = np.argsort(-np.bincount(words.slots), kind="stable")
-        slots = np.argsort(order).astype(np.int32)
+        words, text_sizes, layout = _split(batch["text"])
         yield pa.record_batch(
             {
-                "words": pa.ListArray.from_arrays([0, len(order)], words.distinct.take(order)),
+                "words": pa.ListArray.from_arrays([0, len(words)], words),
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "text_sizes": [_pack(np.diff(words.bounds))],
-                "layout": [_pack(slots[words.slots])],
+                "text_sizes": [text_sizes],
+                "layout": [layout],
             }
         )
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, bytes, bytes]:
+    """A block's distinct words, its texts' numbers of words, and its layout; slice by slice."""
+    slices, text_sizes = [], []
+    for run in text_runs(texts):
+        words = pre_tokens(texts[run])
+        slices.append(pa.DictionaryArray.from_arrays(words.slots, words.distinct))
+        text_sizes.append(np.diff(words.bounds))
+    slices = pa.chunked_array(slices).unify_dictionaries().chunks
+    distinct = slices[0].dictionary
+    counts = sum(np.bincount(part.indices, minlength=len(distinct)) for part in slices)
+    # Common words get the low slots, which compress best.
+    order = np.argsort(-counts, kind="stable")
+    slots = np.argsort(order).astype(np.int32)
+    layout = np.concatenate([slots[slices.pop(0).indices] for _ in text_sizes])
+    return distinct.take(order), _pack(np.concatenate(text_sizes)), _pack(layout)
+
+
 def _encode_words(
     batches: Iterator[pa.RecordBatch], encoder: WordEncoder
 ) -> Iterator[pa.RecordBatch]:
@@ -131,7 +146,10 @@ def _reassemble(block: pa.Table, parcels: pa.Table) -> pa.Table:
         word_bounds = bounds_of(_unpack(parcels["word_sizes"]))
         answers = pa.ListArray.from_arrays(word_bounds, _unpack(parcels["ids"]))
         word_ids = answers.take(np.argsort(_unpack(parcels["slots"])))
-    by_position = word_ids.take(_unpack(block["layout"]))
-    text_bounds = by_position.offsets.take(bounds_of(_unpack(block["text_sizes"])))
-    ids = pa.ListArray.from_arrays(text_bounds, by_position.values)
-    return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": ids})
+    layout, text_sizes = _unpack(block["layout"]), _unpack(block["text_sizes"])
+    text_bounds, ids = bounds_of(text_sizes), []
+    for run in even_runs(text_sizes, _ITEMS_PER_STEP):
+        by_position = word_ids.take(layout[text_bounds[run.start] : text_bounds[run.stop]])
+        id_bounds = by_position.offsets.take(bounds_of(text_sizes[run]))
+        ids.append(pa.ListArray.from_arrays(id_bounds, by_position.values))
+    return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": pa.chunked_array(ids)})

@@ -27,8 +27,7 @@ def text_function(
     """The column that ``kernel(texts, *arguments)`` computes, one value per text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = _text_runs(texts, SLICE_BYTES)
-        return pa.concat_arrays([kernel(texts[part], *arguments) for part in parts])
+        return pa.concat_arrays([kernel(texts[run], *arguments) for run in text_runs(texts)])
 
     return F.arrow_udf(apply, result_type)(as_text(text))
 
@@ -43,8 +42,10 @@ def map_texts(
     """``map_batches`` with batches that hold about ``slice_bytes`` in their column ``text``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[run] for batch in batches for run in _text_runs(batch["text"], slice_bytes))
-        return kernel(slices, *arguments)
+        slices = (batch[run] for batch in batches for run in text_runs(batch["text"], slice_bytes))
+        yield from kernel(slices, *arguments)
+        # The worker outlives the task, and would sit on the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     return map_batches(rows.withColumn("text", as_text("text")), apply, schema)
 
@@ -72,5 +73,6 @@ def whole_groups(
         yield pa.concat_batches(pending)
 
 
-def _text_runs(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
+def text_runs(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts with about ``n_bytes`` each."""
     return even_runs(pc.binary_length(texts).to_numpy(), n_bytes)
