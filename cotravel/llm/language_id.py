@@ -53,7 +53,7 @@ def fit(
     """
     labelled = (
         docs.select(F.col("lang").cast("string"), as_text("text").alias("text"))
-        .where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+        .where(F.isnotnull("lang") & _has_letter("text"))
         .withColumn("draw", F.xxhash64("text"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
@@ -87,11 +87,18 @@ def drop_unidentified(
     """The rows whose ``text`` is in a learned language, unchanged.
 
     Texts without letters go, and so do foreign scripts and noise, which match hardly more than a
-    byte at a time. A short text that fits several languages equally well stays.
+    byte at a time. A short text that fits several languages equally well stays. A model without
+    languages has nothing to judge by, and lets every text with a letter stay.
     """
+    if not model.languages:
+        return docs.where(_has_letter("text"))
     return docs.where(identify("text", model)["match_length"] >= min_match_length)
 
 
+def _has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _collect_samples(texts: DataFrame, n_bytes: int) -> dict[str, bytes]:
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE_PATTERN), 0))
     size = F.octet_length("passage")

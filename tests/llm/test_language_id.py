@@ -78,4 +78,6 @@ def test_a_foreign_script_ties_and_is_dropped(frame, model):
 
 def test_without_labels_every_text_is_undetermined(frame):
     model = language_id.fit(frame([], LABELLED))
-    assert guesses(frame([(1, "kato")], DOCS), model) == [(1, "und", 0)]
+    docs = frame([(1, "kato"), (2, "12")], DOCS)
+    assert guesses(docs, model) == [(1, "und", 0), (2, "und", 0)]
+    assert rows(language_id.drop_unidentified(docs, model)) == [(1, "kato")]
