@@ -13,9 +13,10 @@ from cotravel.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger trained on ``labels`` finds toxic. Empty ones stay."""
+    """Drop the toxic documents, as learned from the folder's labelled ones. Empty texts stay."""
     labels = binary_labels(read_table(spark, sf_dir, "labels"), "toxic")
-    return toxicity.drop_toxic(docs, toxicity.fit(docs, labels))
+    model = toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
