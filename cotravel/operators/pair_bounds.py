@@ -10,6 +10,8 @@ A bound may fall short of a pair's true count by a given ``slack``. Two filters
   (Chaudhuri, Ganti and Kaushik, ICDE 2006), weighted for repeated reads.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +25,22 @@ from cotravel.operators.encounters import (
     slots_in_reach,
 )
 from cotravel.operators.frames import hashed_join
+from cotravel.scratch import materialize_measured
 
 # A car with more lone reads per block than this would have too many legs, and is not routine.
 READS_PER_BLOCK = 24
 
 
-def with_outlook(reads: DataFrame, window_s: int) -> DataFrame:
-    """Add what the filters need to know about each read's car.
+class DenseTraffic(NamedTuple):
+    """The ``reads`` in the dense slots ``crowds``, and the most lone reads of any car."""
+
+    reads: DataFrame
+    crowds: DataFrame
+    most_lone: int
+
+
+def dense_traffic(reads: DataFrame, crowds: DataFrame, window_s: int) -> DenseTraffic:
+    """Store the reads with what the filters need to know about their cars.
 
     From one window before the read until the log ends, ``rest`` bounds its rows, and ``burst`` how
     many of them can be near any one instant. A read is lone if the car has no other row within two
@@ -56,21 +67,21 @@ def with_outlook(reads: DataFrame, window_s: int) -> DataFrame:
             F.when(F.col("is_lone"), F.count_if("is_lone").over(whole)).alias("n_lone"),
         )
     )
-    return hashed_join(slotted, outlook, ["car_id", "car_slot"]).drop("car_slot")
-
+    described = hashed_join(slotted, outlook, ["car_id", "car_slot"]).drop("car_slot")
+    table, most_lone = materialize_measured(described, F.zeroifnull(F.max("n_lone")))
+    return DenseTraffic(table, crowds, most_lone)
 
-def lower_bounds(reads: DataFrame, crowds: DataFrame, slack: int, window_s: int) -> DataFrame:
-    """Rows of a pair and a ``weight``, which add up to its encounters less ``slack`` at most.
 
-    ``reads`` come from ``with_outlook``, and ``crowds`` are their dense slots.
-    """
+def lower_bounds(traffic: DenseTraffic, slack: int, window_s: int) -> DataFrame:
+    """Rows of a pair and a ``weight``, which add up to its encounters less ``slack`` at most."""
+    reads, crowds, most_lone = traffic
     n_blocks = slack // 2
     is_routine = F.coalesce(F.col("n_lone") <= READS_PER_BLOCK * n_blocks, F.lit(False))
     reads = reads.withColumn("is_routine", is_routine)
     bounds = _promising(reads, crowds, slack - n_blocks, window_s).select(*PAIR, "weight")
-    if n_blocks == 0:
+    # A car with no more reads than there are blocks needs no legs, as it may miss all of them.
+    if not 0 < n_blocks < most_lone:
         return bounds
-    # A car with no more reads than there are blocks may have all its encounters missed.
     regulars = reads.where(is_routine & (F.col("n_lone") > n_blocks))
     return bounds.unionByName(_repeated(regulars, crowds, n_blocks, window_s))
 

@@ -9,8 +9,6 @@ the same steps for a log of any size:
 3. The few pairs within ``slack`` of the threshold get their dense encounters looked up in full.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,34 +17,30 @@ from cotravel.keys import PAIR, SIGHTING
 from cotravel.operators.density import dense_slots, is_dense, mark_density
 from cotravel.operators.encounters import added_encounters, count_pairs, encounters_of
 from cotravel.operators.frames import hashed_join, union_all
-from cotravel.operators.pair_bounds import lower_bounds, with_outlook
+from cotravel.operators.pair_bounds import DenseTraffic, dense_traffic, lower_bounds
 from cotravel.operators.sightings import collapse_copies, complete
 from cotravel.scratch import materialize
 
 
-class _Traffic(NamedTuple):
-    """The encounters with a quiet read; the dense reads, which have all others; and their slots."""
-
-    quiet: DataFrame
-    dense: DataFrame
-    crowds: DataFrame
-
-
 def companion_pairs(
     sightings: DataFrame, threshold: int = PAIR_THRESHOLD, window_s: int = WINDOW_S
 ) -> DataFrame:
     """The pairs, ``car_id1 < car_id2``, with a ``repeat_num`` of encounters above ``threshold``."""
-    return _search(_split_by_density(sightings, window_s), threshold, window_s)
+    quiet, dense = _split_by_density(sightings, window_s)
+    candidates = _candidates(quiet, dense, threshold, window_s)
+    looked_up = encounters_of(candidates.select(*PAIR), dense.reads, window_s)
+    return _above(union_all([candidates, looked_up]), threshold)
 
 
 def companion_encounters(
     sightings: DataFrame, threshold: int = PAIR_THRESHOLD, window_s: int = WINDOW_S
 ) -> DataFrame:
     """Every encounter of the pairs that have more than ``threshold`` of them."""
-    traffic = _split_by_density(sightings, window_s)
-    pairs = materialize(_search(traffic, threshold, window_s).select(*PAIR))
-    in_dense_slots = encounters_of(pairs, traffic.dense, window_s)
-    return hashed_join(traffic.quiet, pairs, PAIR).unionByName(in_dense_slots)
+    quiet, dense = _split_by_density(sightings, window_s)
+    candidates = _candidates(quiet, dense, threshold, window_s)
+    looked_up = materialize(encounters_of(candidates.select(*PAIR), dense.reads, window_s))
+    pairs = materialize(_above(union_all([candidates, looked_up]), threshold).select(*PAIR))
+    return hashed_join(quiet.unionByName(looked_up), pairs, PAIR)
 
 
 def estimated_companion_pairs(
@@ -56,33 +50,35 @@ def estimated_companion_pairs(
 
     Every returned pair is a true companion, and none above ``threshold + max_error`` is missed.
     """
-    quiet, dense, crowds = _split_by_density(sightings, window_s)
-    return _above(union_all([quiet, lower_bounds(dense, crowds, max_error, window_s)]), threshold)
+    quiet, dense = _split_by_density(sightings, window_s)
+    return _above(union_all([quiet, lower_bounds(dense, max_error, window_s)]), threshold)
 
 
 def _above(encounters: DataFrame, threshold: int) -> DataFrame:
     return count_pairs(encounters).where(F.col("repeat_num") > threshold)
 
 
-def _split_by_density(sightings: DataFrame, window_s: int) -> _Traffic:
-    """Each quiet row is a read of its own: collapsing copies only pays in a dense slot."""
+def _split_by_density(sightings: DataFrame, window_s: int) -> tuple[DataFrame, DenseTraffic]:
+    """The encounters with at least one quiet read, and the dense reads, which have all others.
+
+    Each quiet row is a read of its own: collapsing copies only pays in a dense slot.
+    """
     rows = complete(sightings).select(*SIGHTING)
     crowds = dense_slots(rows, window_s)
     marked = mark_density(rows, crowds, window_s)
-    dense = materialize(with_outlook(collapse_copies(marked.where(is_dense())), window_s))
+    dense = dense_traffic(collapse_copies(marked.where(is_dense())), crowds, window_s)
     quiet = marked.where(~is_dense()).select(*SIGHTING, F.lit(1).cast("long").alias("n_copies"))
-    return _Traffic(added_encounters(quiet, dense.select(*quiet.columns), window_s), dense, crowds)
+    return added_encounters(quiet, dense.reads.select(*quiet.columns), window_s), dense
 
 
-def _search(traffic: _Traffic, threshold: int, window_s: int) -> DataFrame:
+def _candidates(quiet: DataFrame, dense: DenseTraffic, threshold: int, window_s: int) -> DataFrame:
+    """The pairs that may be companions, with the ``weight`` of their quiet encounters."""
     # More slack shrinks the joins in dense slots, but lets chance meetings earn a pair the lookup.
     slack = max(0, 2 * (threshold + 1) // 3)
-    bounds = lower_bounds(traffic.dense, traffic.crowds, slack, window_s)
-    candidates = materialize(
-        union_all([traffic.quiet.withColumn("quiet_weight", F.col("weight")), bounds])
+    seen = [quiet.withColumn("quiet_weight", F.col("weight")), lower_bounds(dense, slack, window_s)]
+    return materialize(
+        union_all(seen)
         .groupBy(*PAIR)
         .agg(F.sum("weight").alias("at_least"), F.sum("quiet_weight").alias("weight"))
         .where(F.col("at_least") > threshold - slack)
     )
-    looked_up = encounters_of(candidates.select(*PAIR), traffic.dense, window_s)
-    return _above(union_all([candidates, looked_up]), threshold)
