@@ -34,8 +34,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
 def without_trees(links: DataFrame) -> DataFrame:
     """The links that are left when cars with a single companion are removed again and again.
 
-    A round removes every such loose end with the whole chain that leads to it. A new loose end has
-    lost at least two of the old ones, so their number at least halves from round to round.
+    A pass removes every such loose end with the whole chain that leads to it. A new loose end has
+    lost at least two of the old ones, so their number at least halves from pass to pass.
     """
     links = links.select(*PAIR)
     while True:

@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cotravel-"))
+    context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="cotravel-")))
     return context.getCheckpointDir()
 
 
@@ -95,8 +95,13 @@ def _application_folder(spark: SparkSession) -> str:
     application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
         folder = f"{shared}/cotravel-{uuid.uuid4().hex}"
-        file_system, path = locate(spark, folder)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        _application_folders[application] = folder
+        _application_folders[application] = _until_exit(spark, folder)
     return _application_folders[application]
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    """Create a folder of this module's own, to be removed when the application ends."""
+    file_system, path = locate(spark, new_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return new_folder

@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rounds and batches repeat the same stages, whose generated code is then compiled once.
+    # Iterations and batches repeat the same stages, whose generated code is then compiled once.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",

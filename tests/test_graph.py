@@ -59,13 +59,13 @@ def test_core_numbers_of_a_realistic_report(spark, data_root):
     assert rows(core_numbers(links)) == sorted((car, len(linked[car]), truth[car]) for car in truth)
 
 
-def test_a_deep_tree_goes_in_few_rounds(frame, monkeypatch):
-    chance, rounds = random.Random(3), []
+def test_a_deep_tree_goes_in_few_passes(frame, monkeypatch):
+    chance, passes = random.Random(3), []
     tree = [(car, max(0, car - chance.randint(1, 3)), 21) for car in range(1, 2_000)]
     links = to_links(frame(tree + chain([0, -1, -2, 0]), PAIRS))
-    monkeypatch.setattr(cores, "degrees", lambda links: rounds.append(links) or degrees(links))
+    monkeypatch.setattr(cores, "degrees", lambda links: passes.append(links) or degrees(links))
     assert rows(cores.without_trees(links).select(*PAIR)) == [(-2, -1), (-2, 0), (-1, 0)]
-    assert len(rounds) <= 6
+    assert len(passes) <= 6
 
 
 def test_a_large_clique_is_found_without_its_subsets(frame):
