@@ -30,28 +30,23 @@ from cotravel.llm.text import pre_tokens
 from cotravel.scratch import materialize_bucketed
 from cotravel.workers import map_batches, spread, task_count
 
+BLOCK_BYTES = 40 << 20
+
 _BLOCK_SCHEMA = "words ARRAY<STRING>, doc_ids ARRAY<BIGINT>, text_sizes BINARY, layout BINARY"
 _PARCEL_SCHEMA = "block BIGINT, slots BINARY, word_sizes BINARY, ids BINARY"
+_ENCODED_SCHEMA = "doc_id BIGINT, ids ARRAY<INT>"
 _ITEMS_PER_STEP = 1 << 18
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 40 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole ``text``, without special tokens.
 
     Texts are split by ``text.PRE_TOKEN_PATTERN``. One that is null or empty has no ids. Rows that
     repeat or have no id are encoded like any other. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = map_texts(texts, _split_blocks, _BLOCK_SCHEMA, slice_bytes=block_bytes)
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize_bucketed(numbered, "block", task_count(docs.sparkSession))
-
-    places = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    by_word = spread(places, "word").sortWithinPartitions("word")
-    parcels = map_batches(by_word, _encode_words, _PARCEL_SCHEMA, WordEncoder(ranks))
-
-    reunited = blocks.drop("words").groupBy("block").cogroup(parcels.groupBy("block"))
-    return reunited.applyInArrow(_reassemble, "doc_id BIGINT, ids ARRAY<INT>")
+    return map_batches(_answered_blocks(docs, ranks, block_bytes), _reassemble, _ENCODED_SCHEMA)
 
 
 def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
@@ -59,19 +54,38 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
 
     The result is null if the array is, or if it holds an id that is null or not in ``ranks``.
     """
-    token_ids, token_bytes = pa.array(ranks.values(), pa.int32()), pa.array(ranks, pa.binary())
+    tokens = _token_table(ranks)
+    return F.arrow_udf(lambda lists: _join_tokens(lists, tokens), "BINARY")(ids)
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``encode``, plus as ``decoded`` what ``decode`` makes of the ids.
+
+    Both steps share one Python worker per task, which takes half the memory of chaining them.
+    """
+    tokens = _token_table(ranks)
+
+    def reassemble_and_decode(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in _reassemble(blocks):
+            yield encoded.append_column("decoded", _join_tokens(encoded["ids"], tokens))
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        decoded = []
-        for run in even_runs(sizes, _ITEMS_PER_STEP):
-            tokens = token_bytes.take(pc.index_in(lists[run].flatten(), token_ids))
-            bounds, is_null = bounds_of(sizes[run]), lists[run].is_null()
-            by_row = pa.ListArray.from_arrays(bounds, tokens, mask=is_null)
-            decoded.append(pc.binary_join(by_row, b""))
-        return pa.concat_arrays(decoded)
+    blocks = _answered_blocks(docs, ranks, BLOCK_BYTES)
+    return map_batches(blocks, reassemble_and_decode, f"{_ENCODED_SCHEMA}, decoded BINARY")
 
-    return F.arrow_udf(join_tokens, "BINARY")(ids)
+
+def _answered_blocks(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int) -> DataFrame:
+    """Each block with the ``parcels`` that hold its words' ids: no more than it has words."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    blocks = map_texts(texts, _split_blocks, _BLOCK_SCHEMA, slice_bytes=block_bytes)
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize_bucketed(numbered, "block", task_count(docs.sparkSession))
+
+    places = blocks.select("block", F.posexplode("words").alias("slot", "word"))
+    by_word = spread(places, "word").sortWithinPartitions("word")
+    parcels = map_batches(by_word, _encode_words, _PARCEL_SCHEMA, WordEncoder(ranks))
+    gathered = F.collect_list(F.struct("slots", "word_sizes", "ids")).alias("parcels")
+    answers = parcels.groupBy("block").agg(gathered)
+    return blocks.drop("words").join(answers.hint("merge"), "block", "left")
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -80,7 +94,7 @@ def _pack(numbers: np.ndarray) -> bytes:
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+def _unpack(packed: pa.Array) -> np.ndarray:
     """The numbers in a column of ``_pack``, one row after the other."""
     rows = (np.frombuffer(zstandard.decompress(row.as_buffer()), np.uint8) for row in packed)
     return np.vstack([planes.reshape(4, -1).T for planes in rows]).ravel().view("<i4")
@@ -140,16 +154,33 @@ def _parcel(places: pa.RecordBatch, ids: pa.ListArray) -> dict[str, int | bytes]
     }
 
 
-def _reassemble(block: pa.Table, parcels: pa.Table) -> pa.Table:
-    word_ids = pa.array([], pa.list_(pa.int32()))
-    if len(parcels):
-        word_bounds = bounds_of(_unpack(parcels["word_sizes"]))
-        answers = pa.ListArray.from_arrays(word_bounds, _unpack(parcels["ids"]))
-        word_ids = answers.take(np.argsort(_unpack(parcels["slots"])))
-    layout, text_sizes = _unpack(block["layout"]), _unpack(block["text_sizes"])
-    text_bounds, ids = bounds_of(text_sizes), []
-    for run in even_runs(text_sizes, _ITEMS_PER_STEP):
-        by_position = word_ids.take(layout[text_bounds[run.start] : text_bounds[run.stop]])
-        id_bounds = by_position.offsets.take(bounds_of(text_sizes[run]))
-        ids.append(pa.ListArray.from_arrays(id_bounds, by_position.values))
-    return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": pa.chunked_array(ids)})
+def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        doc_ids, word_ids = block["doc_ids"].flatten(), _ids_by_slot(block["parcels"].flatten())
+        layout, text_sizes = _unpack(block["layout"]), _unpack(block["text_sizes"])
+        text_bounds = bounds_of(text_sizes)
+        for run in even_runs(text_sizes, _ITEMS_PER_STEP):
+            by_position = word_ids.take(layout[text_bounds[run.start] : text_bounds[run.stop]])
+            id_bounds = by_position.offsets.take(bounds_of(text_sizes[run]))
+            ids = pa.ListArray.from_arrays(id_bounds, by_position.values)
+            yield pa.record_batch({"doc_id": doc_ids[run], "ids": ids})
+
+
+def _ids_by_slot(parcels: pa.StructArray) -> pa.ListArray:
+    if len(parcels) == 0:
+        return pa.array([], pa.list_(pa.int32()))
+    slots, word_sizes, ids = map(_unpack, parcels.flatten())
+    return pa.ListArray.from_arrays(bounds_of(word_sizes), ids).take(np.argsort(slots))
+
+
+def _token_table(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+
+def _join_tokens(lists: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    sizes, decoded = lists.value_lengths().fill_null(0).to_numpy(), []
+    for run in even_runs(sizes, _ITEMS_PER_STEP):
+        spelled = tokens["bytes"].take(pc.index_in(lists[run].flatten(), tokens["id"]))
+        by_row = pa.ListArray.from_arrays(bounds_of(sizes[run]), spelled, mask=lists[run].is_null())
+        decoded.append(pc.binary_join(by_row, b""))
+    return pa.concat_arrays(decoded)

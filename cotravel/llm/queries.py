@@ -115,11 +115,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("ARRAY<STRING>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -61,6 +61,11 @@ def test_a_word_is_encoded_once_however_many_blocks_hold_it(spark, frame, ranks,
     assert n_encoded.value == 7
 
 
+def test_a_block_without_any_word(frame, ranks):
+    blanks = frame([(1, None), (2, "")], DOCS)
+    assert rows(bpe.round_trip(blanks, ranks)) == [(1, [], b""), (2, [], b"")]
+
+
 def test_unknown_and_missing_ids(spark, no_docs, ranks):
     lists = "(1, array(64, 65)), (2, array()), (3, NULL), (4, array(64, -1)), (5, array(NULL))"
     decoded = spark.sql(f"VALUES {lists} AS lists(n, ids)").select("n", bpe.decode("ids", ranks))
