@@ -4,22 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotravel.keys import SLOT
-from cotravel.operators.encounters import slot_of
-from cotravel.scratch import materialize
+from cotravel.operators.encounters import Crowds, slot_of
+from cotravel.scratch import materialize_measured
 
 # A time slot of one road is dense above this many rows: one every 11 s at the standard window.
 DENSE_ROWS = 32
 
 
-def dense_slots(rows: DataFrame, window_s: int) -> DataFrame:
-    """A table of each dense ``slot`` of each road, with the number of its rows as ``density``."""
+def dense_slots(rows: DataFrame, window_s: int) -> Crowds:
+    """Each dense ``slot`` of each road, with the number of its rows as ``density``."""
     slots = rows.groupBy("road_id", slot_of(window_s).alias("slot"))
-    return materialize(slots.agg(F.count("*").alias("density")).where(f"density > {DENSE_ROWS}"))
+    dense = slots.agg(F.count("*").alias("density")).where(F.col("density") > DENSE_ROWS)
+    return Crowds(*materialize_measured(dense, F.zeroifnull(F.max("density"))))
 
 
-def mark_density(rows: DataFrame, crowds: DataFrame, window_s: int) -> DataFrame:
+def mark_density(rows: DataFrame, crowds: Crowds, window_s: int) -> DataFrame:
     """Add the ``density`` of each row's slot if that is among ``crowds``, and otherwise null."""
-    return rows.withColumn("slot", slot_of(window_s)).join(crowds, SLOT, "left").drop("slot")
+    return rows.withColumn("slot", slot_of(window_s)).join(crowds.slots, SLOT, "left").drop("slot")
 
 
 def is_dense() -> Column:

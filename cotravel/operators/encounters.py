@@ -6,6 +6,7 @@ number of encounters that it stands for, as the product of both reads' copies.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ _WINDOWS_PER_SLOT = 4
 ROWS_PER_PART = 1_000
 
 
+class Crowds(NamedTuple):
+    """A table of the dense ``slots`` with the ``density`` of each, and the highest of those."""
+
+    slots: DataFrame
+    peak: int
+
+
 def slot_of(window_s: int, ts: str = "ts") -> Column:
     """The time slot in which a sighting is joined."""
     if window_s < 1:
@@ -44,7 +52,7 @@ def nearby(
     others: DataFrame,
     window_s: int,
     matching: Sequence[str] = (),
-    crowds: DataFrame | None = None,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Join each read to those of ``others`` by another car, at its road, under ``window_s`` away.
 
@@ -57,11 +65,11 @@ def nearby(
     probes = reads.withColumn("slot", F.explode(slots_in_reach(window_s)))
     renamed = [F.col(name).alias(f"other_{name}") for name in others.columns if name != "road_id"]
     targets = others.select("road_id", slot_of(window_s).alias("slot"), *renamed)
-    if crowds is not None:
-        probes, targets = _in_parts(probes, targets, crowds)
+    if has_parts := crowds is not None and crowds.peak > ROWS_PER_PART:
+        probes, targets = _in_parts(probes, targets, crowds.slots)
         keys.append("part")
     return (
-        hashed_join(probes, targets, keys, multiplies=crowds is not None)
+        hashed_join(probes, targets, keys, multiplies=has_parts)
         .where(F.abs(F.col("ts") - F.col("other_ts")) < window_s)
         .where(F.col("car_id") != F.col("other_car_id"))
         .drop("slot", "part")
@@ -69,7 +77,7 @@ def nearby(
 
 
 def shared_legs(
-    legs: DataFrame, others: DataFrame, window_s: int, crowds: DataFrame | None = None
+    legs: DataFrame, others: DataFrame, window_s: int, crowds: Crowds | None = None
 ) -> DataFrame:
     """Join each leg to those of ``others`` by a higher car that meet it at both ends.
 
@@ -112,7 +120,7 @@ def as_encounters(matches: DataFrame, *extra: Column) -> DataFrame:
 
 
 def all_encounters(
-    reads: DataFrame, window_s: int = WINDOW_S, crowds: DataFrame | None = None
+    reads: DataFrame, window_s: int = WINDOW_S, crowds: Crowds | None = None
 ) -> DataFrame:
     """Every encounter, chance meetings included. Their number grows with the square of traffic."""
     matches = nearby(reads, reads, window_s, crowds=crowds)
@@ -120,7 +128,7 @@ def all_encounters(
 
 
 def added_encounters(
-    new: DataFrame, old: DataFrame, window_s: int, *extra: Column, crowds: DataFrame | None = None
+    new: DataFrame, old: DataFrame, window_s: int, *extra: Column, crowds: Crowds | None = None
 ) -> DataFrame:
     """Every encounter that ``new`` reads bring: among themselves, and with the ``old`` ones."""
     everybody = union_all([new, old.withColumn("is_old", F.lit(True))])

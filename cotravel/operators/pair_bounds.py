@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cotravel.functions.clock import floor_div
 from cotravel.keys import PAIR, SIGHTING
 from cotravel.operators.encounters import (
+    Crowds,
     as_encounters,
     nearby,
     shared_legs,
@@ -35,11 +36,11 @@ class DenseTraffic(NamedTuple):
     """The ``reads`` in the dense slots ``crowds``, and the most lone reads of any car."""
 
     reads: DataFrame
-    crowds: DataFrame
+    crowds: Crowds
     most_lone: int
 
 
-def dense_traffic(reads: DataFrame, crowds: DataFrame, window_s: int) -> DenseTraffic:
+def dense_traffic(reads: DataFrame, crowds: Crowds, window_s: int) -> DenseTraffic:
     """Store the reads with what the filters need to know about their cars.
 
     From one window before the read until the log ends, ``rest`` bounds its rows, and ``burst`` how
@@ -86,7 +87,7 @@ def lower_bounds(traffic: DenseTraffic, slack: int, window_s: int) -> DataFrame:
     return bounds.unionByName(_repeated(regulars, crowds, n_blocks, window_s))
 
 
-def _repeated(reads: DataFrame, crowds: DataFrame, n_blocks: int, window_s: int) -> DataFrame:
+def _repeated(reads: DataFrame, crowds: Crowds, n_blocks: int, window_s: int) -> DataFrame:
     """The encounters of lone reads, counted for each pair and block that has two or more."""
 
     def block_of(road: str, slot: Column | str) -> Column:
@@ -112,7 +113,7 @@ def _repeated(reads: DataFrame, crowds: DataFrame, n_blocks: int, window_s: int)
     )
 
 
-def _promising(reads: DataFrame, crowds: DataFrame, slack: int, window_s: int) -> DataFrame:
+def _promising(reads: DataFrame, crowds: Crowds, slack: int, window_s: int) -> DataFrame:
     """The encounters that are not of two routine reads, but for at most ``slack`` of each pair.
 
     From one encounter on, two cars can meet no more often than the ``rest`` of one times the

@@ -74,7 +74,7 @@ def _split_by_density(sightings: DataFrame, window_s: int) -> tuple[DataFrame, D
 def _candidates(quiet: DataFrame, dense: DenseTraffic, threshold: int, window_s: int) -> DataFrame:
     """The pairs that may be companions, with the ``weight`` of their quiet encounters."""
     # More slack shrinks the joins in dense slots, but lets chance meetings earn a pair the lookup.
-    slack = max(0, 2 * (threshold + 1) // 3)
+    slack = max(0, 7 * threshold // 10)
     seen = [quiet.withColumn("quiet_weight", F.col("weight")), lower_bounds(dense, slack, window_s)]
     return materialize(
         union_all(seen)
