@@ -35,14 +35,11 @@ def collapse_copies(rows: DataFrame) -> tuple[DataFrame, int]:
     )
 
 
-def deal_into_tiles(
-    members: DataFrame, group: Sequence[str], n_blocks: Column, content: DataFrame
-) -> DataFrame:
-    """Give each ``node`` of ``members`` its ``content``, once for every tile that it is in.
-
-    ``n_blocks`` is an aggregate over a group's members. A row's tile is that of the blocks ``low``
-    and ``high``, of which its own ``block`` is one. A node that is alone in its group drops out
-    before any content moves.
+def deal_into_blocks(members: DataFrame, group: Sequence[str], n_blocks: Column) -> DataFrame:
+    """Add each ``node``'s own ``block``, and as ``partners`` all blocks of its group.
+
+    ``n_blocks`` is an aggregate over a group's members. A node that is alone in its group drops out
+    before it is shuffled.
     """
     groups = materialize(
         members.groupBy(*group)
@@ -50,14 +47,25 @@ def deal_into_tiles(
         .where(F.col("size") > 1)
         .select(*group, F.least("size", "n_blocks").alias("n_blocks"))
     )
-    in_company, _ = sieve(members.select(*group, "node"), groups, group)
+    in_company, _ = sieve(members, groups, group)
     return (
         in_company.join(groups, list(group))
-        .join(content, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("partners", F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        .drop("n_blocks")
+    )
+
+
+def copy_into_tiles(dealt: DataFrame, content: DataFrame) -> DataFrame:
+    """Give each dealt ``node`` its ``content``, once for each of its ``partners``.
+
+    A row's tile is that of the blocks ``low`` and ``high``, of which its own is one.
+    """
+    return (
+        dealt.join(content, "node")
+        .withColumn("other", F.explode("partners"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .drop("partners", "other")
     )
 
 

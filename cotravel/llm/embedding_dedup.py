@@ -69,9 +69,9 @@ def near_duplicates(
     bands = (F.col("code")[band % MIN_WORDS].bitwiseAND(mask) for band, mask in enumerate(masks))
     members = nodes.select("node", "scope", F.posexplode(F.array(*bands)).alias("band", "bits"))
     content = nodes.select("node", "copies", "vector", "code", "factor")
-    tiled = duplicates.deal_into_tiles(members, _BUCKET, F.count("*") / block_size, content)
+    dealt = duplicates.deal_into_blocks(members, _BUCKET, F.count("*") / block_size)
     search = _Search(threshold, n_deviations, np.array(masks).view(np.uint64), seed)
-    tiles = duplicates.gather_tiles(tiled, _BUCKET)
+    tiles = duplicates.gather_tiles(duplicates.copy_into_tiles(dealt, content), _BUCKET)
     findings = map_batches(tiles, _search_tiles, FINDINGS_SCHEMA, search)
 
     return duplicates.classify_rows(rows, nodes, findings).select(

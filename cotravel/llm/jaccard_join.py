@@ -5,7 +5,8 @@
    tries from the leaves, shortening the matched prefix until the target recall is reached. Close
    texts connect at long prefixes, and are not compared again further up. This step moves no text,
    and leaves *clusters* of texts whose signatures are close enough to be in doubt.
-3. Only the texts of those clusters are brought together, and compared exactly in tiles.
+3. Only the texts of those clusters move. Any two that share a branch meet in one tile, whatever the
+   number of trees in which they do, and are compared exactly.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from cotravel.llm.arrays import even_runs, owners, per_segment
 from cotravel.llm.sieve import sieve
 from cotravel.llm.tasks import SLICE_BYTES, as_text, map_texts
 from cotravel.llm.tiles import FINDINGS_SCHEMA, Findings, pairs_in, partner_ranges, whole_tiles
+from cotravel.operators.frames import hashed_join
 from cotravel.scratch import materialize
 from cotravel.workers import map_batches
 
@@ -91,43 +93,55 @@ def _classify(
     unless_blank = F.when(F.col("n_shingles") > 0, F.col("fingerprint"))
     rows = materialize(signed.withColumn("fingerprint", unless_blank))
     nodes, _ = duplicates.collapse_copies(rows)
-    described = nodes.select("node", "id", "copies", "n_shingles", _row_key("id", "fingerprint"))
-    members = materialize(_clusters(nodes, threshold, recall, block_size).join(described, "node"))
+    # A pair can be missed by all trees, or by the sketches.
+    miss_rate = (1 - recall) / 2
+    depth = forest.shortest_prefix(threshold, miss_rate)
+    clusters = _clusters(nodes, depth, forest.max_mismatches(threshold, miss_rate), block_size)
+    members = materialize(sieve(nodes, clusters, ["node"])[0].drop("sketch").join(clusters, "node"))
 
     clustered, _ = sieve(texts, members, ["id"])
     content = (
         clustered.select(_row_key("id", "fingerprint"), as_text("text").alias("text"))
-        .join(members, "key")
-        .select("node", "copies", "text")
+        .join(members.select(_row_key("id", "fingerprint"), "node", "copies"), "key")
+        .drop("key")
         .dropDuplicates(["node"])
     )
-    n_blocks = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size
-    tiled = duplicates.deal_into_tiles(members, _CLUSTER, n_blocks, content)
+    tiled = duplicates.copy_into_tiles(_deal_clusters(members, depth, block_size), content)
     tiles, ratio = duplicates.gather_tiles(tiled, _CLUSTER), Fraction(threshold).limit_denominator()
     findings = map_batches(tiles, _verify, FINDINGS_SCHEMA, width, ratio)
     return duplicates.classify_rows(rows, nodes, findings)
 
 
-def _clusters(nodes: DataFrame, threshold: float, recall: float, block_size: int) -> DataFrame:
-    """The ``component`` of each ``node`` that may have a link."""
-    # A pair can be missed by all trees, or by the sketches.
-    miss_rate = (1 - recall) / 2
-    depth = forest.shortest_prefix(threshold, miss_rate)
+def _leaves(nodes: DataFrame, depth: int, *carried: str) -> DataFrame:
+    """Each ``node`` once per ``tree``, with the ``prefix`` that names its branch there."""
     prefix = F.shiftrightunsigned("label", forest.DIGIT_BITS * (forest.DEPTH - depth))
-    leaves = nodes.select("node", F.posexplode("labels").alias("tree", "label"))
-    tiled = duplicates.deal_into_tiles(
-        leaves.withColumn("prefix", prefix),
-        _BRANCH,
-        F.count("*") / block_size,
-        nodes.select("node", "copies", "labels", "sketch"),
-    )
+    leaves = nodes.select("node", *carried, F.posexplode("labels").alias("tree", "label"))
+    return leaves.withColumn("prefix", prefix).drop("label")
+
+
+def _clusters(nodes: DataFrame, depth: int, max_mismatches: int, block_size: int) -> DataFrame:
+    """The ``component`` of each ``node`` that may have a link."""
+    dealt = duplicates.deal_into_blocks(_leaves(nodes, depth), _BRANCH, F.count("*") / block_size)
+    tiled = duplicates.copy_into_tiles(dealt, nodes.select("node", "copies", "labels", "sketch"))
     labelled = tiled.withColumn("label", F.col("labels")[F.col("tree")]).drop("labels")
     tries = duplicates.gather_tiles(labelled, _BRANCH, order="label")
-    limit = forest.max_mismatches(threshold, miss_rate)
-    findings = map_batches(tries, _climb, FINDINGS_SCHEMA, depth, limit)
+    findings = map_batches(tries, _climb, FINDINGS_SCHEMA, depth, max_mismatches)
     return duplicates.components_of(findings)
 
 
+def _deal_clusters(members: DataFrame, depth: int, block_size: int) -> DataFrame:
+    """Deal clusters into blocks. A node's only partners are the blocks that share a branch with it.
+
+    So a cluster that is large because it is a long chain costs no more per text than a small one.
+    """
+    n_blocks = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size
+    dealt = duplicates.deal_into_blocks(members, _CLUSTER, n_blocks)
+    leaves, branch = _leaves(dealt, depth, *_CLUSTER, "block"), [*_CLUSTER, *_BRANCH]
+    blocks = leaves.groupBy(*branch).agg(F.collect_set("block").alias("blocks"))
+    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
+    return hashed_join(leaves, blocks, branch).groupBy(*_CLUSTER, "node", "block").agg(partners)
+
+
 def _id() -> Column:
     return F.col("doc_id").cast("long").alias("id")
 

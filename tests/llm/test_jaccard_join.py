@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cotravel.llm import duplicates
 from cotravel.llm import minhash_forest as forest
 from cotravel.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from cotravel.llm.tiles import pairs_in
@@ -90,6 +91,20 @@ def test_a_third_of_all_rows_as_copies_is_never_paired_up(spark):
     assert rows(copies) == [(1, 19_999, 20_000)]
 
 
+def test_a_long_chain_is_not_copied_to_all_its_blocks(frame, monkeypatch):
+    words, copy_into_tiles, n_copied = numbered(20_000).split(), duplicates.copy_into_tiles, []
+
+    def copy_and_count(dealt, content):
+        n_copied.append(copy_into_tiles(dealt, content).count())
+        return copy_into_tiles(dealt, content)
+
+    monkeypatch.setattr(duplicates, "copy_into_tiles", copy_and_count)
+    chain = frame([(n, " ".join(words[10 * n : 10 * n + 100])) for n in range(1_500)], DOCS)
+    found = similarity_classes(chain, block_size=10).groupBy("class_id", "n_links").count()
+    assert rows(found) == [(0, 1, 2), (0, 2, 1_498)]
+    assert n_copied[-1] < 10 * 1_500
+
+
 def test_odd_rows(odd_docs, no_docs):
     alone = [(doc_id, doc_id, 0, True) for doc_id in (None, None, -(2**63), *range(9001, 9006))]
     expected = [*alone, *[(9006, 9006, 1, True)] * 2, (9007, 9007, 0, True)]
