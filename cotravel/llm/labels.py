@@ -19,14 +19,19 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(label).alias("label"))
 
 
+def may_be_among_lowest(draw: Column, n_wanted: int, n_draws: Column | int) -> Column:
+    """A cut on 64-bit hashes that keeps a sort short: about twice ``n_wanted`` pass, the lowest."""
+    return (draw / 2.0**64 + 0.5) * n_draws <= 2 * n_wanted + 100
+
+
 def sample_documents(docs: DataFrame, ids: DataFrame, max_ids: int) -> DataFrame:
     """The rows of ``docs`` for at most ``max_ids`` of the distinct ``doc_id`` in ``ids``.
 
-    The ids with the lowest hashes are taken. A first cut by the hash keeps the sort short, and as
-    their number is bounded they are broadcast, so no text is shuffled.
+    The ids with the lowest hashes are taken. As their number is bounded they are broadcast, so no
+    text is shuffled.
     """
     present = ids.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    likely = present.where(draw * present.count() <= 2 * max_ids + 100)
+    draw = F.xxhash64("doc_id")
+    likely = present.where(may_be_among_lowest(draw, max_ids, present.count()))
     chosen = materialize(likely.orderBy(draw, "doc_id").limit(max_ids))
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")

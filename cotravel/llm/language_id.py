@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.llm.arrays import bounds_of, owners, per_segment
+from cotravel.llm.labels import may_be_among_lowest
 from cotravel.llm.suffix_automaton import PADDING, Parser, build_parser, count_phrases
 from cotravel.llm.tasks import as_text, text_function
 from cotravel.llm.text import LETTER, byte_classes, utf8
-from cotravel.scratch import materialize_measured
+from cotravel.scratch import materialize, materialize_counted
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -56,13 +57,16 @@ def fit(
         .where(F.isnotnull("lang") & _has_letter("text"))
         .withColumn("draw", F.xxhash64("text"))
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = labelled.select("lang", "draw").distinct().withColumn("place", place)
-    chosen, n_languages = materialize_measured(
-        ranked.where(F.col("place") <= max_documents), F.count_if(F.col("place") == 1)
-    )
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    sizes, n_languages = materialize_counted(draws.groupBy("lang").count())
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"lang has {n_languages} values, and a model holds {MAX_LANGUAGES}")
+    chosen = (
+        draws.join(F.broadcast(sizes), "lang")
+        .where(may_be_among_lowest(F.col("draw"), max_documents, F.col("count")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= max_documents)
+    )
 
     texts = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
     samples = _collect_samples(texts, min(sample_bytes, total_bytes // max(n_languages, 1)))
