@@ -9,6 +9,7 @@ Planning sees only the number of pieces of each length, so the capacity bounds i
 corpus. A piece finds its place from its number among the pieces of its length.
 """
 
+import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import batched
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cotravel.llm.arrays import bounds_of, owners
 from cotravel.llm.tasks import map_texts
@@ -155,20 +156,24 @@ def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
     """Refuse a tokenizer whose ids for a text are not those of its pre-tokens, one by one."""
     splitter = tokenizer.pre_tokenizer
     if not (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        isinstance(tokenizer.model, models.BPE)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     ):
-        raise ValueError("the tokenizer must be byte-level, without normalizer or added words")
+        raise ValueError("the tokenizer must be byte-level BPE, without normalizer or added words")
 
 
 class _WordCache:
     """Tokenizes each word once per task. Most words repeat, and tokenizing is the main cost."""
 
     def __init__(self, definition: str):
+        # A task has one core. The library's own word cache would never hit, and outlives its model.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.model._resize_cache(0)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
