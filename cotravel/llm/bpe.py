@@ -12,7 +12,7 @@ Decoding joins the ids to the table of each token's bytes. The vocabulary bounds
 travels to the tasks, and the join runs there on whole batches of ids.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cotravel.llm.arrays import bounds_of, even_runs
 from cotravel.llm.bpe_merges import WordEncoder
-from cotravel.llm.tasks import key_changes, map_texts, text_runs, whole_groups
+from cotravel.llm.tasks import SLICE_BYTES, key_changes, map_texts, whole_groups
 from cotravel.llm.text import pre_tokens
 from cotravel.scratch import materialize_bucketed
 from cotravel.workers import map_batches, spread, task_count
@@ -76,7 +76,8 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 def _answered_blocks(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int) -> DataFrame:
     """Each block with the ``parcels`` that hold its words' ids: no more than it has words."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = map_texts(texts, _split_blocks, _BLOCK_SCHEMA, slice_bytes=block_bytes)
+    step = min(block_bytes, SLICE_BYTES)
+    blocks = map_texts(texts, _split_blocks, _BLOCK_SCHEMA, block_bytes, slice_bytes=step)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
     blocks = materialize_bucketed(numbered, "block", task_count(docs.sparkSession))
 
@@ -100,34 +101,40 @@ def _unpack(packed: pa.Array) -> np.ndarray:
     return np.vstack([planes.reshape(4, -1).T for planes in rows]).ravel().view("<i4")
 
 
-def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    pending, n_bytes = [], 0
     for batch in batches:
-        words, text_sizes, layout = _split(batch["text"])
-        yield pa.record_batch(
-            {
-                "words": pa.ListArray.from_arrays([0, len(words)], words),
-                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "text_sizes": [text_sizes],
-                "layout": [layout],
-            }
-        )
-
-
-def _split(texts: pa.Array) -> tuple[pa.Array, bytes, bytes]:
-    """A block's distinct words, its texts' numbers of words, and its layout; slice by slice."""
-    slices, text_sizes = [], []
-    for run in text_runs(texts):
-        words = pre_tokens(texts[run])
-        slices.append(pa.DictionaryArray.from_arrays(words.slots, words.distinct))
-        text_sizes.append(np.diff(words.bounds))
+        words = pre_tokens(batch["text"])
+        encoded = pa.DictionaryArray.from_arrays(words.slots, words.distinct)
+        # A copy of the ids lets go of the batch that they came in.
+        pending.append((pa.concat_arrays([batch["doc_id"]]), np.diff(words.bounds), encoded))
+        if (n_bytes := n_bytes + batch.nbytes) >= block_bytes:
+            yield _block(*zip(*pending))
+            pending, n_bytes = [], 0
+    if pending:
+        yield _block(*zip(*pending))
+
+
+def _block(
+    doc_ids: Sequence[pa.Array],
+    text_sizes: Sequence[np.ndarray],
+    slices: Sequence[pa.DictionaryArray],
+) -> pa.RecordBatch:
+    """One row with the distinct words of some slices of texts, and the layout of those words."""
     slices = pa.chunked_array(slices).unify_dictionaries().chunks
     distinct = slices[0].dictionary
     counts = sum(np.bincount(part.indices, minlength=len(distinct)) for part in slices)
     # Common words get the low slots, which compress best.
     order = np.argsort(-counts, kind="stable")
-    slots = np.argsort(order).astype(np.int32)
-    layout = np.concatenate([slots[slices.pop(0).indices] for _ in text_sizes])
-    return distinct.take(order), _pack(np.concatenate(text_sizes)), _pack(layout)
+    slots, ids = np.argsort(order).astype(np.int32), pa.concat_arrays(doc_ids)
+    return pa.record_batch(
+        {
+            "words": pa.ListArray.from_arrays([0, len(distinct)], distinct.take(order)),
+            "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+            "text_sizes": [_pack(np.concatenate(text_sizes))],
+            "layout": [_pack(np.concatenate([slots[part.indices] for part in slices]))],
+        }
+    )
 
 
 def _encode_words(

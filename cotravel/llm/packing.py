@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cotravel.llm.arrays import bounds_of, owners
-from cotravel.llm.tasks import map_texts
+from cotravel.llm.tasks import SLICE_BYTES, map_texts
 from cotravel.llm.text import pre_tokens
 from cotravel.operators.ordering import with_position
 from cotravel.scratch import materialize
@@ -54,7 +54,7 @@ def cut_documents(
     _require_plain_byte_level(Tokenizer.from_str(definition))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     arguments = (definition, capacity, end_id)
-    return map_texts(texts, _cut, _PIECE_SCHEMA, *arguments, slice_bytes=6 << 20)
+    return map_texts(texts, _cut, _PIECE_SCHEMA, *arguments, slice_bytes=2 * SLICE_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotravel.llm.arrays import even_runs
@@ -15,6 +15,9 @@ from cotravel.workers import BatchKernel, map_batches
 SLICE_BYTES = 2 << 20
 _CHUNK_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def as_text(text: Column | str) -> Column:
     """The text as kernels expect it: empty instead of null, with U+FFFD for broken bytes."""
@@ -29,6 +32,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[run], *arguments) for run in text_runs(texts)])
 
+    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(as_text(text))
 
 
@@ -47,6 +51,7 @@ def map_texts(
         # The worker outlives the task, and would sit on the memory of its largest batch.
         pa.default_memory_pool().release_unused()
 
+    _ask_for_small_batches(rows.sparkSession)
     return map_batches(rows.withColumn("text", as_text("text")), apply, schema)
 
 
@@ -76,3 +81,13 @@ def whole_groups(
 def text_runs(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts with about ``n_bytes`` each."""
     return even_runs(pc.binary_length(texts).to_numpy(), n_bytes)
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    By default a batch of texts takes tens of megabytes, in several copies per task and all of them
+    outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

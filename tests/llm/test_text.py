@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from cotravel.llm import tasks
 from cotravel.llm.arrays import bounds_of, even_runs, per_segment
 from cotravel.llm.labels import binary_labels, in_fold, sample_documents
 from cotravel.llm.optimize import minimize
+from cotravel.llm.sieve import sieve
 from cotravel.llm.text import PRE_TOKEN_PATTERN, plain_words, pre_tokens, spaced_words
 from tests.compare import rows
 
@@ -73,3 +75,20 @@ def test_a_sample_fills_its_bound_from_the_documents_that_exist(spark):
     sample = rows(sample_documents(docs, ids, 50))
     assert len(sample) == 50 and min(sample) >= (2_000,)
     assert rows(sample_documents(docs.repartition(3), ids, 50)) == sample
+
+
+def test_small_batches_are_asked_for_unless_the_session_has_its_own_limit(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(key, "123")
+    tasks.text_function(pc.utf8_length, "INT", "text")
+    assert spark.conf.get(key) == "123"
+    spark.conf.unset(key)
+    tasks.text_function(pc.utf8_length, "INT", "text")
+    assert spark.conf.get(key) == "4000000"
+
+
+def test_a_sieve_loses_no_wanted_row_and_lets_few_others_pass(spark):
+    keys = spark.range(50_000).selectExpr("nullif(id, 7) AS word")
+    passed, rest = sieve(keys, keys.where("word IS NULL OR word % 10 = 0"), ["word"])
+    assert rest.where("word IS NULL OR word % 10 = 0").isEmpty()
+    assert 5_001 <= passed.count() == 50_000 - rest.count() < 5_050
