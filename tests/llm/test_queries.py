@@ -4,12 +4,14 @@ import hashlib
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cotravel.llm import queries, queries_sql
@@ -153,10 +155,25 @@ def test_neighbors_reach_their_recall(sql):
     assert recall >= 0.9
 
 
-def test_decoded_digests_are_those_of_the_texts(sql):
-    statement = "SELECT text, decoded_sha256 FROM result JOIN documents USING (doc_id)"
-    for text, digest in rows(sql(statement, queries.token_round_trip)):
-        assert digest == hashlib.sha256(text.encode()).hexdigest()
+@pytest.fixture(scope="module")
+def ids_of():
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    return cache(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_the_digests_of_the_round_trip(sql, ids_of):
+    joined = "result JOIN documents USING (doc_id)"
+    statement = f"SELECT text, n_tokens, ids_sha256, decoded_sha256 FROM {joined}"
+    for text, n_tokens, *digests in rows(sql(statement, queries.token_round_trip)):
+        spelled = " ".join(map(str, ids_of(text)))
+        assert n_tokens == len(ids_of(text))
+        assert digests == [hashlib.sha256(part.encode()).hexdigest() for part in (spelled, text)]
+
+
+def test_the_checksums_of_the_pieces(sql, ids_of):
+    statement = "SELECT text, start, length, ids_crc32 FROM result JOIN documents USING (doc_id)"
+    for text, start, length, checksum in rows(sql(statement, queries.packed_pieces)):
+        assert checksum == zlib.crc32(np.array([*ids_of(text), 1], "<u4")[start : start + length])
 
 
 def test_sequences_have_little_padding(sql):
