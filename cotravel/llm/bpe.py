@@ -61,7 +61,7 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
 def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """``encode``, plus as ``decoded`` what ``decode`` makes of the ids.
 
-    Both steps share one Python worker per task, which takes half the memory of chaining them.
+    Both steps share one Python worker per task, where chaining them would take two.
     """
     tokens = _token_table(ranks)
 

@@ -2,7 +2,7 @@
 
 1. Rows with equal content collapse into one *node*, however many copies there are.
 2. Nodes that may be similar meet in groups. A large group is cut into blocks, and each two of its
-   blocks form a *tile* of bounded size, so every pair of the group lies in exactly one tile.
+   blocks form a *tile* of bounded size, so no pair of the group lies in more than one tile.
 3. A task compares the pairs of a tile and returns *findings*: for each node the number of rows that
    it is linked to there, and a node that stands for its component there. Pairs are never listed.
 4. The findings join up into classes, which are handed back to the rows.
