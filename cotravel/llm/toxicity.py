@@ -10,6 +10,7 @@ tokens are the spans, and the passage with the most expected toxic tokens decide
 score, so no amount of clean text dilutes it.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from cotravel.llm import crf
 from cotravel.llm.arrays import owners, per_segment
 from cotravel.llm.labels import sample_documents
 from cotravel.llm.optimize import minimize, sigmoid
-from cotravel.llm.tasks import as_text, text_function
+from cotravel.llm.tasks import SLICE_BYTES, as_text, text_function, text_runs
 from cotravel.llm.text import Words, is_continuation, plain_words, utf8
 from cotravel.operators.frames import union_all
 
@@ -74,13 +75,15 @@ def fit(
     Without it the tokens are labelled by cues.
 
     The sample is bounded: per label ``max_documents`` ids and ``max_bytes`` of distinct whole
-    texts, and from those ``max_tokens`` for the field. Without any toxic token, all scores are near
-    0.
+    texts, and from those ``max_tokens`` for the field. Without any toxic token, all scores are 0.
     """
     sample = _collect_sample(docs, labels, spans, max_documents, max_bytes)
     texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
+    # Arrow would hold on to the room that each of these steps works in, beside that of the next.
     words = plain_words(texts)
+    pa.default_memory_pool().release_unused()
     names, features = _features(words.distinct)
+    pa.default_memory_pool().release_unused()
     if spans:
         suspects = tags = _inside_spans(texts, words, sample["spans"].combine_chunks())
     else:
@@ -95,12 +98,13 @@ def fit(
         return Tagger(names.take(seen_features), crf.fit(renumbered, slots, opens, tags[tokens]))
 
     # A first tagger shows which harmless words look like toxic ones, and the second sees those too.
-    kinds = np.where(suspects, _SUSPECT, _ORDINARY)
-    is_mistaken = ~tags & (_marginals(words, train(kinds)) > _NEAR_MISS)
-    tagger = train(np.where(is_mistaken, _MISTAKEN, kinds))
+    kinds = np.where(suspects, _SUSPECT, _ORDINARY).astype(np.int8)
+    tagger = train(kinds)
     if not tags.any():
         return ToxicityModel(tagger, np.array([-np.inf, 0, 0]))
-    evidence = _evidence(_marginals(words, tagger), words.bounds)
+    looks_toxic = np.hstack([marginals > _NEAR_MISS for marginals, _ in _tag_sample(texts, tagger)])
+    tagger = train(np.where(looks_toxic & ~tags, _MISTAKEN, kinds))
+    evidence = np.vstack([_evidence(*tagged) for tagged in _tag_sample(texts, tagger)])
     return ToxicityModel(tagger, _calibrate(evidence, is_toxic))
 
 
@@ -214,6 +218,13 @@ def _marginals(words: Words, tagger: Tagger) -> np.ndarray:
     return crf.forward_backward(scores[words.slots], opens, tagger.field.bond).marginals
 
 
+def _tag_sample(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The marginals and bounds of the sample's texts, a few at a time."""
+    for run in text_runs(texts, SLICE_BYTES // 4):
+        words = plain_words(texts[run])
+        yield _marginals(words, tagger), words.bounds
+
+
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: a constant, and the mass and density of toxic tokens in its worst passage.
 
