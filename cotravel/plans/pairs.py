@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import PAIR_THRESHOLD, STRONG_THRESHOLD
 from cotravel.keys import PAIR
-from cotravel.operators import calibration, companions, pair_stories, pairs, views
+from cotravel.operators import calibration, companions, pair_stories, pairs, regular_routes, views
 from cotravel.operators.encounters import both_directions
 from cotravel.operators.ordering import with_rank
 from cotravel.operators.quality import real_cars_only
@@ -88,6 +88,12 @@ def joint_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_stories.joint_trips(_companion_encounters(spark, data_dir))
 
 
+def companion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest routes, road by road, that companion pairs drove together on several days."""
+    paths = regular_routes.trip_paths(_companion_encounters(spark, data_dir))
+    return regular_routes.maximal_routes(paths)
+
+
 def weekly_pair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companion pairs that formed, lasted and ended in each week."""
     return pair_stories.weekly_changes(_companion_encounters(spark, data_dir))

@@ -106,6 +106,27 @@ SELECT car_id1, car_id2, start_ts, first(road_id ORDER BY ts, road_id) AS first_
 FROM trips GROUP BY ALL HAVING n_roads >= 2
 """
 
+COMPANION_ROUTES = f"""
+WITH RECURSIVE {_PRUNED_MEETINGS}, {sql.runs("trips", "together", "car_id1, car_id2", "1800")},
+arrivals AS (
+    FROM (SELECT DISTINCT [car_id1, car_id2, start_ts] AS trip, start_ts, ts, road_id FROM trips)
+    QUALIFY road_id IS DISTINCT FROM lag(road_id) OVER (PARTITION BY trip ORDER BY ts, road_id)),
+paths AS MATERIALIZED (
+    SELECT trip, {sql.floored("start_ts", 86400)} AS day_no, road_id,
+           row_number() OVER (PARTITION BY trip ORDER BY ts, road_id) AS pos
+    FROM arrivals),
+regular AS (
+    SELECT trip, day_no, pos, [road_id] AS roads FROM paths
+    UNION ALL
+    SELECT p.trip, p.day_no, p.pos, list_append(r.roads, p.road_id) AS longer
+    FROM regular r JOIN paths p ON p.trip = r.trip AND p.pos = r.pos + 1
+    QUALIFY count(DISTINCT p.day_no) OVER (PARTITION BY longer) >= 2),
+parts AS (SELECT unnest([roads[2:], roads[:-2]]) AS roads FROM regular)
+SELECT roads, count(DISTINCT trip) AS n_trips, count(DISTINCT trip[:2]) AS n_pairs,
+       count(DISTINCT day_no) AS n_days
+FROM regular ANTI JOIN parts USING (roads) WHERE len(roads) >= 3 GROUP BY roads
+"""
+
 WEEKLY_PAIR_CHANGES = f"""
 WITH {_PRUNED_MEETINGS},
 weekly AS (
