@@ -33,6 +33,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "store": commands.store,
     "merge": commands.merge,
     "totals": commands.totals,
+    "watch": commands.watch,
     "stream": commands.stream,
     "train": commands.train,
     "score": commands.score,

@@ -12,6 +12,7 @@ from cotravel.jobs.reports import report_cars
 from cotravel.jobs.sighting_store import PrunedLog, SightingStore
 from cotravel.learning import classifier
 from cotravel.operators.groups import top_cars
+from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.pruning import prune
 from cotravel.operators.views import register_views
 from cotravel.plans import named_queries
@@ -22,6 +23,7 @@ from cotravel.streaming.monitors import BusiestRoads, DelayMonitor, DistinctSigh
 from cotravel.streaming.pairs import LiveConvoys, PairAlerts
 from cotravel.streaming.pruning import DailyPrune
 from cotravel.streaming.sessions import FrequentCars, RoadSessions
+from cotravel.streaming.watchlist import WatchlistAlerts
 
 STREAM_JOBS = {
     "ingest": LogIngest,
@@ -33,6 +35,7 @@ STREAM_JOBS = {
     "cars": FrequentCars,
     "alerts": PairAlerts,
     "convoys": LiveConvoys,
+    "watchlist": WatchlistAlerts,
 }
 
 
@@ -133,6 +136,16 @@ def totals(
     return pair_totals.companions()
 
 
+def watch(
+    spark: SparkSession, log_table: str, folder: str, threshold: int = PAIR_THRESHOLD
+) -> DataFrame:
+    """Store the companion pairs of a typed log, after pruning, for the streaming job watchlist."""
+    require_apart(spark, log_table, folder)
+    job = WatchlistAlerts(spark, folder)
+    job.watch(companion_pairs(prune(spark.read.parquet(log_table)), threshold))
+    return job.watched.read()
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -143,8 +156,9 @@ def stream(
 ) -> DataFrame:
     """Run a streaming job on the files in an inbox: once, or every so many seconds.
 
-    The job ingest reads text files. The jobs delays, distinct, roads, prune, sessions, cars, alerts
-    and convoys read Parquet files of the feed. ``--finish`` declares that no more will come.
+    The job ingest reads text files. The jobs delays, distinct, roads, prune, sessions, cars,
+    alerts, convoys and watchlist read Parquet files of the feed; the last needs a folder that
+    ``watch`` has prepared. ``--finish`` declares that no more files will come.
     """
     running = _choose(STREAM_JOBS, job)(spark, folder)
     source = (stream_lines if isinstance(running, LogIngest) else stream_feed)(spark, inbox)

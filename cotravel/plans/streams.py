@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.traffic import day_profiles
-from cotravel.plans.inputs import stored_feed
+from cotravel.plans.inputs import pruned_log, stored_feed
 from cotravel.scratch import scratch_path
 from cotravel.sources.tables import read_table
 from cotravel.streaming.base import StreamJob
@@ -13,6 +14,7 @@ from cotravel.streaming.pairs import LiveConvoys, PairAlerts
 from cotravel.streaming.pruning import DailyPrune
 from cotravel.streaming.replay import replay_feed, replay_files
 from cotravel.streaming.sessions import FrequentCars, RoadSessions
+from cotravel.streaming.watchlist import WatchlistAlerts
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +63,12 @@ def stream_convoys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, LiveConvoys)
 
 
+def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the feed shows a companion pair of the pruned log together again."""
+    job = WatchlistAlerts(spark, scratch_path(spark, "stream"))
+    job.watch(companion_pairs(pruned_log(spark, data_dir)))
+    return replay_feed(stored_feed(spark, data_dir), job)
+
+
 def _replay(spark: SparkSession, data_dir: str, job_type: type[StreamJob]) -> DataFrame:
     return replay_feed(stored_feed(spark, data_dir), job_type(spark, scratch_path(spark, "stream")))

@@ -52,3 +52,13 @@ STREAM_CONVOYS = f"""
 WITH RECURSIVE {sql.USABLE_FEED}, {sql.meetings("log")}, {sql.convoys("companions")}
 SELECT * FROM convoys
 """
+
+STREAM_WATCHLIST_ALERTS = f"""
+WITH watched AS (WITH {sql.PRUNED_LOG}, {sql.meetings("pruned")} FROM companions),
+{sql.USABLE_FEED},
+firsts AS (SELECT car_id, road_id, ts, min(received_ts) AS arrival FROM log GROUP BY ALL),
+{sql.meetings("firsts", "greatest(a.arrival, b.arrival) AS known_ts")}
+SELECT car_id1, car_id2, {sql.floored("ts", 86400)} AS day_no, count(*) AS n_encounters,
+       min(known_ts) AS alert_ts, first(road_id ORDER BY known_ts, road_id) AS road_id
+FROM met SEMI JOIN watched USING (car_id1, car_id2) GROUP BY ALL
+"""

@@ -4,22 +4,19 @@ Each batch is aggregated on integer keys and merged into a stored table. Unlike
 works for any 64-bit time and any order of files, so no delivery is ever lost.
 """
 
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cotravel.defaults import BUSIEST_ROADS, MAX_DELAY_S
 from cotravel.functions.clock import HOUR_S
-from cotravel.keys import SIGHTING
 from cotravel.operators.pruning import ROAD_DAY, road_daily_counts, top_roads
 from cotravel.operators.sightings import is_complete, with_day
-from cotravel.scratch import materialize, materialize_measured
-from cotravel.sources.batches import BatchLog, KeyedTable
+from cotravel.scratch import materialize
+from cotravel.sources.batches import KeyedTable
 from cotravel.sources.feed import ON_TIME, delivery_status
-from cotravel.sources.tables import SIGHTING_SCHEMA
 from cotravel.streaming.base import BEGINNING_OF_TIME, FeedJob, StreamJob
+from cotravel.streaming.first_deliveries import FirstDeliveries
 
 _STATUSES = ("incomplete", "early", ON_TIME, "late")
 
@@ -58,37 +55,17 @@ class DelayMonitor(StreamJob):
 
 
 class DistinctSightings(FeedJob):
-    """Pass each sighting on once, in the batch that first delivers it.
-
-    A batch is compared only with those since the feed reached its earliest time, which for a feed
-    in order are the batches of the last ``max_delay_s``.
-    """
+    """Pass each sighting on once, in the batch that first delivers it."""
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int = MAX_DELAY_S) -> None:
         super().__init__(spark, folder, max_delay_s)
-        schema = f"{SIGHTING_SCHEMA}, first_received_ts BIGINT"
-        self.sightings = BatchLog(spark, f"{folder}/sightings", schema)
+        self.sightings = FirstDeliveries(spark, f"{folder}/sightings")
 
     def result(self) -> DataFrame:
         return self.sightings.read()
 
     def _sink(self, usable: DataFrame) -> DataStreamWriter:
-        return self._each_batch(usable, self._append)
-
-    def _append(self, batch_no: int, deliveries: DataFrame) -> None:
-        firsts = deliveries.groupBy(*SIGHTING).agg(F.min("received_ts").alias("first_received_ts"))
-        firsts, (from_ts, to_ts) = materialize_measured(firsts, F.array(F.min("ts"), F.max("ts")))
-        if from_ts is None:
-            return
-        earlier = self.sightings.batch_nos(before=batch_no)
-        recent = takewhile(lambda other: self._reached_ts(other) >= from_ts, reversed(earlier))
-        seen = self.sightings.read(recent).where(F.col("ts").between(from_ts, to_ts))
-        reached_ts = F.lit(max([to_ts, *map(self._reached_ts, earlier[-1:])]))
-        self.sightings.write(batch_no, firsts.join(seen, SIGHTING, "anti"), reached_ts=reached_ts)
-
-    def _reached_ts(self, batch_no: int) -> int:
-        """The latest time of any sighting up to a batch."""
-        return self.sightings.facts(batch_no)["reached_ts"]
+        return self._each_batch(usable, self.sightings.add)
 
 
 class BusiestRoads(FeedJob):

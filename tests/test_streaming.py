@@ -15,6 +15,7 @@ from cotravel.streaming.monitors import BusiestRoads, DelayMonitor, DistinctSigh
 from cotravel.streaming.pairs import LiveConvoys, PairAlerts
 from cotravel.streaming.pruning import DailyPrune
 from cotravel.streaming.sessions import FrequentCars, RoadSessions
+from cotravel.streaming.watchlist import WatchlistAlerts
 from tests.compare import assert_same, rows, run_sql
 from tests.samples import DAY, LARGEST, SMALLEST, arrow_table, deliveries, town_log, write_tables
 
@@ -29,6 +30,7 @@ JOBS = {
     PairAlerts: ("alerts", streams_sql.STREAM_COMPANION_PAIRS),
     LiveConvoys: ("convoys", streams_sql.STREAM_CONVOYS),
 }
+WATCHED = "car_id1 BIGINT, car_id2 BIGINT"
 
 
 @pytest.fixture
@@ -148,6 +150,41 @@ def test_convoys_form_and_dissolve_as_counts_rise(spark, folder, deliver):
     assert rows(job.result()) == [(1, 2, [2, 3]), (2, 1, [1, 2])]
 
 
+def test_a_watched_pair_is_alerted_once_a_day_and_at_once(spark, frame, folder, deliver):
+    job = WatchlistAlerts(spark, folder)
+    job.watch(frame([(2, 1), (1, 2), (3, 3), (3, None)], WATCHED))
+    deliver(job, [(110, 1, 8, 100), (110, 3, 8, 100), (200, 1, 5, 150), (300, 2, 8, 189)])
+    assert rows(job.alerts.read()) == [(1, 2, 0, 300, 8)]
+
+    same_second, sent_again, too_far = (300, 2, 5, 160), (310, 1, 8, 100), (320, 2, 8, 190)
+    across_midnight = [(DAY, 1, 6, DAY - 1), (DAY + 9, 2, 6, DAY), (DAY + 20, 1, 6, DAY + 1)]
+    deliver(job, [same_second, sent_again, too_far, (3_702, 2, 8, 101), *across_midnight])
+    assert rows(job.alerts.read()) == [(1, 2, 0, 300, 8), (1, 2, 1, DAY + 20, 6)]
+    assert rows(job.result()) == [(1, 2, 0, 3, 300, 5), (1, 2, 1, 1, DAY + 20, 6)]
+    assert rows(job.set_aside().select("ts", "status")) == [(101, "late")]
+
+
+@pytest.mark.parametrize("table", ["alerts", "days"])
+def test_a_stop_neither_loses_nor_doubles_an_alert(spark, frame, folder, deliver, stop_at, table):
+    WatchlistAlerts(spark, folder).watch(frame([(1, 2)], WATCHED))
+    stop_at(f"{table}/_finished/0")
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        deliver(WatchlistAlerts(spark, folder), [(100, 1, 8, 100), (120, 2, 8, 110)])
+    job = WatchlistAlerts(spark, folder)
+    deliver(job, [(199, 1, 8, 199)])
+    assert rows(job.alerts.read()) == [(1, 2, 0, 120, 8)]
+    assert rows(job.result()) == [(1, 2, 0, 2, 120, 8)]
+
+
+def test_a_watch_needs_exactly_one_list(spark, frame, folder, deliver):
+    job = WatchlistAlerts(spark, folder)
+    with pytest.raises(ValueError, match="no watch list"):
+        deliver(job, [])
+    job.watch(frame([(1, 2)], WATCHED))
+    with pytest.raises(FileExistsError):
+        job.watch(frame([(3, 4)], WATCHED))
+
+
 def test_each_landing_file_is_loaded_once(spark, tmp_path, folder, text_file):
     inbox = str(tmp_path / "inbox")
     text_file([(1, 1, DAY), (1, 1, DAY), "car,road,time"], "inbox/b.csv")
