@@ -9,13 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cotravel.llm.arrays import bounds_of
 
-# The class of a character is the number of the group that matches it.
 OTHER, LETTER, NUMBER, SPACE = range(4)
-_CLASS_PATTERN = r"(\p{L})|(\p{N})|(\s)"
+_CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
 
 # The split pattern of the byte-level vocabularies, and the English endings that it sets apart.
 PRE_TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -111,8 +111,14 @@ def pre_tokens(texts: pa.Array) -> Words:
 
 
 def _classify(code_points: Iterable[int]) -> np.ndarray:
-    matches = map(regex.compile(_CLASS_PATTERN).match, map(chr, code_points))
-    return np.array([match.lastindex if match else OTHER for match in matches], np.uint8)
+    """Ask the tokenizers' own engine, as another version of Unicode would cut words elsewhere."""
+    characters = "".join(map(chr, code_points))
+    classes = np.full(len(characters), OTHER, np.uint8)
+    for kind, pattern in _CLASS_PATTERNS.items():
+        matcher = Split(Regex(pattern), "removed", invert=True)
+        for _, (start, stop) in matcher.pre_tokenize_str(characters):
+            classes[start:stop] = kind
+    return classes
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:

@@ -6,21 +6,33 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cotravel.llm import tasks
 from cotravel.llm.arrays import bounds_of, even_runs, per_segment
 from cotravel.llm.labels import binary_labels, in_fold, sample_documents
 from cotravel.llm.optimize import minimize
 from cotravel.llm.sieve import sieve
-from cotravel.llm.text import PRE_TOKEN_PATTERN, plain_words, pre_tokens, spaced_words
+from cotravel.llm.text import (
+    LETTER,
+    NUMBER,
+    PRE_TOKEN_PATTERN,
+    SPACE,
+    byte_classes,
+    plain_words,
+    pre_tokens,
+    spaced_words,
+)
 from tests.compare import rows
 
 TRICKY = st.text("'strevmldS   \n\t\x1c\x85\xa0\u2003\u3000é漢1²٣.!\U0001f697", max_size=14)
 TEXTS = st.lists(TRICKY | st.text(max_size=8), max_size=6)
 PATTERNS = {pre_tokens: PRE_TOKEN_PATTERN, plain_words: r"[\p{L}\p{N}]+", spaced_words: r"\S+"}
+CLASSES = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 
 
 @pytest.mark.parametrize("split", PATTERNS)
@@ -30,7 +42,17 @@ def test_words_are_the_matches_of_their_pattern(split, texts):
     words = split(pa.array(["cut off '", *texts, "s cut off"])[1:-1])
     spelled = words.distinct.take(words.slots).to_pylist()
     found = [spelled[start:stop] for start, stop in pairwise(words.bounds)]
-    assert found == [regex.findall(PATTERNS[split], text) for text in texts]
+    matcher = Split(Regex(PATTERNS[split]), "removed", invert=True)
+    assert found == [[word for word, _ in matcher.pre_tokenize_str(text)] for text in texts]
+
+
+@pytest.mark.parametrize(("kind", "pattern"), CLASSES.items())
+def test_every_character_has_the_class_that_tiktoken_gives_it(kind, pattern):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    data = np.frombuffer(characters.encode(), np.uint8)
+    assert np.array_equal(data[byte_classes(data) == kind], matcher.encode_ordinary(characters))
 
 
 @settings(deadline=None, database=None)
