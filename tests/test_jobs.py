@@ -9,6 +9,7 @@ import pytest
 from cotravel import cli
 from cotravel.jobs import full_run
 from cotravel.sources.lines import BadLineError
+from cotravel.streaming.watchlist import WatchlistAlerts
 from tests.compare import rows
 from tests.samples import DAY, town_log, write_tables
 
@@ -148,6 +149,15 @@ def test_sql_runs_on_the_views(command, tmp_path, capsys):
     assert "| 80|" in capsys.readouterr().out
 
 
+def test_a_logs_companions_are_watched_on_the_feed(spark, command, tmp_path):
+    feed = [(car, 100 + car, car, 8, 100) for car in (10, 11, 12)]
+    data_dir = write_tables(tmp_path, {"sightings": town_log(), "sighting_feed": feed})
+    folder = f"{data_dir}/watch"
+    command("watch", f"{data_dir}/sightings.parquet", folder)
+    command("stream", "watchlist", f"{data_dir}/sighting_feed.*", folder)
+    assert rows(WatchlistAlerts(spark, folder).alerts.read()) == [(10, 11, 0, 111, 8)]
+
+
 def test_a_named_query_is_written_to_a_table(spark, command, tmp_path):
     data_dir = write_tables(tmp_path, {"sightings": [(1, 2, 3)] * 2})
     command("query", "distinct_sightings", data_dir, "--output-path", tmp_path / "out")
