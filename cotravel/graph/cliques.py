@@ -74,10 +74,10 @@ def _fans(upward: DataFrame) -> DataFrame:
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cliques = (
-        {"anchor": row["anchor"], "cars": sorted(clique)}
+        {"anchor": anchor, "cars": sorted(clique)}
         for batch in batches
-        for row in batch.to_pylist()
-        for clique in _cliques_around(row["anchor"], row["fans"])
+        for anchor, fans in zip(batch["anchor"].to_pylist(), batch["fans"])
+        for clique in _cliques_around(anchor, fans.as_py())
     )
     for found in batched(cliques, _CLIQUES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(found)

@@ -6,7 +6,7 @@ A state is the partners ``chosen``, the ``rows`` that hold them, and the partner
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +23,23 @@ def search(
     """Replace each anchor's ``baskets`` with one row per frequent set: ``cars`` and ``freq``."""
     find_sets = _largest_sets if only_largest else _all_sets
 
-    def groups_around(row: dict) -> Iterator[dict]:
-        partners, holds, weights = _as_matrix(row.pop("baskets"))
-        for chosen, freq in find_sets(holds, weights, min_count):
-            yield {**row, "cars": sorted([row["anchor"], *partners[chosen].tolist()]), "freq": freq}
+    def groups_in(batch: pa.RecordBatch) -> Iterator[dict]:
+        for row, baskets in zip(batch.drop_columns("baskets").to_pylist(), batch["baskets"]):
+            partners, holds, weights = _as_matrix(baskets.values)
+            for chosen, freq in find_sets(holds, weights, min_count):
+                cars = sorted([row["anchor"], *partners[chosen].tolist()])
+                yield {**row, "cars": cars, "freq": freq}
 
-    anchors = (row for batch in batches for row in batch.to_pylist())
-    groups = (group for row in anchors for group in groups_around(row))
-    for found in batched(groups, _GROUPS_PER_BATCH):
+    for found in batched(chain.from_iterable(map(groups_in, batches)), _GROUPS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(found)
 
 
-def _as_matrix(baskets: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lists = [basket["present"] for basket in baskets]
-    partners, columns = np.unique(np.concatenate(lists), return_inverse=True)
-    holds = np.zeros((len(lists), len(partners)), dtype=bool)
-    holds[np.repeat(np.arange(len(lists)), [len(cars) for cars in lists]), columns] = True
-    return partners, holds, np.array([basket["count"] for basket in baskets])
+def _as_matrix(baskets: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    present = baskets.field("present")
+    partners, columns = np.unique(present.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(present), len(partners)), dtype=bool)
+    holds[np.repeat(np.arange(len(present)), present.value_lengths().to_numpy()), columns] = True
+    return partners, holds, baskets.field("count").to_numpy()
 
 
 def _all_sets(holds: np.ndarray, weights: np.ndarray, min_count: int) -> Found:
