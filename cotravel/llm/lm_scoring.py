@@ -13,6 +13,10 @@ target.
 The bigram table grows with the corpus and is never cut down. A token's loss is that of backing off,
 less the *gain* of its bigram if the table has it. The gains of the commonest bigrams travel to the
 tasks, which takes the hot keys out of the shuffle; all others are found by a join.
+
+Nor is the vocabulary cut down. Its commonest words, the *head*, travel to the tasks. The *tail* is
+a table keyed by a hash of the word. A bitmap of bounded size tells the tasks which words may be in
+it, and the bigrams with such a word stay *open* until a join has decided.
 """
 
 from collections.abc import Iterator
@@ -22,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,38 +38,56 @@ from cotravel.workers import map_batches
 
 MODELS = ("target", "background")
 
-# Token 0 stands between documents, 1 for unknown words, and the vocabulary follows.
+# Token 0 stands between documents, 1 for unknown words, and the head and the tail follow.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
+_SIDES = ("first", "second")
 _TOKENS_PER_TALLY = 6_000_000
+_COUNTS_PER_BATCH = 100_000
+_BITMAP_WORDS = 1 << 20
 _SCORED_SCHEMA = (
-    "doc_id BIGINT, n_tokens BIGINT, target DOUBLE, background DOUBLE, rare ARRAY<BIGINT>"
+    "doc_id BIGINT, n_tokens BIGINT, target DOUBLE, background DOUBLE, rare ARRAY<BIGINT>, "
+    "open ARRAY<STRUCT<first: BIGINT, second: BIGINT>>"
 )
 
 
+class Head(NamedTuple):
+    """What a task knows of the vocabulary. ``n_tokens`` counts those of the tail too."""
+
+    words: pa.Array
+    tail_bitmap: np.ndarray
+    n_tokens: int
+
+    @property
+    def tail_start(self) -> int:
+        return _FIRST_WORD + len(self.words)
+
+
 class MatchedModels(NamedTuple):
     """Both models, with one column or row for each of ``MODELS``.
 
-    The loss of backing off is ``context_losses`` of the first token plus ``word_losses`` of the
-    second. ``bigrams`` has a ``key``, the ``count`` in the background, and the gains.
+    ``tail`` has the ``code`` and ``token`` of each word outside the head. ``losses`` is what
+    backing off to a token of the head and from it costs. ``bigrams`` has a ``key``, the ``count``
+    in the background, and the gains. ``tail_gains`` has, under the ``key`` ``-1 - t``, how much
+    less backing off costs for the tail's token ``t`` than for the unknown word.
     """
 
-    vocabulary: pa.Array
-    context_losses: np.ndarray
-    word_losses: np.ndarray
+    head: Head
+    tail: DataFrame
+    losses: np.ndarray
     bigrams: DataFrame
+    tail_gains: DataFrame
 
 
-def fit(target: DataFrame, background: DataFrame, vocabulary_size: int = 65_534) -> MatchedModels:
+def fit(target: DataFrame, background: DataFrame, max_head: int = 500_000) -> MatchedModels:
     """Count both models on the whole ``text`` of all rows; repeated rows count again.
 
     A token is a run of letters and digits in lower case, or the end of a document. The vocabulary
-    is the commonest ``vocabulary_size`` words that occur twice in the target, ties by spelling.
+    is every word that occurs twice in the target. ``max_head`` bounds the words that travel to the
+    tasks, and has no effect on the result.
     """
-    vocabulary = _vocabulary(target, vocabulary_size)
-    n_tokens = _FIRST_WORD + len(vocabulary)
-    schema = "key BIGINT, target BIGINT, background BIGINT"
+    head, tail = _vocabulary(target, max_head)
     in_target, in_background = (
-        map_texts(rows.select("text"), _count_grams, schema, vocabulary, model)
+        _partial_counts(rows.select("text"), head, tail, model)
         for rows, model in zip((target, background), MODELS)
     )
     counts = materialize(
@@ -73,17 +96,23 @@ def fit(target: DataFrame, background: DataFrame, vocabulary_size: int = 65_534)
         .agg(*(F.sum(model).alias(model) for model in MODELS))
         .where((F.col("key") < 0) | (F.greatest(*MODELS) > 1))
     )
-    bigrams = counts.where(F.col("key") >= 0)
-    unigrams = counts.where(F.col("key") < 0).select(-1 - F.col("key"), *MODELS)
-    discounted = (F.sum(F.greatest(F.col(model) - 1, F.lit(0))) for model in MODELS)
-    kept = bigrams.groupBy(F.expr(f"key DIV {n_tokens}")).agg(*discounted)
-
-    smoothed = _per_token(unigrams, n_tokens) + 1
-    spare = smoothed - _per_token(kept, n_tokens)
-    chances = smoothed / smoothed.sum(axis=1, keepdims=True)
+    sides = {"first": F.expr(f"key DIV {head.n_tokens}"), "second": F.col("key") % head.n_tokens}
+    bigrams = counts.where(F.col("key") >= 0).withColumns(sides)
+    figures = _token_figures(counts.where(F.col("key") < 0), bigrams, head.n_tokens)
+
+    of_head = figures.where(F.col("token") < head.tail_start).toArrow().sort_by("token")
+    spare, chances, losses = (_per_model(of_head, name) for name in ("spare", "chance", "loss"))
+    of_tail = figures.where(F.col("token") >= head.tail_start)
+    for side, name in zip(_SIDES, ("spare", "chance")):
+        wanted = of_tail.select(F.col("token").alias(side), *(f"{m}_{name}" for m in MODELS))
+        bigrams = _join_where(F.col(side) >= head.tail_start, bigrams, wanted, side)
     schema = "key BIGINT, count BIGINT, target DOUBLE, background DOUBLE"
     gains = materialize(map_batches(bigrams, _gains, schema, spare, chances))
-    return MatchedModels(vocabulary, -np.log(spare / smoothed), -np.log(chances), gains)
+
+    unknown = dict(zip(MODELS, losses[:, _UNKNOWN].tolist()))
+    saved = ((unknown[model] - F.col(f"{model}_loss")).alias(model) for model in MODELS)
+    tail_gains = of_tail.select((-1 - F.col("token")).alias("key"), *saved)
+    return MatchedModels(head, tail, losses, gains, tail_gains)
 
 
 def score(docs: DataFrame, models: MatchedModels, max_common: int = 1_000_000) -> DataFrame:
@@ -98,13 +127,16 @@ def score(docs: DataFrame, models: MatchedModels, max_common: int = 1_000_000) -
     is_common = _is_common(models.bigrams, max_common)
     common = models.bigrams.where(is_common).drop("count").toArrow().combine_chunks()
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    losses = (models.vocabulary, models.context_losses, models.word_losses, common)
-    scored = map_texts(texts, _score_common, _SCORED_SCHEMA, *losses)
+    scored = map_texts(texts, _score_common, _SCORED_SCHEMA, models.head, models.losses, common)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
+    keys = scored.select("row", F.explode("rare").alias("key"))
+    if models.head.n_tokens > models.head.tail_start:
+        decided = _decide(scored.select("row", F.inline("open")), models.head, models.tail)
+        is_head_token = F.col("key").between(-models.head.tail_start, -1)
+        keys = keys.unionByName(decided.where(~is_head_token))
     gains = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(models.bigrams.where(~is_common), "key")
+        keys.join(models.bigrams.drop("count").unionByName(models.tail_gains), "key")
         .groupBy("row")
         .agg(*(F.sum(model).alias(f"{model}_gain") for model in MODELS))
     )
@@ -116,28 +148,98 @@ def score(docs: DataFrame, models: MatchedModels, max_common: int = 1_000_000) -
     return scored.join(gains, "row", "left").select("doc_id", "n_tokens", *rounded)
 
 
-def _vocabulary(target: DataFrame, size: int) -> pa.Array:
+def _vocabulary(target: DataFrame, max_head: int) -> tuple[Head, DataFrame]:
     partial_counts = map_texts(target.select("text"), _count_words, "word STRING, n BIGINT")
-    counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
-    return counts.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].combine_chunks()
+    counts = partial_counts.groupBy("word").agg(F.sum("n").alias("count"))
+    repeated = materialize(counts.where(F.col("count") > 1))
+    is_head = _is_common(repeated, max_head)
+    commonest = repeated.where(is_head).toArrow().sort_by([("count", "descending")])
+
+    codes = map_batches(repeated.where(~is_head).select("word"), _code_words, "code BIGINT")
+    tail, n_tokens = _numbered(codes.distinct(), _FIRST_WORD + len(commonest))
+    return Head(commonest["word"].combine_chunks(), _bitmap(tail), n_tokens), tail
+
+
+def _numbered(codes: DataFrame, start: int) -> tuple[DataFrame, int]:
+    """Each ``code`` with a ``token``, without gaps from ``start`` on, and the first unused one."""
+    places = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    placed = materialize(codes.withColumns(places))
+    shifts = []
+    for part, first_id, size in placed.groupBy("part").agg(F.min("id"), F.count("*")).collect():
+        shifts.append((part, start - first_id))
+        start += size
+    parts = codes.sparkSession.createDataFrame(shifts, "part INT, shift BIGINT")
+    token = (F.col("id") + F.col("shift")).alias("token")
+    return materialize(placed.join(F.broadcast(parts), "part").select("code", token)), start
+
+
+def _bitmap(tail: DataFrame) -> np.ndarray:
+    place = F.pmod(F.shiftright("code", 6), _BITMAP_WORDS).alias("place")
+    bits = F.expr("bit_or(shiftleft(1L, int(code & 63)))").alias("bits")
+    filled = tail.groupBy(place).agg(bits).toArrow()
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
+def _join_where(needed: Column, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join that the rows which don't need it go around, and their hot keys with them."""
+    joined = rows.where(needed).join(table, key, "left")
+    return rows.where(~needed).unionByName(joined, allowMissingColumns=True)
+
+
+def _decide(bigrams: DataFrame, head: Head, tail: DataFrame) -> DataFrame:
+    """Two rows for each open bigram: one with its ``key``, one with that of its second token."""
+    for side in _SIDES:
+        bigrams = _join_where(F.col(side) < 0, bigrams, tail.withColumnRenamed("code", side), side)
+        token = F.when(F.col(side) < 0, F.coalesce("token", F.lit(_UNKNOWN))).otherwise(F.col(side))
+        bigrams = bigrams.withColumn(side, token).drop("token")
+    keys = F.array(F.col("first") * head.n_tokens + F.col("second"), -1 - F.col("second"))
+    return bigrams.withColumn("key", F.explode(keys)).drop(*_SIDES)
+
+
+def _partial_counts(texts: DataFrame, head: Head, tail: DataFrame, model: str) -> DataFrame:
+    """Partial counts of the bigrams, and of each single token ``t`` under the key ``-1 - t``."""
+    schema = "key BIGINT, target BIGINT, background BIGINT"
+    counts = map_texts(texts, _count_grams, schema, head, model)
+    if head.n_tokens == head.tail_start:
+        return counts
+    left_open = materialize(map_texts(texts, _list_open, "first BIGINT, second BIGINT", head))
+    ones = {name: F.lit(int(name == model)) for name in MODELS}
+    return counts.unionByName(_decide(left_open, head, tail).withColumns(ones))
+
+
+def _token_figures(unigrams: DataFrame, bigrams: DataFrame, n_tokens: int) -> DataFrame:
+    """Every ``token`` with its spare mass, its chance and its loss of backing off, per model."""
+    totals = unigrams.agg(*(F.zeroifnull(F.sum(model)) + n_tokens for model in MODELS)).first()
+    kept = (F.sum(F.greatest(F.col(m) - 1, F.lit(0))).alias(f"{m}_kept") for m in MODELS)
+    counts = (
+        unigrams.sparkSession.range(n_tokens)
+        .toDF("token")
+        .join(unigrams.withColumn("token", -1 - F.col("key")), "token", "left")
+        .join(bigrams.groupBy(F.col("first").alias("token")).agg(*kept), "token", "left")
+    )
+    figures = []
+    for model, total in zip(MODELS, totals):
+        smoothed = F.zeroifnull(model) + 1.0
+        spare, chance = smoothed - F.zeroifnull(f"{model}_kept"), smoothed / total
+        named = {"spare": spare, "chance": chance, "loss": -F.log(spare / smoothed * chance)}
+        figures += [value.alias(f"{model}_{name}") for name, value in named.items()]
+    return materialize(counts.select("token", *figures))
 
 
-def _per_token(rows: DataFrame, n_tokens: int) -> np.ndarray:
-    """Rows of a token and one value per model, of which the vocabulary bounds the number."""
-    tokens, *columns = (column.to_numpy() for column in rows.toArrow().columns)
-    values = np.zeros((len(MODELS), n_tokens))
-    values[:, tokens] = columns
-    return values
+def _per_model(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return np.array([rows[f"{model}_{name}"].to_numpy(zero_copy_only=False) for model in MODELS])
 
 
-def _is_common(bigrams: DataFrame, max_common: int) -> Column:
-    """A test on the count that at most ``max_common`` bigrams pass.
+def _is_common(grams: DataFrame, max_common: int) -> Column:
+    """A test on the count that at most ``max_common`` grams pass.
 
     Counts that add up to ``n`` take at most ``sqrt(2 * n) + 1`` distinct values.
     """
-    tally = bigrams.groupBy("count").agg(F.count("*").alias("n_bigrams"))
-    for count, n_bigrams in sorted(tally.collect(), reverse=True):
-        if (max_common := max_common - n_bigrams) < 0:
+    tally = grams.groupBy("count").agg(F.count("*").alias("n_grams"))
+    for count, n_grams in sorted(tally.collect(), reverse=True):
+        if (max_common := max_common - n_grams) < 0:
             return F.col("count") > count
     return F.lit(True)
 
@@ -148,70 +250,116 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.slots)})
 
 
-def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first and second token of every bigram, and the bounds that cut them into texts."""
+def _codes(words: pa.Array) -> np.ndarray:
+    """The words' 64-bit hashes with the sign bit set, which tells them from tokens."""
+    hashes = map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64) | np.iinfo(np.int64).min
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"code": _codes(batch["word"])})
+
+
+def _bigrams(texts: pa.Array, head: Head) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and second token of every bigram, and the bounds that cut them into texts.
+
+    A word that may be in the tail has its code in place of a token.
+    """
     words = plain_words(pc.utf8_lower(texts))
-    places = pc.index_in(words.distinct, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD)
-    known = places.to_numpy().astype(np.int64) + _FIRST_WORD
+    slots = pc.index_in(head.words, words.distinct).fill_null(-1).to_numpy()
+    present = np.flatnonzero(slots >= 0)
+    known = np.full(len(words.distinct), _UNKNOWN, np.int64)
+    known[slots[present]] = present + _FIRST_WORD
+
+    others = np.flatnonzero(known == _UNKNOWN)
+    codes = _codes(words.distinct.take(others))
+    bits = head.tail_bitmap[(codes >> 6) % len(head.tail_bitmap)] >> (codes & 63)
+    known[others] = np.where(bits & 1, codes, _UNKNOWN)
     tokens = np.insert(known[words.slots], words.bounds, _BOUNDARY)
     return tokens[:-1], tokens[1:], words.bounds + np.arange(len(words.bounds))
 
 
+def _is_open(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first < 0) | (second < 0)
+
+
+def _list_open(batches: Iterator[pa.RecordBatch], head: Head) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, second, _ = _bigrams(batch["text"], head)
+        is_open = _is_open(first, second)
+        yield pa.record_batch({"first": first[is_open], "second": second[is_open]})
+
+
 def _count_grams(
-    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, model: str
+    batches: Iterator[pa.RecordBatch], head: Head, model: str
 ) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the bigrams, and of each single token ``t`` under the key ``-1 - t``."""
-    n_tokens = _FIRST_WORD + len(vocabulary)
+    """Partial counts of the bigrams that are not open, and of their second tokens."""
 
-    def tally(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-        keys = keys.astype(np.int64)
-        singles = np.bincount(keys % n_tokens, counts).astype(np.int64)
+    def tally(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate(parts)
+        parts.clear()
+        keys, counts = np.unique(keys, return_counts=True)
+        singles = np.bincount(keys % head.n_tokens, counts).astype(np.int64)
         seen = np.flatnonzero(singles)
         keys, counts = np.append(keys, -1 - seen), np.append(counts, singles[seen])
-        return pa.record_batch({"key": keys, **{name: counts * (name == model) for name in MODELS}})
+        for start in range(0, len(keys), _COUNTS_PER_BATCH):
+            run = slice(start, start + _COUNTS_PER_BATCH)
+            per_model = {name: counts[run] * (name == model) for name in MODELS}
+            yield pa.record_batch({"key": keys[run], **per_model})
 
-    pending, key_type = [], np.min_scalar_type(n_tokens**2 - 1)
+    pending = []
     for batch in batches:
-        first, second, _ = _bigrams(batch["text"], vocabulary)
-        pending.append((first * n_tokens + second).astype(key_type))
+        first, second, _ = _bigrams(batch["text"], head)
+        closed = ~_is_open(first, second)
+        pending.append(first[closed] * head.n_tokens + second[closed])
         if sum(map(len, pending)) >= _TOKENS_PER_TALLY:
-            yield tally(pending)
-            pending = []
+            yield from tally(pending)
     if pending:
-        yield tally(pending)
+        yield from tally(pending)
 
 
 def _gains(
     batches: Iterator[pa.RecordBatch], spare: np.ndarray, chances: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    """The figures of the head are the arguments, and those of the tail come with the rows."""
+
+    def figure(batch: pa.RecordBatch, side: str, name: str, of_head: np.ndarray) -> np.ndarray:
+        tokens, values = batch[side].to_numpy(), _per_model(batch, name)
+        in_head = tokens < of_head.shape[1]
+        values[:, in_head] = of_head[:, tokens[in_head]]
+        return values
+
     for batch in batches:
-        first, second = np.divmod(batch["key"].to_numpy(), chances.shape[1])
+        freed = figure(batch, "first", "spare", spare) * figure(batch, "second", "chance", chances)
         discounted = np.maximum([batch[model].to_numpy() - 1 for model in MODELS], 0)
-        gains = np.log1p(discounted / (spare[:, first] * chances[:, second]))
-        columns = [batch["key"], batch["background"], *gains]
+        columns = [batch["key"], batch["background"], *np.log1p(discounted / freed)]
         yield pa.record_batch(columns, ["key", "count", *MODELS])
 
 
 def _score_common(
-    batches: Iterator[pa.RecordBatch],
-    vocabulary: pa.Array,
-    context_losses: np.ndarray,
-    word_losses: np.ndarray,
-    common: pa.Table,
+    batches: Iterator[pa.RecordBatch], head: Head, token_losses: np.ndarray, common: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's losses but for the gains of its ``rare`` bigrams, which it lists."""
+    """Each text's losses but for the gains of its ``rare`` and ``open`` bigrams, which it lists.
+
+    A word that may be in the tail costs as much as the unknown word here.
+    """
     index = pd.Index(common["key"].to_numpy())
     gains = [np.append(common[model].to_numpy(), 0) for model in MODELS]
     for batch in batches:
-        first, second, bounds = _bigrams(batch["text"], vocabulary)
-        keys = first * word_losses.shape[1] + second
-        places = index.get_indexer(keys)
+        first, second, bounds = _bigrams(batch["text"], head)
+        is_open = _is_open(first, second)
+        keys = np.where(is_open, -1, first * head.n_tokens + second)
+        places, tokens = index.get_indexer(keys), np.where(second < 0, _UNKNOWN, second)
         losses = (
-            per_segment(of_context[first] + of_word[second] - gain[places], bounds)
-            for of_context, of_word, gain in zip(context_losses, word_losses, gains)
+            per_segment(of_token[tokens] - gain[places], bounds)
+            for of_token, gain in zip(token_losses, gains)
+        )
+        is_rare = (places < 0) & ~is_open
+        pairs = pa.StructArray.from_arrays([first[is_open], second[is_open]], _SIDES)
+        lists = (
+            pa.ListArray.from_arrays(bounds_of(per_segment(is_listed, bounds)), values)
+            for is_listed, values in ((is_rare, keys[is_rare]), (is_open, pairs))
         )
-        is_rare = places < 0
-        rare = pa.ListArray.from_arrays(bounds_of(per_segment(is_rare, bounds)), keys[is_rare])
-        columns = [batch["doc_id"], np.diff(bounds), *losses, rare]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", *MODELS, "rare"])
+        columns = [batch["doc_id"], np.diff(bounds), *losses, *lists]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", *MODELS, "rare", "open"])

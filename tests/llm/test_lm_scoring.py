@@ -41,12 +41,16 @@ class PlainModel:
         return -sum(n * math.log(self.chance(*pair)) for pair, n in pairs.items()) / pairs.total()
 
 
-def test_scores_equal_those_of_plain_models_however_many_bigrams_travel(frame):
+@pytest.mark.parametrize(("max_head", "bitmap_words"), [(0, 1024), (100, 1), (1_000, 1024)])
+def test_scores_equal_those_of_plain_models_however_many_words_and_bigrams_travel(
+    frame, monkeypatch, max_head, bitmap_words
+):
+    monkeypatch.setattr(lm_scoring, "_BITMAP_WORDS", bitmap_words)
     chance = random.Random(1)
     target = [prose(chance, 150) for _ in range(30)] + [None, prose(chance, 200, "bb")]
     docs = [(n, prose(chance, 80, ("aa", "bb")[n % 2])) for n in range(60)] + ODD_DOCS
     counts = Counter(word for text in target for word in words_of(text))
-    vocabulary = set(sorted(counts, key=lambda word: (-counts[word], word))[:300])
+    vocabulary = {word for word, count in counts.items() if count > 1}
     plain = [PlainModel(texts, vocabulary) for texts in (target, [text for _, text in docs])]
     assert sum(plain[0].chance("ka", token) for token in plain[0].tokens) == pytest.approx(1)
     columns = [
@@ -57,12 +61,23 @@ def test_scores_equal_those_of_plain_models_however_many_bigrams_travel(frame):
     expected = [(*row, row[2] - row[3]) for row in rows(pa.table(columns, list("abcd")))]
 
     corpus = with_clashing_columns(frame(docs, DOCS))
-    models = lm_scoring.fit(frame(enumerate(target), DOCS), corpus, vocabulary_size=300)
+    models = lm_scoring.fit(frame(enumerate(target), DOCS), corpus, max_head)
     for max_common in (0, 100, 1_000_000):
         found = rows(lm_scoring.score(corpus, models, max_common))
         assert found == [pytest.approx(row, abs=1e-7) for row in expected]
 
 
+def test_every_repeated_word_of_a_large_vocabulary_keeps_its_own_counts(frame):
+    target = [" ".join(f"w{n}" for n in range(start, 70_000, 10)) for start in range(10)] * 2
+    texts = ["w9989 w9999", "w0 w10", "kato misu"]
+    plain = [PlainModel(corpus, {f"w{n}" for n in range(70_000)}) for corpus in (target, texts)]
+    docs = frame(enumerate(texts), DOCS)
+    scores = lm_scoring.score(docs, lm_scoring.fit(frame(enumerate(target), DOCS), docs))
+    expected = [(n, *(model.loss(text) for model in plain)) for n, text in enumerate(texts)]
+    found = rows(scores.select("doc_id", "target_loss", "background_loss"))
+    assert found == [pytest.approx(row, abs=1e-7) for row in expected]
+
+
 def test_unseen_texts_like_the_target_score_lower(frame):
     chance = random.Random(2)
     target = frame([(n, prose(chance, 100)) for n in range(50)], DOCS)
