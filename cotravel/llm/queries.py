@@ -23,7 +23,8 @@ from cotravel.llm import (
     url_filter,
 )
 from cotravel.llm.bpe_merges import read_ranks
-from cotravel.llm.labels import binary_labels, in_fold, sample_documents
+from cotravel.llm.labels import binary_labels, in_fold
+from cotravel.llm.sieve import sieve
 from cotravel.llm.url_filter import ALLOW, BLOCK, Rule
 from cotravel.scratch import materialize
 
@@ -34,7 +35,6 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 QUERY_SPACING = 50
-MAX_TARGET_DOCUMENTS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,7 +74,9 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much less each document reads like those labelled good than like the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
     labels = binary_labels(read_table(spark, data_dir, "labels"), "quality")
-    good = sample_documents(docs, labels.where(F.col("label") == 1), MAX_TARGET_DOCUMENTS)
+    good_ids = materialize(labels.where(F.col("label") == 1).select(F.col("doc_id").cast("long")))
+    likely, _ = sieve(docs.select(F.col("doc_id").cast("long"), "text"), good_ids, ["doc_id"])
+    good = likely.join(good_ids, "doc_id", "left_semi")
     return lm_scoring.score(docs, lm_scoring.fit(target=good, background=docs))
 
 

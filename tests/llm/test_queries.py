@@ -148,6 +148,16 @@ def test_good_documents_read_more_like_the_target(sql):
     assert of_good < of_bad - 0.5
 
 
+def test_the_target_is_the_background_when_over_a_million_documents_are_all_good(spark, tmp_path):
+    ids = np.arange(1_100_000)
+    columns = {"documents": ("text", "kato"), "labels": ("quality", 1)}
+    for name, (column, value) in columns.items():
+        table = pa.table({"doc_id": ids, column: pa.repeat(value, len(ids))})
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    scores = queries.cross_entropy_scores(spark, str(tmp_path))
+    assert rows(scores.groupBy(scores["score"] == 0).count()) == [(True, len(ids))]
+
+
 def test_neighbors_reach_their_recall(sql):
     statement = "SELECT avg(((query_id, vec_id) IN (SELECT query_id, vec_id FROM result))::INT)"
     exact = queries_sql.EXACT_NEAREST_EMBEDDINGS
