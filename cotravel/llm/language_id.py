@@ -30,14 +30,18 @@ MAX_LANGUAGES = 500
 _RESULT_TYPE = "STRUCT<lang: STRING, score: DOUBLE, match_length: DOUBLE>"
 _LANE_BYTES = 256
 _PASSAGE_PATTERN = r"\p{L}.{0,100}\p{L}{0,20}"
+_HELD_OUT_SHARE = 0.2
+# Names, quotations and code make a text need more phrases than is usual, up to this many times.
+_PHRASE_SLACK = 1.5
 
 
 class LanguageModel(NamedTuple):
-    """The languages in order of their names, with their parsers and the cost of one phrase."""
+    """The languages in order of their names, with their parsers, phrase costs and samples."""
 
     languages: list[str]
     parsers: list[Parser]
     phrase_costs: np.ndarray
+    samples: list[bytes]
 
 
 def fit(
@@ -72,7 +76,8 @@ def fit(
     samples = _collect_samples(texts, min(sample_bytes, total_bytes // max(n_languages, 1)))
     log_sizes = np.log([len(sample) + 1 for sample in samples.values()])
     parsers = [build_parser(sample) for sample in samples.values()]
-    return LanguageModel(list(samples), parsers, log_sizes / log_sizes.max(initial=1))
+    costs = log_sizes / log_sizes.max(initial=1)
+    return LanguageModel(list(samples), parsers, costs, list(samples.values()))
 
 
 def identify(text: Column | str, model: LanguageModel) -> Column:
@@ -93,10 +98,14 @@ def drop_unidentified(
     Texts without letters go, and so do foreign scripts and noise, which match hardly more than a
     byte at a time. A short text that fits several languages equally well stays. A model without
     languages has nothing to judge by, and lets every text with a letter stay.
+
+    Other languages in a learned script go too: a text's matches must be two thirds as long as those
+    of held-out passages of its nearest language. The shorter the text, the more it may fall below.
     """
     if not model.languages:
         return docs.where(_has_letter("text"))
-    return docs.where(identify("text", model)["match_length"] >= min_match_length)
+    rates = np.array([_held_out_rate(sample) for sample in model.samples])
+    return docs.where(text_function(_is_learned, "BOOLEAN", "text", model, rates, min_match_length))
 
 
 def _has_letter(text: str) -> Column:
@@ -140,6 +149,34 @@ def _lanes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.ascontiguousarray(lanes.T), lane_bounds
 
 
+def _held_out_rate(sample: bytes) -> float:
+    """The phrases per byte of a sample's last passages, parsed against the others.
+
+    If they fill no lane they tell too little, and the rate is the highest possible.
+    """
+    n_bytes = int(len(sample) * _HELD_OUT_SHARE)
+    if n_bytes < _LANE_BYTES:
+        return 1.0
+    lanes, _ = _lanes(np.frombuffer(sample[-n_bytes:], np.uint8), np.array([0, n_bytes]))
+    return count_phrases(lanes, build_parser(sample[:-n_bytes])).sum() / n_bytes
+
+
+def _is_learned(
+    texts: pa.Array, model: LanguageModel, rates: np.ndarray, min_match_length: float
+) -> pa.Array:
+    """Each lane is judged by its own nearest language, so a mix of learned languages passes."""
+    data, bounds = _letters(texts)
+    lanes, lane_bounds = _lanes(data, bounds)
+    parses = np.array([count_phrases(lanes, parser) for parser in model.parsers])
+    nearest = (parses * model.phrase_costs[:, None]).argmin(axis=0)
+    n_phrases = per_segment(parses[nearest, np.arange(len(nearest))], lane_bounds)
+    usual = per_segment(rates[nearest] * (lanes != PADDING).sum(axis=0), lane_bounds)
+    # A count strays by about its square root. Three times that is the allowance for short texts.
+    allowed = _PHRASE_SLACK * usual + 3 * np.sqrt(usual)
+    matches = np.diff(bounds) >= min_match_length * n_phrases
+    return pa.array((n_phrases > 0) & (n_phrases <= allowed) & matches)
+
+
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     data, bounds = _letters(texts)
     lanes, lane_bounds = _lanes(data, bounds)

@@ -1,5 +1,6 @@
 """Cross parsing against substring search, and the model on held-out texts in made-up languages."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -76,6 +77,26 @@ def test_a_foreign_script_ties_and_is_dropped(frame, model):
     assert guesses(docs, twins)[0] == (0, "x", 0.5)
 
 
+def test_unlearned_latin_prose_is_dropped_while_short_and_mixed_texts_stay(spark, frame, data_root):
+    # The Italian and Dutch passages and the digests are made up for the test.
+    foreign = [
+        "La mattina presto il pescatore scende al porto e prepara le reti, mentre il sole sorge "
+        "lentamente dietro le colline. Gli abitanti del paese aprono le finestre e salutano i "
+        "vicini che passano per la strada.",
+        "Vroeg in de ochtend loopt de visser naar de haven en maakt zijn netten klaar, terwijl de "
+        "zon langzaam achter de heuvels opkomt. De bewoners van het dorp openen hun ramen en "
+        "groeten de buren.",
+        " ".join(hashlib.sha256(b"%d" % n).hexdigest() for n in range(20)),
+    ]
+    given = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    openings = given.groupBy("lang").agg(F.substring(F.max_by("text", "n_chars"), 1, 2_000))
+    mixed = " ".join(text for _, text in rows(openings))
+    known = given.select("doc_id", "text").union(frame([(-1, mixed), (-2, "That it.")], DOCS))
+    docs = known.union(frame(enumerate(foreign, start=-10), DOCS))
+    kept = language_id.drop_unidentified(docs, language_id.fit(given))
+    assert rows(kept.select("doc_id")) == rows(known.select("doc_id"))
+
+
 def test_without_labels_every_text_is_undetermined(frame):
     model = language_id.fit(frame([], LABELLED))
     docs = frame([(1, "kato"), (2, "12")], DOCS)
