@@ -3,8 +3,13 @@
 Two cars are on a *joint trip* while they keep meeting at one road after another. Trips that share a
 sighting belong to the same convoy, so a convoy outlives any one member, and a read that a camera
 missed does not break it.
+
+A *drive* is a run of one car's reads without a pause that would end any joint trip. A trip lies
+within one drive of either car, so drives are searched and compared, not the cars' whole histories.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +17,18 @@ from cotravel.defaults import UNREAD_PLATE, WINDOW_S
 from cotravel.functions.clock import HOUR_S, floor_div, follows_within
 from cotravel.graph.components import connected_components
 from cotravel.keys import PAIR, SESSION, SIGHTING
-from cotravel.operators.encounters import encounters_of, shared_legs, slot_of, slots_in_reach
-from cotravel.operators.ordering import with_position
-from cotravel.operators.pair_stories import TRIP_GAP_S, label_trips
+from cotravel.operators.encounters import encounter_time, encounters_of, sorted_pair
+from cotravel.operators.ordering import overlapping_blocks, with_position
+from cotravel.operators.pair_stories import TRIP_GAP_S
 from cotravel.operators.sessions import label_sessions
-from cotravel.operators.sightings import collapse_copies
+from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 
 MIN_ROADS = 4
 
+_DRIVES = ["drive_id1", "drive_id2"]
+_WINDOWS_PER_SLOT = 8
+
 
 def moving_convoys(
     sightings: DataFrame,
@@ -39,10 +47,14 @@ def moving_convoys(
     """
     if min_roads < 2:
         raise ValueError(f"a trip has at least two roads, not {min_roads}")
-    reads = materialize(collapse_copies(sightings.where(F.col("car_id") != unread_id)))
-    pairs = _pairs_with_shared_legs(reads, min_roads - 1, max_pause_s + window_s, window_s)
-    encounters = encounters_of(pairs, reads, window_s)
-    sighted = _convoy_sightings(_trip_spans(encounters, min_roads, max_pause_s), reads)
+    if min(window_s, max_pause_s) < 1:
+        raise ValueError("the window and the pause must be at least one second")
+    max_leg_s = max_pause_s + window_s
+    reads = _drives(sightings.where(F.col("car_id") != unread_id), min_roads, max_leg_s)
+    pairs = _pairs_with_shared_legs(_legs(reads, max_leg_s), min_roads - 1, window_s)
+    paired = pairs.select(F.explode(F.array(*_DRIVES)).alias("drive_id"))
+    reads = materialize(reads.join(paired, "drive_id", "left_semi"))
+    sighted = _convoy_sightings(_trip_spans(pairs, reads, min_roads, max_pause_s, window_s), reads)
     visits = materialize(
         label_sessions(sighted, ["convoy_id", "road_id"], window_s)
         .groupBy("convoy_id", *SESSION, "car_id")
@@ -51,7 +63,7 @@ def moving_convoys(
     places = visits.select("convoy_id", *SESSION).distinct()
     stops = materialize(with_position(places, ["convoy_id"], ["start_ts", "road_id"]))
     stops = stops.withColumnRenamed("pos", "stop_no")
-    roster = _roster(visits.join(stops, ["convoy_id", *SESSION]), max_pause_s + window_s)
+    roster = _roster(visits.join(stops, ["convoy_id", *SESSION]), max_leg_s)
     return roster.join(stops, ["convoy_id", "stop_no"]).select(
         "convoy_id", "stop_no", *SESSION, "car_id", "seen_ts", "status"
     )
@@ -70,64 +82,129 @@ def miss_rates(convoy_stops: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_shared_legs(
-    reads: DataFrame, min_legs: int, max_leg_s: int, window_s: int
-) -> DataFrame:
-    """The pairs that may have a joint trip, found without listing single meetings.
+def _with_start(rows: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
+    """Add ``start_ts``, when the run of rows without a pause of ``gap_s`` began.
+
+    A window holds all rows of a key, so this is only for the rows of one or two real cars.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("ts")
+    opens = ~follows_within("ts", F.lag("ts").over(in_order), gap_s)
+    marked = rows.withColumn("start_ts", F.when(opens, F.col("ts")))
+    return marked.withColumn("start_ts", F.max("start_ts").over(in_order))
+
+
+def _drives(sightings: DataFrame, min_roads: int, max_leg_s: int) -> DataFrame:
+    """The distinct sightings on drives over ``min_roads`` or more roads, with a ``drive_id``."""
+    reads = complete(sightings).select(*SIGHTING).repartition("car_id").distinct()
+    drive = Window.partitionBy("car_id", "start_ts")
+    described = {
+        "drive_id": F.min("serial").over(drive),
+        "n_roads": F.size(F.collect_set("road_id").over(drive)),
+    }
+    return materialize(
+        _with_start(reads, ["car_id"], max_leg_s)
+        .withColumn("serial", F.monotonically_increasing_id())
+        .withColumns(described)
+        .where(F.col("n_roads") >= min_roads)
+        .select("drive_id", *SIGHTING)
+    )
+
 
-    Each change of road on a joint trip is a leg of both cars, with a meeting at either end. A leg
-    is held from its lower road, as the two cars need not have passed its ends in the same order.
+def _legs(reads: DataFrame, max_leg_s: int) -> DataFrame:
+    """Each read with every ``next_road`` that its drive passes ``leg_s`` later, or earlier.
+
+    A leg is held from its lower road, as two cars need not have passed its ends in the same order.
     """
-    period = floor_div("ts", max_leg_s)
-    starts = reads.select(*SIGHTING, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-    ends = reads.select(*SIGHTING, period).toDF("car_id", "next_road", "next_ts", "period")
-    legs = materialize(
-        starts.join(ends, ["car_id", "period"])
+    drive = Window.partitionBy("drive_id")
+    in_reach = drive.orderBy("drive_s").rangeBetween(1 - max_leg_s, max_leg_s - 1)
+    end = F.struct(F.col("road_id").alias("next_road"), F.col("ts").alias("next_ts"))
+    return (
+        reads.withColumn("drive_s", F.col("ts") - F.min("ts").over(drive))
+        .withColumn("ends", F.collect_list(end).over(in_reach))
+        .select("drive_id", "road_id", "ts", F.inline("ends"))
         .where(F.col("road_id") < F.col("next_road"))
-        .where(F.abs(F.col("ts") - F.col("next_ts")) < max_leg_s)
-        .drop("period")
+        .withColumn("leg_s", F.col("next_ts") - F.col("ts"))
     )
-    probing = legs.withColumn("next_slot", F.explode(slots_in_reach(window_s, "next_ts")))
-    own = legs.withColumn("next_slot", slot_of(window_s, "next_ts"))
-    counts = shared_legs(probing, own, window_s).groupBy("car_id", "other_car_id").count()
-    return counts.where(F.col("count") >= min_legs).drop("count").toDF(*PAIR)
 
 
-def _trip_spans(encounters: DataFrame, min_roads: int, max_pause_s: int) -> DataFrame:
+def _pairs_with_shared_legs(legs: DataFrame, min_legs: int, window_s: int) -> DataFrame:
+    """The pairs of drives that may have a joint trip, found without listing single meetings.
+
+    Each change of road on a joint trip is a leg of both drives, with a meeting at either end. A leg
+    is shuffled once, to the *lane* of its two roads and its day, and there meets the legs that start
+    just after it and end in its time slot. Lanes with equal hashes can only add pairs.
+    """
+    slot_s = _WINDOWS_PER_SLOT * window_s
+    drive, start, end = F.col("drive_id"), F.col("offset_s"), F.col("offset_s") + F.col("leg_s")
+    other, other_start, other_end = (F.col(f"other.{name}") for name in ("drive", "start", "end"))
+    leg = F.struct(drive.alias("drive"), start.alias("start"), end.alias("end"))
+    slots = F.sequence(floor_div(end - window_s + 1, slot_s), floor_div(end, slot_s))
+    soon = Window.partitionBy("lane", "slot").orderBy(start).rangeBetween(0, window_s - 1)
+    return materialize(
+        overlapping_blocks(legs, window_s)
+        .select(F.hash("road_id", "next_road", "block").alias("lane"), start, "leg_s", drive)
+        .repartition("lane")
+        .withColumn("slot", F.explode(slots))
+        .withColumn("others", F.collect_list(leg).over(soon))
+        .withColumn("other", F.explode("others"))
+        .where((drive < other) | ((drive > other) & (start < other_start)))
+        .where(F.abs(end - other_end) < window_s)
+        .where(floor_div(F.least(end, other_end), slot_s) == F.col("slot"))
+        .groupBy(F.least(drive, other), F.greatest(drive, other))
+        .count()
+        .where(F.col("count") >= min_legs)
+        .drop("count")
+        .toDF(*_DRIVES)
+    )
+
+
+def _trip_spans(
+    pairs: DataFrame, reads: DataFrame, min_roads: int, max_pause_s: int, window_s: int
+) -> DataFrame:
     """Each joint trip, numbered by its start, with either car's first and last time on it."""
-    trip = ["start_ts", *PAIR]
+    as_cars = reads.selectExpr("drive_id AS car_id", "road_id", "ts", "1 AS n_copies")
+    encounters = (
+        encounters_of(pairs.toDF(*PAIR), as_cars, window_s)
+        .withColumnsRenamed(dict(zip(PAIR, _DRIVES)))
+        .withColumn("ts", encounter_time())
+    )
     ends = (
         extreme(f"ts{side}").alias(f"{name}{side}")
         for name, extreme in (("from", F.min), ("to", F.max))
         for side in "12"
     )
     trips = (
-        label_trips(encounters, max_pause_s)
-        .groupBy(*trip)
+        _with_start(encounters, _DRIVES, max_pause_s)
+        .groupBy(*_DRIVES, "start_ts")
         .agg(F.count_distinct("road_id").alias("n_roads"), *ends)
         .where(F.col("n_roads") >= min_roads)
     )
-    return with_position(trips, [], trip).selectExpr(
+    cars = reads.select("drive_id", "car_id").distinct()
+    for drive, car in zip(_DRIVES, PAIR):
+        trips = trips.join(cars.toDF(drive, car), drive).drop(drive, "n_roads")
+    low, high = sorted_pair()
+    trips = materialize(trips).withColumns({"low": low, "high": high})
+    return with_position(trips, [], ["start_ts", "low", "high"]).selectExpr(
         "pos AS trip_no",
         "stack(2, car_id1, from1, to1, car_id2, from2, to2) AS (car_id, from_ts, to_ts)",
     )
 
 
-def _convoy_sightings(spans: DataFrame, sightings: DataFrame) -> DataFrame:
+def _convoy_sightings(spans: DataFrame, reads: DataFrame) -> DataFrame:
     """The sightings of cars on joint trips, with the number of their convoy's first trip as its id.
 
     They include the roads at which only one car of a trip was read.
     """
     hours = F.sequence(floor_div("from_ts", HOUR_S), floor_div("to_ts", HOUR_S))
+    first_trip_no = F.min("trip_no").over(Window.partitionBy("car_id", "hour", "road_id", "ts"))
     on_trips = materialize(
-        sightings.withColumn("hour", floor_div("ts", HOUR_S))
+        reads.withColumn("hour", floor_div("ts", HOUR_S))
         .join(spans.withColumn("hour", F.explode(hours)), ["car_id", "hour"])
         .where(F.col("ts").between(F.col("from_ts"), F.col("to_ts")))
-        .select(*SIGHTING, "trip_no")
-        .distinct()
+        .select(*SIGHTING, "trip_no", first_trip_no.alias("first_trip_no"))
     )
-    sighted = on_trips.groupBy(*SIGHTING).agg(F.min("trip_no").alias("first_trip_no"))
-    overlaps = on_trips.join(sighted, SIGHTING).select("first_trip_no", "trip_no").distinct()
+    sighted = on_trips.where(F.col("trip_no") == F.col("first_trip_no")).drop("trip_no")
+    overlaps = on_trips.select("first_trip_no", "trip_no")
     convoy_of_trip = connected_components(overlaps.toDF(*PAIR)).toDF("first_trip_no", "convoy_id")
     return materialize(sighted.join(convoy_of_trip, "first_trip_no").drop("first_trip_no"))
 

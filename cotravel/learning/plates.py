@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.defaults import UNREAD_PLATE, WINDOW_S
+from cotravel.functions.clock import follows_within
 from cotravel.keys import SIGHTING
-from cotravel.operators.encounters import both_directions, nearby, slot_of, slots_in_reach
-from cotravel.operators.frames import hashed_join, union_all
+from cotravel.operators.encounters import both_directions, nearby
+from cotravel.operators.frames import union_all
 from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.quality import MAX_JUMP_SHARE, real_cars_only
 from cotravel.operators.routes import expected_sightings
+from cotravel.operators.sightings import stored_by_car
 from cotravel.scratch import materialize
 
 # How far from the time that a clue suggests a car is still looked for.
@@ -43,7 +45,8 @@ def recover_plates(
     """
     unread = sightings.where(F.coalesce("car_id", F.lit(unread_id)) == unread_id)
     places = materialize(unread.select(*_PLACE).dropna().groupBy(*_PLACE).count())
-    known = real_cars_only(sightings, max_jump_share, unread_id=unread_id).select(*SIGHTING)
+    real = real_cars_only(sightings, max_jump_share, unread_id=unread_id)
+    known = stored_by_car(real.select(*SIGHTING))
 
     by_route = expected_sightings(known).withColumnRenamed("share", "by_route")
     clues = _not_logged(union_all([by_route, _beside_companions(known, window_s)]), known)
@@ -69,7 +72,8 @@ def _beside_companions(known: DataFrame, window_s: int) -> DataFrame:
     pairs = both_directions(companion_pairs(known, COMPANION_THRESHOLD, window_s))
     sizes = known.groupBy("car_id").count()
     usual = materialize(
-        hashed_join(pairs.toDF("car_id", "companion_id", "repeat_num"), sizes, ["car_id"])
+        pairs.toDF("car_id", "companion_id", "repeat_num")
+        .join(sizes, "car_id")
         .withColumn("by_companion", F.least("repeat_num", "count") / (F.col("count") + 1))
         .where(F.col("by_companion") >= MIN_COMPANION_SHARE)
     )
@@ -79,16 +83,21 @@ def _beside_companions(known: DataFrame, window_s: int) -> DataFrame:
 
 
 def _not_logged(expected: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop the expected sightings that were logged anyway, which are nearly all of them."""
-    slot = F.explode(slots_in_reach(TOLERANCE_S))
-    logged = known.select(*SIGHTING, slot).toDF("logged_car", "logged_road", "logged_ts", "slot")
-    is_the_same = [
-        F.col("car_id") == F.col("logged_car"),
-        F.col("road_id") == F.col("logged_road"),
-        slot_of(TOLERANCE_S) == F.col("slot"),
-        F.abs(F.col("ts") - F.col("logged_ts")) < TOLERANCE_S,
-    ]
-    return expected.join(logged, is_the_same, "left_anti")
+    """Drop the expected sightings that were logged anyway, which are nearly all of them.
+
+    Only the car's last and next read at the road matter, so each read is shuffled once.
+    """
+    at_road = "PARTITION BY car_id, road_id ORDER BY ts"
+    before, after = (
+        F.expr(f"{step}(logged_ts) IGNORE NULLS OVER ({at_road})") for step in ("lag", "lead")
+    )
+    is_logged = follows_within("ts", before, TOLERANCE_S) | follows_within(after, "ts", TOLERANCE_S)
+    return (
+        union_all([expected, known.withColumn("logged_ts", F.col("ts"))])
+        .withColumn("is_logged", F.isnotnull("logged_ts") | is_logged)
+        .where(~F.col("is_logged"))
+        .select(*expected.columns)
+    )
 
 
 def _weigh(matches: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cotravel.graph.components import connected_components
 from cotravel.keys import PAIR
-from cotravel.llm.sieve import sieve
 from cotravel.operators.frames import hashed_join
+from cotravel.operators.sieve import sieve
 from cotravel.scratch import materialize, materialize_counted
 from cotravel.workers import spread
 

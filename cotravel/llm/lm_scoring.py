@@ -12,13 +12,16 @@ target.
 
 The bigram table grows with the corpus and is never cut down. A token's loss is that of backing off,
 less the *gain* of its bigram if the table has it. The gains of the commonest bigrams travel to the
-tasks, which takes the hot keys out of the shuffle; all others are found by a join.
+tasks, which takes the hot keys out of the shuffle. For all others, each *block* of documents sends
+a packet of keys to every shard of the table, and gets their counts back. Partial counts are
+shuffled in such packets too.
 
 Nor is the vocabulary cut down. Its commonest words, the *head*, travel to the tasks. The *tail* is
 a table keyed by a hash of the word. A bitmap of bounded size tells the tasks which words may be in
 it, and the bigrams with such a word stay *open* until a join has decided.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,8 +32,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cotravel.llm.arrays import bounds_of, per_segment
+from cotravel.llm.arrays import bounds_of, owners, per_segment
+from cotravel.llm.packets import PACKET_SCHEMA, keys_of, pack, to_packets, unpack
 from cotravel.llm.tasks import map_texts
 from cotravel.llm.text import plain_words
 from cotravel.scratch import materialize
@@ -42,11 +47,20 @@ MODELS = ("target", "background")
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
 _SIDES = ("first", "second")
 _TOKENS_PER_TALLY = 6_000_000
-_COUNTS_PER_BATCH = 100_000
+_KEYS_PER_BLOCK = 1_000_000
+_TEXT_BYTES_PER_SHARD = 8_000_000
+_BIGRAMS_PER_SHARD = 1_000_000
 _BITMAP_WORDS = 1 << 20
-_SCORED_SCHEMA = (
-    "doc_id BIGINT, n_tokens BIGINT, target DOUBLE, background DOUBLE, rare ARRAY<BIGINT>, "
-    "open ARRAY<STRUCT<first: BIGINT, second: BIGINT>>"
+_GAINS = "target DOUBLE, background DOUBLE"
+
+# A row is a text, or a packet of the block of texts that starts at ``row``.
+_SCORED_SCHEMA = pa.schema(
+    {
+        **dict.fromkeys(("row", "doc_id", "n_tokens", "shard"), pa.int64()),
+        **dict.fromkeys(MODELS, pa.float64()),
+        **dict.fromkeys(("keys", "values"), pa.binary()),
+        "open": pa.list_(pa.struct(dict.fromkeys(_SIDES, pa.int64()))),
+    }
 )
 
 
@@ -62,20 +76,35 @@ class Head(NamedTuple):
         return _FIRST_WORD + len(self.words)
 
 
+class Smoothing(NamedTuple):
+    """The ``spare`` mass and the ``chances`` of the head's tokens, in one row per model."""
+
+    spare: np.ndarray
+    chances: np.ndarray
+    n_tokens: int
+
+    def gains(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The gains of bigrams within the head, from one row of counts per model."""
+        first, second = np.divmod(keys, self.n_tokens)
+        return _gain(counts, self.spare[:, first] * self.chances[:, second])
+
+
 class MatchedModels(NamedTuple):
     """Both models, with one column or row for each of ``MODELS``.
 
     ``tail`` has the ``code`` and ``token`` of each word outside the head. ``losses`` is what
-    backing off to a token of the head and from it costs. ``bigrams`` has a ``key``, the ``count``
-    in the background, and the gains. ``tail_gains`` has, under the ``key`` ``-1 - t``, how much
-    less backing off costs for the tail's token ``t`` than for the unknown word.
+    backing off to a token of the head and from it costs. ``bigrams`` has the ``key`` and the counts
+    of those within the head. ``open_gains`` has the gains of all that an open bigram can turn out
+    to be, and under the ``key`` ``-1 - t``, how much less backing off costs for the tail's token
+    ``t`` than for the unknown word.
     """
 
     head: Head
     tail: DataFrame
     losses: np.ndarray
+    smoothing: Smoothing
     bigrams: DataFrame
-    tail_gains: DataFrame
+    open_gains: DataFrame
 
 
 def fit(target: DataFrame, background: DataFrame, max_head: int = 500_000) -> MatchedModels:
@@ -86,16 +115,12 @@ def fit(target: DataFrame, background: DataFrame, max_head: int = 500_000) -> Ma
     tasks, and has no effect on the result.
     """
     head, tail = _vocabulary(target, max_head)
+    n_shards = _shard_count(target.select("text").union(background.select("text")), head)
     in_target, in_background = (
-        _partial_counts(rows.select("text"), head, tail, model)
+        _partial_counts(rows.select("text"), head, tail, n_shards).withColumn("model", F.lit(model))
         for rows, model in zip((target, background), MODELS)
     )
-    counts = materialize(
-        in_target.unionByName(in_background)
-        .groupBy("key")
-        .agg(*(F.sum(model).alias(model) for model in MODELS))
-        .where((F.col("key") < 0) | (F.greatest(*MODELS) > 1))
-    )
+    counts = materialize(_total_counts(in_target.unionByName(in_background), n_shards))
     sides = {"first": F.expr(f"key DIV {head.n_tokens}"), "second": F.col("key") % head.n_tokens}
     bigrams = counts.where(F.col("key") >= 0).withColumns(sides)
     figures = _token_figures(counts.where(F.col("key") < 0), bigrams, head.n_tokens)
@@ -103,16 +128,19 @@ def fit(target: DataFrame, background: DataFrame, max_head: int = 500_000) -> Ma
     of_head = figures.where(F.col("token") < head.tail_start).toArrow().sort_by("token")
     spare, chances, losses = (_per_model(of_head, name) for name in ("spare", "chance", "loss"))
     of_tail = figures.where(F.col("token") >= head.tail_start)
+    in_head = F.greatest(*_SIDES) < head.tail_start
+    decided = bigrams.where(~in_head | F.array_contains(F.array(*_SIDES), _UNKNOWN))
     for side, name in zip(_SIDES, ("spare", "chance")):
         wanted = of_tail.select(F.col("token").alias(side), *(f"{m}_{name}" for m in MODELS))
-        bigrams = _join_where(F.col(side) >= head.tail_start, bigrams, wanted, side)
-    schema = "key BIGINT, count BIGINT, target DOUBLE, background DOUBLE"
-    gains = materialize(map_batches(bigrams, _gains, schema, spare, chances))
+        decided = _join_where(F.col(side) >= head.tail_start, decided, wanted, side)
+    gains = materialize(map_batches(decided, _gains, f"key BIGINT, {_GAINS}", spare, chances))
 
     unknown = dict(zip(MODELS, losses[:, _UNKNOWN].tolist()))
     saved = ((unknown[model] - F.col(f"{model}_loss")).alias(model) for model in MODELS)
-    tail_gains = of_tail.select((-1 - F.col("token")).alias("key"), *saved)
-    return MatchedModels(head, tail, losses, gains, tail_gains)
+    open_gains = gains.unionByName(of_tail.select((-1 - F.col("token")).alias("key"), *saved))
+    smoothing = Smoothing(spare, chances, head.n_tokens)
+    closed = bigrams.where(in_head).drop(*_SIDES)
+    return MatchedModels(head, tail, losses, smoothing, closed, open_gains)
 
 
 def score(docs: DataFrame, models: MatchedModels, max_common: int = 1_000_000) -> DataFrame:
@@ -124,22 +152,20 @@ def score(docs: DataFrame, models: MatchedModels, max_common: int = 1_000_000) -
     A text that is null or has no word consists of its end alone. Rows that repeat or have no id are
     scored like any other. Other columns are ignored.
     """
-    is_common = _is_common(models.bigrams, max_common)
-    common = models.bigrams.where(is_common).drop("count").toArrow().combine_chunks()
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    scored = map_texts(texts, _score_common, _SCORED_SCHEMA, models.head, models.losses, common)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    keys = scored.select("row", F.explode("rare").alias("key"))
-    if models.head.n_tokens > models.head.tail_start:
-        decided = _decide(scored.select("row", F.inline("open")), models.head, models.tail)
-        is_head_token = F.col("key").between(-models.head.tail_start, -1)
-        keys = keys.unionByName(decided.where(~is_head_token))
-    gains = (
-        keys.join(models.bigrams.drop("count").unionByName(models.tail_gains), "key")
-        .groupBy("row")
-        .agg(*(F.sum(model).alias(f"{model}_gain") for model in MODELS))
-    )
+    head, texts = models.head, docs.select(F.col("doc_id").cast("long"), "text")
+    n_shards = _shard_count(texts, head, models.bigrams.count())
+    arguments = head, models.losses, _common_gains(models, max_common), n_shards
+    found = map_texts(texts, _score_common, from_arrow_schema(_SCORED_SCHEMA).toDDL(), *arguments)
+    first_row = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    found = materialize(found.withColumn("row", first_row + F.col("row")))
+    scored = found.where(F.isnull("shard"))
+
+    gains = _rare_gains(found.where(F.isnotnull("shard")), models, n_shards)
+    if head.n_tokens > head.tail_start:
+        decided = _decide(scored.select("row", F.inline("open")), head, models.tail)
+        keys = decided.where(~F.col("key").between(-head.tail_start, -1))
+        gains = gains.unionByName(keys.join(models.open_gains, "key").drop("key"))
+    gains = gains.groupBy("row").agg(*(F.sum(model).alias(f"{model}_gain") for model in MODELS))
     target, background = (
         (F.col(model) - F.zeroifnull(f"{model}_gain")) / F.col("n_tokens") for model in MODELS
     )
@@ -198,15 +224,79 @@ def _decide(bigrams: DataFrame, head: Head, tail: DataFrame) -> DataFrame:
     return bigrams.withColumn("key", F.explode(keys)).drop(*_SIDES)
 
 
-def _partial_counts(texts: DataFrame, head: Head, tail: DataFrame, model: str) -> DataFrame:
-    """Partial counts of the bigrams, and of each single token ``t`` under the key ``-1 - t``."""
-    schema = "key BIGINT, target BIGINT, background BIGINT"
-    counts = map_texts(texts, _count_grams, schema, head, model)
+def _shard_count(texts: DataFrame, head: Head, n_bigrams: int = 0) -> int:
+    """Enough shards for each to fit in memory, and a number that mixes both tokens of a key."""
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    n_shards = 1 + n_bytes // _TEXT_BYTES_PER_SHARD + n_bigrams // _BIGRAMS_PER_SHARD
+    while math.gcd(n_shards, head.n_tokens) > 1:
+        n_shards += 1
+    return n_shards
+
+
+def _partial_counts(texts: DataFrame, head: Head, tail: DataFrame, n_shards: int) -> DataFrame:
+    """Packets of counts of the bigrams, and of each single token ``t`` under the key ``-1 - t``."""
+    counts = map_texts(texts, _count_grams, PACKET_SCHEMA, head, n_shards)
     if head.n_tokens == head.tail_start:
         return counts
     left_open = materialize(map_texts(texts, _list_open, "first BIGINT, second BIGINT", head))
-    ones = {name: F.lit(int(name == model)) for name in MODELS}
-    return counts.unionByName(_decide(left_open, head, tail).withColumns(ones))
+    decided = _decide(left_open, head, tail)
+    return counts.unionByName(map_batches(decided, _count_keys, PACKET_SCHEMA, n_shards))
+
+
+def _total_counts(packets: DataFrame, n_shards: int) -> DataFrame:
+    """The counts of all single tokens, and of the bigrams that either ``model`` has twice."""
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        parts = keys_of(shard, n_shards)
+        keys, slots = np.unique(np.concatenate(parts), return_inverse=True)
+        counts, totals = np.concatenate(unpack(shard["values"])), []
+        for model in MODELS:
+            is_own = np.repeat(pc.equal(shard["model"], model).to_numpy(), list(map(len, parts)))
+            totals.append(np.bincount(slots, counts * is_own).astype(np.int64))
+        kept = (keys < 0) | (np.maximum(*totals) > 1)
+        return pa.table([column[kept] for column in (keys, *totals)], ["key", *MODELS])
+
+    schema = "key BIGINT, target BIGINT, background BIGINT"
+    return packets.groupBy("shard").applyInArrow(add_up, schema)
+
+
+def _common_gains(models: MatchedModels, max_common: int) -> pa.Table:
+    bigrams = models.bigrams.withColumn("count", F.col("background"))
+    common = bigrams.where(_is_common(bigrams, max_common)).select("key", *MODELS).toArrow()
+    keys, *counts = (column.to_numpy() for column in common.columns)
+    return pa.table([keys, *models.smoothing.gains(keys, np.array(counts))], ["key", *MODELS])
+
+
+def _rare_gains(packets: DataFrame, models: MatchedModels, n_shards: int) -> DataFrame:
+    """What each ``row`` gains from the bigrams in ``packets``, whose values are places in a block.
+
+    Counts come back instead of gains, as they take a few bits each.
+    """
+    smoothing = models.smoothing
+
+    def look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
+        index = pd.Index(table["key"].to_numpy())
+        places = [index.get_indexer(keys) for keys in keys_of(asked, n_shards)]
+        counts = (np.append(table[model].to_numpy(), 0) for model in MODELS)
+        found = (pa.array([pack(column[at]) for at in places], pa.binary()) for column in counts)
+        return pa.table([asked["row"], asked["shard"], *found], ["block", "source", *MODELS])
+
+    def add_up(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        asked, answers = asked.sort_by("shard"), answers.sort_by("source")
+        counts = np.array([np.concatenate(unpack(answers[model])) for model in MODELS])
+        known = counts.any(axis=0)
+        gains = smoothing.gains(np.concatenate(keys_of(asked, n_shards))[known], counts[:, known])
+        places = np.concatenate(unpack(asked["values"]))[known]
+        sums = [np.bincount(places, gain).astype(float) for gain in gains]
+        rows = asked["row"][0].as_py() + np.arange(len(sums[0]))
+        return pa.table([rows, *sums], ["row", *MODELS])
+
+    shards = models.bigrams.withColumn("shard", F.pmod("key", n_shards)).groupBy("shard")
+    schema = "block BIGINT, source BIGINT, target BINARY, background BINARY"
+    questions = packets.select("row", "shard", "keys").groupBy("shard")
+    answers = materialize(questions.cogroup(shards).applyInArrow(look_up, schema)).groupBy("block")
+    blocks = packets.select("row", "shard", "keys", "values").groupBy("row").cogroup(answers)
+    return blocks.applyInArrow(add_up, f"row BIGINT, {_GAINS}")
 
 
 def _token_figures(unigrams: DataFrame, bigrams: DataFrame, n_tokens: int) -> DataFrame:
@@ -291,32 +381,47 @@ def _list_open(batches: Iterator[pa.RecordBatch], head: Head) -> Iterator[pa.Rec
         yield pa.record_batch({"first": first[is_open], "second": second[is_open]})
 
 
+def _tallies(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted distinct keys and their counts, for a few million keys at a time."""
+
+    def tally() -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate(pending)
+        pending.clear()
+        return np.unique(keys, return_counts=True)
+
+    pending = []
+    for part in parts:
+        pending.append(part)
+        if sum(map(len, pending)) >= _TOKENS_PER_TALLY:
+            yield tally()
+    if pending:
+        yield tally()
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    for keys, counts in _tallies(batch["key"].to_numpy() for batch in batches):
+        yield to_packets(keys, counts, n_shards)
+
+
 def _count_grams(
-    batches: Iterator[pa.RecordBatch], head: Head, model: str
+    batches: Iterator[pa.RecordBatch], head: Head, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Partial counts of the bigrams that are not open, and of their second tokens."""
 
-    def tally(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys = np.concatenate(parts)
-        parts.clear()
-        keys, counts = np.unique(keys, return_counts=True)
-        singles = np.bincount(keys % head.n_tokens, counts).astype(np.int64)
-        seen = np.flatnonzero(singles)
-        keys, counts = np.append(keys, -1 - seen), np.append(counts, singles[seen])
-        for start in range(0, len(keys), _COUNTS_PER_BATCH):
-            run = slice(start, start + _COUNTS_PER_BATCH)
-            per_model = {name: counts[run] * (name == model) for name in MODELS}
-            yield pa.record_batch({"key": keys[run], **per_model})
-
-    pending = []
-    for batch in batches:
+    def closed_keys(batch: pa.RecordBatch) -> np.ndarray:
         first, second, _ = _bigrams(batch["text"], head)
         closed = ~_is_open(first, second)
-        pending.append(first[closed] * head.n_tokens + second[closed])
-        if sum(map(len, pending)) >= _TOKENS_PER_TALLY:
-            yield from tally(pending)
-    if pending:
-        yield from tally(pending)
+        return first[closed] * head.n_tokens + second[closed]
+
+    for keys, counts in _tallies(map(closed_keys, batches)):
+        singles = np.bincount(keys % head.n_tokens, counts).astype(np.int64)
+        seen = np.flatnonzero(singles)[::-1]
+        keys, counts = np.append(-1 - seen, keys), np.append(singles[seen], counts)
+        yield to_packets(keys, counts, n_shards)
+
+
+def _gain(counts: np.ndarray, freed: np.ndarray) -> np.ndarray:
+    return np.log1p(np.maximum(counts - 1, 0) / freed)
 
 
 def _gains(
@@ -332,34 +437,54 @@ def _gains(
 
     for batch in batches:
         freed = figure(batch, "first", "spare", spare) * figure(batch, "second", "chance", chances)
-        discounted = np.maximum([batch[model].to_numpy() - 1 for model in MODELS], 0)
-        columns = [batch["key"], batch["background"], *np.log1p(discounted / freed)]
-        yield pa.record_batch(columns, ["key", "count", *MODELS])
+        gains = _gain(np.array([batch[model].to_numpy() for model in MODELS]), freed)
+        yield pa.record_batch([batch["key"], *gains], ["key", *MODELS])
 
 
 def _score_common(
-    batches: Iterator[pa.RecordBatch], head: Head, token_losses: np.ndarray, common: pa.Table
+    batches: Iterator[pa.RecordBatch],
+    head: Head,
+    token_losses: np.ndarray,
+    common: pa.Table,
+    n_shards: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's losses but for the gains of its ``rare`` and ``open`` bigrams, which it lists.
+    """Each text's losses but for the gains of its ``open`` bigrams, and of those in the packets.
 
     A word that may be in the tail costs as much as the unknown word here.
     """
+
+    def as_rows(row: np.ndarray, **columns: object) -> pa.RecordBatch:
+        empty = {field.name: pa.nulls(len(row), field.type) for field in _SCORED_SCHEMA}
+        return pa.record_batch({**empty, **columns, "row": row}, _SCORED_SCHEMA)
+
+    def close_block() -> pa.RecordBatch:
+        keys, rows = map(np.concatenate, zip(*pending))
+        pending.clear()
+        order = np.argsort(keys)
+        packets = to_packets(keys[order], rows[order] - rows[0], n_shards)
+        columns = dict(zip(packets.column_names, packets.columns))
+        return as_rows(np.full(len(packets), rows[0]), **columns)
+
     index = pd.Index(common["key"].to_numpy())
     gains = [np.append(common[model].to_numpy(), 0) for model in MODELS]
+    pending, n_rows = [], 0
     for batch in batches:
         first, second, bounds = _bigrams(batch["text"], head)
         is_open = _is_open(first, second)
         keys = np.where(is_open, -1, first * head.n_tokens + second)
         places, tokens = index.get_indexer(keys), np.where(second < 0, _UNKNOWN, second)
-        losses = (
-            per_segment(of_token[tokens] - gain[places], bounds)
-            for of_token, gain in zip(token_losses, gains)
-        )
-        is_rare = (places < 0) & ~is_open
+        losses = {
+            model: per_segment(of_token[tokens] - gain[places], bounds)
+            for model, of_token, gain in zip(MODELS, token_losses, gains)
+        }
         pairs = pa.StructArray.from_arrays([first[is_open], second[is_open]], _SIDES)
-        lists = (
-            pa.ListArray.from_arrays(bounds_of(per_segment(is_listed, bounds)), values)
-            for is_listed, values in ((is_rare, keys[is_rare]), (is_open, pairs))
-        )
-        columns = [batch["doc_id"], np.diff(bounds), *losses, *lists]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", *MODELS, "rare", "open"])
+        listed = pa.ListArray.from_arrays(bounds_of(per_segment(is_open, bounds)), pairs)
+        rows, n_rows = n_rows + np.arange(len(batch)), n_rows + len(batch)
+        yield as_rows(rows, doc_id=batch["doc_id"], n_tokens=np.diff(bounds), open=listed, **losses)
+
+        if (is_rare := (places < 0) & ~is_open).any():
+            pending.append((keys[is_rare], rows[owners(bounds)[is_rare]]))
+        if sum(len(keys) for keys, _ in pending) >= _KEYS_PER_BLOCK:
+            yield close_block()
+    if pending:
+        yield close_block()

@@ -24,8 +24,8 @@ from cotravel.llm import (
 )
 from cotravel.llm.bpe_merges import read_ranks
 from cotravel.llm.labels import binary_labels, in_fold
-from cotravel.llm.sieve import sieve
 from cotravel.llm.url_filter import ALLOW, BLOCK, Rule
+from cotravel.operators.sieve import semi_join
 from cotravel.scratch import materialize
 
 URL_RULES = (
@@ -75,8 +75,7 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = binary_labels(read_table(spark, data_dir, "labels"), "quality")
     good_ids = materialize(labels.where(F.col("label") == 1).select(F.col("doc_id").cast("long")))
-    likely, _ = sieve(docs.select(F.col("doc_id").cast("long"), "text"), good_ids, ["doc_id"])
-    good = likely.join(good_ids, "doc_id", "left_semi")
+    good = semi_join(docs.select(F.col("doc_id").cast("long"), "text"), good_ids, ["doc_id"])
     return lm_scoring.score(docs, lm_scoring.fit(target=good, background=docs))
 
 

@@ -1,10 +1,11 @@
 """Finding the places where traffic is too dense to pair every sighting with its neighbors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotravel.keys import SLOT
-from cotravel.operators.encounters import Crowds, slot_of
+from cotravel.keys import SIGHTING, SLOT
+from cotravel.operators.encounters import Crowds, as_encounters, nearby, slot_of, slots_in_reach
+from cotravel.operators.ordering import overlapping_blocks
 from cotravel.scratch import materialize_measured
 
 # A time slot of one road is dense above this many rows: one every 11 s at the standard window.
@@ -26,3 +27,33 @@ def mark_density(rows: DataFrame, crowds: Crowds, window_s: int) -> DataFrame:
 def is_dense() -> Column:
     """Whether a row of ``mark_density`` lies in a dense slot."""
     return F.isnotnull("density")
+
+
+def quiet_encounters(
+    quiet: DataFrame, dense_reads: DataFrame, crowds: Crowds, window_s: int
+) -> DataFrame:
+    """Every encounter of the sightings outside ``crowds``: with each other, and with those inside.
+
+    A quiet sighting has a bounded number of quiet neighbors, and a road a bounded number of them a
+    day, so one shuffle and a window pair them up. Only those next to a dense slot are joined.
+    """
+    quiet, one = quiet.select(*SIGHTING), F.lit(1).cast("long")
+    car, other_car = F.col("car_id"), F.col("other_car_id")
+    soon = Window.partitionBy("road_id", "block").orderBy("offset_s").rangeBetween(0, window_s - 1)
+    other = F.struct(car.alias("other_car_id"), F.col("ts").alias("other_ts"))
+    among_quiet = (
+        overlapping_blocks(quiet, window_s, ["road_id"])
+        .withColumn("others", F.collect_list(other).over(soon))
+        .where(~F.col("is_echo"))
+        .select(*SIGHTING, F.inline("others"))
+        .where((car < other_car) | ((car > other_car) & (F.col("ts") < F.col("other_ts"))))
+        .withColumns({"n_copies": one, "other_n_copies": one})
+    )
+    bordering = (
+        quiet.withColumn("slot", F.explode(slots_in_reach(window_s)))
+        .where(F.col("slot") != slot_of(window_s))
+        .join(crowds.slots, SLOT, "left_semi")
+        .select(*SIGHTING, one.alias("n_copies"))
+    )
+    with_dense = nearby(bordering, dense_reads.select(*bordering.columns), window_s)
+    return as_encounters(among_quiet).unionByName(as_encounters(with_dense))

@@ -65,20 +65,25 @@ def top_rows(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(n).select(pos.alias("pos"), "*")
 
 
-def overlapping_blocks(rows: DataFrame, reach_s: int) -> DataFrame:
+def overlapping_blocks(rows: DataFrame, reach_s: int, gather_by: Sequence[str] = ()) -> DataFrame:
     """Cut time into day-long blocks for windows that look up to ``reach_s`` seconds ahead.
 
     Adds ``block`` and ``offset_s``, the time within it. The rows at the start of a block are
     repeated at the end of the one before, where ``is_echo`` marks them.
+
+    With ``gather_by``, the rows are shuffled by those columns and their block while they are still
+    narrow. Groups and windows within such a block then need no further shuffle.
     """
     block_s = max(DAY_S, reach_s)
     offset = F.pmod("ts", block_s)
     echoes = F.when(offset < reach_s, F.array(F.lit(False), F.lit(True)))
     echoed = rows.withColumn("is_echo", F.explode(echoes.otherwise(F.array(F.lit(False)))))
     back = F.col("is_echo").cast("long")
-    return echoed.withColumns(
-        {"block": floor_div("ts", block_s) - back, "offset_s": offset + back * block_s}
-    )
+    blocks = echoed.withColumn("block", floor_div("ts", block_s) - back)
+    if gather_by:
+        blocks = blocks.drop("is_echo").repartition(*gather_by, "block")
+        blocks = blocks.withColumn("is_echo", F.col("block") < floor_div("ts", block_s))
+    return blocks.withColumn("offset_s", offset + back * block_s)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

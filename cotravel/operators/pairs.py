@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import PAIR_THRESHOLD, WINDOW_S
 from cotravel.keys import PAIR, SIGHTING
-from cotravel.operators.density import dense_slots, is_dense, mark_density
-from cotravel.operators.encounters import added_encounters, count_pairs, encounters_of
+from cotravel.operators.density import dense_slots, is_dense, mark_density, quiet_encounters
+from cotravel.operators.encounters import count_pairs, encounters_of
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.pair_bounds import DenseTraffic, dense_traffic, lower_bounds
 from cotravel.operators.sightings import collapse_copies, complete
@@ -67,8 +67,7 @@ def _split_by_density(sightings: DataFrame, window_s: int) -> tuple[DataFrame, D
     crowds = dense_slots(rows, window_s)
     marked = mark_density(rows, crowds, window_s)
     dense = dense_traffic(collapse_copies(marked.where(is_dense())), crowds, window_s)
-    quiet = marked.where(~is_dense()).select(*SIGHTING, F.lit(1).cast("long").alias("n_copies"))
-    return added_encounters(quiet, dense.reads.select(*quiet.columns), window_s), dense
+    return quiet_encounters(marked.where(~is_dense()), dense.reads, crowds, window_s), dense
 
 
 def _candidates(quiet: DataFrame, dense: DenseTraffic, threshold: int, window_s: int) -> DataFrame:

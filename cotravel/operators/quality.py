@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import STRONG_THRESHOLD, UNREAD_PLATE
 from cotravel.functions.parsing import GOOD, SELF_PAIR, tokens
-from cotravel.keys import PAIR
+from cotravel.keys import PAIR, SIGHTING
 from cotravel.operators.encounters import sorted_pair
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.ordering import overlapping_blocks
-from cotravel.operators.sightings import complete, distinct
+from cotravel.operators.sightings import complete
 from cotravel.scratch import materialize
 
 MIN_TRAVEL_S = 30
@@ -117,23 +117,23 @@ def real_cars_only(
     read = complete(sightings).where(F.col("car_id") != unread_id)
     n_jumps = F.col("n_jumps")
     is_shared = (n_jumps >= min_jumps) & (n_jumps > F.col("n_sightings") * max_jump_share)
-    shared_ids = _jumping_ids(read, MIN_TRAVEL_S).where(is_shared)
+    shared_ids = materialize(_jumping_ids(read, MIN_TRAVEL_S).where(is_shared).select("car_id"))
     return materialize(read.join(shared_ids, "car_id", "left_anti"))
 
 
 def _jumping_ids(sightings: DataFrame, min_travel_s: int) -> DataFrame:
     """Count jumps on one row per id and second, so that a window holds at most a day's seconds."""
     seconds = (
-        distinct(sightings)
-        .groupBy("car_id", "ts")
+        overlapping_blocks(complete(sightings).select(*SIGHTING), min_travel_s, ["car_id"])
+        .distinct()
+        .groupBy("car_id", "block", "offset_s", "ts", "is_echo")
         .agg(F.count("*").alias("n"), F.min("road_id").alias("low"), F.max("road_id").alias("high"))
     )
     in_order = Window.partitionBy("car_id", "block").orderBy("offset_s")
     next_is_soon = F.lead("offset_s").over(in_order) - F.col("offset_s") < min_travel_s
     jumps_on = next_is_soon & (F.lead("low").over(in_order) != F.col("high"))
     return materialize(
-        overlapping_blocks(seconds, min_travel_s)
-        .withColumn("jumps", F.col("n") - 1 + F.when(jumps_on, 1).otherwise(0))
+        seconds.withColumn("jumps", F.col("n") - 1 + F.when(jumps_on, 1).otherwise(0))
         .where(~F.col("is_echo"))
         .groupBy("car_id")
         .agg(

@@ -3,12 +3,12 @@
 A *leg* is two consecutive sightings of a car at different roads, within one drive.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.operators.frames import union_all
 from cotravel.operators.ordering import overlapping_blocks
-from cotravel.operators.sightings import complete
+from cotravel.operators.sightings import complete, stored_by_car
 from cotravel.scratch import materialize
 
 # The longest drive from one road over a second to a third.
@@ -31,7 +31,7 @@ def travel_times(sightings: DataFrame) -> DataFrame:
     """The legs from road to road: their number, ``share`` of those leaving, and median seconds."""
     leaving = F.sum("n_legs").over(Window.partitionBy("from_road"))
     return (
-        _legs(_drives(sightings))
+        _legs(materialize(_drives(sightings)))
         .groupBy(*_LEG)
         .agg(F.count("*").alias("n_legs"), F.median("next_s").alias("median_s"))
         .withColumn("share", F.col("n_legs") / leaving)
@@ -41,9 +41,10 @@ def travel_times(sightings: DataFrame) -> DataFrame:
 def expected_sightings(sightings: DataFrame) -> DataFrame:
     """Where cars probably were: ``car_id``, ``road_id``, and ``ts`` give or take ``spread_s``.
 
-    ``share`` says how usual the route is. The car may well have been logged there.
+    ``share`` says how usual the route is. The car may well have been logged there. Every id is
+    taken for one car, whose rows are kept together.
     """
-    drives = _drives(sightings)
+    drives = stored_by_car(_drives(sightings))
     return _between_sightings(drives).unionByName(_by_habit(drives))
 
 
@@ -57,11 +58,15 @@ def _drives(sightings: DataFrame) -> DataFrame:
         ahead[f"{name}_road"] = F.lead("from_road", steps).over(in_order)
         ahead[f"{name}_s"] = F.when(drive_s < MAX_DRIVE_S, drive_s)
     drives = overlapping_blocks(seconds, MAX_DRIVE_S).withColumns(ahead).where(~F.col("is_echo"))
-    return materialize(drives.select("car_id", "ts", "from_road", *ahead))
+    return drives.select("car_id", "ts", "from_road", *ahead)
+
+
+def _is_leg() -> Column:
+    return F.isnotnull("next_s") & (F.col("next_road") != F.col("from_road"))
 
 
 def _legs(drives: DataFrame) -> DataFrame:
-    return drives.where(F.isnotnull("next_s") & (F.col("next_road") != F.col("from_road")))
+    return drives.where(_is_leg())
 
 
 def _between_sightings(drives: DataFrame) -> DataFrame:
@@ -85,21 +90,27 @@ def _between_sightings(drives: DataFrame) -> DataFrame:
 def _by_habit(drives: DataFrame) -> DataFrame:
     """Before and after a sighting lie the roads that this car usually comes from and goes on to.
 
-    This covers the first and the last road of a trip, which lie between no two sightings.
+    This covers the first and the last road of a trip, which lie between no two sightings. A
+    sighting gives a row for the visit and one for either end of its leg. They meet in a window,
+    which unlike a join on car and road leaves drives that are stored by car in place.
     """
-    legs = _legs(drives)
-    own_legs = legs.groupBy("car_id", *_LEG).agg(
-        F.count("*").alias("n"), F.ceil(F.avg("next_s")).alias("leg_s")
-    )
-    both_ways = "stack(2, from_road, next_road, leg_s, next_road, from_road, -leg_s)"
-    habits = materialize(
-        own_legs.where(F.col("n") > 1)
-        .selectExpr("car_id", "n", f"{both_ways} AS (from_road, road_id, leg_s)")
-        .join(drives.groupBy("car_id", "from_road").count(), ["car_id", "from_road"])
-        .withColumn("share", F.col("n") / (F.col("count") + 1))
+    kinds = "from_road, ts, NULL, 0, from_road, NULL, next_road, 1, next_road, NULL, from_road, -1"
+    at_road = Window.partitionBy("car_id", "here")
+    repeated = F.when(F.col("n") > 1, F.struct("n", "road_id", "leg_s"))
+    around = {"visits": F.count("ts").over(at_road), "legs": F.collect_list(repeated).over(at_road)}
+    habits = (
+        drives.withColumn("is_leg", _is_leg())
+        .selectExpr("car_id", "next_s", "is_leg", f"stack(3, {kinds}) AS (here, ts, road_id, way)")
+        .where(F.isnotnull("ts") | F.col("is_leg"))
+        .groupBy("car_id", "here", "ts", "road_id", "way")
+        .agg(F.count("*").alias("n"), (F.col("way") * F.ceil(F.avg("next_s"))).alias("leg_s"))
+        .withColumns(around)
+        .where(F.isnotnull("ts"))
+        .select("car_id", "ts", "visits", F.inline("legs"))
+        .withColumn("share", F.col("n") / (F.col("visits") + 1))
         .where(F.col("share") >= MIN_HABIT_SHARE)
     )
-    expected = drives.join(habits, ["car_id", "from_road"]).select(
+    expected = habits.select(
         "car_id", "road_id", F.try_add("ts", "leg_s"), TIMING_SPREAD * F.abs("leg_s"), "share"
     )
     return expected.toDF(*_EXPECTED)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotravel.scratch import materialize
+
 # The bitmap has at most this many words of 64 bits, whatever the number of keys.
 _N_WORDS = 1 << 20
 
@@ -26,3 +28,15 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     word, bit = place_of(rows)
     is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` whose ``keys`` are in ``wanted``, for rows that are costly to shuffle.
+
+    A join of the keys alone finds those that pass the sieve in vain. Only the rows that a second
+    sieve cannot tell from these are joined.
+    """
+    likely, _ = sieve(rows, wanted, keys)
+    strays = materialize(likely.select(*keys).join(wanted, list(keys), "left_anti"))
+    doubtful, certain = sieve(likely, strays, keys)
+    return certain.unionByName(doubtful.join(wanted, list(keys), "left_semi"))

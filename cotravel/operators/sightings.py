@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cotravel.functions.clock import DAY_S, day_of
 from cotravel.keys import SIGHTING
+from cotravel.scratch import materialize_bucketed
+from cotravel.workers import spread, task_count
 
 
 def is_complete() -> Column:
@@ -34,6 +36,11 @@ def collapse_copies(sightings: DataFrame, *also_by: str) -> DataFrame:
     return complete(sightings).groupBy(*SIGHTING, *also_by).agg(F.count("*").alias("n_copies"))
 
 
+def stored_by_car(rows: DataFrame) -> DataFrame:
+    """A table of the rows of real cars, on which groups and windows by car need no shuffle."""
+    return materialize_bucketed(spread(rows, "car_id"), "car_id", task_count(rows.sparkSession))
+
+
 def of_car(sightings: DataFrame, car_id: int) -> DataFrame:
     """The sightings of one car, repeats kept."""
     return complete(sightings).where(F.col("car_id") == car_id)

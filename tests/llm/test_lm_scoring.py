@@ -11,6 +11,7 @@ import pytest
 import regex
 
 from cotravel.llm import lm_scoring
+from tests import volume
 from tests.compare import rows
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, with_clashing_columns
 
@@ -91,3 +92,19 @@ def test_empty_corpora_give_even_chances(frame, no_docs):
     assert rows(lm_scoring.score(no_docs, models)) == []
     found = rows(lm_scoring.score(frame([(1, "kato")], DOCS), models))
     assert found == [pytest.approx((1, 2, math.log(2), math.log(2), 0))]
+
+
+def test_rare_bigrams_are_scored_exactly_from_few_bytes_each(spark, frame, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_SHARD", 500_000, raising=False)
+    monkeypatch.setattr(lm_scoring, "_KEYS_PER_BLOCK", 10_000, raising=False)
+    chance, words = random.Random(3), [f"w{n}" for n in range(2_000)]
+    texts = [" ".join(chance.choices(words, k=2_000)) for _ in range(250)]
+    plain = [PlainModel(corpus, set(words)) for corpus in (texts[:50], texts)]
+    docs = frame(enumerate(texts), DOCS).coalesce(1)
+    scores, n_bytes = volume.bytes_moved(
+        spark, lambda: lm_scoring.score(docs, lm_scoring.fit(docs.where("doc_id < 50"), docs), 0)
+    )
+    expected = [(n, *(model.loss(text) for model in plain)) for n, text in enumerate(texts)]
+    found = rows(scores.select("doc_id", "target_loss", "background_loss"))
+    assert found == [pytest.approx(row, abs=1e-7) for row in expected]
+    assert n_bytes / (2_000 * len(texts)) < 1.05

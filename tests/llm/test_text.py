@@ -16,7 +16,6 @@ from cotravel.llm import tasks
 from cotravel.llm.arrays import bounds_of, even_runs, per_segment
 from cotravel.llm.labels import binary_labels, in_fold, sample_documents
 from cotravel.llm.optimize import minimize
-from cotravel.llm.sieve import sieve
 from cotravel.llm.text import (
     LETTER,
     NUMBER,
@@ -27,6 +26,7 @@ from cotravel.llm.text import (
     pre_tokens,
     spaced_words,
 )
+from cotravel.operators.sieve import semi_join, sieve
 from tests.compare import rows
 
 TRICKY = st.text("'strevmldS   \n\t\x1c\x85\xa0\u2003\u3000é漢1²٣.!\U0001f697", max_size=14)
@@ -114,3 +114,11 @@ def test_a_sieve_loses_no_wanted_row_and_lets_few_others_pass(spark):
     passed, rest = sieve(keys, keys.where("word IS NULL OR word % 10 = 0"), ["word"])
     assert rest.where("word IS NULL OR word % 10 = 0").isEmpty()
     assert 5_001 <= passed.count() == 50_000 - rest.count() < 5_050
+
+
+@pytest.mark.parametrize("n_words", [1, 16, 1_024])
+def test_a_sieved_semi_join_is_exact_however_full_the_bitmap(frame, monkeypatch, n_words):
+    monkeypatch.setattr("cotravel.operators.sieve._N_WORDS", n_words)
+    ids, wanted = [None, 0, *range(900)], [None, 3, *range(0, 1_200, 3)]
+    left, right = (frame(zip(column), "id BIGINT") for column in (ids, wanted))
+    assert rows(semi_join(left, right, ["id"])) == list(zip([0, *range(0, 900, 3)]))

@@ -12,6 +12,7 @@ from cotravel.learning.forecast import recurrence_forecast
 from cotravel.learning.plates import recover_plates
 from cotravel.plans import common_sql, models
 from tests.brute_force import area_under_roc
+from tests import volume
 from tests.compare import rows, run_sql
 from tests.samples import AUGUST_13, DAY, ODD_SIGHTINGS, town_log, write_tables
 
@@ -146,3 +147,13 @@ def test_unread_plates_of_one_second_get_different_cars(frame):
     now = [(car, 50, 20 * DAY) for car in (2, 4, 0, None, 0)]
     found = rows(recover_plates(frame(outings + now)).select("read_no", "car_id", "score"))
     assert found == [(1, 5, pytest.approx(9 / 11)), (2, 3, pytest.approx(9 / 11)), (3, None, 0)]
+
+
+def test_recovering_plates_moves_few_bytes_per_sighting(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10k")
+    hidden = f"road_id % {volume.N_ROADS} = 3 AND car_id % 100 = 1 AND ts < {DAY}"
+    log = volume.commuting_pairs(spark)
+    masked = log.selectExpr(f"if({hidden}, 0, car_id) AS car_id", "road_id", "ts")
+    found, n_bytes = volume.bytes_moved(spark, lambda: recover_plates(masked))
+    assert rows(found.select(*log.columns)) == rows(log.where(hidden))
+    assert n_bytes / volume.N_SIGHTINGS < 230

@@ -5,6 +5,7 @@ from collections import defaultdict
 from cotravel.graph.moving import miss_rates, moving_convoys
 from cotravel.operators.quality import real_cars_only
 from cotravel.plans import network
+from tests import volume
 from tests.compare import rows, run_sql
 from tests.samples import DAY, ODD_SIGHTINGS
 
@@ -66,3 +67,30 @@ def test_an_id_is_dropped_by_the_share_of_its_jumps_and_only_on_request(frame):
     assert rows(real_cars_only(log).select("car_id").distinct()) == [(2,), (3,)]
     assert real_cars_only(log, max_jump_share=1).count() == log.count()
     assert rows(moving_convoys(log).select("car_id").distinct()) == [(1,), (3,)]
+
+
+def test_trips_are_found_across_midnight_and_at_the_edge_of_the_window(frame):
+    log, expected = [], set()
+    for number, shift in enumerate(range(-800, 100, 7)):
+        car, other, lag = 2 * number + 1, 2 * number + 2, (89, -89, 90)[number % 3]
+        for step, road in enumerate((2, 0, 3, 1)):
+            road, ts = road + 10 * number, DAY + shift + 1_799 * (step - 1)
+            log += [(car, road, ts), (other, road, ts + lag)]
+        expected |= {(car,), (other,)} if abs(lag) < 90 else set()
+    assert set(rows(moving_convoys(frame(log)).select("car_id"))) == expected
+
+
+def test_following_convoys_moves_few_bytes_per_sighting(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = volume.commuting_pairs(spark)
+    found, n_bytes = volume.bytes_moved(spark, lambda: moving_convoys(log))
+    assert found.count() == volume.N_SIGHTINGS
+    assert found.select("convoy_id").distinct().count() == volume.N_PAIRS * volume.N_DAYS
+    assert n_bytes / volume.N_SIGHTINGS < 650
+
+
+def test_the_cars_behind_miss_rates_are_checked_in_one_shuffle(spark):
+    log = volume.commuting_pairs(spark)
+    real, n_bytes = volume.bytes_moved(spark, lambda: real_cars_only(log))
+    assert real.count() == volume.N_SIGHTINGS
+    assert n_bytes / volume.N_SIGHTINGS < 45

@@ -7,6 +7,7 @@ import pytest
 
 from cotravel.operators import regular_routes
 from cotravel.operators.regular_routes import maximal_routes, trip_paths
+from tests import volume
 from tests.compare import rows
 from tests.samples import DAY
 
@@ -78,3 +79,17 @@ def test_a_long_route_takes_few_rounds_and_linear_work(routes_of, monkeypatch):
     monkeypatch.setattr(regular_routes, "_judge", counting_judge)
     assert routes_of({(1, 2, 0): path, (1, 2, 5 * DAY): path}) == [(path, 2, 1, 2)]
     assert len(sizes) == 5 and sum(sizes) < 10 * len(path)
+
+
+def test_mining_routes_moves_few_bytes_per_entry_of_a_path(spark, frame, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    routes = [list(range(6 * number, 6 * number + 6)) for number in range(1_000)]
+    stops = [
+        (car, -car, day * DAY + car, *stop)
+        for day in range(8)
+        for car, route in enumerate(routes, 1)
+        for stop in enumerate(route, 1)
+    ]
+    found, n_bytes = volume.bytes_moved(spark, lambda: maximal_routes(frame(stops, PATHS)))
+    assert rows(found) == [(route, 8, 1, 8) for route in routes]
+    assert n_bytes / len(stops) < 150
