@@ -17,15 +17,25 @@ from cotravel.defaults import UNREAD_PLATE, WINDOW_S
 from cotravel.functions.clock import HOUR_S, floor_div, follows_within
 from cotravel.graph.components import connected_components
 from cotravel.keys import PAIR, SESSION, SIGHTING
-from cotravel.operators.encounters import encounter_time, encounters_of, sorted_pair
+from cotravel.operators.density import dense_slots, is_dense, mark_density, quiet_encounters
+from cotravel.operators.encounters import Crowds, encounter_time, encounters_of, sorted_pair
 from cotravel.operators.ordering import overlapping_blocks, with_position
 from cotravel.operators.pair_stories import TRIP_GAP_S
 from cotravel.operators.sessions import label_sessions
-from cotravel.operators.sightings import complete
-from cotravel.scratch import materialize
+from cotravel.operators.sieve import sieve
+from cotravel.operators.sightings import complete, stored_by_car
+from cotravel.scratch import materialize, materialize_bucketed, materialize_counted
+from cotravel.workers import spread, task_count
 
 MIN_ROADS = 4
 
+# A convoy with more sightings than this is put in order by several tasks.
+SIGHTINGS_PER_TASK = 250_000
+
+# Divided by this, a drive's id leaves its number of roads with dense traffic. The highest remainder
+# stands for that many or more.
+_DENSE_CLASSES = 16
+
 _DRIVES = ["drive_id1", "drive_id2"]
 _WINDOWS_PER_SLOT = 8
 
@@ -50,23 +60,19 @@ def moving_convoys(
     if min(window_s, max_pause_s) < 1:
         raise ValueError("the window and the pause must be at least one second")
     max_leg_s = max_pause_s + window_s
-    reads = _drives(sightings.where(F.col("car_id") != unread_id), min_roads, max_leg_s)
-    pairs = _pairs_with_shared_legs(_legs(reads, max_leg_s), min_roads - 1, window_s)
-    paired = pairs.select(F.explode(F.array(*_DRIVES)).alias("drive_id"))
-    reads = materialize(reads.join(paired, "drive_id", "left_semi"))
-    sighted = _convoy_sightings(_trip_spans(pairs, reads, min_roads, max_pause_s, window_s), reads)
-    visits = materialize(
-        label_sessions(sighted, ["convoy_id", "road_id"], window_s)
-        .groupBy("convoy_id", *SESSION, "car_id")
-        .agg(F.min("ts").alias("seen_ts"), F.max("ts").alias("gone_ts"))
-    )
-    places = visits.select("convoy_id", *SESSION).distinct()
-    stops = materialize(with_position(places, ["convoy_id"], ["start_ts", "road_id"]))
-    stops = stops.withColumnRenamed("pos", "stop_no")
-    roster = _roster(visits.join(stops, ["convoy_id", *SESSION]), max_leg_s)
-    return roster.join(stops, ["convoy_id", "stop_no"]).select(
-        "convoy_id", "stop_no", *SESSION, "car_id", "seen_ts", "status"
-    )
+    sightings = complete(sightings).where(F.col("car_id") != unread_id).select(*SIGHTING)
+    crowds = dense_slots(sightings, window_s)
+    reads = _drives(mark_density(sightings, crowds, window_s), min_roads, max_leg_s)
+    meetings = _meetings(reads, crowds, min_roads, max_leg_s, window_s)
+    sighted = _convoy_sightings(_trip_spans(meetings, reads, min_roads, max_pause_s), reads)
+
+    sizes = sighted.groupBy("convoy_id").count()
+    large, n_large = materialize_counted(sizes.where(F.col("count") > SIGHTINGS_PER_TASK))
+    if n_large == 0:
+        return _roster(_visits_by_convoy(sighted, window_s), max_leg_s)
+    of_small = _visits_by_convoy(sighted.join(large, "convoy_id", "left_anti"), window_s)
+    of_large = _visits_in_slices(sighted.join(large, "convoy_id", "left_semi"), window_s)
+    return _roster(of_small, max_leg_s).unionByName(_roster(of_large, max_leg_s))
 
 
 def miss_rates(convoy_stops: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def miss_rates(convoy_stops: DataFrame) -> DataFrame:
 def _with_start(rows: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
     """Add ``start_ts``, when the run of rows without a pause of ``gap_s`` began.
 
-    A window holds all rows of a key, so this is only for the rows of one or two real cars.
+    A window holds all rows of a key, so this is only for real cars and small convoys.
     """
     in_order = Window.partitionBy(*keys).orderBy("ts")
     opens = ~follows_within("ts", F.lag("ts").over(in_order), gap_s)
@@ -93,23 +99,53 @@ def _with_start(rows: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
     return marked.withColumn("start_ts", F.max("start_ts").over(in_order))
 
 
-def _drives(sightings: DataFrame, min_roads: int, max_leg_s: int) -> DataFrame:
+def _drives(marked: DataFrame, min_roads: int, max_leg_s: int) -> DataFrame:
     """The distinct sightings on drives over ``min_roads`` or more roads, with a ``drive_id``."""
-    reads = complete(sightings).select(*SIGHTING).repartition("car_id").distinct()
+    reads = spread(marked.select(*SIGHTING, is_dense().alias("is_dense")), "car_id").distinct()
     drive = Window.partitionBy("car_id", "start_ts")
+    n_dense = F.size(F.collect_set(F.when(F.col("is_dense"), F.col("road_id"))).over(drive))
+    dense_class = F.least(n_dense, F.lit(_DENSE_CLASSES - 1))
     described = {
-        "drive_id": F.min("serial").over(drive),
+        "drive_id": F.min("serial").over(drive) * _DENSE_CLASSES + dense_class,
         "n_roads": F.size(F.collect_set("road_id").over(drive)),
     }
-    return materialize(
+    return stored_by_car(
         _with_start(reads, ["car_id"], max_leg_s)
         .withColumn("serial", F.monotonically_increasing_id())
         .withColumns(described)
         .where(F.col("n_roads") >= min_roads)
-        .select("drive_id", *SIGHTING)
+        .select("drive_id", *SIGHTING, "is_dense")
     )
 
 
+def _meetings(
+    reads: DataFrame, crowds: Crowds, min_roads: int, max_leg_s: int, window_s: int
+) -> DataFrame:
+    """All meetings of the drives that may have a joint trip. The second one passes ``lag_s`` later.
+
+    Quiet meetings are listed, as a read has only a few. Those in dense traffic are looked up for
+    the pairs that could reach ``min_roads`` with them, and for those that share enough dense legs.
+    """
+
+    def narrow(encounters: DataFrame) -> DataFrame:
+        return encounters.selectExpr(*PAIR, "road_id", "ts1", "ts2 - ts1 AS lag_s")
+
+    as_cars = reads.withColumns({"car_id": F.col("drive_id"), "n_copies": F.lit(1)})
+    dense, needed = as_cars.where("is_dense"), min(min_roads, _DENSE_CLASSES - 1)
+    most_dense = F.least(*(F.col(drive) % _DENSE_CLASSES for drive in PAIR))
+    quiet = materialize(
+        narrow(quiet_encounters(as_cars.where("NOT is_dense"), dense, crowds, window_s))
+        .withColumn("n_roads", F.size(F.collect_set("road_id").over(Window.partitionBy(*PAIR))))
+        .where(F.col("n_roads") + most_dense >= needed)
+        .drop("n_roads")
+    )
+    legs = _legs(dense.where(F.col("drive_id") % _DENSE_CLASSES >= needed), max_leg_s)
+    pairs = quiet.where(most_dense > 0).select(*PAIR)
+    pairs = pairs.union(_pairs_with_shared_legs(legs, min_roads - 1, window_s)).distinct()
+    meetings = quiet.unionByName(narrow(encounters_of(pairs, dense, window_s)))
+    return meetings.withColumnsRenamed(dict(zip(PAIR, _DRIVES)))
+
+
 def _legs(reads: DataFrame, max_leg_s: int) -> DataFrame:
     """Each read with every ``next_road`` that its drive passes ``leg_s`` later, or earlier.
 
@@ -159,22 +195,17 @@ def _pairs_with_shared_legs(legs: DataFrame, min_legs: int, window_s: int) -> Da
 
 
 def _trip_spans(
-    pairs: DataFrame, reads: DataFrame, min_roads: int, max_pause_s: int, window_s: int
+    meetings: DataFrame, reads: DataFrame, min_roads: int, max_pause_s: int
 ) -> DataFrame:
     """Each joint trip, numbered by its start, with either car's first and last time on it."""
-    as_cars = reads.selectExpr("drive_id AS car_id", "road_id", "ts", "1 AS n_copies")
-    encounters = (
-        encounters_of(pairs.toDF(*PAIR), as_cars, window_s)
-        .withColumnsRenamed(dict(zip(PAIR, _DRIVES)))
-        .withColumn("ts", encounter_time())
-    )
+    encounters = spread(meetings, *_DRIVES).withColumn("ts2", F.col("ts1") + F.col("lag_s"))
     ends = (
         extreme(f"ts{side}").alias(f"{name}{side}")
         for name, extreme in (("from", F.min), ("to", F.max))
         for side in "12"
     )
     trips = (
-        _with_start(encounters, _DRIVES, max_pause_s)
+        _with_start(encounters.withColumn("ts", encounter_time()), _DRIVES, max_pause_s)
         .groupBy(*_DRIVES, "start_ts")
         .agg(F.count_distinct("road_id").alias("n_roads"), *ends)
         .where(F.col("n_roads") >= min_roads)
@@ -197,9 +228,10 @@ def _convoy_sightings(spans: DataFrame, reads: DataFrame) -> DataFrame:
     """
     hours = F.sequence(floor_div("from_ts", HOUR_S), floor_div("to_ts", HOUR_S))
     first_trip_no = F.min("trip_no").over(Window.partitionBy("car_id", "hour", "road_id", "ts"))
+    spans = spans.withColumn("hour", F.explode(hours))
+    likely, _ = sieve(reads.withColumn("hour", floor_div("ts", HOUR_S)), spans, ["car_id", "hour"])
     on_trips = materialize(
-        reads.withColumn("hour", floor_div("ts", HOUR_S))
-        .join(spans.withColumn("hour", F.explode(hours)), ["car_id", "hour"])
+        likely.join(spans, ["car_id", "hour"])
         .where(F.col("ts").between(F.col("from_ts"), F.col("to_ts")))
         .select(*SIGHTING, "trip_no", first_trip_no.alias("first_trip_no"))
     )
@@ -209,6 +241,28 @@ def _convoy_sightings(spans: DataFrame, reads: DataFrame) -> DataFrame:
     return materialize(sighted.join(convoy_of_trip, "first_trip_no").drop("first_trip_no"))
 
 
+def _visits(labeled: DataFrame) -> DataFrame:
+    """When each car was first and last read at each stop, a session of its convoy at one road."""
+    times = F.min("ts").alias("seen_ts"), F.max("ts").alias("gone_ts")
+    return labeled.groupBy("convoy_id", *SESSION, "car_id").agg(*times)
+
+
+def _visits_by_convoy(sighted: DataFrame, window_s: int) -> DataFrame:
+    """The visits with their ``stop_no``, from one shuffle that keeps each convoy together."""
+    visits = _visits(_with_start(spread(sighted, "convoy_id"), ["convoy_id", "road_id"], window_s))
+    stop_no = F.dense_rank().over(Window.partitionBy("convoy_id").orderBy("start_ts", "road_id"))
+    numbered = visits.withColumn("stop_no", stop_no.cast("long"))
+    return materialize_bucketed(numbered, "convoy_id", task_count(sighted.sparkSession))
+
+
+def _visits_in_slices(sighted: DataFrame, window_s: int) -> DataFrame:
+    """The visits with their ``stop_no``, for convoys of any size."""
+    visits = materialize(_visits(label_sessions(sighted, ["convoy_id", "road_id"], window_s)))
+    places = visits.select("convoy_id", *SESSION).distinct()
+    stops = with_position(places, ["convoy_id"], ["start_ts", "road_id"])
+    return materialize(visits.join(stops.withColumnRenamed("pos", "stop_no"), places.columns))
+
+
 def _roster(visits: DataFrame, max_absence_s: int) -> DataFrame:
     """Give each visit its status, and add the stops that the car missed before its next one.
 
@@ -217,17 +271,14 @@ def _roster(visits: DataFrame, max_absence_s: int) -> DataFrame:
     in_order = Window.partitionBy("convoy_id", "car_id").orderBy("stop_no")
     came_along = follows_within("seen_ts", F.lag("gone_ts").over(in_order), max_absence_s)
     goes_on = follows_within(F.lead("seen_ts").over(in_order), "gone_ts", max_absence_s)
-    until = F.when(goes_on, F.lead("stop_no").over(in_order) - 1).otherwise(F.col("stop_no"))
     status = F.when(~came_along, "joins").when(goes_on, "stays").otherwise("leaves")
-    is_seen = F.col("at_stop") == F.col("stop_no")
-    return (
-        visits.withColumns({"status": status, "until": until})
-        .withColumn("at_stop", F.explode(F.sequence("stop_no", "until")))
-        .select(
-            "convoy_id",
-            F.col("at_stop").alias("stop_no"),
-            "car_id",
-            F.when(is_seen, F.col("seen_ts")).alias("seen_ts"),
-            F.when(is_seen, F.col("status")).otherwise("missed").alias("status"),
-        )
+    stop = ["convoy_id", "stop_no", *SESSION]
+    missed = (
+        visits.withColumn("until", F.when(goes_on, F.lead("stop_no").over(in_order) - 1))
+        .where(F.col("until") > F.col("stop_no"))
+        .withColumn("stop_no", F.explode(F.sequence(F.col("stop_no") + 1, "until")))
+        .select("convoy_id", "stop_no", "car_id", F.lit("missed").alias("status"))
+        .join(visits.select(*stop).distinct(), ["convoy_id", "stop_no"])
     )
+    seen = visits.select(*stop, "car_id", "seen_ts", status.alias("status"))
+    return seen.unionByName(missed, allowMissingColumns=True)

@@ -1,8 +1,11 @@
 """Following groups from road to road."""
 
+import random
 from collections import defaultdict
 
+from cotravel.graph import moving
 from cotravel.graph.moving import miss_rates, moving_convoys
+from cotravel.operators import density
 from cotravel.operators.quality import real_cars_only
 from cotravel.plans import network
 from tests import volume
@@ -89,6 +92,37 @@ def test_following_convoys_moves_few_bytes_per_sighting(spark, setting):
     assert n_bytes / volume.N_SIGHTINGS < 650
 
 
+def test_convoys_are_followed_without_shuffling_every_leg(spark):
+    log = volume.commuting_pairs(spark)
+    found, n_bytes = volume.bytes_moved(spark, lambda: moving_convoys(log))
+    assert found.count() == volume.N_SIGHTINGS
+    assert n_bytes / volume.N_SIGHTINGS < 260
+
+
+def test_convoys_are_the_same_in_dense_traffic_and_when_cut_into_slices(frame, monkeypatch):
+    chance, log = random.Random(5), []
+    for car in range(1, 61):
+        start = car % 12 * 20_000 + chance.randrange(100)
+        roads = [road for road in range(5 + car % 12) if chance.random() < 0.8]
+        log += drive(car, roads, start) * (1 + car % 2)
+    expected = rows(moving_convoys(frame(log)))
+    assert len({row[0] for row in expected}) >= 10
+
+    monkeypatch.setattr(density, "DENSE_ROWS", 3)
+    monkeypatch.setattr(moving, "SIGHTINGS_PER_TASK", 40)
+    assert rows(moving_convoys(frame(log))) == expected
+
+
+def test_a_trip_is_found_with_none_one_or_all_of_its_roads_crowded(frame):
+    log = []
+    for day, crowded in enumerate([[], [2], [1, 2, 4], [1, 2, 3, 4]]):
+        log += drive(1, range(1, 5), day * DAY) + drive(2, range(1, 5), day * DAY)
+        passes = drive(0, crowded, day * DAY)
+        log += [(100 * road + n, road, ts) for _, road, ts in passes for n in range(40)]
+    found = moving_convoys(frame(log)).groupBy("convoy_id", "car_id").count()
+    assert rows(found) == [(convoy, car, 4) for convoy in range(1, 5) for car in (1, 2)]
+
+
 def test_the_cars_behind_miss_rates_are_checked_in_one_shuffle(spark):
     log = volume.commuting_pairs(spark)
     real, n_bytes = volume.bytes_moved(spark, lambda: real_cars_only(log))
