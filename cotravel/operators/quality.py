@@ -1,5 +1,7 @@
 """Checks on the input, to be run before anyone trusts the companions found in it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from cotravel.keys import PAIR, SIGHTING
 from cotravel.operators.encounters import sorted_pair
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.ordering import overlapping_blocks
-from cotravel.operators.sightings import complete
-from cotravel.scratch import materialize
+from cotravel.operators.sightings import complete, stored_by_car
+from cotravel.scratch import materialize, materialize_counted
 
 MIN_TRAVEL_S = 30
 
@@ -20,6 +22,10 @@ MAX_JUMP_SHARE = 0.01
 # Fewer jumps than this say nothing about their share.
 MIN_JUMPS = 10
 
+# An id with about this many rows is judged day by day, before any task has to hold it whole.
+HEAVY_ROWS = 10_000
+_ROWS_PER_PROBE = 500
+
 
 def token_counts(lines: DataFrame) -> DataFrame:
     """How often each comma-separated ``token`` occurs, compared exactly as written."""
@@ -113,18 +119,34 @@ def real_cars_only(
 
     Those jump on more than ``max_jump_share`` of their distinct sightings, and at least
     ``min_jumps`` times. A share of 1 keeps every id.
+
+    The log is shuffled once and stays ``stored_by_car``. Every id is judged on all of its rows; an
+    estimate of their number only decides whether that happens before or after this shuffle.
     """
-    read = complete(sightings).where(F.col("car_id") != unread_id)
-    n_jumps = F.col("n_jumps")
-    is_shared = (n_jumps >= min_jumps) & (n_jumps > F.col("n_sightings") * max_jump_share)
-    shared_ids = materialize(_jumping_ids(read, MIN_TRAVEL_S).where(is_shared).select("car_id"))
-    return materialize(read.join(shared_ids, "car_id", "left_anti"))
 
+    def without_shared_ids(rows: DataFrame, jumping: DataFrame) -> DataFrame:
+        n_jumps = F.col("n_jumps")
+        is_shared = (n_jumps >= min_jumps) & (n_jumps > F.col("n_sightings") * max_jump_share)
+        shared_ids = materialize(jumping.where(is_shared).select("car_id"))
+        return rows.join(shared_ids, "car_id", "left_anti")
 
-def _jumping_ids(sightings: DataFrame, min_travel_s: int) -> DataFrame:
+    read = complete(sightings).where(F.col("car_id") != unread_id)
+    probes = read.sample(1 / _ROWS_PER_PROBE, seed=0).groupBy("car_id").count()
+    is_heavy = F.col("count") * _ROWS_PER_PROBE >= HEAVY_ROWS
+    heavy, n_heavy = materialize_counted(probes.where(is_heavy))
+    if n_heavy:
+        of_heavy = read.join(heavy, "car_id", "left_semi")
+        read = without_shared_ids(read, _jumping_ids(of_heavy, MIN_TRAVEL_S))
+    stored = stored_by_car(read)
+    return without_shared_ids(stored, _jumping_ids(stored, MIN_TRAVEL_S, gather_by=()))
+
+
+def _jumping_ids(
+    sightings: DataFrame, min_travel_s: int, gather_by: Sequence[str] = ("car_id",)
+) -> DataFrame:
     """Count jumps on one row per id and second, so that a window holds at most a day's seconds."""
     seconds = (
-        overlapping_blocks(complete(sightings).select(*SIGHTING), min_travel_s, ["car_id"])
+        overlapping_blocks(complete(sightings).select(*SIGHTING), min_travel_s, gather_by)
         .distinct()
         .groupBy("car_id", "block", "offset_s", "ts", "is_echo")
         .agg(F.count("*").alias("n"), F.min("road_id").alias("low"), F.max("road_id").alias("high"))

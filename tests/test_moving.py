@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from cotravel.graph import moving
 from cotravel.graph.moving import miss_rates, moving_convoys
-from cotravel.operators import density
+from cotravel.operators import density, quality
 from cotravel.operators.quality import real_cars_only
 from cotravel.plans import network
 from tests import volume
@@ -128,3 +128,19 @@ def test_the_cars_behind_miss_rates_are_checked_in_one_shuffle(spark):
     real, n_bytes = volume.bytes_moved(spark, lambda: real_cars_only(log))
     assert real.count() == volume.N_SIGHTINGS
     assert n_bytes / volume.N_SIGHTINGS < 45
+
+
+def test_real_cars_are_grouped_without_another_shuffle(spark):
+    log = volume.commuting_pairs(spark)
+    roads = real_cars_only(log).select("car_id", "road_id").distinct()
+    assert len(roads.collect()) == 2 * volume.N_PAIRS * volume.N_ROADS
+    assert "Exchange hashpartitioning" not in roads._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_heavy_shared_id_is_dropped_before_cars_are_gathered(spark, monkeypatch):
+    store, gathered = quality.stored_by_car, []
+    monkeypatch.setattr(quality, "stored_by_car", lambda log: gathered.append(log) or store(log))
+    seconds = "id * (1 + id % 2 * 99) AS ts"
+    log = spark.range(60_000).selectExpr("1 + id % 2 AS car_id", "id % 7 AS road_id", seconds)
+    assert rows(real_cars_only(log).groupBy("car_id").count()) == [(2, 30_000)]
+    assert rows(gathered[0].select("car_id").distinct()) == [(2,)]
