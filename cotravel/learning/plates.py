@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotravel.defaults import UNREAD_PLATE, WINDOW_S
-from cotravel.functions.clock import follows_within
-from cotravel.keys import SIGHTING
+from cotravel.functions.clock import floor_div, follows_within
+from cotravel.keys import SIGHTING, SLOT
 from cotravel.operators.encounters import both_directions, nearby
 from cotravel.operators.frames import union_all
 from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.quality import MAX_JUMP_SHARE, real_cars_only
 from cotravel.operators.routes import expected_sightings
-from cotravel.operators.sightings import stored_by_car
+from cotravel.operators.sieve import sieve
 from cotravel.scratch import materialize
+from cotravel.workers import spread
 
 # How far from the time that a clue suggests a car is still looked for.
 TOLERANCE_S = 300
@@ -45,11 +46,11 @@ def recover_plates(
     """
     unread = sightings.where(F.coalesce("car_id", F.lit(unread_id)) == unread_id)
     places = materialize(unread.select(*_PLACE).dropna().groupBy(*_PLACE).count())
-    real = real_cars_only(sightings, max_jump_share, unread_id=unread_id)
-    known = stored_by_car(real.select(*SIGHTING))
+    known = real_cars_only(sightings.select(*SIGHTING), max_jump_share, unread_id=unread_id)
 
     by_route = expected_sightings(known).withColumnRenamed("share", "by_route")
-    clues = _not_logged(union_all([by_route, _beside_companions(known, window_s)]), known)
+    expected = union_all([by_route, _beside_companions(known, window_s)])
+    clues = _not_logged(_near_places(expected, places), known)
     guesses = _weigh(nearby(places.withColumn("car_id", F.lit(unread_id)), clues, TOLERANCE_S))
 
     rivals = Window.partitionBy(*_PLACE)
@@ -82,10 +83,19 @@ def _beside_companions(known: DataFrame, window_s: int) -> DataFrame:
     return known.join(usual, "car_id").select(companion, *_PLACE, spread_s, "by_companion")
 
 
+def _near_places(expected: DataFrame, places: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most of the expected sightings that have no unread one in reach."""
+    slot, road = floor_div("ts", TOLERANCE_S), F.col("road_id").cast("long")
+    around = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+    in_reach = places.select(road.alias("road_id"), around)
+    likely, _ = sieve(expected.withColumns({"road_id": road, "slot": slot}), in_reach, SLOT)
+    return likely.drop("slot")
+
+
 def _not_logged(expected: DataFrame, known: DataFrame) -> DataFrame:
     """Drop the expected sightings that were logged anyway, which are nearly all of them.
 
-    Only the car's last and next read at the road matter, so each read is shuffled once.
+    Only the car's last and next read at the road matter, and ``known`` stays stored by car.
     """
     at_road = "PARTITION BY car_id, road_id ORDER BY ts"
     before, after = (
@@ -93,7 +103,7 @@ def _not_logged(expected: DataFrame, known: DataFrame) -> DataFrame:
     )
     is_logged = follows_within("ts", before, TOLERANCE_S) | follows_within(after, "ts", TOLERANCE_S)
     return (
-        union_all([expected, known.withColumn("logged_ts", F.col("ts"))])
+        union_all([spread(expected, "car_id"), known.withColumn("logged_ts", F.col("ts"))])
         .withColumn("is_logged", F.isnotnull("logged_ts") | is_logged)
         .where(~F.col("is_logged"))
         .select(*expected.columns)

@@ -157,3 +157,12 @@ def test_recovering_plates_moves_few_bytes_per_sighting(spark, setting):
     found, n_bytes = volume.bytes_moved(spark, lambda: recover_plates(masked))
     assert rows(found.select(*log.columns)) == rows(log.where(hidden))
     assert n_bytes / volume.N_SIGHTINGS < 230
+
+
+def test_clues_far_from_any_unread_plate_are_not_shuffled(spark):
+    hidden = f"road_id % {volume.N_ROADS} = 3 AND car_id % 100 = 1 AND ts < {DAY}"
+    log = volume.commuting_pairs(spark)
+    masked = log.selectExpr(f"if({hidden}, 0, car_id) AS car_id", "road_id", "ts")
+    found, n_bytes = volume.bytes_moved(spark, lambda: recover_plates(masked))
+    assert rows(found.select(*log.columns)) == rows(log.where(hidden))
+    assert n_bytes / volume.N_SIGHTINGS < 160
