@@ -12,13 +12,16 @@ Routes are compared by 128-bit digests, and only the maximal ones are spelled ou
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotravel.functions.clock import day_of, floor_div
+from cotravel.functions.clock import DAY_S, day_of, floor_div, follows_within
 from cotravel.keys import PAIR
+from cotravel.operators.encounters import encounter_time
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.ordering import with_position
-from cotravel.operators.pair_stories import TRIP_GAP_S, label_trips
+from cotravel.operators.pair_stories import TRIP_GAP_S
+from cotravel.operators.sessions import label_sessions
 from cotravel.operators.sieve import sieve
 from cotravel.scratch import materialize, materialize_measured
+from cotravel.workers import spread
 
 MIN_ROADS = 3
 
@@ -34,9 +37,35 @@ _ITSELF, _BEFORE, _AFTER = range(3)
 def trip_paths(encounters: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
     """The ``road_id`` at each ``pos`` of each pair's trips, which ``start_ts`` tells apart.
 
-    Encounters run by time and then road, and immediate repeats of a road are merged.
+    Encounters run by time and then road, and immediate repeats of a road are merged. One shuffle by
+    pair and day settles the trips that keep clear of midnight; the others are pieced together.
     """
-    visits = materialize(label_trips(encounters, gap_s).select(*_TRIP, "ts", "road_id").distinct())
+    day = [*PAIR, "day_no"]
+    in_order = Window.partitionBy(*day).orderBy("ts", "road_id")
+    run = Window.partitionBy(*day, "start_ts")
+    opens = ~follows_within("ts", F.lag("ts").over(in_order), gap_s)
+    arrives = opens | (F.col("road_id") != F.lag("road_id").over(in_order))
+    first_s, last_s = F.pmod("start_ts", DAY_S), F.pmod(F.max("ts").over(run), DAY_S)
+    near_midnight = (first_s < gap_s) | (last_s >= DAY_S - gap_s)
+    visits = encounters.select(*PAIR, encounter_time().alias("ts"), "road_id")
+    runs = materialize(
+        spread(visits.withColumn("day_no", day_of("ts")), *day)
+        .distinct()
+        .withColumns({"start_ts": F.when(opens, F.col("ts")), "arrives": arrives})
+        .withColumn("start_ts", F.max("start_ts").over(in_order))
+        .withColumn("pos", F.count_if("arrives").over(run.orderBy("ts", "road_id")))
+        .withColumn("open_ts", F.when(near_midnight, F.col("ts")))
+        .where(F.col("arrives") | F.isnotnull("open_ts"))
+        .select(*_TRIP, "pos", "road_id", "open_ts")
+    )
+    settled = runs.where(F.isnull("open_ts")).drop("open_ts")
+    left_open = runs.where(F.isnotnull("open_ts")).selectExpr(*PAIR, "open_ts AS ts", "road_id")
+    return settled.unionByName(_paths_of_any_length(left_open, gap_s))
+
+
+def _paths_of_any_length(visits: DataFrame, gap_s: int) -> DataFrame:
+    """``trip_paths`` from distinct visits, without holding a whole trip in one task."""
+    visits = materialize(label_sessions(visits, PAIR, gap_s).select(*_TRIP, "ts", "road_id"))
     numbered = materialize(with_position(visits, _TRIP, ["ts", "road_id"]))
     repeats = numbered.withColumn("pos", F.col("pos") + 1)
     arrivals = numbered.join(repeats, [*_TRIP, "pos", "road_id"], "left_anti").drop("pos")
@@ -63,10 +92,10 @@ def maximal_routes(paths: DataFrame, min_roads: int = MIN_ROADS) -> DataFrame:
     )
     counts = ["n_trips", "n_pairs", "n_days"]
     positions = F.sequence("first_pos", F.col("first_pos") + F.col("length") - 1)
+    examples = routes.select(*_ROUTE, *counts, "example.*")
     return (
-        routes.select(*_ROUTE, *counts, "example.*")
-        .withColumn("pos", F.explode(positions))
-        .join(paths, [*_TRIP, "pos"])
+        examples.withColumn("pos", F.explode(positions))
+        .join(sieve(paths, examples, _TRIP)[0], [*_TRIP, "pos"])
         .groupBy(*_ROUTE, *counts)
         .agg(F.sort_array(F.collect_list(F.struct("pos", "road_id")))["road_id"].alias("roads"))
         .select("roads", *counts)
@@ -131,7 +160,7 @@ def _stretches(starts: DataFrame, paths: DataFrame, shortest: int, longest: int)
     return (
         starts.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(longest + 1))))
         .withColumn("pos", F.col("first_pos") + length - 1)
-        .join(paths, [*_TRIP, "pos"])
+        .join(sieve(paths, starts, _TRIP)[0], [*_TRIP, "pos"])
         .withColumns(described)
         .where(length.between(shortest, longest))
         .select(*_ROUTE, *_PLACE, "before", "after")

@@ -93,3 +93,27 @@ def test_mining_routes_moves_few_bytes_per_entry_of_a_path(spark, frame, setting
     found, n_bytes = volume.bytes_moved(spark, lambda: maximal_routes(frame(stops, PATHS)))
     assert rows(found) == [(route, 8, 1, 8) for route in routes]
     assert n_bytes / len(stops) < 150
+
+
+def test_paths_run_on_across_midnight_until_a_pause(frame):
+    times = {
+        2: [DAY - 1_799, DAY, DAY + 1],
+        3: [DAY - 2, DAY - 1, DAY + 1_798],
+        4: [DAY - 1_801, DAY - 1_800, DAY],
+        5: list(range(-DAY - 5_000, DAY + 5_000, 1_700)),
+    }
+    visits = [(1, car, n // 2, ts, ts) for car in times for n, ts in enumerate(times[car])]
+    expected = {
+        (car, DAY, 1, road) if (car, ts) == (4, DAY) else (car, times[car][0], road + 1, road)
+        for _, car, road, ts, _ in visits
+    }
+    assert rows(trip_paths(frame(visits, ENCOUNTERS)).drop("car_id1")) == sorted(expected)
+
+
+def test_paths_take_few_bytes_per_encounter(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = "car_id AS car_id1", "car_id + 1 AS car_id2", "road_id", "ts AS ts1", "ts AS ts2"
+    encounters = volume.commuting_pairs(spark).selectExpr(*columns)
+    paths, n_bytes = volume.bytes_moved(spark, lambda: trip_paths(encounters))
+    assert paths.where(f"pos = road_id % {volume.N_ROADS} + 1").count() == volume.N_SIGHTINGS
+    assert n_bytes / volume.N_SIGHTINGS < 120
