@@ -13,8 +13,8 @@ target.
 The bigram table grows with the corpus and is never cut down. A token's loss is that of backing off,
 less the *gain* of its bigram if the table has it. The gains of the commonest bigrams travel to the
 tasks, which takes the hot keys out of the shuffle. For all others, each *block* of documents sends
-a packet of keys to every shard of the table, and gets their counts back. Partial counts are
-shuffled in such packets too.
+a packet of keys to every shard of the table, and gets their counts back where it is stored.
+Partial counts and the table itself are shuffled in such packets too.
 
 Nor is the vocabulary cut down. Its commonest words, the *head*, travel to the tasks. The *tail* is
 a table keyed by a hash of the word. A bitmap of bounded size tells the tasks which words may be in
@@ -36,10 +36,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cotravel.llm.arrays import bounds_of, owners, per_segment
 from cotravel.llm.packets import PACKET_SCHEMA, keys_of, pack, to_packets, unpack
-from cotravel.llm.tasks import map_texts
+from cotravel.llm.tasks import map_texts, whole_groups
 from cotravel.llm.text import plain_words
-from cotravel.scratch import materialize
-from cotravel.workers import map_batches
+from cotravel.scratch import materialize, materialize_bucketed
+from cotravel.workers import map_batches, task_count
 
 MODELS = ("target", "background")
 
@@ -157,7 +157,10 @@ def score(docs: DataFrame, models: MatchedModels, max_common: int = 1_000_000) -
     arguments = head, models.losses, _common_gains(models, max_common), n_shards
     found = map_texts(texts, _score_common, from_arrow_schema(_SCORED_SCHEMA).toDDL(), *arguments)
     first_row = F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    found = materialize(found.withColumn("row", first_row + F.col("row")))
+    row = first_row + F.col("row")
+    block = F.when(F.isnull("shard"), first_row).otherwise(row)
+    found = found.withColumns({"row": row, "block": block})
+    found = materialize_bucketed(found, "block", task_count(docs.sparkSession))
     scored = found.where(F.isnull("shard"))
 
     gains = _rare_gains(found.where(F.isnotnull("shard")), models, n_shards)
@@ -275,11 +278,11 @@ def _rare_gains(packets: DataFrame, models: MatchedModels, n_shards: int) -> Dat
     smoothing = models.smoothing
 
     def look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
-        index = pd.Index(table["key"].to_numpy())
+        index = pd.Index(np.concatenate([*keys_of(table, n_shards), [-1]]))
         places = [index.get_indexer(keys) for keys in keys_of(asked, n_shards)]
-        counts = (np.append(table[model].to_numpy(), 0) for model in MODELS)
+        counts = (np.concatenate([*unpack(table[model]), [0]]) for model in MODELS)
         found = (pa.array([pack(column[at]) for at in places], pa.binary()) for column in counts)
-        return pa.table([asked["row"], asked["shard"], *found], ["block", "source", *MODELS])
+        return pa.table([asked["block"], asked["shard"], *found], ["block", "source", *MODELS])
 
     def add_up(asked: pa.Table, answers: pa.Table) -> pa.Table:
         asked, answers = asked.sort_by("shard"), answers.sort_by("source")
@@ -288,15 +291,24 @@ def _rare_gains(packets: DataFrame, models: MatchedModels, n_shards: int) -> Dat
         gains = smoothing.gains(np.concatenate(keys_of(asked, n_shards))[known], counts[:, known])
         places = np.concatenate(unpack(asked["values"]))[known]
         sums = [np.bincount(places, gain).astype(float) for gain in gains]
-        rows = asked["row"][0].as_py() + np.arange(len(sums[0]))
+        rows = asked["block"][0].as_py() + np.arange(len(sums[0]))
         return pa.table([rows, *sums], ["row", *MODELS])
 
-    shards = models.bigrams.withColumn("shard", F.pmod("key", n_shards)).groupBy("shard")
-    schema = "block BIGINT, source BIGINT, target BINARY, background BINARY"
-    questions = packets.select("row", "shard", "keys").groupBy("shard")
-    answers = materialize(questions.cogroup(shards).applyInArrow(look_up, schema)).groupBy("block")
-    blocks = packets.select("row", "shard", "keys", "values").groupBy("row").cogroup(answers)
-    return blocks.applyInArrow(add_up, f"row BIGINT, {_GAINS}")
+    counts = "target BINARY, background BINARY"
+    table = map_batches(models.bigrams, _pack_table, f"shard LONG, keys BINARY, {counts}", n_shards)
+    questions = packets.select("block", "shard", "keys").groupBy("shard")
+    shards = questions.cogroup(table.groupBy("shard"))
+    answers = materialize(shards.applyInArrow(look_up, f"block BIGINT, source BIGINT, {counts}"))
+    blocks = packets.select("block", "shard", "keys", "values").groupBy("block")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(add_up, f"row BIGINT, {_GAINS}")
+
+
+def _pack_table(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Packets of bigrams with their counts in either model."""
+    for chunk in whole_groups(batches, lambda batch: np.ones(len(batch), bool)):
+        keys, *counts = map(np.asarray, chunk.select(["key", *MODELS]).sort_by("key").columns)
+        target, background = (to_packets(keys, column, n_shards) for column in counts)
+        yield pa.record_batch([*target.columns, background["values"]], ["shard", "keys", *MODELS])
 
 
 def _token_figures(unigrams: DataFrame, bigrams: DataFrame, n_tokens: int) -> DataFrame:

@@ -108,3 +108,14 @@ def test_rare_bigrams_are_scored_exactly_from_few_bytes_each(spark, frame, monke
     found = rows(scores.select("doc_id", "target_loss", "background_loss"))
     assert found == [pytest.approx(row, abs=1e-7) for row in expected]
     assert n_bytes / (2_000 * len(texts)) < 1.05
+
+
+def test_scoring_shuffles_neither_table_rows_nor_the_places_of_bigrams(spark, frame):
+    chance, words = random.Random(4), [f"w{n}" for n in range(2_000)]
+    texts = [" ".join(chance.choices(words, k=2_000)) for _ in range(50)] * 2
+    docs = frame(enumerate(texts), DOCS).coalesce(1)
+    models, plain = lm_scoring.fit(docs, docs), PlainModel(texts, set(words))
+    scores, n_bytes = volume.bytes_moved(spark, lambda: lm_scoring.score(docs, models, 0))
+    expected = [pytest.approx((n, plain.loss(text)), abs=1e-7) for n, text in enumerate(texts)]
+    assert rows(scores.select("doc_id", "target_loss")) == expected
+    assert n_bytes / (2_000 * len(texts)) < 10
