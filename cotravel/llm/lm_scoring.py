@@ -19,6 +19,9 @@ Partial counts and the table itself are shuffled in such packets too.
 Nor is the vocabulary cut down. Its commonest words, the *head*, travel to the tasks. The *tail* is
 a table keyed by a hash of the word. A bitmap of bounded size tells the tasks which words may be in
 it, and the bigrams with such a word stay *open* until a join has decided.
+
+What travels to the tasks is broadcast once. As part of a kernel it would be sent again for every
+pass, and each worker would hold it twice, pickled and unpickled.
 """
 
 import math
@@ -30,11 +33,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cotravel.llm.arrays import bounds_of, owners, per_segment
+from cotravel.llm.arrays import bounds_of, even_runs, owners, per_segment
 from cotravel.llm.packets import PACKET_SCHEMA, keys_of, pack, to_packets, unpack
 from cotravel.llm.tasks import map_texts, whole_groups
 from cotravel.llm.text import plain_words
@@ -47,10 +51,13 @@ MODELS = ("target", "background")
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
 _SIDES = ("first", "second")
 _TOKENS_PER_TALLY = 6_000_000
+_LANES_PER_TALLY = 16
 _KEYS_PER_BLOCK = 1_000_000
+_PACKED_BYTES_PER_RUN = 200_000
 _TEXT_BYTES_PER_SHARD = 8_000_000
 _BIGRAMS_PER_SHARD = 1_000_000
 _BITMAP_WORDS = 1 << 20
+_LOTS_PER_COUNT = 32
 _GAINS = "target DOUBLE, background DOUBLE"
 
 # A row is a text, or a packet of the block of texts that starts at ``row``.
@@ -67,26 +74,23 @@ _SCORED_SCHEMA = pa.schema(
 class Head(NamedTuple):
     """What a task knows of the vocabulary. ``n_tokens`` counts those of the tail too."""
 
-    words: pa.Array
-    tail_bitmap: np.ndarray
+    words: Broadcast[pa.Array]
+    tail_bitmap: Broadcast[np.ndarray]
+    tail_start: int
     n_tokens: int
 
-    @property
-    def tail_start(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
 
 class Smoothing(NamedTuple):
     """The ``spare`` mass and the ``chances`` of the head's tokens, in one row per model."""
 
-    spare: np.ndarray
-    chances: np.ndarray
+    spare: Broadcast[np.ndarray]
+    chances: Broadcast[np.ndarray]
     n_tokens: int
 
     def gains(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gains of bigrams within the head, from one row of counts per model."""
         first, second = np.divmod(keys, self.n_tokens)
-        return _gain(counts, self.spare[:, first] * self.chances[:, second])
+        return _gain(counts, self.spare.value[:, first] * self.chances.value[:, second])
 
 
 class MatchedModels(NamedTuple):
@@ -101,7 +105,7 @@ class MatchedModels(NamedTuple):
 
     head: Head
     tail: DataFrame
-    losses: np.ndarray
+    losses: Broadcast[np.ndarray]
     smoothing: Smoothing
     bigrams: DataFrame
     open_gains: DataFrame
@@ -125,8 +129,7 @@ def fit(target: DataFrame, background: DataFrame, max_head: int = 500_000) -> Ma
     bigrams = counts.where(F.col("key") >= 0).withColumns(sides)
     figures = _token_figures(counts.where(F.col("key") < 0), bigrams, head.n_tokens)
 
-    of_head = figures.where(F.col("token") < head.tail_start).toArrow().sort_by("token")
-    spare, chances, losses = (_per_model(of_head, name) for name in ("spare", "chance", "loss"))
+    spare, chances, losses = (_of_head(figures, name, head) for name in ("spare", "chance", "loss"))
     of_tail = figures.where(F.col("token") >= head.tail_start)
     in_head = F.greatest(*_SIDES) < head.tail_start
     decided = bigrams.where(~in_head | F.array_contains(F.array(*_SIDES), _UNKNOWN))
@@ -135,7 +138,7 @@ def fit(target: DataFrame, background: DataFrame, max_head: int = 500_000) -> Ma
         decided = _join_where(F.col(side) >= head.tail_start, decided, wanted, side)
     gains = materialize(map_batches(decided, _gains, f"key BIGINT, {_GAINS}", spare, chances))
 
-    unknown = dict(zip(MODELS, losses[:, _UNKNOWN].tolist()))
+    unknown = dict(zip(MODELS, losses.value[:, _UNKNOWN].tolist()))
     saved = ((unknown[model] - F.col(f"{model}_loss")).alias(model) for model in MODELS)
     open_gains = gains.unionByName(of_tail.select((-1 - F.col("token")).alias("key"), *saved))
     smoothing = Smoothing(spare, chances, head.n_tokens)
@@ -181,25 +184,31 @@ def _vocabulary(target: DataFrame, max_head: int) -> tuple[Head, DataFrame]:
     partial_counts = map_texts(target.select("text"), _count_words, "word STRING, n BIGINT")
     counts = partial_counts.groupBy("word").agg(F.sum("n").alias("count"))
     repeated = materialize(counts.where(F.col("count") > 1))
-    is_head = _is_common(repeated, max_head)
+    # Words of equal count draw lots for the last places, as any word in the tail costs joins.
+    priority = F.col("count") * _LOTS_PER_COUNT + F.pmod(F.xxhash64("word"), _LOTS_PER_COUNT)
+    is_head = _is_among_highest(repeated, priority, max_head)
     commonest = repeated.where(is_head).toArrow().sort_by([("count", "descending")])
+    words, tail_start = commonest["word"].combine_chunks(), _FIRST_WORD + len(commonest)
 
     codes = map_batches(repeated.where(~is_head).select("word"), _code_words, "code BIGINT")
-    tail, n_tokens = _numbered(codes.distinct(), _FIRST_WORD + len(commonest))
-    return Head(commonest["word"].combine_chunks(), _bitmap(tail), n_tokens), tail
+    tail, n_tokens = _numbered(codes.distinct(), tail_start)
+    broadcast = target.sparkSession.sparkContext.broadcast
+    return Head(broadcast(words), broadcast(_bitmap(tail)), tail_start, n_tokens), tail
 
 
 def _numbered(codes: DataFrame, start: int) -> tuple[DataFrame, int]:
     """Each ``code`` with a ``token``, without gaps from ``start`` on, and the first unused one."""
     places = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
     placed = materialize(codes.withColumns(places))
-    shifts = []
-    for part, first_id, size in placed.groupBy("part").agg(F.min("id"), F.count("*")).collect():
-        shifts.append((part, start - first_id))
-        start += size
-    parts = codes.sparkSession.createDataFrame(shifts, "part INT, shift BIGINT")
+    sizes = placed.groupBy("part").agg(F.min("id"), F.count("*")).toArrow()
+    part, first_id, size = (column.to_numpy() for column in sizes.columns)
+    bounds = start + bounds_of(size)
+    # A list in place of the Arrow table would start a second pool of workers on the executors.
+    shifts = pa.table({"part": part, "shift": bounds[:-1] - first_id})
+    parts = codes.sparkSession.createDataFrame(shifts)
     token = (F.col("id") + F.col("shift")).alias("token")
-    return materialize(placed.join(F.broadcast(parts), "part").select("code", token)), start
+    numbered = placed.join(F.broadcast(parts), "part").select("code", token)
+    return materialize(numbered), int(bounds[-1])
 
 
 def _bitmap(tail: DataFrame) -> np.ndarray:
@@ -263,11 +272,17 @@ def _total_counts(packets: DataFrame, n_shards: int) -> DataFrame:
     return packets.groupBy("shard").applyInArrow(add_up, schema)
 
 
-def _common_gains(models: MatchedModels, max_common: int) -> pa.Table:
-    bigrams = models.bigrams.withColumn("count", F.col("background"))
-    common = bigrams.where(_is_common(bigrams, max_common)).select("key", *MODELS).toArrow()
-    keys, *counts = (column.to_numpy() for column in common.columns)
-    return pa.table([keys, *models.smoothing.gains(keys, np.array(counts))], ["key", *MODELS])
+def _common_gains(models: MatchedModels, max_common: int) -> Broadcast[list[np.ndarray]]:
+    """The sorted keys of the commonest bigrams, and their gains in either model.
+
+    A last entry, with the highest key there is and no gain, stands for all other bigrams.
+    """
+    is_common = _is_among_highest(models.bigrams, F.col("background"), max_common)
+    common = models.bigrams.where(is_common)
+    table = map_batches(common, _head_gains, f"key BIGINT, {_GAINS}", models.smoothing).toArrow()
+    order, last = np.argsort(table["key"].to_numpy()), (np.iinfo(np.int64).max, 0, 0)
+    columns = [np.append(column.to_numpy()[order], end) for column, end in zip(table.columns, last)]
+    return common.sparkSession.sparkContext.broadcast(columns)
 
 
 def _rare_gains(packets: DataFrame, models: MatchedModels, n_shards: int) -> DataFrame:
@@ -284,14 +299,22 @@ def _rare_gains(packets: DataFrame, models: MatchedModels, n_shards: int) -> Dat
         found = (pa.array([pack(column[at]) for at in places], pa.binary()) for column in counts)
         return pa.table([asked["block"], asked["shard"], *found], ["block", "source", *MODELS])
 
-    def add_up(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        asked, answers = asked.sort_by("shard"), answers.sort_by("source")
+    def known_gains(asked: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         counts = np.array([np.concatenate(unpack(answers[model])) for model in MODELS])
         known = counts.any(axis=0)
         gains = smoothing.gains(np.concatenate(keys_of(asked, n_shards))[known], counts[:, known])
-        places = np.concatenate(unpack(asked["values"]))[known]
-        sums = [np.bincount(places, gain).astype(float) for gain in gains]
-        rows = asked["block"][0].as_py() + np.arange(len(sums[0]))
+        return np.concatenate(unpack(asked["values"]))[known], gains
+
+    def add_up(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        asked, answers = asked.sort_by("shard"), answers.sort_by("source")
+        sums = np.zeros((len(MODELS), 0))
+        for run in even_runs(pc.binary_length(asked["keys"]).to_numpy(), _PACKED_BYTES_PER_RUN):
+            places, gains = known_gains(asked[run], answers[run])
+            n_new_rows = max(0, places.max(initial=-1) + 1 - sums.shape[1])
+            sums = np.pad(sums, ((0, 0), (0, n_new_rows)))
+            for total, gain in zip(sums, gains):
+                np.add.at(total, places, gain)
+        rows = asked["block"][0].as_py() + np.arange(sums.shape[1])
         return pa.table([rows, *sums], ["row", *MODELS])
 
     counts = "target BINARY, background BINARY"
@@ -330,19 +353,28 @@ def _token_figures(unigrams: DataFrame, bigrams: DataFrame, n_tokens: int) -> Da
     return materialize(counts.select("token", *figures))
 
 
-def _per_model(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+def _of_head(figures: DataFrame, name: str, head: Head) -> Broadcast[np.ndarray]:
+    """One figure of the head's tokens, in one row per model."""
+    rows = figures.where(F.col("token") < head.tail_start)
+    values = np.empty((len(MODELS), head.tail_start))
+    for batch in rows.select("token", *(f"{m}_{name}" for m in MODELS)).toArrow().to_batches():
+        values[:, batch["token"].to_numpy()] = _per_model(batch, name)
+    return figures.sparkSession.sparkContext.broadcast(values)
+
+
+def _per_model(rows: pa.RecordBatch, name: str) -> np.ndarray:
     return np.array([rows[f"{model}_{name}"].to_numpy(zero_copy_only=False) for model in MODELS])
 
 
-def _is_common(grams: DataFrame, max_common: int) -> Column:
-    """A test on the count that at most ``max_common`` grams pass.
+def _is_among_highest(grams: DataFrame, priority: Column, max_grams: int) -> Column:
+    """A test on ``priority``, a whole number, that at most ``max_grams`` grams pass.
 
-    Counts that add up to ``n`` take at most ``sqrt(2 * n) + 1`` distinct values.
+    Priorities that add up to ``n`` take at most ``sqrt(2 * n) + 1`` distinct values.
     """
-    tally = grams.groupBy("count").agg(F.count("*").alias("n_grams"))
-    for count, n_grams in sorted(tally.collect(), reverse=True):
-        if (max_common := max_common - n_grams) < 0:
-            return F.col("count") > count
+    tally = grams.groupBy(priority.alias("priority")).agg(F.count("*").alias("n_grams"))
+    for value, n_grams in sorted(tally.collect(), reverse=True):
+        if (max_grams := max_grams - n_grams) < 0:
+            return priority > value
     return F.lit(True)
 
 
@@ -369,14 +401,14 @@ def _bigrams(texts: pa.Array, head: Head) -> tuple[np.ndarray, np.ndarray, np.nd
     A word that may be in the tail has its code in place of a token.
     """
     words = plain_words(pc.utf8_lower(texts))
-    slots = pc.index_in(head.words, words.distinct).fill_null(-1).to_numpy()
+    slots = pc.index_in(head.words.value, words.distinct).fill_null(-1).to_numpy()
     present = np.flatnonzero(slots >= 0)
     known = np.full(len(words.distinct), _UNKNOWN, np.int64)
     known[slots[present]] = present + _FIRST_WORD
 
     others = np.flatnonzero(known == _UNKNOWN)
-    codes = _codes(words.distinct.take(others))
-    bits = head.tail_bitmap[(codes >> 6) % len(head.tail_bitmap)] >> (codes & 63)
+    codes, bitmap = _codes(words.distinct.take(others)), head.tail_bitmap.value
+    bits = bitmap[(codes >> 6) % len(bitmap)] >> (codes & 63)
     known[others] = np.where(bits & 1, codes, _UNKNOWN)
     tokens = np.insert(known[words.slots], words.bounds, _BOUNDARY)
     return tokens[:-1], tokens[1:], words.bounds + np.arange(len(words.bounds))
@@ -393,26 +425,32 @@ def _list_open(batches: Iterator[pa.RecordBatch], head: Head) -> Iterator[pa.Rec
         yield pa.record_batch({"first": first[is_open], "second": second[is_open]})
 
 
-def _tallies(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The sorted distinct keys and their counts, for a few million keys at a time."""
+def _tallies(parts: Iterator[np.ndarray], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Packets of the distinct keys and their counts, for a few million keys at a time.
 
-    def tally() -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate(pending)
-        pending.clear()
-        return np.unique(keys, return_counts=True)
+    Counting and packing take several times the size of the keys. So these wait in lanes of whole
+    shards, and one lane is worked on at a time.
+    """
+
+    def tally(lane: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.concatenate(lane)
+        lane.clear()
+        return to_packets(*np.unique(keys, return_counts=True), n_shards)
 
-    pending = []
+    lanes, n_pending = [[] for _ in range(_LANES_PER_TALLY)], 0
     for part in parts:
-        pending.append(part)
-        if sum(map(len, pending)) >= _TOKENS_PER_TALLY:
-            yield tally()
-    if pending:
-        yield tally()
+        owner = (part % n_shards).astype(np.uint8) % _LANES_PER_TALLY
+        cuts = np.cumsum(np.bincount(owner))[:-1]
+        for lane, places in zip(lanes, np.split(np.argsort(owner, kind="stable"), cuts)):
+            lane.append(part[places])
+        if (n_pending := n_pending + len(part)) >= _TOKENS_PER_TALLY:
+            yield from map(tally, filter(None, lanes))
+            n_pending = 0
+    yield from map(tally, filter(None, lanes))
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    for keys, counts in _tallies(batch["key"].to_numpy() for batch in batches):
-        yield to_packets(keys, counts, n_shards)
+    return _tallies((batch["key"].to_numpy() for batch in batches), n_shards)
 
 
 def _count_grams(
@@ -423,21 +461,29 @@ def _count_grams(
     def closed_keys(batch: pa.RecordBatch) -> np.ndarray:
         first, second, _ = _bigrams(batch["text"], head)
         closed = ~_is_open(first, second)
+        np.add.at(singles, second[closed], 1)
         return first[closed] * head.n_tokens + second[closed]
 
-    for keys, counts in _tallies(map(closed_keys, batches)):
-        singles = np.bincount(keys % head.n_tokens, counts).astype(np.int64)
-        seen = np.flatnonzero(singles)[::-1]
-        keys, counts = np.append(-1 - seen, keys), np.append(singles[seen], counts)
-        yield to_packets(keys, counts, n_shards)
+    singles = np.zeros(head.tail_start, np.int64)
+    yield from _tallies(map(closed_keys, batches), n_shards)
+    seen = np.flatnonzero(singles)[::-1]
+    yield to_packets(-1 - seen, singles[seen], n_shards)
 
 
 def _gain(counts: np.ndarray, freed: np.ndarray) -> np.ndarray:
     return np.log1p(np.maximum(counts - 1, 0) / freed)
 
 
+def _head_gains(
+    batches: Iterator[pa.RecordBatch], smoothing: Smoothing
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, *counts = map(np.asarray, batch.select(["key", *MODELS]).columns)
+        yield pa.record_batch([keys, *smoothing.gains(keys, np.array(counts))], ["key", *MODELS])
+
+
 def _gains(
-    batches: Iterator[pa.RecordBatch], spare: np.ndarray, chances: np.ndarray
+    batches: Iterator[pa.RecordBatch], spare: Broadcast[np.ndarray], chances: Broadcast[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """The figures of the head are the arguments, and those of the tail come with the rows."""
 
@@ -448,16 +494,25 @@ def _gains(
         return values
 
     for batch in batches:
-        freed = figure(batch, "first", "spare", spare) * figure(batch, "second", "chance", chances)
+        freed = figure(batch, "first", "spare", spare.value)
+        freed *= figure(batch, "second", "chance", chances.value)
         gains = _gain(np.array([batch[model].to_numpy() for model in MODELS]), freed)
         yield pa.record_batch([batch["key"], *gains], ["key", *MODELS])
 
 
+def _places_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in the sorted ``table``, whose last entry exceeds them all, or else -1."""
+    order = np.argsort(keys)
+    places = np.empty_like(order)
+    places[order] = np.searchsorted(table, keys[order])
+    return np.where(table[places] == keys, places, -1)
+
+
 def _score_common(
     batches: Iterator[pa.RecordBatch],
     head: Head,
-    token_losses: np.ndarray,
-    common: pa.Table,
+    token_losses: Broadcast[np.ndarray],
+    common: Broadcast[list[np.ndarray]],
     n_shards: int,
 ) -> Iterator[pa.RecordBatch]:
     """Each text's losses but for the gains of its ``open`` bigrams, and of those in the packets.
@@ -472,30 +527,34 @@ def _score_common(
     def close_block() -> pa.RecordBatch:
         keys, rows = map(np.concatenate, zip(*pending))
         pending.clear()
-        order = np.argsort(keys)
-        packets = to_packets(keys[order], rows[order] - rows[0], n_shards)
+        first_row, rows = rows[0], rows[np.argsort(keys)]
+        keys.sort()
+        rows -= first_row
+        packets = to_packets(keys, rows, n_shards)
         columns = dict(zip(packets.column_names, packets.columns))
-        return as_rows(np.full(len(packets), rows[0]), **columns)
+        return as_rows(np.full(len(packets), first_row), **columns)
 
-    index = pd.Index(common["key"].to_numpy())
-    gains = [np.append(common[model].to_numpy(), 0) for model in MODELS]
-    pending, n_rows = [], 0
-    for batch in batches:
+    def score_batch(batch: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
+        common_keys, *gains = common.value
         first, second, bounds = _bigrams(batch["text"], head)
         is_open = _is_open(first, second)
         keys = np.where(is_open, -1, first * head.n_tokens + second)
-        places, tokens = index.get_indexer(keys), np.where(second < 0, _UNKNOWN, second)
+        places, tokens = _places_in(common_keys, keys), np.where(second < 0, _UNKNOWN, second)
+        if (is_rare := (places < 0) & ~is_open).any():
+            pending.append((keys[is_rare], rows[owners(bounds)[is_rare]]))
         losses = {
             model: per_segment(of_token[tokens] - gain[places], bounds)
-            for model, of_token, gain in zip(MODELS, token_losses, gains)
+            for model, of_token, gain in zip(MODELS, token_losses.value, gains)
         }
         pairs = pa.StructArray.from_arrays([first[is_open], second[is_open]], _SIDES)
         listed = pa.ListArray.from_arrays(bounds_of(per_segment(is_open, bounds)), pairs)
-        rows, n_rows = n_rows + np.arange(len(batch)), n_rows + len(batch)
-        yield as_rows(rows, doc_id=batch["doc_id"], n_tokens=np.diff(bounds), open=listed, **losses)
+        sizes = np.diff(bounds)
+        return as_rows(rows, doc_id=batch["doc_id"], n_tokens=sizes, open=listed, **losses)
 
-        if (is_rare := (places < 0) & ~is_open).any():
-            pending.append((keys[is_rare], rows[owners(bounds)[is_rare]]))
+    pending, n_rows = [], 0
+    for batch in batches:
+        yield score_batch(batch, n_rows + np.arange(len(batch)))
+        n_rows += len(batch)
         if sum(len(keys) for keys, _ in pending) >= _KEYS_PER_BLOCK:
             yield close_block()
     if pending:

@@ -2,6 +2,8 @@
 
 import math
 import random
+import tracemalloc
+import uuid
 from collections import Counter
 from itertools import pairwise
 
@@ -9,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 import regex
+from pyspark import cloudpickle
 
 from cotravel.llm import lm_scoring
+from cotravel.llm.tasks import map_texts
 from tests import volume
 from tests.compare import rows
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, with_clashing_columns
@@ -119,3 +123,58 @@ def test_scoring_shuffles_neither_table_rows_nor_the_places_of_bigrams(spark, fr
     expected = [pytest.approx((n, plain.loss(text)), abs=1e-7) for n, text in enumerate(texts)]
     assert rows(scores.select("doc_id", "target_loss")) == expected
     assert n_bytes / (2_000 * len(texts)) < 10
+
+
+def test_counting_a_partition_takes_few_bytes_of_memory_per_token(frame, monkeypatch, tmp_path):
+    def map_and_trace(texts, kernel, schema, *arguments):
+        def traced(*inputs):
+            tracemalloc.start()
+            try:
+                yield from kernel(*inputs)
+                (tmp_path / uuid.uuid4().hex).write_text(str(tracemalloc.get_traced_memory()[1]))
+            finally:
+                tracemalloc.stop()
+
+        return map_texts(texts, traced, schema, *arguments)
+
+    monkeypatch.setattr(lm_scoring, "map_texts", map_and_trace)
+    # The partition stands for one of a large corpus, which has many shards.
+    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_SHARD", 500_000)
+    chance, words = random.Random(5), [f"w{n}" for n in range(9_000)]
+    texts = [" ".join(chance.choices(words, k=2_000)) for _ in range(2_000)]
+    docs = frame(enumerate(texts), DOCS).coalesce(1)
+    lm_scoring.fit(docs.where("doc_id < 50"), docs)
+    peak = max(int(path.read_text()) for path in tmp_path.iterdir())
+    assert peak / (2_000 * len(texts)) < 20
+
+
+def test_the_models_are_not_copied_into_the_kernels(frame, monkeypatch):
+    def map_and_measure(texts, kernel, schema, *arguments):
+        sizes.append(len(cloudpickle.dumps(arguments)))
+        return map_texts(texts, kernel, schema, *arguments)
+
+    sizes = []
+    monkeypatch.setattr(lm_scoring, "map_texts", map_and_measure)
+    docs = frame(enumerate([" ".join(f"w{n}" for n in range(10_000))] * 2), DOCS)
+    lm_scoring.score(docs, lm_scoring.fit(docs, docs))
+    assert max(sizes) < 10_000
+
+
+def test_words_of_equal_count_fill_the_head_up_to_its_bound(frame):
+    docs = frame(enumerate([" ".join(f"w{n}" for n in range(2_000))] * 2), DOCS)
+    assert 900 < 2_000 - lm_scoring.fit(docs, docs, max_head=1_000).tail.count() <= 1_000
+
+
+def test_scores_stay_exact_over_many_shards_tallies_and_runs(frame, monkeypatch, setting):
+    monkeypatch.setattr(lm_scoring, "_TEXT_BYTES_PER_SHARD", 300)
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_TALLY", 5_000)
+    monkeypatch.setattr(lm_scoring, "_PACKED_BYTES_PER_RUN", 100)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    chance, words = random.Random(6), [f"w{n}" for n in range(200)]
+    texts = [" ".join(chance.choices(words, k=100)) for _ in range(200)]
+    plain = [PlainModel(corpus, set(words)) for corpus in (texts[:50], texts)]
+    docs = frame(enumerate(texts), DOCS).coalesce(1)
+    scores = lm_scoring.score(docs, lm_scoring.fit(docs.where("doc_id < 50"), docs, 190), 100)
+    expected = [(n, *(model.loss(text) for model in plain)) for n, text in enumerate(texts)]
+    found = rows(scores.select("doc_id", "target_loss", "background_loss"))
+    assert found == [pytest.approx(row, abs=1e-7) for row in expected]
