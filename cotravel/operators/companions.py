constant_companions: scan the sightings five times instead of eight

Symptom: constant_companions read eight rows for every row of the log.
Evidence: The stored reads were scanned six times and the stored probes twice. The join with the per-car counts ran twice, and the last lookup shuffled the whole log although it only concerns crowded places.
Fix: Store the reads once with their density, and keep those in or next to a crowd apart, so the last lookup scans only them. A car's count now comes from its probe lots, which saves a scan, a join and two stored tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 881 s, shuffle 6.56 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 640 MB; at 6 GB of input CPU 4992 -> 3938 s, shuffle 54.16 -> 41.59 GB, spill 1.06 -> 0.00 GB, read 18.59 -> 13.16 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 1040 -> 679 MB; with hot keys, at 1 GB of input CPU 676 -> 912 s, shuffle 6.28 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.20 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 739 -> 738 MB.

@@ -10,8 +10,9 @@ from cotravel.defaults import GAP_S, PAIR_THRESHOLD, WINDOW_S
 from cotravel.functions.clock import day_of, floor_div
 from cotravel.functions.shares import reaches_share, sum_where
 from cotravel.keys import PAIR, SIGHTING
-from cotravel.operators.density import dense_slots, mark_density
+from cotravel.operators.density import dense_slots, mark_surroundings
 from cotravel.operators.encounters import (
+    Crowds,
     added_encounters,
     all_encounters,
     both_directions,
@@ -106,13 +107,14 @@ def constant_companions(
 
     A companion may miss only so many sightings, so it must be near some of any slightly larger
     number of them. Those are taken from the car's quietest places. The dense places that remain
-    are only checked for the candidates found, and never joined with everybody.
+    are only checked for the candidates found, and never joined with everybody. The reads in and
+    around those places are stored apart, so that this check scans no others.
     """
-    reads = materialize(distinct(sightings))
-    cars = reads.groupBy("car_id").agg(F.count("*").alias("n_sightings"))
-    regulars = materialize(cars.where(F.col("n_sightings") >= min_sightings))
-    own = hashed_join(reads, regulars, ["car_id"])
-    matched = _matched_by_probing(own, reads, min_share, window_s)
+    crowds = dense_slots(complete(sightings), window_s)
+    marked = mark_surroundings(distinct(sightings), crowds, window_s)
+    reads = materialize(marked, partition_by=["is_near_crowd"])
+    own = _mark_probes(reads, min_sightings, min_share)
+    matched = _matched_by_probing(own, reads.drop("density"), crowds, min_share, window_s)
     n_sightings, n_matched = F.col("n_sightings"), F.col("n_matched")
     return (
         matched.where(reaches_share(n_matched, n_sightings, min_share))
@@ -122,20 +124,19 @@ def constant_companions(
 
 
 def _matched_by_probing(
-    own: DataFrame, everybody: DataFrame, min_share: Fraction, window_s: int
+    own: DataFrame, everybody: DataFrame, crowds: Crowds, min_share: Fraction, window_s: int
 ) -> DataFrame:
     """Exact counts for the companions that can still reach the share after the probes."""
-    crowds = dense_slots(everybody, window_s)
-    own = _mark_probes(mark_density(own, crowds, window_s), min_share)
     probes = own.where("is_probe")
     probed = _matched(nearby(probes, everybody, window_s, crowds=crowds), "n_deferred")
     best_case = F.col("n_matched") + F.col("n_deferred")
     candidates = materialize(
         probed.where(reaches_share(best_case, F.col("n_sightings"), min_share)).drop("n_deferred")
     )
+    own, around = (reads.where("is_near_crowd") for reads in (own, everybody))
     deferred = own.where(~F.col("is_probe")).join(candidates.select(*_DIRECTED_PAIR), "car_id")
     return (
-        _matched(nearby(deferred, everybody, window_s, matching=["other_car_id"]))
+        _matched(nearby(deferred, around, window_s, matching=["other_car_id"]))
         .unionByName(candidates)
         .groupBy(*_DIRECTED_PAIR, "n_sightings")
         .agg(F.sum("n_matched").alias("n_matched"))
@@ -148,25 +149,28 @@ def _matched(matches: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _mark_probes(own: DataFrame, min_share: Fraction) -> DataFrame:
-    """Mark all quiet reads as probes, and as few of the least dense ones as the car needs.
+def _mark_probes(reads: DataFrame, min_sightings: int, min_share: Fraction) -> DataFrame:
+    """The reads of the cars that have ``min_sightings``, with ``is_probe`` and the car's counts.
 
-    Dense reads are chosen in lots of one density class and day, which keeps the windows small.
+    All quiet reads are probes, and as few of the least dense ones as the car needs. Dense reads
+    are chosen in lots of one density class and day, which keeps the windows small.
     """
     density_class = F.coalesce(F.ceil(F.log2("density")), F.lit(0))
     lot_day = F.when(F.isnull("density"), 0).otherwise(day_of("ts"))
-    own = own.withColumns({"density_class": density_class, "lot_day": lot_day})
-    lot = ["car_id", "n_sightings", "density_class", "lot_day"]
+    reads = reads.withColumns({"density_class": density_class, "lot_day": lot_day})
+    lot = ["car_id", "density_class", "lot_day"]
     per_car = Window.partitionBy("car_id")
     taken = F.sum("count").over(per_car.orderBy("density_class", "lot_day")) - F.col("count")
     lots = materialize(
-        own.groupBy(*lot)
+        reads.groupBy(*lot)
         .count()
+        .withColumn("n_sightings", F.sum("count").over(per_car))
+        .where(F.col("n_sightings") >= min_sightings)
         .withColumn("is_probe", taken < _allowed_misses(min_share) + _PROBE_MATCHES)
         .withColumn("n_deferred", sum_where(~F.col("is_probe"), "count").over(per_car))
     )
-    return materialize(
-        hashed_join(own, lots, lot).select(*SIGHTING, "n_sightings", "is_probe", "n_deferred")
+    return hashed_join(reads, lots, lot).select(
+        *SIGHTING, "is_near_crowd", "n_sightings", "is_probe", "n_deferred"
     )
 
 

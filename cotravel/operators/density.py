@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotravel.keys import SIGHTING, SLOT
 from cotravel.operators.encounters import Crowds, as_encounters, nearby, slot_of, slots_in_reach
 from cotravel.operators.ordering import overlapping_blocks
-from cotravel.scratch import materialize_measured
+from cotravel.scratch import materialize, materialize_measured
 
 # A time slot of one road is dense above this many rows: one every 11 s at the standard window.
 DENSE_ROWS = 32
@@ -24,6 +24,21 @@ def mark_density(rows: DataFrame, crowds: Crowds, window_s: int) -> DataFrame:
     return rows.withColumn("slot", slot_of(window_s)).join(crowds.slots, SLOT, "left").drop("slot")
 
 
+def mark_surroundings(rows: DataFrame, crowds: Crowds, window_s: int) -> DataFrame:
+    """Add ``density``, and ``is_near_crowd``: whether the row's slot or one next to it is dense.
+
+    A row in a dense slot can only meet rows that are near a crowd.
+    """
+    step = F.col("step")
+    slots = materialize(
+        crowds.slots.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("road_id", (F.col("slot") + step).alias("slot"))
+        .agg(F.max(F.when(step == 0, F.col("density"))).alias("density"))
+        .withColumn("is_near_crowd", F.lit(True))
+    )
+    return mark_density(rows, Crowds(slots, crowds.peak), window_s).fillna(False, "is_near_crowd")
+
+
 def is_dense() -> Column:
     """Whether a row of ``mark_density`` lies in a dense slot."""
     return F.isnotnull("density")

@@ -18,7 +18,7 @@ from cotravel.operators.sightings import collapse_copies
 from cotravel.operators.views import register_views
 from tests import brute_force
 from tests.compare import rows
-from tests.samples import ODD_SIGHTINGS, PAIRS, town_log
+from tests.samples import DAY, ODD_SIGHTINGS, PAIRS, town_log
 
 BAND_EDGES = [
     *((1, 1, 1000), (2, 1, 1089), (3, 1, 1090), (4, 2, 1000)),
@@ -151,6 +151,23 @@ def test_constant_companions_found_by_probing_are_those_of_all_pairs(frame):
     assert rows(constant_companions(frame(log))) == expected
 
 
+@pytest.mark.parametrize(("own_s", "companion_s"), [(0, -89), (359, 448), (100, 100)])
+def test_a_constant_companion_is_matched_across_the_edges_of_a_crowd(frame, own_s, companion_s):
+    starts = range(-5 * DAY, 5 * DAY, DAY)
+    log = [(1, 7, start + own_s) for start in starts]
+    log += [(2, 7, start + companion_s) for start in starts]
+    log += [(start + car, 7, start + 180) for start in starts for car in range(100, 140)]
+    assert rows(constant_companions(frame(log))) == [(1, 2, 10, 10, 1.0), (2, 1, 10, 10, 1.0)]
+
+
+def test_constant_companions_ignore_nulls_and_count_repeated_rows_once(frame):
+    log = [(car, 7, day * DAY) for car, n_days in ((11, 10), (12, 8)) for day in range(n_days)]
+    log += [(12, 7, 0)] * 50 + [(12, None, 0), (12, 7, None)]
+    log += [(None, 7, day * DAY) for day in range(10)]
+    assert rows(constant_companions(frame(log + ODD_SIGHTINGS))) == [(11, 12, 10, 8, 0.8)]
+    assert rows(constant_companions(frame([]))) == []
+
+
 def test_cars_are_counted_after_the_roads_are_gone_and_pairs_cross_midnight(frame):
     first_day = [(3, 1, 100), (4, 1, 200), (5, 1, 300), (6, 1, 400), (3, 2, 500), (1, 2, 600)]
     first_day += [(2, 2, 900), (1, 3, 86_390)]

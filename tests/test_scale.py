@@ -20,6 +20,7 @@ from cotravel.operators.pairs import companion_pairs
 from cotravel.operators.sessions import basket_members, road_sessions
 from cotravel.operators.traffic import encounter_load
 from cotravel.plans import named_queries
+from tests import volume
 from tests.compare import assert_same, plain_statements, rows, run_sql
 from tests.samples import DAY, PAIRS
 
@@ -76,6 +77,13 @@ def test_constant_companions_in_a_crowd(frozen_clock):
     assert rows(constant_companions(frozen_clock)) == [(1, 2, 21, 21, 1.0), (2, 1, 21, 21, 1.0)]
 
 
+def test_constant_companions_take_five_passes_over_quiet_traffic(spark):
+    log = scratch.materialize(volume.commuting_pairs(spark))
+    found, scanned = volume.rows_scanned(lambda: constant_companions(log))
+    assert found.where("share = 1").count() == found.count() == 2 * volume.N_PAIRS
+    assert scanned.total() < 5.5 * volume.N_SIGHTINGS
+
+
 def test_a_crowds_encounters_are_counted_without_listing_them(frozen_clock):
     load = encounter_load(frozen_clock).where("road_id = 17")
     assert rows(load) == [(0, 17, CROWD, CROWD * (CROWD - 1) // 2, CROWD)]

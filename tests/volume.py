@@ -1,9 +1,11 @@
-"""How many bytes an operator shuffles and writes, on a log that is made up for the tests."""
+"""How much an operator reads, shuffles and writes, on a log that is made up for the tests."""
 
+from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cotravel.scratch import materialize, shared_folder
@@ -52,3 +54,19 @@ def bytes_moved(spark: SparkSession, compute: Callable[[], DataFrame]) -> tuple[
     with patch.object(DataFrameWriter, "parquet", write_and_note):
         result = materialize(compute())
     return result, note_files() - n_before
+
+
+def rows_scanned(compute: Callable[[], DataFrame]) -> tuple[DataFrame, Counter]:
+    """The result, and how many rows of each Parquet file the plans on the way to it scan."""
+    n_rows, write = Counter(), DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        scans = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(scans.apply, range(scans.size())):
+            splits = (split for task in scan.inputRDD().partitions() for split in task.files())
+            for file in {split.urlEncodedPath() for split in splits}:
+                n_rows[file] += pq.read_metadata(file).num_rows
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        return materialize(compute()), n_rows
