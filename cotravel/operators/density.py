@@ -45,12 +45,17 @@ def is_dense() -> Column:
 
 
 def quiet_encounters(
-    quiet: DataFrame, dense_reads: DataFrame, crowds: Crowds, window_s: int
+    quiet: DataFrame,
+    dense_reads: DataFrame,
+    crowds: Crowds,
+    window_s: int,
+    bordering: DataFrame | None = None,
 ) -> DataFrame:
     """Every encounter of the sightings outside ``crowds``: with each other, and with those inside.
 
     A quiet sighting has a bounded number of quiet neighbors, and a road a bounded number of them a
     day, so one shuffle and a window pair them up. Only those next to a dense slot are joined.
+    Give their reads as ``bordering``, if they are at hand, to save a second scan of ``quiet``.
     """
     quiet, one = quiet.select(*SIGHTING), F.lit(1).cast("long")
     car, other_car = F.col("car_id"), F.col("other_car_id")
@@ -64,11 +69,12 @@ def quiet_encounters(
         .where((car < other_car) | ((car > other_car) & (F.col("ts") < F.col("other_ts"))))
         .withColumns({"n_copies": one, "other_n_copies": one})
     )
-    bordering = (
-        quiet.withColumn("slot", F.explode(slots_in_reach(window_s)))
-        .where(F.col("slot") != slot_of(window_s))
-        .join(crowds.slots, SLOT, "left_semi")
-        .select(*SIGHTING, one.alias("n_copies"))
-    )
+    if bordering is None:
+        bordering = (
+            quiet.withColumn("slot", F.explode(slots_in_reach(window_s)))
+            .where(F.col("slot") != slot_of(window_s))
+            .join(crowds.slots, SLOT, "left_semi")
+            .select(*SIGHTING, one.alias("n_copies"))
+        )
     with_dense = nearby(bordering, dense_reads.select(*bordering.columns), window_s)
     return as_encounters(among_quiet).unionByName(as_encounters(with_dense))

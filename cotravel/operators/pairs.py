@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from cotravel.defaults import PAIR_THRESHOLD, WINDOW_S
 from cotravel.keys import PAIR, SIGHTING
-from cotravel.operators.density import dense_slots, is_dense, mark_density, quiet_encounters
+from cotravel.operators.density import (
+    dense_slots,
+    is_dense,
+    mark_density,
+    mark_surroundings,
+    quiet_encounters,
+)
 from cotravel.operators.encounters import count_pairs, encounters_of
 from cotravel.operators.frames import hashed_join, union_all
 from cotravel.operators.pair_bounds import DenseTraffic, dense_traffic, lower_bounds
@@ -35,8 +41,12 @@ def companion_pairs(
 def companion_encounters(
     sightings: DataFrame, threshold: int = PAIR_THRESHOLD, window_s: int = WINDOW_S
 ) -> DataFrame:
-    """Every encounter of the pairs that have more than ``threshold`` of them."""
+    """Every encounter of the pairs that have more than ``threshold`` of them.
+
+    The quiet encounters are stored, as they are first counted and then listed.
+    """
     quiet, dense = _split_by_density(sightings, window_s)
+    quiet = materialize(quiet)
     candidates = _candidates(quiet, dense, threshold, window_s)
     looked_up = materialize(encounters_of(candidates.select(*PAIR), dense.reads, window_s))
     pairs = materialize(_above(union_all([candidates, looked_up]), threshold).select(*PAIR))
@@ -61,13 +71,17 @@ def _above(encounters: DataFrame, threshold: int) -> DataFrame:
 def _split_by_density(sightings: DataFrame, window_s: int) -> tuple[DataFrame, DenseTraffic]:
     """The encounters with at least one quiet read, and the dense reads, which have all others.
 
-    Each quiet row is a read of its own: collapsing copies only pays in a dense slot.
+    The reads in and around dense slots are needed several times, so one scan stores them. Any
+    other row is a read of its own: collapsing its copies would not pay.
     """
     rows = complete(sightings).select(*SIGHTING)
     crowds = dense_slots(rows, window_s)
-    marked = mark_density(rows, crowds, window_s)
-    dense = dense_traffic(collapse_copies(marked.where(is_dense())), crowds, window_s)
-    return quiet_encounters(marked.where(~is_dense()), dense.reads, crowds, window_s), dense
+    around = mark_surroundings(rows, crowds, window_s).where("is_near_crowd")
+    around = materialize(collapse_copies(around, "density"))
+    dense = dense_traffic(around.where(is_dense()).drop("density"), crowds, window_s)
+    bordering = around.where(~is_dense()).drop("density")
+    quiet = mark_density(rows, crowds, window_s).where(~is_dense())
+    return quiet_encounters(quiet, dense.reads, crowds, window_s, bordering), dense
 
 
 def _candidates(quiet: DataFrame, dense: DenseTraffic, threshold: int, window_s: int) -> DataFrame:

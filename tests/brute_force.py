@@ -25,6 +25,22 @@ def companions(sightings: Iterable[tuple], threshold: int, window_s: int = 90) -
     return sorted((*pair, n) for pair, n in counts.items() if n > threshold)
 
 
+def pruning_steps(sightings: Iterable[tuple], n_roads: int, min_daily: int) -> tuple[list, list]:
+    """The rows that are left after the busiest roads are gone, and after the rare cars are too."""
+    by_day, after_roads, after_cars = defaultdict(list), [], []
+    for row in sightings:
+        if None not in row:
+            by_day[row[2] // 86_400].append(row)
+    for day in by_day.values():
+        traffic = Counter(road for _, road, _ in day)
+        busiest = sorted(traffic, key=lambda road: (-traffic[road], road))[:n_roads]
+        left = [row for row in day if row[1] not in busiest]
+        seen = Counter(car for car, _, _ in left)
+        after_roads += left
+        after_cars += [row for row in left if seen[row[0]] >= min_daily]
+    return after_roads, after_cars
+
+
 def frequent_sets(baskets: Iterable[Iterable[int]], min_count: int) -> dict[tuple, int]:
     baskets = [sorted(basket) for basket in baskets]
     support = Counter(car for basket in baskets for car in basket)

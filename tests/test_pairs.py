@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cotravel.operators import density, encounters
+from cotravel.operators.calibration import pruning_loss
 from cotravel.operators.companions import constant_companions
 from cotravel.operators.encounters import all_encounters, count_pairs, encounters_of
 from cotravel.operators.pairs import (
@@ -177,6 +178,25 @@ def test_cars_are_counted_after_the_roads_are_gone_and_pairs_cross_midnight(fram
     assert rows(companion_pairs(pruned, 0)) == [(1, 2, 1)]
 
 
+def test_repeated_rows_at_the_edges_of_a_crowd_all_count(frame):
+    log = [(car, 7, 180) for car in range(100, 140)] + [(None, 7, -1)] * 30
+    log += [(1, 7, -1)] * 7 + [(2, 7, 0)] * 3 + [(3, 7, 359)] * 2 + [(4, 7, 448)] * 11
+    log += [(5, 7, 449)] * 2
+    expected = [(1, 2, 21), (3, 4, 22), (4, 5, 22)]
+    assert rows(companion_pairs(frame(log))) == expected
+    assert rows(count_pairs(companion_encounters(frame(log)))) == expected
+
+
+def test_the_loss_by_pruning_is_that_of_counting_again_after_each_step(frame):
+    log = rush_hour(7)
+    after_roads, after_cars = map(brute_force.pair_counts, brute_force.pruning_steps(log, 1, 8))
+    full = brute_force.companions(log, 10)
+    expected = [(a, b, n, after_roads[a, b], after_cars[a, b]) for a, b, n in full]
+    found = rows(pruning_loss(frame(log), threshold=10, n_roads=1, min_daily=8))
+    assert [row[:-1] for row in found] == expected
+    assert {row[-1] for row in found} == {"lost_by_roads", "lost_by_cars", "kept"}
+
+
 def test_views_answer_the_users_own_sql(spark, frame):
     register_views(frame(BAND_EDGES), threshold=2)
     recounted = spark.sql(

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +12,17 @@ from cotravel import scratch
 from cotravel.graph.cliques import maximal_cliques, triangle_counts
 from cotravel.graph.links import to_links
 from cotravel.jobs.pair_totals import PairTotals
-from cotravel.operators import density, pair_bounds
+from cotravel.operators import density, pair_bounds, sessions
+from cotravel.operators.calibration import pruning_loss
 from cotravel.operators.companions import constant_companions
 from cotravel.operators.encounters import nearby
 from cotravel.operators.groups import groups_by_count
 from cotravel.operators.ordering import repeat_rows, sorted_slices, with_position
 from cotravel.operators.pairs import companion_pairs
-from cotravel.operators.sessions import basket_members, road_sessions
+from cotravel.operators.sessions import basket_members, basket_sizes, road_sessions
 from cotravel.operators.traffic import encounter_load
 from cotravel.plans import named_queries
-from tests import volume
+from tests import brute_force, volume
 from tests.compare import assert_same, plain_statements, rows, run_sql
 from tests.samples import DAY, PAIRS
 
@@ -84,6 +86,14 @@ def test_constant_companions_take_five_passes_over_quiet_traffic(spark):
     assert scanned.total() < 5.5 * volume.N_SIGHTINGS
 
 
+def test_the_loss_by_pruning_takes_five_scans_of_the_log(spark):
+    log = scratch.materialize(volume.commuting_pairs(spark))
+    found, scanned = volume.rows_scanned(lambda: pruning_loss(log))
+    assert rows(found.groupBy("n_full").count()) == [(48, volume.N_PAIRS)]
+    assert 0 < sum(scanned[file] for file in log.inputFiles()) <= 5 * volume.N_SIGHTINGS
+    assert scanned.total() < 6.5 * volume.N_SIGHTINGS
+
+
 def test_a_crowds_encounters_are_counted_without_listing_them(frozen_clock):
     load = encounter_load(frozen_clock).where("road_id = 17")
     assert rows(load) == [(0, 17, CROWD, CROWD * (CROWD - 1) // 2, CROWD)]
